@@ -1,5 +1,7 @@
 """Forcing rows into a declared schema, and measuring what that loses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -12,25 +14,24 @@ def _types(schema: StructType) -> dict[str, DataType]:
     return {field.name: field.dataType for field in schema}
 
 
-def conform(rows: DataFrame, declared: StructType) -> DataFrame:
-    """Exactly the declared columns, in their order and types and with their metadata.
+def conform(rows: DataFrame, declared: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Exactly the declared columns, in their order and types, followed by those in ``keep``.
 
     Missing columns and values that do not convert become null; no row is lost and none fails.
     """
     found = _types(rows.schema)
-    if list(found.items()) == list(_types(declared).items()):
-        if not any(field.metadata for field in declared):
-            return rows
+    if not keep and list(found.items()) == list(_types(declared).items()):
+        return rows
 
     def column(field: StructField) -> Column | str:
         name, kind = field.name, field.dataType
-        if found.get(name) == kind and not field.metadata:
-            return quoted(name)
         if name not in found:
-            return F.lit(None).cast(kind).alias(name, metadata=field.metadata)
-        return convert(F.col(quoted(name)), found[name], kind).alias(name, metadata=field.metadata)
+            return F.lit(None).cast(kind).alias(name)
+        if found[name] != kind:
+            return convert(F.col(quoted(name)), found[name], kind).alias(name)
+        return quoted(name)
 
-    return rows.select(*map(column, declared))
+    return rows.select(*map(column, declared), *keep)
 
 
 def schema_drift(rows: DataFrame, declared_schema: StructType) -> DataFrame:

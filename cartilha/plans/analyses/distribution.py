@@ -83,9 +83,10 @@ def score_inequality_by_tier(students: DataFrame) -> DataFrame:
             *named(lowest=F.min(score), highest=F.max(score)),
         )
     )
+    rolled_up = F.bit_count(F.grouping_id())
     units = schools.rollup("ano", *nesting).agg(
         *(F.sum(name).alias(name) for name in sums),
-        *named(depth=len(nesting) - F.grouping_id(), varies=F.min("lowest") < F.max("highest")),
+        *named(depth=len(nesting) - rolled_up, varies=F.min("lowest") < F.max("highest")),
     )
 
     def at(depth: int, value: Column | str) -> Column:

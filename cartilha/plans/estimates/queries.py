@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.operators.sampling import file_position
 from cartilha.plans.estimates import adjustment, resampling, sketches
 from cartilha.plans.silver.refinery import Refinery
-from cartilha.plans.silver.tables import STUDENTS
 from cartilha.sources.lake import Lake
 
 
@@ -21,8 +19,8 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_rate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a reproducible sample of 2,000 students per state and year, and estimate its rates."""
-    students = Refinery.of(spark, data_dir).read(STUDENTS)
-    sample = resampling.sample_students(students, identity=file_position())
+    refinery = Refinery.of(spark, data_dir)
+    sample = resampling.sample_students(refinery.raw_table("alunos"), refinery.states)
     return resampling.rates_from_sample(Lake.scratch(spark).save(sample, "samples", "alunos"))
 
 

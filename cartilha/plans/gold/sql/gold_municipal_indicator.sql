@@ -6,7 +6,7 @@ WITH networks (rede, rede_nome) AS (
 figures AS (
     SELECT ano, id_municipio, rede, count(*) AS source_rows,
         avg(taxa_alfabetizacao) AS taxa_alfabetizacao, avg(media_portugues) AS media_portugues,
-        bool_or(coalesce(*COLUMNS('^proporcao')) IS NOT NULL) AS tem_distribuicao_nivel
+        bool_or(list_count([*COLUMNS('^proporcao')]) > 0) AS tem_distribuicao_nivel
     FROM municipios
     WHERE ano IS NOT NULL AND id_municipio IS NOT NULL AND rede IS NOT NULL
     GROUP BY ALL

@@ -19,7 +19,7 @@ rules (rule_id, severidade, found, second_figure, aprovado) AS (
     FROM municipios
     UNION ALL
     SELECT 'Q7', 'alerta', count(*), NULL, count(*) = 0
-    FROM municipios WHERE (ano = 2024) <> (coalesce(*COLUMNS('^proporcao')) IS NOT NULL)
+    FROM municipios WHERE (ano = 2024) <> (list_count([*COLUMNS('^proporcao')]) > 0)
     UNION ALL
     SELECT 'Q8', 'bloqueante', count(*), count(*), true FROM municipios
 )

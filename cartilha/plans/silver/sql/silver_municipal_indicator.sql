@@ -5,6 +5,6 @@ WITH networks (rede, rede_nome) AS (
 )
 SELECT ano, id_municipio, left(id_municipio, 2) AS codigo_uf, sigla_uf, regiao, serie,
     rede AS rede_codigo, rede_nome, taxa_alfabetizacao, media_portugues,
-    coalesce(*COLUMNS('^proporcao')) IS NOT NULL AS tem_distribuicao_nivel, COLUMNS('^proporcao')
+    list_count([*COLUMNS('^proporcao')]) > 0 AS tem_distribuicao_nivel, COLUMNS('^proporcao')
 FROM municipios LEFT JOIN networks USING (rede)
 LEFT JOIN estados ON codigo_uf = left(id_municipio, 2)

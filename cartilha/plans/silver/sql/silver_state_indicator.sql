@@ -5,5 +5,5 @@ WITH networks (rede, rede_nome) AS (
 )
 SELECT ano, sigla_uf, regiao, serie, rede AS rede_codigo, rede_nome,
     taxa_alfabetizacao, media_portugues,
-    coalesce(*COLUMNS('^proporcao')) IS NOT NULL AS tem_distribuicao_nivel, COLUMNS('^proporcao')
+    list_count([*COLUMNS('^proporcao')]) > 0 AS tem_distribuicao_nivel, COLUMNS('^proporcao')
 FROM alfabetizacao LEFT JOIN networks USING (rede) LEFT JOIN estados USING (sigla_uf)
