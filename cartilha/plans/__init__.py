@@ -2,4 +2,5 @@
 
 A package's modules take and return DataFrames. Its ``queries`` module runs them on a folder of raw
 tables, and its ``sql`` folder states the same results in plain SQL for the tests to compare with.
+A query that stores something does so in the ``lake`` that it is given, or else in a new one.
 """

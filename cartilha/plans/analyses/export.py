@@ -54,7 +54,8 @@ def export_analyses(
 
     def export(name: str) -> None:
         table, run = ANALYSES[name]
-        run(refined.read(table)).write.options(**CSV_DIALECT).csv(paths[name])
+        # No analysis has more rows than a top 30 or the list of states, so one file holds it.
+        run(refined.read(table)).coalesce(1).write.options(**CSV_DIALECT).csv(paths[name])
         log.info("%s exported to %s", name, paths[name])
 
     run_each(spark, export, paths)

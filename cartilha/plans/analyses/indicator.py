@@ -8,15 +8,16 @@ from cartilha.domain import (
     MUNICIPAL_LEVEL,
     MUNICIPAL_NETWORK,
     NATIONAL_LEVEL,
+    PUBLIC_NETWORK,
     REGION_LEVEL,
     STATE_LEVEL,
     STATE_NETWORK,
 )
 from cartilha.functions.codes import first_match
-from cartilha.functions.measures import percent, total
+from cartilha.functions.measures import mean, percent, total
 from cartilha.functions.scores import is_tested, literacy_rate, tested_weight
 from cartilha.operators.frames import fan_out, named
-from cartilha.plans.silver.rates import in_municipal_network, municipal_rates
+from cartilha.plans.silver.rates import in_municipal_network
 from cartilha.sources.states import with_territory
 
 # Published and recomputed rates agree if they are at most this many points apart.
@@ -31,7 +32,7 @@ def indicator_from_students(students: DataFrame) -> DataFrame:
     """
     weight, score = tested_weight(), F.col("proficiencia")
     municipal = (
-        students.where(F.col("rede_codigo").isin(STATE_NETWORK, MUNICIPAL_NETWORK))
+        _in_public_network(students)
         .dropna(subset=["ano", "sigla_uf"])
         .groupBy("ano", "regiao", "sigla_uf", "id_municipio")
         .agg(
@@ -71,13 +72,30 @@ def indicator_from_students(students: DataFrame) -> DataFrame:
 
 def published_vs_recomputed(results: DataFrame, students: DataFrame) -> DataFrame:
     """The published municipal-network rates beside the rates that the student rows give."""
-    grain = ["ano", "id_municipio"]
-    from_results = municipal_rates(results).dropna(subset="taxa_alfabetizacao")
+    return _reconcile(in_municipal_network(results), in_municipal_network(students), "id_municipio")
+
+
+def state_rate_reconciliation(state_results: DataFrame, students: DataFrame) -> DataFrame:
+    """The states' published public-network rates beside the rates that the student rows give."""
+    public = state_results.where(F.col("rede_codigo") == PUBLIC_NETWORK)
+    return _reconcile(public, _in_public_network(students), "sigla_uf")
+
+
+def _in_public_network(students: DataFrame) -> DataFrame:
+    return students.where(F.col("rede_codigo").isin(STATE_NETWORK, MUNICIPAL_NETWORK))
+
+
+def _reconcile(results: DataFrame, students: DataFrame, place: str) -> DataFrame:
+    grain = ["ano", place]
+    from_results = (
+        results.dropna(subset=[*grain, "taxa_alfabetizacao"])
+        .groupBy(*grain)
+        .agg(mean("taxa_alfabetizacao").alias("taxa_alfabetizacao"))
+    )
     from_students = (
-        in_municipal_network(students)
-        .where(is_tested())
+        students.where(is_tested())
         .dropna(subset=grain)
-        .groupBy("id_municipio", "ano")
+        .groupBy(*grain)
         .agg(literacy_rate().alias("recomputed_rate"))
     )
     published, recomputed = F.col("taxa_alfabetizacao"), F.col("recomputed_rate")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.domain import FINAL_TARGET_YEAR, REPORT_YEAR
+from cartilha.domain import FINAL_TARGET_YEAR, MUNICIPAL_NETWORK, NETWORK_NAMES, REPORT_YEAR
 from cartilha.functions.codes import first_match
 from cartilha.operators.frames import named
 from cartilha.operators.joins import join_null_safe
 from cartilha.operators.quantiles import weighted_quantiles
 from cartilha.plans.silver.rates import in_municipal_network, rates_side_by_side
-from cartilha.plans.silver.targets import target_of
+from cartilha.plans.silver.targets import MUNICIPALITIES, TARGET_PREFIX, conform_targets, target_of
 from cartilha.sources.scratch import materialize
 
 RANKED_PER_STATE = 5
@@ -99,3 +99,29 @@ def pace_to_final_target(
         .join(target_of(targets, FINAL_TARGET_YEAR), "id_municipio")
         .select("id_municipio", rate, target, *gains)
     )
+
+
+def verdicts_turned_by_revision(
+    results: DataFrame, raw_targets: DataFrame, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Municipalities whose verdict would differ had their target stayed as first published.
+
+    A withdrawn target gives a null verdict, which differs from both meeting and missing it.
+    """
+    target = F.col(f"{TARGET_PREFIX}{year}").alias("target")
+    first = F.max(F.when(target.isNotNull(), F.struct(-F.col("ano").cast("long"), target)))
+    latest = F.max(F.struct("ano", target))
+    targets = (
+        conform_targets(raw_targets, MUNICIPALITIES, [year])
+        .where(F.col("rede") == NETWORK_NAMES[MUNICIPAL_NETWORK])
+        .groupBy("id_municipio")
+        .agg(*named(first_target=first["target"], current_target=latest["target"]))
+    )
+    rate = F.col(f"taxa_{year}")
+    met_first, met_current = rate >= F.col("first_target"), rate >= F.col("current_target")
+    return (
+        rates_side_by_side(in_municipal_network(results), [year])
+        .join(targets, "id_municipio")
+        .where(~met_first.eqNullSafe(met_current))
+        .withColumns({"met_first": met_first, "met_current": met_current})
+    )

@@ -37,9 +37,9 @@ def state_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return headline.state_rate_change(Refinery.of(spark, data_dir).results())
 
 
-def named_query_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_query_export(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Run the five headline analyses on the stored refined layer and save each as CSV."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     inputs = dict.fromkeys(analysis.table for analysis in ANALYSES.values())
     store_missing(Refinery.of(spark, data_dir), lake, list(inputs))
     return export_summary(spark, export_analyses(spark, lake, lake.path("exports")))
@@ -71,10 +71,18 @@ def pace_to_final_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.pace_to_final_target(refinery.results(located=False), targets)
 
 
-def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def verdicts_turned_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the municipalities that met or missed their 2024 target only because it was revised."""
+    refinery = Refinery.of(spark, data_dir)
+    results, targets = refinery.results(located=False), refinery.raw_table("metas_municipios")
+    return progress.verdicts_turned_by_revision(results, targets)
+
+
+def dashboard_extracts(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the summaries behind a managers' dashboard and return them as one table of metrics."""
+    lake = lake or Lake.scratch(spark)
     refinery = Refinery.of(spark, data_dir)
-    return as_metrics(publish_dashboard(refinery, gaps_from_raw(refinery), Lake.scratch(spark)))
+    return as_metrics(publish_dashboard(refinery, gaps_from_raw(refinery), lake))
 
 
 def indicator_from_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +97,13 @@ def published_vs_recomputed(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicator.published_vs_recomputed(results, students)
 
 
+def state_rate_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the states' published public-network rates with those of the student rows."""
+    refinery = Refinery.of(spark, data_dir)
+    published = refinery.state_results(located=False)
+    return indicator.state_rate_reconciliation(published, refinery.students())
+
+
 def participation_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many students took the test in each state and network, and why not the rest."""
     refinery = Refinery.of(spark, data_dir)

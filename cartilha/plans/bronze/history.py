@@ -3,13 +3,14 @@
 import logging
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cartilha.errors import CheckFailed
-from cartilha.operators.checksum import fingerprint
+from cartilha.operators.checksum import Fingerprint, fingerprint
 from cartilha.operators.frames import literal_frame
-from cartilha.session import run_each
+from cartilha.session import run_each, run_together
 from cartilha.sources import files
 from cartilha.sources.lake import BRONZE, Lake
 from cartilha.sources.schemas import BOOLEAN, INT, LONG, TEXT, schema
@@ -56,13 +57,27 @@ class LoadHistory:
     def read(self, load: Load) -> DataFrame:
         return self.spark.read.parquet(files.join(self.root, load.folder))
 
-    def append(self, source_table: str, rows: DataFrame) -> Load:
-        """Store an extraction in its own schema, and record its time, volume and checksum."""
+    def append(self, *extractions: tuple[str, DataFrame]) -> list[Load]:
+        """Store extractions, each a source table's name and rows, and list them in that order."""
+        stored = run_together(self.spark, *(partial(self._store, *each) for each in extractions))
+        return [self._record(name, *copy) for (name, _), copy in zip(extractions, stored)]
+
+    def audit(self) -> DataFrame:
+        """Measure every stored load again and list them. Fails if one is no longer as recorded."""
+        measured = run_each(self.spark, lambda load: fingerprint(self.read(load)), self.loads())
+        altered = [load.folder for load, now in measured.items() if now.checksum != load.checksum]
+        if altered:
+            raise CheckFailed(f"Stored loads were altered: {', '.join(altered)}")
+        rows = ([getattr(load, column) for column in AUDIT.names] for load in measured)
+        return literal_frame(self.spark, rows, AUDIT)
+
+    def _store(self, source_table: str, rows: DataFrame) -> tuple[str, Fingerprint]:
         folder = files.join("loads", source_table, f"{files.time_stamp()}-{files.unique_name()}")
         path = files.join(self.root, folder)
         rows.write.parquet(path)
-        stored = fingerprint(self.spark.read.schema(rows.schema).parquet(path))
+        return folder, fingerprint(self.spark.read.schema(rows.schema).parquet(path))
 
+    def _record(self, source_table: str, folder: str, stored: Fingerprint) -> Load:
         earlier = self.loads()
         checksums = [load.checksum for load in earlier if load.source_table == source_table]
         load = Load(
@@ -76,12 +91,3 @@ class LoadHistory:
         files.commit_json(self.spark, self._manifest, f"{load.load_number:08d}.json", asdict(load))
         log.info("Load %d: %d rows of %s", load.load_number, load.row_count, source_table)
         return load
-
-    def audit(self) -> DataFrame:
-        """Measure every stored load again and list them. Fails if one is no longer as recorded."""
-        measured = run_each(self.spark, lambda load: fingerprint(self.read(load)), self.loads())
-        altered = [load.folder for load, now in measured.items() if now.checksum != load.checksum]
-        if altered:
-            raise CheckFailed(f"Stored loads were altered: {', '.join(altered)}")
-        rows = ([getattr(load, column) for column in AUDIT.names] for load in measured)
-        return literal_frame(self.spark, rows, AUDIT)

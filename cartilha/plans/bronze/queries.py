@@ -1,4 +1,4 @@
-"""The raw-layer jobs, run on a folder of source tables and written to a scratch lake."""
+"""The raw-layer jobs, run on a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,14 +20,15 @@ def _extractions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return source.table("municipios"), source.table("municipios_reextracao")
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Copy the seven source tables unchanged into the raw layer and report what was stored."""
-    return snapshot_report(ingest(FolderSource(spark, data_dir), Lake.scratch(spark)))
+    lake = lake or Lake.scratch(spark)
+    return snapshot_report(ingest(FolderSource(spark, data_dir), lake))
 
 
-def bronze_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_catalog(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Register each raw folder as a catalog table and list the columns that the catalog reports."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     ingest(FolderSource(spark, data_dir), lake)
     return column_listing(catalog_bronze(lake))
 
@@ -37,10 +38,13 @@ def source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return FolderSource(spark, data_dir).table("municipios").limit(PREVIEW_ROWS)
 
 
-def conform_drifted_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_drifted_extract(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store a drifted extraction in the declared schema; what does not convert becomes null."""
+    lake = lake or Lake.scratch(spark)
     drifted = FolderSource(spark, data_dir).table("municipios_reextracao")
-    return Lake.scratch(spark).write(CONFORMED_RESULTS, drifted)
+    return lake.write(CONFORMED_RESULTS, drifted)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +58,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.snapshot_diff(*_extractions(spark, data_dir))
 
 
-def volume_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_anomaly_alerts(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Catch a load that succeeded but is implausible, from its volumes per year and state."""
+    lake = lake or Lake.scratch(spark)
     states = read_states(spark, data_dir)
     changes = comparison.volume_changes(*_extractions(spark, data_dir), states)
-    return comparison.raise_volume_alerts(changes, Lake.scratch(spark))
+    return comparison.raise_volume_alerts(changes, lake)

@@ -10,10 +10,10 @@ from cartilha.domain import ASSESSED_GRADE, MUNICIPAL_NETWORK, REPORT_YEAR
 from cartilha.functions.events import PRECEDENCE, is_delete, is_usable
 from cartilha.functions.instants import utc_date
 from cartilha.functions.measures import mean, percent
-from cartilha.operators.frames import literal_frame, literal_rows, named, union_all
-from cartilha.operators.ordering import greatest_per_key, running_totals
+from cartilha.operators.frames import fan_out, union_all
+from cartilha.operators.ordering import running_totals
 from cartilha.plans.silver.targets import target_of
-from cartilha.sources.schemas import DATE, RESULT_KEY, schema
+from cartilha.sources.schemas import RESULT_KEY
 
 RATE = "taxa_alfabetizacao"
 
@@ -71,24 +71,31 @@ def attainment_as_known(
     days: Sequence[date],
     year: int = REPORT_YEAR,
 ) -> DataFrame:
-    """The attainment figure at the start of each day, from the corrections received by then."""
-    calendar = [(day,) for day in days], schema(as_of=DATE)
+    """The attainment figure at the start of each day, from the corrections received by then.
+
+    One aggregation picks a municipality's deciding entry for all days at once.
+    """
     of_year = judged_against_target(year)
-    known = (
+
+    def deciding(day: date) -> Column:
+        known = F.col("recebido_em").isNull() | (utc_date("recebido_em") < day)
+        return F.max(F.when(known, F.struct(*PRECEDENCE, "deleted", RATE)))
+
+    def figures(index: int, day: date) -> dict[str, Column]:
+        standing = F.col("by_day")[index]
+        present, reached = ~standing["deleted"], standing[RATE] >= F.col(f"meta_{year}")
+        comparable, met = F.count_if(present), F.count_if(present & reached)
+        return {
+            "as_of": F.lit(day),
+            "comparaveis": comparable,
+            "atingiram": met,
+            "percentual": F.coalesce(percent(met, comparable), F.lit(0.0)),
+        }
+
+    return (
         _timeline(raw_results.where(of_year), events.where(of_year))
-        .select("*", literal_rows(*calendar))
-        .where(F.col("recebido_em").isNull() | (utc_date("recebido_em") < F.col("as_of")))
-        .select("id_municipio", "as_of", *PRECEDENCE, "deleted", RATE)
-    )
-    standing = (
-        greatest_per_key(known, ["id_municipio", "as_of"], PRECEDENCE)
-        .where(~F.col("deleted"))
+        .groupBy("id_municipio")
+        .agg(F.array(*map(deciding, days)).alias("by_day"))
         .join(target_of(targets, year), "id_municipio")
-    )
-    comparable, met = F.count("id_municipio"), F.count_if(F.col(RATE) >= F.col(f"meta_{year}"))
-    share = F.coalesce(percent(met, comparable), F.lit(0.0))
-    return (
-        union_all([standing, literal_frame(events.sparkSession, *calendar)])
-        .groupBy("as_of")
-        .agg(*named(comparaveis=comparable, atingiram=met, percentual=share))
+        .agg(fan_out(figures(index, day) for index, day in enumerate(days)))
     )

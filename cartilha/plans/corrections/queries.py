@@ -1,4 +1,4 @@
-"""The batch jobs on corrections, run on a folder of raw tables and written to a scratch lake."""
+"""The batch jobs on corrections, run on a folder of raw tables."""
 
 from datetime import date
 
@@ -21,19 +21,25 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RESULT_EVENTS).parquet(path)
 
 
-def incremental_integration_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_integration_refresh(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Bring the stored integration and its quarantine up to date, one month at a time."""
-    refresh = IntegrationRefresh(Refinery.of(spark, data_dir), Lake.scratch(spark))
+    lake = lake or Lake.scratch(spark)
+    refresh = IntegrationRefresh(Refinery.of(spark, data_dir), lake)
     refresh.catch_up(_events(spark, data_dir))
     verdict = ["taxa_alfabetizacao", "meta_alfabetizacao", "atingiu_meta", "situacao_meta"]
     return refresh.integration.read().select("ano", "id_municipio", "serie", *verdict)
 
 
-def indicator_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_version_history(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store every version of each municipal result with the period in which it held."""
+    lake = lake or Lake.scratch(spark)
     results = FolderSource(spark, data_dir).table("municipios")
     versions = history.version_history(results, _events(spark, data_dir))
-    return Lake.scratch(spark).save(versions, SILVER, "historico", "indicador_municipio")
+    return lake.save(versions, SILVER, "historico", "indicador_municipio")
 
 
 def attainment_as_known(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,14 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_score_quantiles(Refinery.of(spark, data_dir).students(located=False))
 
 
-def sampled_rate_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_rate_estimate(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store a reproducible sample of 2,000 students per state and year, and estimate its rates."""
+    lake = lake or Lake.scratch(spark)
     refinery = Refinery.of(spark, data_dir)
     sample = resampling.sample_students(refinery.raw_table("alunos"), refinery.states)
-    return resampling.rates_from_sample(Lake.scratch(spark).save(sample, "samples", "alunos"))
+    return resampling.rates_from_sample(lake.save(sample, "samples", "alunos"))
 
 
 def rate_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:

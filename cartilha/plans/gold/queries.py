@@ -1,4 +1,4 @@
-"""The analytical-layer jobs, run on a folder of raw tables and written to a scratch lake."""
+"""The analytical-layer jobs, run on a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,39 +14,45 @@ from cartilha.sources.lake import Lake
 from cartilha.sources.readers import FolderSource
 
 
-def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_build(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the four analytical tables from the stored refined layer and summarise each."""
-    raw, lake = FolderSource(spark, data_dir), Lake.scratch(spark)
+    raw, lake = FolderSource(spark, data_dir), lake or Lake.scratch(spark)
     store_missing(Refinery(raw, data_dir), lake, REFINED_INPUTS)
     build_gold(raw, lake, lake)
     return gold_summary(lake)
 
 
-def gold_municipal_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_municipal_indicator(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store one literacy figure per municipality, year and network, with coverage flags."""
+    lake = lake or Lake.scratch(spark)
     refinery = Refinery.of(spark, data_dir)
     indicator = municipal_indicator(refinery.results(), refinery.targets([MUNICIPALITIES]))
-    return Lake.scratch(spark).write(tables.INDICATOR, indicator)
+    return lake.write(tables.INDICATOR, indicator)
 
 
-def gold_gap_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_gap_by_level(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the distance to each year's target for municipalities, states and the country."""
-    return Lake.scratch(spark).write(tables.GAPS, gaps_from_raw(Refinery.of(spark, data_dir)))
+    lake = lake or Lake.scratch(spark)
+    return lake.write(tables.GAPS, gaps_from_raw(Refinery.of(spark, data_dir)))
 
 
-def gold_balanced_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_balanced_panel(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the municipal rates as a series in which every municipality has every year."""
+    lake = lake or Lake.scratch(spark)
     panel = balanced_panel(Refinery.of(spark, data_dir).results())
-    return Lake.scratch(spark).write(tables.PANEL, panel)
+    return lake.write(tables.PANEL, panel)
 
 
-def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_features(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store one row of model features per municipality and year."""
+    lake = lake or Lake.scratch(spark)
     refinery = Refinery.of(spark, data_dir)
     features = model_features(
         refinery.results(), refinery.students(located=False), refinery.municipal_targets()
     )
-    return Lake.scratch(spark).write(tables.FEATURES, features)
+    return lake.write(tables.FEATURES, features)
 
 
 def gold_state_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:

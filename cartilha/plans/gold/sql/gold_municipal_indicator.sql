@@ -14,6 +14,6 @@ figures AS (
 SELECT ano, id_municipio, rede AS rede_codigo, rede_nome, sigla_uf, regiao, source_rows,
     taxa_alfabetizacao, media_portugues, tem_distribuicao_nivel,
     EXISTS (FROM metas_municipios t WHERE t.id_municipio = f.id_municipio AND t.rede = rede_nome)
-        AS tem_registro_meta
+        AND f.rede <> '6' AS tem_registro_meta
 FROM figures f LEFT JOIN networks USING (rede)
 LEFT JOIN estados ON codigo_uf = left(id_municipio, 2)

@@ -1,4 +1,4 @@
-"""The models, run on a folder of raw tables and written to a scratch lake."""
+"""The models, run on a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,30 +13,37 @@ def _facts(refinery: Refinery) -> tuple[DataFrame, DataFrame]:
     return refinery.results(located=False), refinery.students(located=False)
 
 
-def municipal_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def municipal_rate_forecast(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Predict each municipality's 2024 rate from 2023, and report the held-out error."""
+    lake = lake or Lake.scratch(spark)
     forecast = forecast_rates(*_facts(Refinery.of(spark, data_dir)))
-    return publish_forecast(forecast, Lake.scratch(spark), "rate_forecast")
+    return publish_forecast(forecast, lake, "rate_forecast")
 
 
-def target_miss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_miss_risk(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store each municipality's risk of missing its 2024 target, as seen a year before."""
+    lake = lake or Lake.scratch(spark)
     refinery = Refinery.of(spark, data_dir)
     scored = risk.target_miss_risk(*_facts(refinery), refinery.municipal_targets(REPORT_YEAR))
-    return Lake.scratch(spark).save(scored, GOLD, "models", "target_miss_risk")
+    return lake.save(scored, GOLD, "models", "target_miss_risk")
 
 
-def resource_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def resource_priority(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the municipalities ranked by their risk for 2025 times the size of their network."""
+    lake = lake or Lake.scratch(spark)
     refinery = Refinery.of(spark, data_dir)
     targets = refinery.municipal_targets(REPORT_YEAR, REPORT_YEAR + 1)
     ranked = risk.resource_priority(*_facts(refinery), targets)
-    return Lake.scratch(spark).save(ranked, GOLD, "models", "resource_priority")
+    return lake.save(ranked, GOLD, "models", "resource_priority")
 
 
-def vulnerability_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def vulnerability_clusters(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Group municipalities into four profiles of vulnerability, and store both."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     clustered = clusters.vulnerability_clusters(*_facts(Refinery.of(spark, data_dir)))
     stored = lake.save(clustered, GOLD, "models", "vulnerability_clusters")
     lake.save(clusters.cluster_profiles(stored), GOLD, "models", "vulnerability_profiles")

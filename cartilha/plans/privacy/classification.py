@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.conversions import quoted
+from cartilha.sources.lake import Lake
 
 METADATA_KEY = "sensitivity"
 
@@ -47,3 +48,9 @@ def release(rows: DataFrame, classes: Mapping[str, Sensitivity], highest: Sensit
             if sensitivity <= highest
         )
     )
+
+
+def publish_students(raw_students: DataFrame, lake: Lake, highest: Sensitivity) -> DataFrame:
+    """Store a release in the folder of its class, so that access can be granted by folder."""
+    released = release(raw_students, STUDENT_CLASSES, highest)
+    return lake.save(released, "release", highest.name.lower(), "alunos")

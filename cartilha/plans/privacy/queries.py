@@ -1,19 +1,21 @@
-"""The privacy jobs, run on a folder of raw tables and written to a scratch lake."""
+"""The privacy jobs, run on a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.plans.privacy import small_groups
-from cartilha.plans.privacy.classification import STUDENT_CLASSES, Sensitivity, release
+from cartilha.plans.privacy.classification import Sensitivity, publish_students
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.sources.lake import Lake
 from cartilha.sources.readers import FolderSource
 
 
-def public_student_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def public_student_projection(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store the student table with only the columns that are classed as public."""
+    lake = lake or Lake.scratch(spark)
     students = FolderSource(spark, data_dir).table("alunos")
-    public = release(students, STUDENT_CLASSES, Sensitivity.PUBLIC)
-    return Lake.scratch(spark).save(public, "release", "alunos")
+    return publish_students(students, lake, Sensitivity.PUBLIC)
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +23,10 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_groups.reidentification_risk(Refinery.of(spark, data_dir).students(located=False))
 
 
-def school_aggregate_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_aggregate_release(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store school results as aggregates only, withholding the figures of small groups."""
+    lake = lake or Lake.scratch(spark)
     students = Refinery.of(spark, data_dir).students(located=False)
-    return Lake.scratch(spark).save(small_groups.school_aggregates(students), "release", "escolas")
+    return lake.save(small_groups.school_aggregates(students), "release", "public", "escolas")

@@ -17,7 +17,7 @@ from cartilha.plans.silver.targets import (
     conform_targets,
     target_years,
 )
-from cartilha.sources.schemas import INT, STUDENT_KEY, TEXT, schema
+from cartilha.sources.schemas import INT, NETWORK_RESULT_KEY, STUDENT_KEY, TEXT, schema
 
 STUDENT_FLAGS = ("presenca", "preenchimento_caderno", "alfabetizado")
 
@@ -32,7 +32,7 @@ ENTITIES = {
 
 NATURAL_KEYS = {
     "alfabetizacao": ("ano", "sigla_uf", "rede"),
-    "municipios": ("ano", "id_municipio", "rede"),
+    "municipios": NETWORK_RESULT_KEY,
     "alunos": STUDENT_KEY,
     "metas_brasil": ("ano", "rede"),
     "metas_uf": ("ano", "sigla_uf", "rede"),

@@ -36,7 +36,7 @@ class Finding(NamedTuple):
     holds: Callable[[Row], bool]
 
 
-def _figures(rows: DataFrame, **figures: Column) -> DataFrame:
+def _figures(rows: DataFrame, /, **figures: Column) -> DataFrame:
     return rows.agg(*named(**figures))
 
 

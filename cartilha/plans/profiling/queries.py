@@ -18,9 +18,10 @@ from cartilha.sources.schemas import ASSESSMENT_TABLES, RAW_TABLES
 log = logging.getLogger(__name__)
 
 
-def bronze_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_exploration(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Report the ten findings behind the refined layer's design, and whether each still holds."""
-    return explore(FolderSource(spark, data_dir), Lake.scratch(spark).path("quality", "reports"))
+    lake = lake or Lake.scratch(spark)
+    return explore(FolderSource(spark, data_dir), lake.path("quality", "reports"))
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,11 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.table_inventory(tables, content.ENTITIES)
 
 
+def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the files and bytes of each raw table, on which storage and scan costs depend."""
+    return structure.storage_footprint(FolderSource(spark, data_dir).tables(RAW_TABLES))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every column of every raw table."""
     return structure.null_profile(FolderSource(spark, data_dir).tables(RAW_TABLES))

@@ -12,6 +12,9 @@ from cartilha.operators.joins import look_up
 
 Tables = Mapping[str, DataFrame]
 
+# Below this size, opening a file costs about as much as reading it.
+SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 
 def table_inventory(tables: Tables, entities: Mapping[str, str]) -> DataFrame:
     """Rows, columns and fully repeated rows per table, and the distinct values of its entity."""
@@ -30,6 +33,24 @@ def table_inventory(tables: Tables, entities: Mapping[str, str]) -> DataFrame:
     return per_table(tables, measure)
 
 
+def storage_footprint(tables: Tables) -> DataFrame:
+    """Files, bytes and rows of file-based tables: what storing and scanning each of them costs."""
+
+    def measure(_: str, rows: DataFrame) -> DataFrame:
+        by_file = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
+        return by_file.agg(
+            *named(
+                file_count=F.count("*"),
+                small_files=F.count_if(F.col("file_size") < SMALL_FILE_BYTES),
+                stored_bytes=total("file_size"),
+                row_count=total("count"),
+                bytes_per_row=F.try_divide(F.sum("file_size"), F.sum("count")),
+            )
+        )
+
+    return per_table(tables, measure)
+
+
 def null_profile(tables: Tables) -> DataFrame:
     """Nulls in every column of every table, from one scan of each."""
 

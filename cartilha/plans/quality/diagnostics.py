@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import MUNICIPALITY_ID_LENGTH
@@ -13,7 +13,9 @@ from cartilha.functions.scores import (
     wrongly_literate,
     wrongly_not_literate,
 )
+from cartilha.operators.duplicates import flag_repeated_keys
 from cartilha.operators.frames import distinct_with_copies, named, per_table
+from cartilha.sources.schemas import NETWORK_RESULT_KEY, STUDENT_KEY
 from cartilha.sources.states import with_territory
 
 
@@ -53,16 +55,14 @@ def malformed_identifiers(tables: Mapping[str, DataFrame], states: DataFrame) ->
 
 def duplicate_key_groups(raw_results: DataFrame, raw_students: DataFrame) -> DataFrame:
     """Natural keys that occur more than once, telling plain copies from rows that disagree."""
-    keys: dict[str, list[Column]] = {
-        "municipios": named(entity_id=F.col("id_municipio"), rede=F.col("rede")),
-        "alunos": named(entity_id=F.col("id_aluno"), rede=F.lit(None).cast("string")),
-    }
+    keys = {"municipios": NETWORK_RESULT_KEY, "alunos": STUDENT_KEY}
 
     def repeated(name: str, rows: DataFrame) -> DataFrame:
+        suspects = flag_repeated_keys(rows, keys[name], "_repeated").where("_repeated")
         versions = F.count("*")
         counts = named(row_count=F.sum("_copies"), distinct_rows=versions, conflicting=versions > 1)
-        groups = distinct_with_copies(rows).groupBy("ano", *keys[name]).agg(*counts)
-        return groups.where(F.col("row_count") > 1)
+        groups = distinct_with_copies(suspects).groupBy(*keys[name]).agg(*counts)
+        return groups.withColumnsRenamed(dict.fromkeys(["id_municipio", "id_aluno"], "entity_id"))
 
     return per_table({"municipios": raw_results, "alunos": raw_students}, repeated)
 

@@ -1,8 +1,8 @@
-"""The quality jobs, run on a folder of raw tables and written to a scratch lake."""
+"""The quality jobs, run on a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.plans.quality import diagnostics
+from cartilha.plans.quality import diagnostics, plausibility
 from cartilha.plans.quality.gate import GATE_INPUTS, run_gate
 from cartilha.plans.quality.screening import screen_students
 from cartilha.plans.quality.validation import validate_raw
@@ -13,23 +13,27 @@ from cartilha.sources.readers import FolderSource
 from cartilha.sources.states import read_states
 
 
-def bronze_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_expectations(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Validate three raw tables and save the findings as JSON, without stopping the run."""
-    return validate_raw(FolderSource(spark, data_dir), Lake.scratch(spark).path("quality"))
+    lake = lake or Lake.scratch(spark)
+    return validate_raw(FolderSource(spark, data_dir), lake.path("quality"))
 
 
-def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_quality_gate(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Check the stored refined layer against the eight rules and publish the report."""
-    raw, lake = FolderSource(spark, data_dir), Lake.scratch(spark)
+    raw, lake = FolderSource(spark, data_dir), lake or Lake.scratch(spark)
     store_missing(Refinery(raw, data_dir), lake, GATE_INPUTS)
     refined = lake.folders(SILVER, GATE_INPUTS)
     return run_gate(raw, refined, lake.path("quality", "reports")).frame(spark)
 
 
-def student_row_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_row_screening(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Split the raw students into approved and quarantined rows, and prove that none was lost."""
+    lake = lake or Lake.scratch(spark)
     raw = FolderSource(spark, data_dir)
-    return screen_students(raw.table("alunos"), raw.table("municipios"), Lake.scratch(spark))
+    return screen_students(raw.table("alunos"), raw.table("municipios"), lake)
 
 
 def orphan_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +64,18 @@ def cut_score_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_presence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count by year the results with, without and with part of the level distribution."""
     return diagnostics.level_presence_by_year(Refinery.of(spark, data_dir).results(located=False))
+
+
+def quarantine_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the years and states in which implausibly many results end up in quarantine."""
+    return plausibility.quarantine_shares(Refinery.of(spark, data_dir).integration())
+
+
+def target_trajectory_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the targets that are impossible, lower than an earlier year's, or missing midway."""
+    return plausibility.target_trajectory_faults(Refinery.of(spark, data_dir).targets())
+
+
+def refining_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the networks, places and levels that refining cannot decode and turns into nulls."""
+    return plausibility.refining_losses(FolderSource(spark, data_dir), read_states(spark, data_dir))

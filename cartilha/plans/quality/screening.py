@@ -7,8 +7,8 @@ from cartilha.domain import SCORE_RANGE
 from cartilha.errors import CheckFailed
 from cartilha.functions.codes import first_match
 from cartilha.functions.scores import flag_contradicts_score
+from cartilha.operators.duplicates import flag_repeated_keys
 from cartilha.operators.frames import row_counts
-from cartilha.operators.joins import join_null_safe
 from cartilha.session import run_together
 from cartilha.sources.lake import SILVER, Lake
 from cartilha.sources.schemas import STUDENT_KEY
@@ -20,17 +20,12 @@ FOLDER = (SILVER, "triagem")
 
 
 def with_rejection_reason(raw_students: DataFrame, raw_results: DataFrame) -> DataFrame:
-    """Add the first rule that each row breaks, or null if it breaks none.
-
-    Repeated keys are found by an aggregation and joined back. They are usually few enough to be
-    broadcast, so the student rows themselves are not shuffled, as they would be by a window.
-    """
-    known = raw_results.select("id_municipio", F.lit(True).alias("_known")).distinct()
-    keys = raw_students.groupBy(*STUDENT_KEY).agg(F.count("*").alias("_copies"))
-    known, repeated = run_together(
+    """Add the first rule that each row breaks, or null if it breaks none."""
+    municipalities = raw_results.select("id_municipio", F.lit(True).alias("_known")).distinct()
+    known, students = run_together(
         raw_students.sparkSession,
-        lambda: materialize_lookup(known),
-        lambda: materialize_lookup(keys.where(F.col("_copies") > 1)),
+        lambda: materialize_lookup(municipalities),
+        lambda: flag_repeated_keys(raw_students, STUDENT_KEY, "_repeated"),
     )
     reason = first_match(
         {
@@ -38,11 +33,10 @@ def with_rejection_reason(raw_students: DataFrame, raw_results: DataFrame) -> Da
             "unknown_municipality": F.col("_known").isNull(),
             "score_out_of_range": ~F.col("proficiencia").between(*SCORE_RANGE),
             "flag_mismatch": flag_contradicts_score(),
-            "repeated_key": F.col("_copies").isNotNull(),
+            "repeated_key": F.col("_repeated"),
         }
     )
-    located = raw_students.join(known, "id_municipio", "left")
-    judged = join_null_safe(located, repeated, STUDENT_KEY, "left")
+    judged = students.join(known, "id_municipio", "left")
     return judged.select(*raw_students.columns, reason.alias(REASON))
 
 

@@ -72,3 +72,9 @@ def build_silver(refinery: Refinery, lake: Lake, partition_students: bool = Fals
         if row.atingiram is not None:
             log.info("%d of %d met their target (%s%%)", row.atingiram, row.linhas, row.percentual)
     return volumes
+
+
+def reload_students(refinery: Refinery, lake: Lake, year: int) -> None:
+    """Replace one year of the partitioned student table, and bring its catalog entry up to date."""
+    lake.write_year(PARTITIONED_STUDENTS, refinery.students(), year)
+    lake.register([PARTITIONED_STUDENTS])

@@ -19,6 +19,8 @@ from cartilha.plans.silver.rates import in_municipal_network
 from cartilha.plans.silver.tables import INTEGRATION
 from cartilha.plans.silver.targets import municipal_network_targets
 
+TARGET_COLUMNS = ("meta_alfabetizacao", "nivel_alfabetizacao")
+
 
 def set_against_targets(
     results: DataFrame, targets: DataFrame, entity: list[str], without_target: str
@@ -29,14 +31,14 @@ def set_against_targets(
     entity's targets travel as one map, with an entry per target year, so that a single join tells
     both the year's target and whether the entity has any.
     """
-    entry = F.struct("ano_meta", F.struct("meta_alfabetizacao", "nivel_alfabetizacao"))
+    carried = [column for column in TARGET_COLUMNS if column in targets.columns]
+    entry = F.struct("ano_meta", F.struct(*carried))
     by_year = targets.groupBy(*entity).agg(F.map_from_entries(F.collect_list(entry)).alias("_all"))
     of_year = F.try_element_at("_all", F.col("ano"))
     target = of_year["meta_alfabetizacao"]
     distance = F.col("taxa_alfabetizacao") - target
     added = {
-        "meta_alfabetizacao": target,
-        "nivel_alfabetizacao": of_year["nivel_alfabetizacao"],
+        **{column: of_year[column] for column in carried},
         "distancia_meta": distance,
         "atingiu_meta": distance >= 0,
         "situacao_meta": _situation(target, F.col("_all").isNotNull(), without_target),

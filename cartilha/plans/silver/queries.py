@@ -1,4 +1,4 @@
-"""The refining jobs, run on a folder of raw tables and written to a scratch lake."""
+"""The refining jobs, run on a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,57 +14,66 @@ from cartilha.sources.lake import Lake, Table
 from cartilha.sources.schemas import LONG, TEXT, schema
 
 
-def _stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    return Lake.scratch(spark).write(table, Refinery.of(spark, data_dir).read(table))
+def _stored(spark: SparkSession, data_dir: str, lake: Lake | None, table: Table) -> DataFrame:
+    lake = lake or Lake.scratch(spark)
+    return lake.write(table, Refinery.of(spark, data_dir).read(table))
 
 
-def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_build(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Rebuild the whole refined layer and report the rows of every input and output."""
-    volumes = build_silver(Refinery.of(spark, data_dir), Lake.scratch(spark))
+    lake = lake or Lake.scratch(spark)
+    volumes = build_silver(Refinery.of(spark, data_dir), lake)
     layers = volumes._asdict().items()
     rows = [(layer, name, count) for layer, counts in layers for name, count in counts.items()]
     return literal_frame(spark, rows, schema(layer=TEXT, table_name=TEXT, row_count=LONG))
 
 
-def silver_student_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_student_fact(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store every student with network, territory, validity flags and distance to the cut."""
-    return _stored(spark, data_dir, tables.STUDENTS)
+    return _stored(spark, data_dir, lake, tables.STUDENTS)
 
 
-def silver_municipal_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_municipal_indicator(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store the published municipal results with network name, state and region."""
-    return _stored(spark, data_dir, tables.MUNICIPAL_RESULTS)
+    return _stored(spark, data_dir, lake, tables.MUNICIPAL_RESULTS)
 
 
-def silver_state_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_state_indicator(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store the published state results with network name and region."""
-    return _stored(spark, data_dir, tables.STATE_RESULTS)
+    return _stored(spark, data_dir, lake, tables.STATE_RESULTS)
 
 
-def silver_target_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_target_fact(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the targets of all levels as one long table in which the latest vintage prevails."""
-    return _stored(spark, data_dir, tables.TARGETS)
+    return _stored(spark, data_dir, lake, tables.TARGETS)
 
 
-def silver_target_vs_result(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_target_vs_result(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store each municipal-network result with its target, or with the reason for having none."""
-    return _stored(spark, data_dir, tables.INTEGRATION)
+    return _stored(spark, data_dir, lake, tables.INTEGRATION)
 
 
-def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the municipal results that should have a target and have none, with the reason."""
-    return _stored(spark, data_dir, tables.QUARANTINE)
+    return _stored(spark, data_dir, lake, tables.QUARANTINE)
 
 
-def silver_dim_territory(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_dim_territory(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the municipality dimension, derived from the ids in the published results."""
-    return _stored(spark, data_dir, tables.TERRITORIES)
+    return _stored(spark, data_dir, lake, tables.TERRITORIES)
 
 
-def silver_dim_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_dim_network(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the network dimension and count the rows under each code, undecodable ones too."""
+    lake = lake or Lake.scratch(spark)
     refinery = Refinery.of(spark, data_dir)
-    networks = Lake.scratch(spark).write(tables.NETWORKS, refinery.networks())
+    networks = lake.write(tables.NETWORKS, refinery.networks())
     facts = {
         "student_rows": refinery.students(located=False),
         "municipal_rows": refinery.results(located=False),
@@ -73,9 +82,11 @@ def silver_dim_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return network_usage(networks, facts)
 
 
-def silver_partitioned_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_partitioned_students(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Store the students by year and state, reload the latest year, and count each partition."""
-    lake, students = Lake.scratch(spark), Refinery.of(spark, data_dir).students()
+    lake, students = lake or Lake.scratch(spark), Refinery.of(spark, data_dir).students()
     lake.write(tables.PARTITIONED_STUDENTS, students)
     lake.write_year(tables.PARTITIONED_STUDENTS, students, REPORT_YEAR)
     return (

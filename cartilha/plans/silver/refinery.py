@@ -17,6 +17,7 @@ from cartilha.plans.silver.targets import (
     TargetLevel,
     prevailing_targets,
 )
+from cartilha.session import run_each
 from cartilha.sources.lake import Table
 from cartilha.sources.readers import FolderSource, Source
 from cartilha.sources.states import read_states, with_territory
@@ -39,6 +40,10 @@ class Refinery:
         """A refinery over one folder that holds the raw tables and the state lookup."""
         return cls(FolderSource(spark, data_dir), data_dir)
 
+    def open(self, *names: str) -> None:
+        """List the files of several raw tables at the same time, ahead of their use."""
+        run_each(self.spark, self.raw_table, names)
+
     @cached_property
     def states(self) -> DataFrame:
         return read_states(self.spark, self._states_folder)
@@ -56,19 +61,28 @@ class Refinery:
         return results.join(self.states, "sigla_uf", "left") if located else results
 
     def targets(self, levels: Sequence[TargetLevel] = TARGET_LEVELS) -> DataFrame:
+        self.open(*(level.table for level in levels))
         return union_all(prevailing_targets(self.raw_table(level.table), level) for level in levels)
 
-    def municipal_targets(self, *years: int) -> DataFrame:
+    def municipal_targets(self, *years: int, details: Sequence[str] = ()) -> DataFrame:
         """The targets of municipal networks, for some years or, if none is given, for all."""
-        wide = self.raw_table(MUNICIPALITIES.table)
-        municipal = wide.where(F.col("rede") == NETWORK_NAMES[MUNICIPAL_NETWORK])
-        return prevailing_targets(municipal, MUNICIPALITIES, years)
+        network = F.lit(NETWORK_NAMES[MUNICIPAL_NETWORK])
+        wide = self.raw_table(MUNICIPALITIES.table).where(F.col("rede") == network)
+        # As a constant the network drops out of the shuffle key, so joins by id can reuse it.
+        return prevailing_targets(wide.withColumn("rede", network), MUNICIPALITIES, years, details)
 
     def integration(self, located: bool = True) -> DataFrame:
-        return integration.integrate(self.results(located), self.municipal_targets())
+        self.open("municipios", MUNICIPALITIES.table)
+        return self.integrate(self.results(located))
+
+    def integrate(self, results: DataFrame) -> DataFrame:
+        """Any refined results, such as corrected ones, set against the targets."""
+        targets = self.municipal_targets(details=["nivel_alfabetizacao"])
+        return integration.integrate(results, targets)
 
     def integration_of(self, year: int) -> DataFrame:
-        """One year of the integration, which reads only that year's target column."""
+        """One year of the integration without the level, so that one target column is read."""
+        self.open("municipios", MUNICIPALITIES.table)
         results = self.results().where(F.col("ano") == year)
         return integration.integrate(results, self.municipal_targets(year))
 

@@ -15,7 +15,6 @@ from cartilha.domain import MUNICIPAL_LEVEL, MUNICIPAL_NETWORK, NATIONAL_LEVEL,
 from cartilha.functions.codes import network_code, network_name
 from cartilha.operators.conform import conform
 from cartilha.operators.frames import fan_out
-from cartilha.plans.silver.tables import TARGETS
 from cartilha.sources.schemas import DOUBLE, INT, TEXT, schema
 
 TARGET_PREFIX = "meta_alfabetizacao_"
@@ -61,21 +60,28 @@ def conform_targets(wide: DataFrame, level: TargetLevel, years: Sequence[int] =
     return conform(wide, declared)
 
 
-def prevailing_targets(wide: DataFrame, level: TargetLevel, years: Sequence[int] = ()) -> DataFrame:
+def prevailing_targets(
+    wide: DataFrame,
+    level: TargetLevel,
+    years: Sequence[int] = (),
+    details: Sequence[str] = TIE_BREAKERS,
+) -> DataFrame:
     """One row per entity, network and target year, from the latest vintage.
 
     That vintage prevails even where its target is null. The null is kept, since it is what tells
     a withdrawn target from an entity that never had one. The winners of all years are picked in
     one aggregation of the wide rows, and only they are unpivoted.
+
+    ``details`` are the winner's columns to return beside vintage and target. A caller that needs
+    fewer of the tie breakers spares the scan and the shuffle the others.
     """
     years = years or target_years(wide)
 
     def winner(year: int) -> dict:
-        ranking = f"ano AS safra, {TARGET_PREFIX}{year} AS meta_alfabetizacao"
-        best = F.expr(f"max(struct({ranking}, {', '.join(TIE_BREAKERS)}))")
-        return {"ano_meta": F.lit(year), "winner": best}
+        ranking = ["ano AS safra", f"{TARGET_PREFIX}{year} AS meta_alfabetizacao", *details]
+        return {"ano_meta": F.lit(year), "winner": F.expr(f"max(struct({', '.join(ranking)}))")}
 
-    long = (
+    return (
         conform_targets(wide, level, years)
         .groupBy(*level.entity, network_code("rede").alias("rede_codigo"))
         .agg(fan_out(map(winner, years)))
@@ -88,7 +94,6 @@ def prevailing_targets(wide: DataFrame, level: TargetLevel, years: Sequence[int]
             "winner.*",
         )
     )
-    return conform(long, TARGETS.schema)
 
 
 def municipal_network_targets(targets: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The whole chain, run on a folder of source tables and written to a scratch lake."""
+"""The whole chain, run on a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +15,18 @@ from cartilha.sources.states import read_states
 ATTEMPTS = schema(attempt=INT, step_name=TEXT, status=TEXT, indicator_rows=LONG, student_rows=LONG)
 
 
-def lake_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_workflow(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Catalog, refine and check the tables, and build the analytical layer if the gate opens."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     ingest(FolderSource(spark, data_dir), lake)
     return status_frame(spark, Workflow(lake, data_dir).run())
 
 
-def lake_workflow_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_workflow_recovery(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Run the chain, reload the raw tables without the rows that shut the gate, and run again."""
-    source, lake = FolderSource(spark, data_dir), Lake.scratch(spark)
+    source, lake = FolderSource(spark, data_dir), lake or Lake.scratch(spark)
     workflow = Workflow(lake, data_dir)
     ingest(source, lake)
     first = workflow.run()

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from cartilha.domain import MUNICIPALITY_ID_LENGTH
 from cartilha.functions.codes import first_match
 from cartilha.functions.scores import flag_contradicts_score
-from cartilha.operators.joins import join_null_safe
+from cartilha.operators.duplicates import flag_repeated_keys
 from cartilha.session import run_together
 from cartilha.sources.lake import BRONZE, Lake
 from cartilha.sources.readers import Source
-from cartilha.sources.scratch import materialize_lookup
+from cartilha.sources.schemas import NETWORK_RESULT_KEY
 from cartilha.sources.states import with_territory
 
 REASON = "motivo_quarentena"
@@ -21,18 +21,15 @@ def mark_blocking_results(raw_results: DataFrame, states: DataFrame) -> DataFram
 
     All rows of a repeated key are marked, since nothing tells which of them is right.
     """
-    key = ["ano", "id_municipio", "rede"]
-    copies = raw_results.groupBy(*key).agg(F.count("*").alias("_copies"))
-    repeated = materialize_lookup(copies.where(F.col("_copies") > 1))
+    flagged = flag_repeated_keys(raw_results, NETWORK_RESULT_KEY, "_repeated")
     reason = first_match(
         {
             "wrong_length": F.length("id_municipio") != MUNICIPALITY_ID_LENGTH,
             "unknown_state": F.col("sigla_uf").isNull(),
-            "repeated_key": F.col("_copies").isNotNull(),
+            "repeated_key": F.col("_repeated"),
         }
     )
-    judged = join_null_safe(with_territory(raw_results, states), repeated, key, "left")
-    return judged.select(*raw_results.columns, reason.alias(REASON))
+    return with_territory(flagged, states).select(*raw_results.columns, reason.alias(REASON))
 
 
 def mark_blocking_students(raw_students: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from cartilha.operators.frames import literal_frame
 from cartilha.sources import files
 
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 16_384
 
 

@@ -11,9 +11,10 @@ from cartilha.operators.ordering import greatest_per_key
 from cartilha.sources import files
 from cartilha.sources.bucketed import BucketedTable
 from cartilha.sources.schemas import BOOLEAN, LONG, TIMESTAMP, schema
-from cartilha.sources.scratch import materialize_lookup
 
 DECISION = schema(publicado_em=TIMESTAMP, id_evento=LONG, deleted=BOOLEAN)
+# Sizes the buckets of the corrections. More of them make the buckets larger, nothing worse.
+EXPECTED_CORRECTED_SHARE = 0.2
 
 
 class CorrectedTable:
@@ -32,12 +33,16 @@ class CorrectedTable:
         self.snapshot = BucketedTable(spark, files.join(path, "snapshot"), key)
         self.corrections = BucketedTable(spark, files.join(path, "corrections"), key)
 
-    def seed(self, rows: DataFrame, size: int | None = None) -> None:
-        """Store the rows that the table starts from, unless an earlier run did."""
+    def seed(self, rows: DataFrame, size: int | None = None, by_key: bool = False) -> None:
+        """Store the rows that the table starts from, unless an earlier run did.
+
+        ``by_key`` costs a shuffle now, and lets ``preview`` skip the buckets of other keys.
+        """
         if not self.corrections.exists:
             size = rows.count() if size is None else size
-            self.snapshot.create(rows.schema, size, rows)
-            self.corrections.create(StructType([*rows.schema, *DECISION]), size)
+            self.snapshot.create(rows.schema, size if by_key else 0, rows)
+            expected = int(size * EXPECTED_CORRECTED_SHARE)
+            self.corrections.create(StructType([*rows.schema, *DECISION]), expected)
 
     def read(self) -> DataFrame:
         """The current rows, with the ``id_evento`` that made each, null if it is uncorrected."""
@@ -47,11 +52,10 @@ class CorrectedTable:
         buckets = self.corrections.buckets_of(changes)
         self.corrections.update(buckets, lambda stored: self._decide(stored, changes))
 
-    def preview(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the changed keys as they are now, and as they will be after the merge."""
-        keys = materialize_lookup(changes.select(*self.key).distinct())
+    def preview(self, changes: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the changes' ``keys`` as they are now, and as they will be once merged."""
         original, corrected = (
-            part.read(part.buckets_of(changes)).join(keys, self.key, "left_semi")
+            part.read(part.buckets_of(keys)).join(keys, self.key, "left_semi")
             for part in (self.snapshot, self.corrections)
         )
         return self._overlay(original, corrected), self._alive(self._decide(corrected, changes))

@@ -1,14 +1,17 @@
 """An append-only table in which every event lands once, however often it is delivered."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cartilha.functions.instants import utc_date
 from cartilha.sources import files
-from cartilha.sources.schemas import DATE, TEXT, schema
+from cartilha.sources.schemas import DATE
+
+STAGING_NUMBER = "mapreduce.job.application.attempt.id"
 
 
 class EventLog:
@@ -32,6 +35,7 @@ class EventLog:
         self.path = path
         self.columns = columns
         self.identifier = identifier
+        self.daily = daily
         self.period = "landing_date" if daily else "landing_month"
         day = utc_date("recebido_em")
         self._period_of_event = day if daily else F.trunc(day, "month")
@@ -39,9 +43,9 @@ class EventLog:
 
     def read(self, folders: Sequence[str] = ("",)) -> DataFrame:
         """The landed events with their period, from the whole log or from some of its folders."""
-        stored = StructType([*self.columns, *schema(**{self.period: DATE, "delivery": TEXT})])
+        stored = StructType([*self.columns, StructField(self.period, DATE)])
         reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*(files.join(self.path, name) for name in folders)).drop("delivery")
+        return reader.parquet(*(files.join(self.path, name) for name in folders))
 
     def unseen(self, events: DataFrame) -> DataFrame:
         """One copy of each of the events that have not landed yet."""
@@ -55,16 +59,20 @@ class EventLog:
     def write(self, unseen: DataFrame) -> None:
         """Land events that ``unseen`` has returned.
 
-        Each write fills subfolders of its own. A plain append would share its staging folder with
-        a write that was killed, and publish that one's files along with its own.
+        Each write stages its files under a number of its own. By default it would share a staging
+        folder with a write that was killed, and publish that one's files along with its own.
         """
-        labels = {self.period: self._period_of_event, "delivery": F.lit(files.unique_name())}
-        labelled = unseen.select(*self.columns.names).withColumns(labels)
-        # By range, so that a period gets few files but a very busy one is still shared out.
-        tasks = self.spark.sparkContext.defaultParallelism
-        writer = labelled.repartitionByRange(tasks, self.period, self.identifier).write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*labels).parquet(self.path)
+        dated = unseen.select(*self.columns.names, self._period_of_event.alias(self.period))
+        writer = self._gathered(dated).write.option(STAGING_NUMBER, secrets.randbits(31))
+        writer.mode("append").partitionBy(self.period).parquet(self.path)
 
     def append(self, events: DataFrame) -> None:
         self.write(self.unseen(events))
+
+    def _gathered(self, events: DataFrame) -> DataFrame:
+        """Events arranged so that a period gets few files, yet a very busy one is shared out."""
+        if not self.daily:
+            return events.hint("rebalance", self.period)
+        # A backfill spans many small days, whose files one task would create one after the other.
+        tasks = self.spark.sparkContext.defaultParallelism
+        return events.repartitionByRange(tasks, self.period, self.identifier)

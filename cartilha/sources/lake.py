@@ -1,5 +1,6 @@
 """The lake: one root folder, with a folder and a catalog database for each layer."""
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import Protocol, Self
@@ -14,6 +15,8 @@ from cartilha.sources import catalog, files
 from cartilha.sources.readers import CatalogSource, FolderSource
 from cartilha.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
@@ -60,6 +63,7 @@ class Lake:
     def scratch(cls, spark: SparkSession) -> Self:
         """A new, empty lake in the shared folder, for a run that is given no destination."""
         folder = new_folder(spark, "lake")
+        log.info("No lake was given; writing to %s", folder.path)
         return cls(spark, folder.path, environment=folder.name.replace("-", "_"))
 
     def path(self, *parts: str) -> str:
@@ -86,7 +90,7 @@ class Lake:
 
     def read(self, table: Table) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(self.path_of(table))
-        return rows.select(*table.schema.names) if table.partition_by else rows
+        return rows.select(*table.schema.names)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table, also with no rows, and return the stored copy."""
@@ -102,7 +106,8 @@ class Lake:
         The year's whole folder is replaced. Overwriting only the partitions that have new rows
         would keep the old rows of, say, a state that has since left the source.
         """
-        if table.partition_by[:1] != ("ano",):
+        stored = files.names(self.spark, self.path_of(table))
+        if table.partition_by[:1] != ("ano",) or not all(n.startswith("ano=") for n in stored):
             raise ValueError(f"{table.name} is not partitioned by year")
         of_year = conform(rows, table.schema).where(F.col("ano") == year).drop("ano")
         _overwrite(of_year, files.join(self.path_of(table), f"ano={year}"), table.partition_by[1:])

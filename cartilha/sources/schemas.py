@@ -71,6 +71,8 @@ RESULT_EVENTS = StructType(
 STUDENT_EVENTS = StructType([*_EVENT, *RAW_STUDENTS])
 TARGET_MESSAGES = schema(id_mensagem=LONG, recebido_em=TIMESTAMP, corpo=TEXT)
 
-# What identifies a row, although the source enforces neither.
+# What identifies a row, although the source enforces none of it. Only one grade is assessed, so
+# results are also expected to be unique without it.
 RESULT_KEY = ("ano", "id_municipio", "serie", "rede")
+NETWORK_RESULT_KEY = ("ano", "id_municipio", "rede")
 STUDENT_KEY = ("ano", "id_aluno")

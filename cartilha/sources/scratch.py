@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they survive lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,3 +52,18 @@ def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 def materialize_lookup(rows: DataFrame) -> DataFrame:
     """Compute one side of a join ahead of it, so that its measured size decides on a broadcast."""
     return read_lookup(rows.sparkSession, spool(rows), rows.schema)
+
+
+@contextmanager
+def temporary(rows: DataFrame, lookup: bool = False) -> Iterator[DataFrame]:
+    """Rows that are materialized for one block only, as a job that never ends needs them."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "intermediate")
+    try:
+        rows.write.parquet(folder.path)
+        if lookup:
+            yield read_lookup(spark, folder.path, rows.schema)
+        else:
+            yield spark.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()

@@ -13,6 +13,7 @@ from cartilha.sources.lake import Lake
 from cartilha.sources.readers import Source
 from cartilha.sources.scratch import spool
 
+FILES_PER_BATCH = 1000
 BACKFILL_BATCHES = 3
 
 
@@ -20,7 +21,7 @@ class Inbox(NamedTuple):
     """A folder that Parquet files of events arrive in, and how many of them a batch may take."""
 
     folder: str
-    files_per_batch: int = 1000
+    files_per_batch: int = FILES_PER_BATCH
 
     @classmethod
     def of_archive(

@@ -13,7 +13,7 @@ from cartilha.sources.corrected import CorrectedTable
 from cartilha.sources.lake import GOLD, Lake
 from cartilha.sources.readers import Source
 from cartilha.sources.schemas import STUDENT_EVENTS, STUDENT_KEY
-from cartilha.sources.scratch import materialize
+from cartilha.sources.scratch import materialize, temporary
 from cartilha.streaming.consumer import Consumer
 
 MUNICIPALITY = ["ano", "id_municipio"]
@@ -40,6 +40,13 @@ def _added_up(*parts: DataFrame) -> DataFrame:
     return union_all(parts).groupBy(*MUNICIPALITY).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
+def _with_rate(sums: DataFrame) -> DataFrame:
+    """The municipalities that have students, with the rate beside the sums that it comes from."""
+    literate = F.coalesce(F.col("literate_weight").cast("double"), F.lit(0.0))
+    rate = percent(literate, F.col("weight").cast("double"))
+    return sums.where(F.col("students") > 0).withColumn("taxa_alfabetizacao", rate)
+
+
 class LiveRates(Consumer):
     """Keeps each municipality's weighted literacy rate current, without adding it up anew.
 
@@ -53,31 +60,28 @@ class LiveRates(Consumer):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.students = CorrectedTable(self.spark, self.path("students"), STUDENT_KEY)
-        self.sums = BucketedTable(self.spark, self.path("sums"), MUNICIPALITY)
+        self.rates = BucketedTable(self.spark, self.path("rates"), MUNICIPALITY)
 
     def seed(self, raw: Source) -> None:
-        self.students.seed(refine_students(raw.table("alunos")).select(*NEEDED))
-        if not self.sums.exists:
-            sums = materialize(_added_up(_contributions(self.students.snapshot.read())))
-            self.sums.create(sums.schema, sums.count(), sums)
+        self.students.seed(refine_students(raw.table("alunos")).select(*NEEDED), by_key=True)
+        if not self.rates.exists:
+            with temporary(_added_up(_contributions(self.students.snapshot.read()))) as sums:
+                rates = _with_rate(sums)
+                self.rates.create(rates.schema, sums.count(), rates)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         usable = mark_students(batch.where(is_usable(STUDENT_KEY)))
         changes = usable.select(*NEEDED, *PRECEDENCE, is_delete().alias("deleted"))
-        before, after = self.students.preview(changes)
-        difference = _added_up(_contributions(before, sign=-1), _contributions(after)).persist()
-
-        def apply(stored: DataFrame) -> DataFrame:
-            return _added_up(stored, difference).where(F.col("students") > 0)
-
         # The sums go first: after a stop in between, the batch id keeps them from changing twice.
-        try:
-            self.sums.update(self.sums.buckets_of(difference), apply, batch_id)
-        finally:
-            difference.unpersist()
+        with temporary(changes.select(*STUDENT_KEY).distinct(), lookup=True) as keys:
+            before, after = self.students.preview(changes, keys)
+            self._add(_added_up(_contributions(before, sign=-1), _contributions(after)), batch_id)
         self.students.merge(changes)
 
+    def _add(self, difference: DataFrame, batch_id: int) -> None:
+        with temporary(difference) as computed:
+            buckets = self.rates.buckets_of(computed)
+            self.rates.update(buckets, lambda old: _with_rate(_added_up(old, computed)), batch_id)
+
     def read(self) -> DataFrame:
-        literate = F.coalesce(F.col("literate_weight").cast("double"), F.lit(0.0))
-        rate = percent(literate, F.col("weight").cast("double")).alias("taxa_alfabetizacao")
-        return self.sums.read().select(*MUNICIPALITY, "students", "valid_students", rate)
+        return self.rates.read().drop("weight", "literate_weight")

@@ -20,6 +20,7 @@ from cartilha.sources.event_log import EventLog
 from cartilha.sources.lake import SILVER, Lake
 from cartilha.sources.readers import Source
 from cartilha.sources.schemas import DOUBLE, INT, LONG, TARGET_MESSAGES, TEXT, TIMESTAMP, schema
+from cartilha.sources.scratch import temporary
 from cartilha.streaming.consumer import Consumer
 
 ACCEPTED = "accepted"
@@ -83,15 +84,14 @@ class MessageConsumer(Consumer):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A repeated name is well-formed JSON; the last one counts. The stream has its own session.
         batch.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        parsed, readable = parse_messages(batch).persist(), F.col("status") == ACCEPTED
-        try:
+        readable = F.col("status") == ACCEPTED
+        body_if_needed = F.when(~readable, F.col("corpo"))
+        with temporary(parse_messages(batch).withColumn("corpo", body_if_needed)) as parsed:
             run_together(
                 self.spark,
                 lambda: self.accept(parsed.where(readable).drop("corpo")),
                 lambda: self.quarantine.append(parsed.where(~readable)),
             )
-        finally:
-            parsed.unpersist()
 
 
 class MessageParsing(MessageConsumer):

@@ -1,4 +1,4 @@
-"""The streaming jobs, run to the end of the archived feeds in a folder, on a scratch lake."""
+"""The streaming jobs, run to the end of the archived feeds in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,47 +12,61 @@ from cartilha.streaming.upserts import ResultUpserts, StudentUpserts
 from cartilha.streaming.verdicts import VerdictChanges
 
 
-def _backfill(spark: SparkSession, data_dir: str, job: type[Consumer], feed: str) -> DataFrame:
-    raw, consumer = FolderSource(spark, data_dir), job(Lake.scratch(spark))
+def _backfill(
+    spark: SparkSession, data_dir: str, lake: Lake | None, job: type[Consumer], feed: str
+) -> DataFrame:
+    raw, consumer = FolderSource(spark, data_dir), job(lake or Lake.scratch(spark))
     consumer.seed(raw)
     return consumer.drain(Inbox.of_archive(spark, raw.path(feed), job.feed))
 
 
-def stream_event_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_landing(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land the result corrections in their own part of the raw layer, each exactly once."""
-    return _backfill(spark, data_dir, EventLanding, "eventos_indicador")
+    return _backfill(spark, data_dir, lake, EventLanding, "eventos_indicador")
 
 
-def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_monitor(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Watch the correction feed day by day: volume, removals, unusable events and lateness."""
-    return _backfill(spark, data_dir, FeedMonitor, "eventos_indicador")
+    return _backfill(spark, data_dir, lake, FeedMonitor, "eventos_indicador")
 
 
-def stream_indicator_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_indicator_upserts(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Apply corrections, new releases and removals to the stored municipal results."""
-    return _backfill(spark, data_dir, ResultUpserts, "eventos_indicador")
+    return _backfill(spark, data_dir, lake, ResultUpserts, "eventos_indicador")
 
 
-def stream_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_verdict_changes(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """List the municipalities that met or missed their 2024 target only through corrections."""
-    return _backfill(spark, data_dir, VerdictChanges, "eventos_indicador")
+    return _backfill(spark, data_dir, lake, VerdictChanges, "eventos_indicador")
 
 
-def stream_student_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_student_upserts(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Merge re-scored, moved, late and removed students into the stored student table."""
-    return _backfill(spark, data_dir, StudentUpserts, "eventos_aluno")
+    return _backfill(spark, data_dir, lake, StudentUpserts, "eventos_aluno")
 
 
-def stream_live_municipal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_municipal_rates(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Keep each municipality's weighted literacy rate current as student corrections arrive."""
-    return _backfill(spark, data_dir, LiveRates, "eventos_aluno")
+    return _backfill(spark, data_dir, lake, LiveRates, "eventos_aluno")
 
 
-def stream_message_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_message_parsing(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Parse the raw target messages, keeping the unreadable ones aside with a reason."""
-    return _backfill(spark, data_dir, MessageParsing, "mensagens_metas")
+    return _backfill(spark, data_dir, lake, MessageParsing, "mensagens_metas")
 
 
-def stream_target_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_target_revisions(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Keep the long table of municipal targets current as revision messages arrive."""
-    return _backfill(spark, data_dir, TargetRevisions, "mensagens_metas")
+    return _backfill(spark, data_dir, lake, TargetRevisions, "mensagens_metas")
