@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.conversions import quoted
 from cartilha.operators.frames import named, per_table
 from cartilha.session import run_each
+from cartilha.sources import files
 from cartilha.sources.lake import BRONZE, Lake
 from cartilha.sources.readers import Source
 from cartilha.sources.schemas import RAW_TABLES
@@ -25,6 +26,14 @@ FOLDER_NAMES = {
 }
 
 
+def read_for_reload(source: Source, name: str, destination: str) -> DataFrame:
+    """A source table that is to replace a folder. Spark would empty the folder before reading."""
+    rows = source.table(name)
+    if any(files.is_under(source.spark, uri, destination) for uri in rows.inputFiles()[:1]):
+        raise ValueError(f"{destination} cannot be replaced while it is being read")
+    return rows
+
+
 def ingest(
     source: Source,
     lake: Lake,
@@ -40,7 +49,8 @@ def ingest(
         raise ValueError(f"Two tables would share a folder: {folders}")
 
     def copy(name: str) -> DataFrame:
-        stored = lake.save(source.table(name), BRONZE, folders[name])
+        rows = read_for_reload(source, name, lake.path(BRONZE, folders[name]))
+        stored = lake.save(rows, BRONZE, folders[name])
         log.info("%s: %d rows stored in %s/%s", name, stored.count(), BRONZE, folders[name])
         return stored
 

@@ -27,9 +27,10 @@ def vulnerability_clusters(
     """
     profiles = known_in(results, students, year).select("id_municipio", *FEATURES).dropna()
     profiles = materialize(profiles)
-    count = profiles.count()
-    if not count:
-        return profiles.withColumn("cluster_number", F.lit(None).cast("int"))
+    point = F.struct(*FEATURES)
+    count, varied = profiles.agg(F.count("*"), F.min(point) < F.max(point)).first()
+    if not varied:
+        return profiles.withColumn("cluster_number", F.lit(1))
 
     scaled = standardized(profiles, [F.col(feature) for feature in FEATURES])
     # The starting centres are sampled by position, so a fixed layout makes reruns agree.

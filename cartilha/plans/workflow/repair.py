@@ -7,6 +7,7 @@ from cartilha.domain import MUNICIPALITY_ID_LENGTH
 from cartilha.functions.codes import first_match
 from cartilha.functions.scores import flag_contradicts_score
 from cartilha.operators.duplicates import flag_repeated_keys
+from cartilha.plans.bronze.ingest import read_for_reload
 from cartilha.session import run_together
 from cartilha.sources.lake import BRONZE, Lake
 from cartilha.sources.readers import Source
@@ -40,9 +41,11 @@ def mark_blocking_students(raw_students: DataFrame) -> DataFrame:
 def reload_repaired(source: Source, lake: Lake, states: DataFrame) -> None:
     """Replace the raw results and students by the source's sound rows.
 
-    The other rows go to ``bronze/rejected`` with their reason. ``source`` must not be the lake's
-    own raw layer, which is being replaced.
+    The other rows go to ``bronze/rejected`` with their reason.
     """
+    students, results = (
+        read_for_reload(source, name, lake.path(BRONZE, name)) for name in ("alunos", "municipios")
+    )
 
     def reload(name: str, marked: DataFrame) -> None:
         sound = F.col(REASON).isNull()
@@ -54,6 +57,6 @@ def reload_repaired(source: Source, lake: Lake, states: DataFrame) -> None:
 
     run_together(
         lake.spark,
-        lambda: reload("alunos", mark_blocking_students(source.table("alunos"))),
-        lambda: reload("municipios", mark_blocking_results(source.table("municipios"), states)),
+        lambda: reload("alunos", mark_blocking_students(students)),
+        lambda: reload("municipios", mark_blocking_results(results, states)),
     )

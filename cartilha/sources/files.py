@@ -4,6 +4,7 @@ import json
 import uuid
 from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -36,18 +37,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark's last write to a folder ran to its end."""
+    return exists(spark, join(folder, "_SUCCESS"))
+
+
 def size(spark: SparkSession, path: str) -> int:
     """Bytes stored in a file or under a folder."""
     system, location = _open(spark, path)
     return system.getContentSummary(location).getLength()
 
 
+def edition(spark: SparkSession, path: str) -> str:
+    """A name that changes when a file or folder is written anew."""
+    system, location = _open(spark, path)
+    return f"{system.getFileStatus(location).getModificationTime()}-{size(spark, path)}"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, as the catalog reports it."""
     system, location = _open(spark, path)
     return system.makeQualified(location).toString()
 
 
+def is_under(spark: SparkSession, uri: str, folder: str) -> bool:
+    """Whether a file, named as ``inputFiles`` names it, lies somewhere in the folder."""
+    return qualified(spark, unquote(uri)).startswith(join(qualified(spark, folder), ""))
+
+
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted visible entries of a folder; none if it does not exist."""
     system, location = _open(spark, folder)

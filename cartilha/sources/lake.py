@@ -85,8 +85,7 @@ class Lake:
         return CatalogSource(self.spark, self.database(layer))
 
     def holds(self, table: Table) -> bool:
-        """Whether the table's last write ran to its end."""
-        return files.exists(self.spark, files.join(self.path_of(table), "_SUCCESS"))
+        return files.is_complete(self.spark, self.path_of(table))
 
     def read(self, table: Table) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(self.path_of(table))

@@ -2,16 +2,15 @@
 
 import math
 from abc import ABC, abstractmethod
-from typing import ClassVar, NamedTuple, Self
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartilha.sources import files
 from cartilha.sources.lake import Lake
 from cartilha.sources.readers import Source
-from cartilha.sources.scratch import spool
 
 FILES_PER_BATCH = 1000
 BACKFILL_BATCHES = 3
@@ -23,21 +22,6 @@ class Inbox(NamedTuple):
     folder: str
     files_per_batch: int = FILES_PER_BATCH
 
-    @classmethod
-    def of_archive(
-        cls, spark: SparkSession, path: str, columns: StructType, batches: int = BACKFILL_BATCHES
-    ) -> Self:
-        """An inbox that delivers an archived feed, whole and unchanged, in several batches.
-
-        A stream cannot take part of a file, so an archive of too few files is first cut into more.
-        """
-        archive = spark.read.schema(columns).parquet(path)
-        parts = len(archive.inputFiles())
-        if parts < max(batches, 2):
-            path = spool(archive, maxRecordsPerFile=math.ceil(archive.count() / batches))
-            parts = len(files.names(spark, path))
-        return cls(path, math.ceil(parts / batches))
-
 
 class Consumer(ABC):
     """A job that folds a feed into stored tables.
@@ -79,3 +63,21 @@ class Consumer(ABC):
         """Work off what is in the inbox and return the result."""
         self.start(inbox).awaitTermination()
         return self.read()
+
+    def backfill(self, archive: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+        """Work off an archived feed, whole and unchanged, in several batches.
+
+        A stream cannot take part of a file, so an archive of too few files is first cut into more.
+        The cuts stay with the checkpoint, where a resumed run expects to find them again.
+        """
+        events = self.spark.read.schema(self.feed).parquet(archive)
+        cuts, parts = files.join(self.checkpoint, "archive"), len(events.inputFiles())
+        if parts >= max(batches, 2) and not files.exists(self.spark, cuts):
+            return self.drain(Inbox(archive, math.ceil(parts / batches)))
+
+        cut = files.join(cuts, files.edition(self.spark, archive))
+        if not files.is_complete(self.spark, cut):
+            writer = events.write.option("maxRecordsPerFile", math.ceil(events.count() / batches))
+            writer.mode("overwrite").parquet(cut)
+        parts = len(files.names(self.spark, cut))
+        return self.drain(Inbox(files.join(cuts, "*"), math.ceil(parts / batches)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.sources.lake import Lake
 from cartilha.sources.readers import FolderSource
-from cartilha.streaming.consumer import Consumer, Inbox
+from cartilha.streaming.consumer import Consumer
 from cartilha.streaming.landing import EventLanding, FeedMonitor
 from cartilha.streaming.live_rates import LiveRates
 from cartilha.streaming.messages import MessageParsing, TargetRevisions
@@ -17,7 +17,7 @@ def _backfill(
 ) -> DataFrame:
     raw, consumer = FolderSource(spark, data_dir), job(lake or Lake.scratch(spark))
     consumer.seed(raw)
-    return consumer.drain(Inbox.of_archive(spark, raw.path(feed), job.feed))
+    return consumer.backfill(raw.path(feed))
 
 
 def stream_event_landing(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

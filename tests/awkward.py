@@ -18,7 +18,8 @@ ODD_YEARS = [None, 2022, 2025, 2030, 2031]
 ODD_FLAGS = ["0", "0", "0", None, "S", "", "01"]
 ODD_LEVELS = [None, "N/D", "", " 3", "4 ", "+2", "-1", "2.0", "\t3", "３", "99999999999", "1e1"]
 EDGE_SCORES = [None, 692.75, 693.0, 742.75, 743.0, 792.75, 793.0, -5.0, 0.0, 1000.0, 1200.0]
-ODD_RATE_TEXTS = [None, "", "-", "55,25", "55%", " 55.25 ", "NaN", "1e999", "5.5e1", ".5", "5.", "5d"]
+EDGE_RATES = [None, None, -1.0, 0.0, 100.0, 120.0]
+RATE_TEXTS = [None, "", "-", "55,25", "55%", " 55.25 ", "NaN", "1e999", "5.5e1", ".5", "5.", "5d"]
 
 
 class Dice(random.Random):
@@ -41,7 +42,7 @@ class Dice(random.Random):
         return self.mostly(["SP", "RO", "BA", "AC"], [None, "sp", "XX", "SP "])
 
     def rate(self) -> float | None:
-        return self.mostly([50.0, 60.0, *self.quarters(20, 99)], [None, None, -1.0, 0.0, 100.0, 120.0])
+        return self.mostly([50.0, 60.0, *self.quarters(20, 99)], EDGE_RATES)
 
     def key(self) -> dict:
         return {
@@ -64,7 +65,7 @@ class Dice(random.Random):
         }
 
     def result(self, _: int) -> dict:
-        filled = self.choice([(), LEVEL_COLUMNS, LEVEL_COLUMNS, LEVEL_COLUMNS[8:], LEVEL_COLUMNS[:1]])
+        filled = self.choice([(), *[LEVEL_COLUMNS] * 2, LEVEL_COLUMNS[8:], LEVEL_COLUMNS[:1]])
         return self.key() | {
             "taxa_alfabetizacao": self.rate(),
             "media_portugues": self.mostly([745.0, *self.quarters(700, 780)], [None]),
@@ -79,7 +80,7 @@ class Dice(random.Random):
         network = float(row["rede"]) if row["rede"] in ("2", "3", "5") else None
         return row | {
             "rede": self.mostly([network], [3.5, -0.0, 1e19, None]),
-            "taxa_alfabetizacao": self.mostly([str(row["taxa_alfabetizacao"])], ODD_RATE_TEXTS),
+            "taxa_alfabetizacao": self.mostly([str(row["taxa_alfabetizacao"])], RATE_TEXTS),
             "observacao": self.mostly([None], ["", "revisto"]),
         }
 
