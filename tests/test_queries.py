@@ -1,7 +1,9 @@
 """Every named query on realistic, awkward and empty tables, against its SQL where it has one."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -39,5 +41,7 @@ def test_query(checks, name, data):
     checks[name, data].result()
 
 
-def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_the_documentation_says_what_every_query_does():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)` \|.*\| (.+) \|$", page, re.MULTILINE))
+    assert documented == {name: query.__doc__ for name, query in QUERIES.items()}
