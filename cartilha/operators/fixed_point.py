@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.sources.scratch import materialize_lookup
@@ -33,40 +33,54 @@ def solve_fixed_point(
 
     The values stay in stored tables; only a few sums per step are fetched.
     """
-    key = keys.columns
-    state, value = materialize_lookup(keys), F.lit(0.0)
-    recent: list[int] = []
-    products = np.empty((0, 0))
-
+    key, recent = keys.columns, _RecentSteps()
+    state = materialize_lookup(keys)
     for number in range(max_steps):
-        current = state.withColumn("value", value)
         output, move = f"output_{number}", f"move_{number}"
+        current = state.withColumn("value", recent.best_mix())
         stepped = step(current.select(*key, "value")).withColumnRenamed("value", output)
-        history = [f"{kind}_{earlier}" for earlier in recent for kind in ("output", "move")]
         moved = F.coalesce(F.col(output) - F.col("value"), F.lit(float("nan"))).alias(move)
-        trial = materialize_lookup(stepped.join(current, key).select(*key, *history, output, moved))
+        kept = [*key, *recent.columns("output"), *recent.columns("move")]
+        trial = materialize_lookup(stepped.join(current, key).select(*kept, output, moved))
 
-        overlaps = (F.sum(F.col(move) * F.col(f"move_{other}")) for other in [*recent, number])
-        largest, *overlap = trial.agg(F.max(F.abs(move)), *overlaps).first()
+        products = (F.sum(F.col(move) * F.col(other)) for other in [*recent.columns("move"), move])
+        largest, *overlaps = trial.agg(F.max(F.abs(move)), *products).first()
         if largest is None or largest <= tolerance:
             return trial.select(*key, F.col(output).alias("value"))
-
-        if len(recent) > 1 and not overlap[-1] <= products[-1, -1]:
-            recent, products = recent[-1:], products[-1:, -1:]
-        else:
-            products = np.pad(products, (0, 1))
-            products[-1, :] = products[:, -1] = overlap
-            state, recent = trial, [*recent, number][-MEMORY:]
-            products = products[-MEMORY:, -MEMORY:]
-        shares = zip(recent, _best_mix(products))
-        value = sum(F.col(f"output_{earlier}") * share for earlier, share in shares)
+        if recent.accept(number, overlaps):
+            state = trial
 
     raise NotConverged(f"Values still moved by more than {tolerance} after {max_steps} steps")
 
 
-def _best_mix(products: np.ndarray) -> Sequence[float]:
-    """Shares adding up to 1 that make the mixed move shortest, given the moves' dot products."""
-    scale = 1 / np.sqrt(np.diag(products))
-    normalised = products * np.outer(scale, scale) + RIDGE * np.eye(len(scale))
-    shares = scale * np.linalg.solve(normalised, scale)
-    return (shares / shares.sum()).tolist()
+class _RecentSteps:
+    """The numbers of the last few steps, and the dot products of their moves."""
+
+    def __init__(self):
+        self.numbers: list[int] = []
+        self.products = np.empty((0, 0))
+
+    def columns(self, kind: str) -> list[str]:
+        return [f"{kind}_{number}" for number in self.numbers]
+
+    def accept(self, number: int, overlaps: Sequence[float]) -> bool:
+        """Remember a step, unless it came from a mix and moved further than the step before."""
+        if len(self.numbers) > 1 and not overlaps[-1] <= self.products[-1, -1]:
+            self._keep_last(1)
+            return False
+        self.numbers.append(number)
+        self.products = np.pad(self.products, (0, 1))
+        self.products[-1, :] = self.products[:, -1] = overlaps
+        self._keep_last(MEMORY)
+        return True
+
+    def best_mix(self) -> Column:
+        """The outputs, in the shares adding up to 1 that make the mixed move shortest."""
+        scale = 1 / np.sqrt(np.diag(self.products))
+        normalised = self.products * np.outer(scale, scale) + RIDGE * np.eye(len(scale))
+        weights = scale * np.linalg.solve(normalised, scale)
+        shares = zip(self.columns("output"), (weights / weights.sum()).tolist())
+        return sum((F.col(output) * share for output, share in shares), F.lit(0.0))
+
+    def _keep_last(self, count: int) -> None:
+        self.numbers, self.products = self.numbers[-count:], self.products[-count:, -count:]

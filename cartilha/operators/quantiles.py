@@ -11,13 +11,15 @@ from cartilha.sources.scratch import materialize, materialize_lookup
 
 BINS = 1024
 
+Goals = Mapping[str, Callable[[Column], Column]]
+
 
 def weighted_quantiles(
     rows: DataFrame,
     group: Sequence[str],
     value: Column,
     weight: Column,
-    goals: Mapping[str, Callable[[Column], Column]],
+    goals: Goals,
     usual_range: tuple[float, float],
     bins: int = BINS,
 ) -> DataFrame:
@@ -32,41 +34,54 @@ def weighted_quantiles(
     more than about ``bins`` rows for a goal, however large the group is.
     """
     rows = rows.select(*group, *named(value=value, weight=weight))
-    low, high = (F.lit(float(bound)) for bound in usual_range)
-    histogram = _histogram(rows, group, F.width_bucket("value", low, high, bins))
-
-    whole = Window.partitionBy(*group)
-    totals = named(row_count=F.sum("rows").over(whole), total=F.sum("weight").over(whole))
-    targets = ({"goal": F.lit(name), "need": need(F.col("total"))} for name, need in goals.items())
-    candidates = histogram.select("*", *totals).select("*", fan_out(targets))
-
-    found = []
+    search, settled = _first_search(rows, group, goals, usual_range, bins), []
     while True:
-        search = materialize_lookup(_bin_of_goal(candidates, group))
-        found.append(search.where(F.col("low") == F.col("high")))
+        search = materialize_lookup(search)
+        settled.append(search.where(F.col("low") == F.col("high")))
         unsettled = search.where(F.col("low") < F.col("high")).withColumnsRenamed(
             {"low": "start", "high": "end", "rows": "size"}
         )
         largest = unsettled.agg(F.max("size")).first()[0]
         if largest is None:
             break
-
-        ranges = unsettled.select(*group, "start", "end", "size").distinct()
-        rows = join_null_safe(rows.select(*group, "value", "weight"), ranges, group)
-        rows = rows.where(F.col("value").between(F.col("start"), F.col("end")))
-        if largest > bins:
-            rows = materialize(rows)
-        # Halved so that the width of the range cannot overflow.
-        finer = F.width_bucket(*(F.col(name) / 2 for name in ("value", "start", "end")), bins)
-        split = F.when(F.col("size") <= bins, F.col("value")).otherwise(finer)
-        histogram = _histogram(rows, [*group, "start"], split)
-        candidates = join_null_safe(histogram, unsettled, [*group, "start"])
+        rows = _rows_in_bins(rows, unsettled, group)
         if largest <= bins:
-            found.append(_bin_of_goal(candidates, group))
+            settled.append(_finer_search(rows, unsettled, group, bins))
             break
+        rows = materialize(rows)
+        search = _finer_search(rows, unsettled, group, bins)
 
     values = (F.max(F.when(F.col("goal") == name, F.col("low"))).alias(name) for name in goals)
-    return union_all(found).groupBy(*group, "row_count").agg(*values)
+    return union_all(settled).groupBy(*group, "row_count").agg(*values)
+
+
+def _first_search(
+    rows: DataFrame, group: Sequence[str], goals: Goals, usual_range: tuple[float, float], bins: int
+) -> DataFrame:
+    """The bin of each goal in a histogram of the whole group."""
+    low, high = (F.lit(float(bound)) for bound in usual_range)
+    histogram = _histogram(rows, group, F.width_bucket("value", low, high, bins))
+    whole = Window.partitionBy(*group)
+    totals = named(row_count=F.sum("rows").over(whole), total=F.sum("weight").over(whole))
+    needs = ({"goal": F.lit(name), "need": need(F.col("total"))} for name, need in goals.items())
+    return _bin_of_goal(histogram.select("*", *totals).select("*", fan_out(needs)), group)
+
+
+def _rows_in_bins(rows: DataFrame, unsettled: DataFrame, group: Sequence[str]) -> DataFrame:
+    ranges = unsettled.select(*group, "start", "end", "size").distinct()
+    paired = join_null_safe(rows.select(*group, "value", "weight"), ranges, group)
+    return paired.where(F.col("value").between(F.col("start"), F.col("end")))
+
+
+def _finer_search(
+    rows: DataFrame, unsettled: DataFrame, group: Sequence[str], bins: int
+) -> DataFrame:
+    """The bin of each goal within its last one. A bin with few rows is split into single values."""
+    # Halved so that the width of the range cannot overflow.
+    finer = F.width_bucket(*(F.col(name) / 2 for name in ("value", "start", "end")), bins)
+    split = F.when(F.col("size") <= bins, F.col("value")).otherwise(finer)
+    histogram = _histogram(rows, [*group, "start"], split)
+    return _bin_of_goal(join_null_safe(histogram, unsettled, [*group, "start"]), group)
 
 
 def _histogram(rows: DataFrame, group: Sequence[str], split: Column) -> DataFrame:

@@ -1,7 +1,6 @@
 """What the mean hides: levels, percentiles, and where the differences between students lie."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +17,9 @@ PERCENTILES = (10, 25, 50, 75, 90)
 # Falling short of a percentile by this share of the weight is put down to floating-point error.
 SHARE_TOLERANCE = 1e-12
 
+# The tiers above the student, from the top down, with the column that names a unit of each.
+NESTING = {"regiao": "regiao", "uf": "sigla_uf", "municipio": "id_municipio", "escola": "id_escola"}
+
 
 def level_distribution_by_state(
     results: DataFrame, students: DataFrame, year: int = REPORT_YEAR
@@ -69,54 +71,55 @@ def score_inequality_by_tier(students: DataFrame) -> DataFrame:
     That takes one aggregation of the students, by school, and no join back to them. Scores are
     measured from the cut to keep the squares, and so the floating-point error, small.
     """
-    nesting = ["regiao", "sigla_uf", "id_municipio", "id_escola"]
-    tiers = ["year", "regiao", "uf", "municipio", "escola", "aluno"]
+    counts, squares = F.col("counts"), F.col("squares")
+
+    def part(depth: int, tier: str) -> dict[str, Column]:
+        growth = F.greatest(squares[depth] - squares[depth - 1], F.lit(0.0)) / F.col("weight")
+        splits = F.col("varies") & (counts[depth] > counts[depth - 1])
+        variance = F.when(splits, growth).otherwise(0.0)
+        return {"tier": F.lit(tier), "unit_count": counts[depth], "score_variance": variance}
+
+    years = _squares_by_depth(_nested_units(students))
+    parts = fan_out(part(depth, tier) for depth, tier in enumerate([*NESTING, "aluno"], start=1))
+    whole = F.sum("score_variance").over(Window.partitionBy("ano"))
+    return years.select("ano", parts).withColumn("share_pct", percent("score_variance", whole))
+
+
+def _nested_units(students: DataFrame) -> DataFrame:
+    """Weighted score sums of every unit, from the whole year at ``depth`` 0 down to the schools."""
     weight, score = F.col("peso_aluno"), F.col("proficiencia") - LITERACY_CUT
-    sums = {"rows": F.lit(1), "weight": weight, "points": weight * score}
-    sums["squares"] = sums["points"] * score
+    points = weight * score
+    sums = {"rows": F.lit(1), "weight": weight, "points": points, "squares": points * score}
     schools = (
         students.where(is_tested())
         .dropna(subset=["ano", "sigla_uf", "id_escola", "proficiencia"])
-        .groupBy("ano", *nesting)
+        .groupBy("ano", *NESTING.values())
         .agg(
             *(F.sum(term).alias(name) for name, term in sums.items()),
             *named(lowest=F.min(score), highest=F.max(score)),
         )
     )
     rolled_up = F.bit_count(F.grouping_id())
-    units = schools.rollup("ano", *nesting).agg(
+    units = schools.rollup("ano", *NESTING.values()).agg(
         *(F.sum(name).alias(name) for name in sums),
-        *named(depth=len(nesting) - rolled_up, varies=F.min("lowest") < F.max("highest")),
+        *named(depth=len(NESTING) - rolled_up, varies=F.min("lowest") < F.max("highest")),
     )
+    return units.dropna(subset="ano")
+
+
+def _squares_by_depth(units: DataFrame) -> DataFrame:
+    """Per year, the units and their weighted squared means at each depth, students coming last."""
 
     def at(depth: int, value: Column | str) -> Column:
         return total(value, where=F.col("depth") == depth)
 
-    depths = range(len(nesting) + 1)
+    depths = range(len(NESTING) + 1)
     squared_mean = F.col("points") * F.col("points") / F.col("weight")
-    years = (
-        units.where(F.col("depth") >= 0)
-        .groupBy("ano")
-        .agg(
-            *named(
-                counts=F.array(*(at(depth, F.lit(1)) for depth in depths), at(0, "rows")),
-                squares=F.array(*(at(depth, squared_mean) for depth in depths), at(0, "squares")),
-                weight=at(0, "weight"),
-                varies=F.bool_or("varies"),
-            )
+    return units.groupBy("ano").agg(
+        *named(
+            counts=F.array(*(at(depth, F.lit(1)) for depth in depths), at(0, "rows")),
+            squares=F.array(*(at(depth, squared_mean) for depth in depths), at(0, "squares")),
+            weight=at(0, "weight"),
+            varies=F.bool_or("varies"),
         )
     )
-
-    def part(above: int, depth: int) -> dict[str, Column]:
-        counts, squares = F.col("counts"), F.col("squares")
-        growth = F.greatest(squares[depth] - squares[above], F.lit(0.0)) / F.col("weight")
-        splits = F.col("varies") & (counts[depth] > counts[above])
-        return {
-            "tier": F.lit(tiers[depth]),
-            "unit_count": counts[depth],
-            "score_variance": F.when(splits, growth).otherwise(0.0),
-        }
-
-    parts = fan_out(part(above, depth) for above, depth in pairwise(range(len(tiers))))
-    whole = F.sum("score_variance").over(Window.partitionBy("ano"))
-    return years.select("ano", parts).withColumn("share_pct", percent("score_variance", whole))

@@ -1,19 +1,21 @@
 """The students just below the literacy cut, where teaching effort pays most."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import LITERACY_CUT, NEAR_CUT_MARGIN, REPORT_YEAR
-from cartilha.functions.measures import in_year, percent, total, weighted_mean, weighted_percent
+from cartilha.functions.measures import clamp, in_year, percent, weighted_mean, weighted_percent
 from cartilha.functions.scores import is_tested, just_below_cut, reaches_cut, score_band
 from cartilha.operators.frames import distinct_with_copies, named
-from cartilha.operators.ordering import running_totals
+from cartilha.operators.ordering import greatest_per_key, running_totals
 from cartilha.plans.silver.rates import in_municipal_network
 from cartilha.plans.silver.targets import target_of
 from cartilha.sources.scratch import materialize_lookup
 
 # A rate that is short of its target by no more than this meets it.
 RATE_TOLERANCE = 1e-9
+# The width, in points, of the steps in which students below the cut are first added up.
+STEP = 4
 
 
 def _scored(students: DataFrame) -> DataFrame:
@@ -46,34 +48,28 @@ def students_needed_for_target(
 ) -> DataFrame:
     """The fewest students that each municipality short of its target must lift over the cut.
 
-    Students are lifted by falling score, then falling weight. Those alike in both are counted
-    together, and the running weight is summed in slices, so a huge municipality is spread out.
+    Students are lifted by falling score, then falling weight. Sums by step of a few points tell in
+    which step the target is met, so only the students of that step have to be put in order.
     """
-    scored, target = _scored(in_municipal_network(students, year)), F.col(f"meta_{year}")
-    missing_weight = (target - RATE_TOLERANCE) / 100 * F.col("weight") - F.col("literate")
-    standing = named(literacy_rate=percent("literate", "weight"), missing_weight=missing_weight)
-    behind = materialize_lookup(
-        scored.groupBy("id_municipio")
-        .agg(*named(weight=F.sum("peso_aluno"), literate=total("peso_aluno", reaches_cut())))
-        .join(target_of(targets, year), "id_municipio")
-        .where((target <= 100) & (missing_weight > 0))
-        .select("id_municipio", target, *standing)
+    target = f"meta_{year}"
+    points_short = clamp(LITERACY_CUT - F.col("proficiencia"), (0, LITERACY_CUT))
+    scored = _scored(in_municipal_network(students, year)).select(
+        "id_municipio", "proficiencia", "peso_aluno", F.ceil(points_short / STEP).alias("step")
     )
+    deciding = materialize_lookup(_deciding_steps(scored, target_of(targets, year), target))
 
-    below = scored.where(~reaches_cut()).select("id_municipio", "proficiencia", "peso_aluno")
-    queue = distinct_with_copies(below.join(behind, "id_municipio", "left_semi")).withColumn(
-        "turn", F.struct(*named(score=-F.col("proficiencia"), weight=-F.col("peso_aluno")))
-    )
+    contenders = distinct_with_copies(scored.join(deciding, ["id_municipio", "step"], "left_semi"))
     copies, weight = F.col("_copies"), F.col("peso_aluno")
-    lifted = running_totals(
-        queue, ["id_municipio"], ["turn"], {"lifted": copies, "lifted_weight": copies * weight}
-    )
+    turn = F.struct(*named(score=-F.col("proficiencia"), weight=-weight))
+    totals = {"lifted": copies, "lifted_weight": copies * weight}
+    queue = running_totals(contenders.withColumn("turn", turn), ["id_municipio"], ["turn"], totals)
 
-    # The last group of students whose turn comes while weight is still missing completes the task.
+    # The last equal students whose turn comes while weight is still missing complete the task.
     still_missing = F.col("missing_weight") - (F.col("lifted_weight") - copies * weight)
-    needed = F.col("lifted") - copies + F.ceil(F.least(still_missing / weight, copies))
+    before = F.col("lifted_before") + F.col("lifted") - copies
+    needed = before + F.ceil(F.least(still_missing / weight, copies))
     return (
-        lifted.join(behind, "id_municipio")
+        queue.join(deciding, "id_municipio")
         .where(still_missing > 0)
         .groupBy("id_municipio", "literacy_rate", target)
         .agg(*named(students_needed=F.max(needed), lowest_score=F.min("proficiencia")))
@@ -81,6 +77,33 @@ def students_needed_for_target(
     )
 
 
+def _deciding_steps(scored: DataFrame, targets: DataFrame, target: str) -> DataFrame:
+    """For each municipality short of its target, the last step at whose start weight is missing.
+
+    Step 0 holds the students who are literate already.
+    """
+    town = Window.partitionBy("id_municipio")
+    earlier = town.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    literate, whole = F.col("step") == 0, F.sum("weight").over(town)
+
+    def so_far(value: Column) -> Column:
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    at_start = named(
+        literacy_rate=percent(so_far(F.when(literate, F.col("weight"))), whole),
+        lifted_before=so_far(F.when(~literate, F.col("students"))),
+        missing_weight=(F.col(target) - RATE_TOLERANCE) / 100 * whole - so_far(F.col("weight")),
+    )
+    return (
+        scored.groupBy("id_municipio", "step")
+        .agg(*named(students=F.count("*"), weight=F.sum("peso_aluno")))
+        .join(targets.where(F.col(target) <= 100), "id_municipio")
+        .select("id_municipio", "step", target, *at_start)
+        .where(~literate & (F.col("missing_weight") > 0))
+        .transform(greatest_per_key, ["id_municipio"], ["step"])
+    )
+
+
 def student_band_transitions(students: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """How the students enrolled in both a year and the one before moved between score bands."""
     valid_score = F.when(F.col("aluno_valido"), F.col("proficiencia"))

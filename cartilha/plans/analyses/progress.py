@@ -1,15 +1,18 @@
-"""Where municipal networks stand against their targets, and how they are moving."""
+"""Where municipal networks stand against their targets, and how they are moving.
+
+``targets`` are the current ones, with a column ``meta_<year>`` for each year that is needed.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.domain import FINAL_TARGET_YEAR, MUNICIPAL_NETWORK, NETWORK_NAMES, REPORT_YEAR
+from cartilha.domain import FINAL_TARGET_YEAR, REPORT_YEAR
 from cartilha.functions.codes import first_match
 from cartilha.operators.frames import named
 from cartilha.operators.joins import join_null_safe
 from cartilha.operators.quantiles import weighted_quantiles
 from cartilha.plans.silver.rates import in_municipal_network, rates_side_by_side
-from cartilha.plans.silver.targets import MUNICIPALITIES, TARGET_PREFIX, conform_targets, target_of
+from cartilha.plans.silver.targets import TARGET_PREFIX, municipal_publications, target_of
 from cartilha.sources.scratch import materialize
 
 RANKED_PER_STATE = 5
@@ -112,8 +115,7 @@ def verdicts_turned_by_revision(
     first = F.max(F.when(target.isNotNull(), F.struct(-F.col("ano").cast("long"), target)))
     latest = F.max(F.struct("ano", target))
     targets = (
-        conform_targets(raw_targets, MUNICIPALITIES, [year])
-        .where(F.col("rede") == NETWORK_NAMES[MUNICIPAL_NETWORK])
+        municipal_publications(raw_targets, [year])
         .groupBy("id_municipio")
         .agg(*named(first_target=first["target"], current_target=latest["target"]))
     )

@@ -29,7 +29,7 @@ def farthest_from_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the quarantined results, municipalities and states for each reason."""
-    return headline.quarantine_by_reason(Refinery.of(spark, data_dir).quarantine())
+    return headline.quarantine_by_reason(Refinery.of(spark, data_dir).quarantine(levels=False))
 
 
 def state_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def named_query_export(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def stagnant_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the municipalities whose rate did not rise in 2024, and if they are behind target."""
     refinery = Refinery.of(spark, data_dir)
-    targets = refinery.municipal_targets(REPORT_YEAR)
+    targets = refinery.current_targets(REPORT_YEAR)
     return progress.stagnant_municipalities(refinery.results(), targets)
 
 
@@ -60,14 +60,14 @@ def network_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_ranking_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each state its five municipal networks that are farthest below the 2024 target."""
     refinery = Refinery.of(spark, data_dir)
-    targets = refinery.municipal_targets(REPORT_YEAR)
+    targets = refinery.current_targets(REPORT_YEAR)
     return progress.gap_ranking_by_state(refinery.results(), targets)
 
 
 def pace_to_final_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the yearly gain each municipality needs for its 2030 target with its last gain."""
     refinery = Refinery.of(spark, data_dir)
-    targets = refinery.municipal_targets(FINAL_TARGET_YEAR)
+    targets = refinery.current_targets(FINAL_TARGET_YEAR)
     return progress.pace_to_final_target(refinery.results(located=False), targets)
 
 
@@ -118,7 +118,7 @@ def near_cut_students(spark: SparkSession, data_dir: str) -> DataFrame:
 def students_needed_for_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out how many students each municipality must lift to meet its 2024 target."""
     refinery = Refinery.of(spark, data_dir)
-    targets = refinery.municipal_targets(REPORT_YEAR)
+    targets = refinery.current_targets(REPORT_YEAR)
     return near_cut.students_needed_for_target(refinery.students(located=False), targets)
 
 

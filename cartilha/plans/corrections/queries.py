@@ -45,5 +45,5 @@ def indicator_version_history(
 def attainment_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the 2024 attainment figure as it stood on the first of each month of 2025."""
     refinery = Refinery.of(spark, data_dir)
-    results, targets = refinery.raw_table("municipios"), refinery.municipal_targets(REPORT_YEAR)
+    results, targets = refinery.raw_table("municipios"), refinery.current_targets(REPORT_YEAR)
     return history.attainment_as_known(results, _events(spark, data_dir), targets, REVIEW_DAYS)

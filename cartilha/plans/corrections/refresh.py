@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from cartilha.functions.events import PRECEDENCE, is_delete, is_usable
 from cartilha.functions.instants import utc_date
 from cartilha.plans.silver.facts import with_network
-from cartilha.plans.silver.integration import needs_quarantine, quarantine, with_quarantine_reason
+from cartilha.plans.silver.integration import (
+    integrate,
+    needs_quarantine,
+    quarantine,
+    with_quarantine_reason,
+)
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.plans.silver.tables import INTEGRATION, QUARANTINE
 from cartilha.session import run_together
@@ -69,7 +74,7 @@ class IntegrationRefresh:
         """The usable events as integrated rows, stored by month so that the feed is read once."""
         usable = with_network(events.where(is_usable(RESULT_KEY)))
         located = with_territory(usable, self.refinery.states)
-        changes = self.refinery.integrate(located).select(
+        changes = integrate(located, self.refinery.current_targets(levels=True)).select(
             *COLUMNS,
             *PRECEDENCE,
             is_delete().alias("deleted"),

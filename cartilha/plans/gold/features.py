@@ -41,14 +41,10 @@ def municipal_profiles(results: DataFrame, students: DataFrame, *keep: str) -> D
     return published.join(enrolled, GRAIN, "left").fillna(0, ["students", "schools"])
 
 
-def with_next_target(profiles: DataFrame, targets: DataFrame) -> DataFrame:
+def model_features(results: DataFrame, students: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each profile with the rate of the year before and the target of the year after."""
     upcoming = municipal_network_targets(targets).select(
         "id_municipio", *named(ano=F.col("ano_meta") - 1, next_target=F.col("meta_alfabetizacao"))
     )
-    return profiles.join(upcoming, GRAIN, "left")
-
-
-def model_features(results: DataFrame, students: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each profile with the rate of the year before and the target of the year after."""
-    profiles = with_next_target(municipal_profiles(results, students, "regiao"), targets)
+    profiles = municipal_profiles(results, students, "regiao").join(upcoming, GRAIN, "left")
     return profiles.withColumn("previous_rate", year_before("taxa_alfabetizacao", "id_municipio"))

@@ -1,6 +1,6 @@
 """One literacy figure per entity and year, and its distance to the target."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.domain import (
@@ -15,9 +15,9 @@ from cartilha.domain import (
 from cartilha.functions.codes import network_code
 from cartilha.functions.measures import mean
 from cartilha.operators.frames import named, union_all
-from cartilha.plans.silver.integration import set_against_targets
+from cartilha.plans.silver.integration import with_verdict
 from cartilha.plans.silver.refinery import Refinery
-from cartilha.plans.silver.targets import NATION, conform_targets
+from cartilha.plans.silver.targets import NATION, TARGET, TARGET_LEVELS, conform_targets
 
 ENTITY = ["nivel_territorial", "entity_id"]
 
@@ -65,31 +65,37 @@ def gap_by_level(
         (STATE_LEVEL, state, F.col("sigla_uf"), PUBLIC_NETWORK),
         (NATIONAL_LEVEL, national, F.lit(COUNTRY), PUBLIC_NETWORK),
     ]
-    observed, agreed = [], []
+    observed = ["ano", "taxa_alfabetizacao", F.lit(True).alias("observed")]
+    agreed = [F.col("ano_meta").alias("ano"), TARGET, F.lit(True).alias("agreed")]
+    stacked = []
     for level, results, entity, network in levels:
-        of_level = targets.where(F.col("nivel_territorial") == level)
-        observed.append(_of_entity(results, level, entity, network))
-        agreed.append(_of_entity(of_level, level, entity, network))
+        identity = named(nivel_territorial=F.lit(level), entity_id=entity)
+        of_level, of_network = F.col("nivel_territorial") == level, F.col("rede_codigo") == network
+        stacked.append(results.where(of_network).select(*identity, *observed))
+        stacked.append(targets.where(of_level & of_network).select(*identity, *agreed))
 
-    rates = (
-        union_all(rows.select(*ENTITY, "ano", "taxa_alfabetizacao") for rows in observed)
+    paired = (
+        union_all(stacked)
         .dropna(subset=["entity_id", "ano"])
         .groupBy(*ENTITY, "ano")
-        .agg(mean("taxa_alfabetizacao").alias("taxa_alfabetizacao"))
+        .agg(
+            *named(
+                taxa_alfabetizacao=mean("taxa_alfabetizacao"),
+                meta_alfabetizacao=F.max(TARGET),
+                observed=F.bool_or("observed"),
+                has_targets=F.bool_or(F.bool_or("agreed")).over(Window.partitionBy(*ENTITY)),
+            )
+        )
     )
-    return set_against_targets(rates, union_all(agreed), ENTITY, ENTITY_WITHOUT_TARGET)
+    return with_verdict(paired.where("observed").drop("observed"), ENTITY_WITHOUT_TARGET)
 
 
 def gaps_from_raw(refinery: Refinery) -> DataFrame:
     """``gap_by_level`` for a run that has no stored refined layer."""
+    refinery.open("municipios", "alfabetizacao", *(level.table for level in TARGET_LEVELS))
     return gap_by_level(
         refinery.results(located=False),
         refinery.state_results(located=False),
         national_results(refinery.raw_table(NATION.table)),
         refinery.targets(),
     )
-
-
-def _of_entity(rows: DataFrame, level: str, entity: Column, network: str) -> DataFrame:
-    identity = {"nivel_territorial": F.lit(level), "entity_id": entity}
-    return rows.where(F.col("rede_codigo") == network).withColumns(identity)

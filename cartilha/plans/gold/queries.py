@@ -49,9 +49,8 @@ def gold_features(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     """Store one row of model features per municipality and year."""
     lake = lake or Lake.scratch(spark)
     refinery = Refinery.of(spark, data_dir)
-    features = model_features(
-        refinery.results(), refinery.students(located=False), refinery.municipal_targets()
-    )
+    targets = refinery.targets([MUNICIPALITIES])
+    features = model_features(refinery.results(), refinery.students(located=False), targets)
     return lake.write(tables.FEATURES, features)
 
 

@@ -26,7 +26,7 @@ def target_miss_risk(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     """Store each municipality's risk of missing its 2024 target, as seen a year before."""
     lake = lake or Lake.scratch(spark)
     refinery = Refinery.of(spark, data_dir)
-    scored = risk.target_miss_risk(*_facts(refinery), refinery.municipal_targets(REPORT_YEAR))
+    scored = risk.target_miss_risk(*_facts(refinery), refinery.current_targets(REPORT_YEAR))
     return lake.save(scored, GOLD, "models", "target_miss_risk")
 
 
@@ -34,7 +34,7 @@ def resource_priority(spark: SparkSession, data_dir: str, lake: Lake | None = No
     """Store the municipalities ranked by their risk for 2025 times the size of their network."""
     lake = lake or Lake.scratch(spark)
     refinery = Refinery.of(spark, data_dir)
-    targets = refinery.municipal_targets(REPORT_YEAR, REPORT_YEAR + 1)
+    targets = refinery.current_targets(REPORT_YEAR, REPORT_YEAR + 1)
     ranked = risk.resource_priority(*_facts(refinery), targets)
     return lake.save(ranked, GOLD, "models", "resource_priority")
 

@@ -1,13 +1,15 @@
-"""The risk of missing next year's target, and where extra resources would reach most children."""
+"""The risk of missing next year's target, and where extra resources would reach most children.
+
+``targets`` are the current ones, with a column ``meta_<year>`` for each year that is needed.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import RATE_RANGE, REPORT_YEAR
-from cartilha.functions.measures import clamp
+from cartilha.functions.measures import clamp, in_year
 from cartilha.operators.frames import named
 from cartilha.operators.ordering import numbered
-from cartilha.plans.gold.features import with_next_target
 from cartilha.plans.models.examples import known_in, predictors, with_next_rate
 from cartilha.plans.models.learning import Learner, with_folds
 from cartilha.sources.scratch import materialize
@@ -17,7 +19,9 @@ def _with_targets(
     results: DataFrame, students: DataFrame, targets: DataFrame, *years: int
 ) -> DataFrame:
     profiles = with_next_rate(known_in(results, students, *years), results)
-    return with_next_target(profiles, targets).dropna(subset="next_target")
+    upcoming = F.coalesce(*(in_year(f"meta_{year + 1}", year) for year in years))
+    paired = profiles.join(targets, "id_municipio").withColumn("next_target", upcoming)
+    return paired.select(*profiles.columns, "next_target").dropna(subset="next_target")
 
 
 def _missed() -> Column:

@@ -68,7 +68,7 @@ def level_presence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the years and states in which implausibly many results end up in quarantine."""
-    return plausibility.quarantine_shares(Refinery.of(spark, data_dir).integration())
+    return plausibility.quarantine_shares(Refinery.of(spark, data_dir).integration(levels=False))
 
 
 def target_trajectory_faults(spark: SparkSession, data_dir: str) -> DataFrame:

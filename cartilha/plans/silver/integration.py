@@ -12,58 +12,49 @@ from cartilha.domain import (
     TARGET_UNPUBLISHED,
 )
 from cartilha.functions.codes import decode, first_match
-from cartilha.functions.measures import percent
+from cartilha.functions.measures import in_year, percent
 from cartilha.operators.frames import named
 from cartilha.operators.joins import look_up
 from cartilha.plans.silver.rates import in_municipal_network
 from cartilha.plans.silver.tables import INTEGRATION
-from cartilha.plans.silver.targets import municipal_network_targets
+from cartilha.plans.silver.targets import LEVEL, TARGET, target_years
 
-TARGET_COLUMNS = ("meta_alfabetizacao", "nivel_alfabetizacao")
 
+def integrate(results: DataFrame, current_targets: DataFrame) -> DataFrame:
+    """Every municipal-network result, repeats included, against its municipality's target.
 
-def set_against_targets(
-    results: DataFrame, targets: DataFrame, entity: list[str], without_target: str
-) -> DataFrame:
-    """Add to each result its year's target, the distance to it, the verdict and the situation.
-
-    The verdict is null without a target, because having none is not the same as missing it. An
-    entity's targets travel as one map, with an entry per target year, so that a single join tells
-    both the year's target and whether the entity has any.
+    A municipality's targets are side by side in one row, so a single join tells both the year's
+    target and whether there are any. The level is added if the targets carry it.
     """
-    carried = [column for column in TARGET_COLUMNS if column in targets.columns]
-    entry = F.struct("ano_meta", F.struct(*carried))
-    by_year = targets.groupBy(*entity).agg(F.map_from_entries(F.collect_list(entry)).alias("_all"))
-    of_year = F.try_element_at("_all", F.col("ano"))
-    target = of_year["meta_alfabetizacao"]
-    distance = F.col("taxa_alfabetizacao") - target
-    added = {
-        **{column: of_year[column] for column in carried},
-        "distancia_meta": distance,
-        "atingiu_meta": distance >= 0,
-        "situacao_meta": _situation(target, F.col("_all").isNotNull(), without_target),
-    }
-    return look_up(results, by_year, entity).withColumns(added).drop("_all")
+    years = target_years(current_targets, prefix="meta_")
+    of_year = (
+        F.coalesce(*(in_year(f"{prefix}_{year}", year) for year in years)).alias(name)
+        for prefix, name in {"meta": TARGET, "nivel": LEVEL}.items()
+        if f"{prefix}_{years[0]}" in current_targets.columns
+    )
+    listed = current_targets.withColumn("has_targets", F.lit(True))
+    paired = look_up(in_municipal_network(results), listed, ["id_municipio"])
+    return with_verdict(paired.select(*results.columns, *of_year, "has_targets"))
+
 
+def with_verdict(paired: DataFrame, without_target: str = MUNICIPALITY_WITHOUT_TARGET) -> DataFrame:
+    """Add distance, verdict and situation to rates that have their target and ``has_targets``.
 
-def _situation(target: Column, has_target_row: Column, without_target: str) -> Column:
+    The verdict is null without a target, because having none is not the same as missing it.
+    """
+    distance = F.col("taxa_alfabetizacao") - F.col(TARGET)
     # The base year comes first: it has no target by design and must never look like a gap.
-    cases = {
+    situations = {
         BASE_YEAR: F.col("ano") < FIRST_TARGET_YEAR,
-        COMPARABLE: target.isNotNull(),
-        TARGET_UNPUBLISHED: has_target_row,
+        COMPARABLE: F.col(TARGET).isNotNull(),
+        TARGET_UNPUBLISHED: F.col("has_targets"),
     }
-    return first_match(cases, otherwise=without_target)
-
-
-def integrate(results: DataFrame, targets: DataFrame) -> DataFrame:
-    """Every municipal-network result, repeats included, against its municipality's target."""
-    return set_against_targets(
-        in_municipal_network(results),
-        municipal_network_targets(targets),
-        ["id_municipio"],
-        MUNICIPALITY_WITHOUT_TARGET,
-    )
+    verdict = {
+        "distancia_meta": distance,
+        "atingiu_meta": distance >= 0,
+        "situacao_meta": first_match(situations, otherwise=without_target),
+    }
+    return paired.withColumns(verdict).drop("has_targets")
 
 
 def needs_quarantine() -> Column:

@@ -98,4 +98,4 @@ def silver_partitioned_students(
 
 def silver_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the target integration into its situations and count who met the target."""
-    return composition(Refinery.of(spark, data_dir).integration(located=False))
+    return composition(Refinery.of(spark, data_dir).integration(located=False, levels=False))

@@ -7,7 +7,6 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import MUNICIPAL_NETWORK, NETWORK_NAMES
 from cartilha.operators.conform import conform
 from cartilha.operators.frames import union_all
 from cartilha.plans.silver import facts, integration, tables
@@ -15,6 +14,7 @@ from cartilha.plans.silver.targets import (
     MUNICIPALITIES,
     TARGET_LEVELS,
     TargetLevel,
+    current_targets,
     prevailing_targets,
 )
 from cartilha.session import run_each
@@ -64,30 +64,22 @@ class Refinery:
         self.open(*(level.table for level in levels))
         return union_all(prevailing_targets(self.raw_table(level.table), level) for level in levels)
 
-    def municipal_targets(self, *years: int, details: Sequence[str] = ()) -> DataFrame:
-        """The targets of municipal networks, for some years or, if none is given, for all."""
-        network = F.lit(NETWORK_NAMES[MUNICIPAL_NETWORK])
-        wide = self.raw_table(MUNICIPALITIES.table).where(F.col("rede") == network)
-        # As a constant the network drops out of the shuffle key, so joins by id can reuse it.
-        return prevailing_targets(wide.withColumn("rede", network), MUNICIPALITIES, years, details)
+    def current_targets(self, *years: int, levels: bool = False) -> DataFrame:
+        """The municipal networks' targets side by side, for some years or else for all."""
+        return current_targets(self.raw_table(MUNICIPALITIES.table), years, levels)
 
-    def integration(self, located: bool = True) -> DataFrame:
+    def integration(self, located: bool = True, levels: bool = True) -> DataFrame:
         self.open("municipios", MUNICIPALITIES.table)
-        return self.integrate(self.results(located))
-
-    def integrate(self, results: DataFrame) -> DataFrame:
-        """Any refined results, such as corrected ones, set against the targets."""
-        targets = self.municipal_targets(details=["nivel_alfabetizacao"])
-        return integration.integrate(results, targets)
+        return integration.integrate(self.results(located), self.current_targets(levels=levels))
 
     def integration_of(self, year: int) -> DataFrame:
         """One year of the integration without the level, so that one target column is read."""
         self.open("municipios", MUNICIPALITIES.table)
         results = self.results().where(F.col("ano") == year)
-        return integration.integrate(results, self.municipal_targets(year))
+        return integration.integrate(results, self.current_targets(year))
 
-    def quarantine(self) -> DataFrame:
-        return integration.quarantine(self.integration())
+    def quarantine(self, levels: bool = True) -> DataFrame:
+        return integration.quarantine(self.integration(levels=levels))
 
     def territories(self) -> DataFrame:
         return facts.territory_dimension(self.results(located=False), self.states)

@@ -8,19 +8,27 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.domain import MUNICIPAL_LEVEL, MUNICIPAL_NETWORK, NATIONAL_LEVEL, STATE_LEVEL
+from cartilha.domain import (
+    MUNICIPAL_LEVEL,
+    MUNICIPAL_NETWORK,
+    NATIONAL_LEVEL,
+    NETWORK_NAMES,
+    STATE_LEVEL,
+)
 from cartilha.functions.codes import network_code, network_name
 from cartilha.operators.conform import conform
 from cartilha.operators.frames import fan_out
 from cartilha.sources.schemas import DOUBLE, INT, TEXT, schema
 
-TARGET_PREFIX = "meta_alfabetizacao_"
+TARGET = "meta_alfabetizacao"
+TARGET_PREFIX = f"{TARGET}_"
+LEVEL = "nivel_alfabetizacao"
 
 # What decides between two rows of one vintage and target, in this order. The greater one wins.
-TIE_BREAKERS = ("nivel_alfabetizacao", "taxa_alfabetizacao", "percentual_participacao")
+TIE_BREAKERS = (LEVEL, "taxa_alfabetizacao", "percentual_participacao")
 
 
 class TargetLevel(NamedTuple):
@@ -37,12 +45,12 @@ NATION = TargetLevel(NATIONAL_LEVEL, "metas_brasil", ())
 TARGET_LEVELS = (MUNICIPALITIES, STATES, NATION)
 
 
-def target_years(wide: DataFrame) -> list[int]:
+def target_years(wide: DataFrame, prefix: str = TARGET_PREFIX) -> list[int]:
     """The years that a wide table has a target column for, so that a new year needs no new code."""
-    matches = (re.fullmatch(TARGET_PREFIX + "([0-9]{4})", column) for column in wide.columns)
+    matches = (re.fullmatch(prefix + "([0-9]{4})", column) for column in wide.columns)
     years = sorted(int(match[1]) for match in matches if match)
     if not years:
-        raise ValueError(f"No {TARGET_PREFIX}<year> column among {wide.columns}")
+        raise ValueError(f"No {prefix}<year> column among {wide.columns}")
     return years
 
 
@@ -60,31 +68,27 @@ def conform_targets(wide: DataFrame, level: TargetLevel, years: Sequence[int] =
     return conform(wide, declared)
 
 
-def prevailing_targets(
-    wide: DataFrame,
-    level: TargetLevel,
-    years: Sequence[int] = (),
-    details: Sequence[str] = TIE_BREAKERS,
-) -> DataFrame:
-    """One row per entity, network and target year, from the latest vintage.
+def _prevailing(year: int, tie_breakers: Sequence[str]) -> Column:
+    """An aggregate that picks a year's target from the latest vintage.
 
-    That vintage prevails even where its target is null. The null is kept, since it is what tells
-    a withdrawn target from an entity that never had one. The winners of all years are picked in
-    one aggregation of the wide rows, and only they are unpivoted.
-
-    ``details`` are the winner's columns to return beside vintage and target. A caller that needs
-    fewer of the tie breakers spares the scan and the shuffle the others.
+    That vintage prevails even where its target is null, which is how a target is withdrawn.
     """
-    years = years or target_years(wide)
+    ranking = ["ano AS safra", f"{TARGET_PREFIX}{year} AS {TARGET}", *tie_breakers]
+    return F.expr(f"max(struct({', '.join(ranking)}))")
+
 
-    def winner(year: int) -> dict:
-        ranking = ["ano AS safra", f"{TARGET_PREFIX}{year} AS meta_alfabetizacao", *details]
-        return {"ano_meta": F.lit(year), "winner": F.expr(f"max(struct({', '.join(ranking)}))")}
+def prevailing_targets(wide: DataFrame, level: TargetLevel) -> DataFrame:
+    """One row per entity, network and target year, withdrawn targets included.
 
+    The winners of all years are picked in one aggregation of the wide rows, and only they are
+    unpivoted.
+    """
+    years = target_years(wide)
+    winners = ({"ano_meta": F.lit(y), "winner": _prevailing(y, TIE_BREAKERS)} for y in years)
     return (
         conform_targets(wide, level, years)
         .groupBy(*level.entity, network_code("rede").alias("rede_codigo"))
-        .agg(fan_out(map(winner, years)))
+        .agg(fan_out(winners))
         .select(
             F.lit(level.name).alias("nivel_territorial"),
             *level.entity,
@@ -96,6 +100,27 @@ def prevailing_targets(
     )
 
 
+def municipal_publications(wide: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The raw rows that the results of municipal networks are measured against."""
+    publications = conform_targets(wide, MUNICIPALITIES, years).dropna(subset="id_municipio")
+    return publications.where(F.col("rede") == NETWORK_NAMES[MUNICIPAL_NETWORK])
+
+
+def current_targets(wide: DataFrame, years: Sequence[int] = (), levels: bool = False) -> DataFrame:
+    """One row per municipal network, with its prevailing target of each year as ``meta_<year>``.
+
+    This is the form to join with: it is smaller than the long table, and reads only the columns of
+    the years that are asked for. ``levels`` adds the prevailing row's ``nivel_<year>``.
+    """
+    years, columns = years or target_years(wide), []
+    for year in years:
+        winner = _prevailing(year, [LEVEL] if levels else [])
+        columns.append(winner[TARGET].alias(f"meta_{year}"))
+        if levels:
+            columns.append(winner[LEVEL].alias(f"nivel_{year}"))
+    return municipal_publications(wide, years).groupBy("id_municipio").agg(*columns)
+
+
 def municipal_network_targets(targets: DataFrame) -> DataFrame:
     """The rows of the long table that the results of municipal networks are measured against."""
     return targets.where(
@@ -105,11 +130,6 @@ def municipal_network_targets(targets: DataFrame) -> DataFrame:
     )
 
 
-def target_of(targets: DataFrame, year: int) -> DataFrame:
-    """``id_municipio`` and ``meta_<year>`` of the municipal networks that have that target."""
-    target = F.col("meta_alfabetizacao")
-    return (
-        municipal_network_targets(targets)
-        .where((F.col("ano_meta") == year) & target.isNotNull())
-        .select("id_municipio", target.alias(f"meta_{year}"))
-    )
+def target_of(current: DataFrame, year: int) -> DataFrame:
+    """``id_municipio`` and ``meta_<year>`` of the current targets that have a value that year."""
+    return current.select("id_municipio", f"meta_{year}").dropna()

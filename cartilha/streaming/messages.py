@@ -12,8 +12,12 @@ from cartilha.functions.codes import first_match
 from cartilha.operators.conform import conform
 from cartilha.operators.frames import union_all
 from cartilha.operators.ordering import greatest_per_key
-from cartilha.plans.silver.refinery import Refinery
-from cartilha.plans.silver.targets import MUNICIPALITIES, municipal_network_targets, target_years
+from cartilha.plans.silver.targets import (
+    MUNICIPALITIES,
+    municipal_network_targets,
+    prevailing_targets,
+    target_years,
+)
 from cartilha.session import run_together
 from cartilha.sources.bucketed import BucketedTable
 from cartilha.sources.event_log import EventLog
@@ -126,9 +130,9 @@ class TargetRevisions(MessageConsumer):
 
     def seed(self, raw: Source) -> None:
         if not self.targets.exists:
-            refinery = Refinery(raw)
-            wide = refinery.raw_table(MUNICIPALITIES.table)
-            rows = conform(municipal_network_targets(refinery.municipal_targets()), CURRENT_TARGETS)
+            wide = raw.table(MUNICIPALITIES.table)
+            long = municipal_network_targets(prevailing_targets(wide, MUNICIPALITIES))
+            rows = conform(long, CURRENT_TARGETS)
             self.targets.create(CURRENT_TARGETS, wide.count() * len(target_years(wide)), rows)
 
     def accept(self, messages: DataFrame) -> None:

@@ -67,7 +67,7 @@ class VerdictChanges(Consumer):
         results = conform(raw.table("municipios"), CORRECTABLE_RESULTS)
         rates = batch_rates(results.where(judged_against_target(REPORT_YEAR)))
         baseline = (
-            target_of(refinery.municipal_targets(REPORT_YEAR), REPORT_YEAR)
+            target_of(refinery.current_targets(REPORT_YEAR), REPORT_YEAR)
             .join(rates, "id_municipio", "left")
             .withColumnsRenamed({TARGET: "target", RATE: "rate_before"})
         )

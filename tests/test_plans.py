@@ -4,12 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cartilha.plans.silver.integration import set_against_targets
+from cartilha.plans.silver.integration import integrate
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.plans.silver.tables import PARTITIONED_STUDENTS, STUDENTS
 from cartilha.registry import QUERIES
+from tests.builders import target
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -77,7 +77,7 @@ def test_a_year_and_state_are_read_from_their_own_partition(spark, lake, sound_d
     assert re.search(r"PartitionFilters: \[[^]]*= 2024\)[^]]*= SP\)", scan)
 
 
-def test_the_join_with_targets_splits_a_hot_municipality(spark, configure, plan):
+def test_the_join_with_targets_splits_a_hot_municipality(spark, refine, configure, plan):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -85,13 +85,13 @@ def test_the_join_with_targets_splits_a_hot_municipality(spark, configure, plan)
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    town = F.expr("string(if(id % 3 = 0, 0, id % 500))").alias("id_municipio")
-    results = spark.range(60_000, numPartitions=8).select(
-        town, F.lit(2024).alias("ano"), F.rand(1).alias("taxa_alfabetizacao")
+    results = spark.range(60_000, numPartitions=8).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 500)) AS id_municipio",
+        "2024 AS ano",
+        "'3' AS rede_codigo",
+        "hash(id) / 1e8 AS taxa_alfabetizacao",
     )
-    targets = spark.range(500).selectExpr(
-        "string(id) AS id_municipio", "2024 AS ano_meta", "0.5D AS meta_alfabetizacao"
-    )
-    integration = set_against_targets(results, targets, ["id_municipio"], "none")
+    refinery = refine(metas_municipios=[target(str(number)) for number in range(500)])
+    integration = integrate(results, refinery.current_targets())
     assert len(integration.collect()) == 60_000
     assert "skew=true" in plan(integration)
