@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import join_null_safe
-from cartilha.sources.scratch import materialize_lookup
+from cartilha.operators.joins import look_up
+from cartilha.sources.scratch import materialize
 
 
 def flag_repeated_keys(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
@@ -16,4 +16,4 @@ def flag_repeated_keys(rows: DataFrame, key: Sequence[str], flag: str) -> DataFr
     broadcast, so the rows stay where they are; a window would send a hot key's rows to one task.
     """
     repeated = rows.groupBy(*key).agg((F.count("*") > 1).alias(flag)).where(flag)
-    return join_null_safe(rows, materialize_lookup(repeated), key, "left")
+    return look_up(rows, materialize(repeated), key, nulls_match=True)

@@ -1,19 +1,58 @@
-"""Joins with a table that has one row per key, arranged so that a hot key can be split."""
+"""Joins with a table that has one row per key, which hold up however skewed the other side is."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.sources import files
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows that may pile up on one key with a lookup that was aggregated on that key.
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+# A key with this share of the rows is hot, so there are at most 200 of them.
+HOT_SHARE = 0.005
+SALTS_PER_CORE = 4
 
-    Spark broadcasts the lookup if it is small enough, and otherwise splits the skewed partitions
-    of ``rows``. It does the latter only when both sides come straight from a shuffle, so the
-    lookup is made to forget the partitioning that its aggregation left behind.
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows come from files that are small enough to broadcast.
+
+    It holds for a stored table and for any filter or aggregate of one. Other sources do not tell
+    their size, and count as large.
+    """
+    paths = files.read_by(rows)
+    running_size = accumulate(files.size(rows.sparkSession, path) for path in paths)
+    return bool(paths) and all(size <= MAX_BROADCAST_BYTES for size in running_size)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """An inner, left, semi or anti join of rows that may pile up on a few keys.
+
+    A small lookup is broadcast. Otherwise one scan of the keys finds the hot ones, whose rows are
+    salted over many tasks, each of which gets a copy of just those keys' lookup rows.
     """
-    return rows.join(lookup.hint("rebalance"), list(key), how)
+    join = join_null_safe if nulls_match else type(rows).join
+    if is_small(lookup):
+        return join(rows, F.broadcast(lookup), list(key), how)
+
+    hashed = F.xxhash64(*key)
+    (hot,) = rows.select(hashed.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    spread = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    salts = F.when(hashed.isin(hot), spread).otherwise(1)
+    # Unlike a random salt this one is the same when a task is run again, and it splits copies too.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(salted, copied, [*key, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(

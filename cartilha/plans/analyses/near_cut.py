@@ -7,10 +7,11 @@ from cartilha.domain import LITERACY_CUT, NEAR_CUT_MARGIN, REPORT_YEAR
 from cartilha.functions.measures import clamp, in_year, percent, weighted_mean, weighted_percent
 from cartilha.functions.scores import is_tested, just_below_cut, reaches_cut, score_band
 from cartilha.operators.frames import distinct_with_copies, named
+from cartilha.operators.joins import look_up
 from cartilha.operators.ordering import greatest_per_key, running_totals
 from cartilha.plans.silver.rates import in_municipal_network
 from cartilha.plans.silver.targets import target_of
-from cartilha.sources.scratch import materialize_lookup
+from cartilha.sources.scratch import materialize
 
 # A rate that is short of its target by no more than this meets it.
 RATE_TOLERANCE = 1e-9
@@ -56,9 +57,10 @@ def students_needed_for_target(
     scored = _scored(in_municipal_network(students, year)).select(
         "id_municipio", "proficiencia", "peso_aluno", F.ceil(points_short / STEP).alias("step")
     )
-    deciding = materialize_lookup(_deciding_steps(scored, target_of(targets, year), target))
+    deciding = materialize(_deciding_steps(scored, target_of(targets, year), target))
 
-    contenders = distinct_with_copies(scored.join(deciding, ["id_municipio", "step"], "left_semi"))
+    in_step = look_up(scored, deciding, ["id_municipio", "step"], "left_semi")
+    contenders = distinct_with_copies(in_step)
     copies, weight = F.col("_copies"), F.col("peso_aluno")
     turn = F.struct(*named(score=-F.col("proficiencia"), weight=-weight))
     totals = {"lifted": copies, "lifted_weight": copies * weight}
@@ -69,7 +71,7 @@ def students_needed_for_target(
     before = F.col("lifted_before") + F.col("lifted") - copies
     needed = before + F.ceil(F.least(still_missing / weight, copies))
     return (
-        queue.join(deciding, "id_municipio")
+        look_up(queue, deciding, ["id_municipio"], "inner")
         .where(still_missing > 0)
         .groupBy("id_municipio", "literacy_rate", target)
         .agg(*named(students_needed=F.max(needed), lowest_score=F.min("proficiencia")))

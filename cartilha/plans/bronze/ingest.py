@@ -29,7 +29,7 @@ FOLDER_NAMES = {
 def read_for_reload(source: Source, name: str, destination: str) -> DataFrame:
     """A source table that is to replace a folder. Spark would empty the folder before reading."""
     rows = source.table(name)
-    if any(files.is_under(source.spark, uri, destination) for uri in rows.inputFiles()[:1]):
+    if any(files.is_under(source.spark, path, destination) for path in files.read_by(rows)[:1]):
         raise ValueError(f"{destination} cannot be replaced while it is being read")
     return rows
 

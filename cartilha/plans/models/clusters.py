@@ -1,5 +1,7 @@
 """Profiles of educational vulnerability, so that help can be designed by type of municipality."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ FEATURES = ["taxa_alfabetizacao", "media_portugues", "participation_pct"]
 CLUSTERS = 4
 SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 300
-ROWS_PER_TASK = 250_000
+MIN_ROWS_PER_TASK = 500
 
 
 def vulnerability_clusters(
@@ -34,8 +36,9 @@ def vulnerability_clusters(
 
     scaled = standardized(profiles, [F.col(feature) for feature in FEATURES])
     # The starting centres are sampled by position, so a fixed layout makes reruns agree.
+    tasks = math.isqrt(count // MIN_ROWS_PER_TASK) or 1
     points = (
-        profiles.repartition(count // ROWS_PER_TASK + 1, "id_municipio")
+        profiles.repartition(tasks, "id_municipio")
         .sortWithinPartitions("id_municipio")
         .withColumn("features", array_to_vector(F.array(*scaled)))
     )

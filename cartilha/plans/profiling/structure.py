@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cartilha.functions.conversions import quoted
 from cartilha.functions.measures import percent, total
 from cartilha.operators.frames import distinct_with_copies, fan_out, named, per_table, union_all
-from cartilha.operators.joins import look_up
 
 Tables = Mapping[str, DataFrame]
 
@@ -111,6 +110,7 @@ def value_counts(tables: Tables, columns: Mapping[str, Sequence[str]]) -> DataFr
 def code_value_profile(tables: Tables, columns: Mapping[str, Sequence[str]]) -> DataFrame:
     """The values that coded columns really take, each with its share of the column."""
     counts, column = value_counts(tables, columns), ["table_name", "column_name"]
-    totals = counts.groupBy(*column).agg(F.sum("row_count").alias("filled"))
+    # One row for each of the columns asked for, however many values they take.
+    totals = F.broadcast(counts.groupBy(*column).agg(F.sum("row_count").alias("filled")))
     share = percent("row_count", "filled").alias("share_pct")
-    return look_up(counts, totals, column).select(*counts.columns, share)
+    return counts.join(totals, column, "left").select(*counts.columns, share)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.measures import total
 from cartilha.operators.frames import fan_out, union_all
-from cartilha.operators.joins import look_up
 
 
 class Expectation(ABC):
@@ -111,7 +110,7 @@ class InParent(Expectation):
 
     def prepare(self, groups: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         known = tables[self.parent].select(self.column, F.lit(True).alias(self._marker)).distinct()
-        return look_up(groups, known, [self.column])
+        return groups.join(known, self.column, "left")
 
     def confirmed(self) -> Column:
         return F.col(self._marker).isNull()

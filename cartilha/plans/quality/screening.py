@@ -9,10 +9,11 @@ from cartilha.functions.codes import first_match
 from cartilha.functions.scores import flag_contradicts_score
 from cartilha.operators.duplicates import flag_repeated_keys
 from cartilha.operators.frames import row_counts
+from cartilha.operators.joins import look_up
 from cartilha.session import run_together
 from cartilha.sources.lake import SILVER, Lake
 from cartilha.sources.schemas import STUDENT_KEY
-from cartilha.sources.scratch import materialize_lookup
+from cartilha.sources.scratch import materialize
 
 APPROVED = "approved"
 REASON = "motivo_quarentena"
@@ -21,12 +22,8 @@ FOLDER = (SILVER, "triagem")
 
 def with_rejection_reason(raw_students: DataFrame, raw_results: DataFrame) -> DataFrame:
     """Add the first rule that each row breaks, or null if it breaks none."""
-    municipalities = raw_results.select("id_municipio", F.lit(True).alias("_known")).distinct()
-    known, students = run_together(
-        raw_students.sparkSession,
-        lambda: materialize_lookup(municipalities),
-        lambda: flag_repeated_keys(raw_students, STUDENT_KEY, "_repeated"),
-    )
+    known = materialize(raw_results.select("id_municipio", F.lit(True).alias("_known")).distinct())
+    located = look_up(raw_students, known, ["id_municipio"])
     reason = first_match(
         {
             "missing_id": F.col("id_aluno").isNull() | F.col("id_municipio").isNull(),
@@ -36,7 +33,7 @@ def with_rejection_reason(raw_students: DataFrame, raw_results: DataFrame) -> Da
             "repeated_key": F.col("_repeated"),
         }
     )
-    judged = students.join(known, "id_municipio", "left")
+    judged = flag_repeated_keys(located, STUDENT_KEY, "_repeated")
     return judged.select(*raw_students.columns, reason.alias(REASON))
 
 

@@ -24,7 +24,7 @@ from cartilha.sources.states import read_states, with_territory
 
 
 class Refinery:
-    """Derives refined tables on demand. Nothing runs until a result is written or fetched.
+    """Derives refined tables on demand, without storing them.
 
     A query on top of these views reads only the raw tables, columns and rows that it uses.
     ``located=False`` also spares it the join that adds state and region.

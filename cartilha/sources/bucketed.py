@@ -1,14 +1,17 @@
 """A Parquet table that can be updated by key, without rewriting what an update does not touch."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartilha.operators.frames import literal_frame
+from cartilha.operators.conform import conform
+from cartilha.operators.frames import literal_frame, union_all
 from cartilha.sources import files
+from cartilha.sources.scratch import temporary
 
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 16_384
@@ -43,6 +46,10 @@ class BucketedTable:
     def exists(self) -> bool:
         return self._commit is not None
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._commit.schema)
+
     def create(self, schema: StructType, size: int = 0, rows: DataFrame | None = None) -> None:
         """Start the table, unless it exists, with enough buckets for about ``size`` rows."""
         if not self.exists:
@@ -58,13 +65,29 @@ class BucketedTable:
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """The current rows of some buckets, or of all. Valid until the update after next."""
-        folders, schema = self._commit.folders, StructType.fromJson(self._commit.schema)
+        folders, schema = self._commit.folders, self.schema
         wanted = range(len(folders)) if buckets is None else buckets
         paths = [files.join(self.path, folders[n], f"bucket={n}") for n in wanted if folders[n]]
         if not paths:
             return literal_frame(self.spark, [], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+    ) -> None:
+        """Replace the buckets of ``changes`` by ``combine`` of their rows and the changes together.
+
+        The changes are computed once, although they are needed first to name their buckets.
+        """
+        changes = conform(changes, self.schema)
+        several = len(self._commit.folders) > 1
+        with temporary(changes) if several else nullcontext(changes) as computed:
+            buckets = self.buckets_of(computed)
+            self.update(buckets, lambda stored: combine(union_all([stored, computed])), batch_id)
+
     def update(
         self,
         buckets: Sequence[int],

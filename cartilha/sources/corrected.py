@@ -1,16 +1,20 @@
 """A large table that takes corrections by key, at a cost that follows the corrections."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.functions.events import PRECEDENCE
+from cartilha.operators.frames import named, union_all
+from cartilha.operators.joins import look_up
 from cartilha.operators.ordering import greatest_per_key
 from cartilha.sources import files
 from cartilha.sources.bucketed import BucketedTable
 from cartilha.sources.schemas import BOOLEAN, LONG, TIMESTAMP, schema
+from cartilha.sources.scratch import temporary
 
 DECISION = schema(publicado_em=TIMESTAMP, id_evento=LONG, deleted=BOOLEAN)
 # Sizes the buckets of the corrections. More of them make the buckets larger, nothing worse.
@@ -46,28 +50,32 @@ class CorrectedTable:
 
     def read(self) -> DataFrame:
         """The current rows, with the ``id_evento`` that made each, null if it is uncorrected."""
-        return self._overlay(self.snapshot.read(), self.corrections.read())
+        original, corrected = self.snapshot.read(), self.corrections.read()
+        untouched = look_up(original, corrected.select(*self.key), self.key, "left_anti")
+        return union_all([untouched.select(*original.columns), _alive(corrected)])
 
     def merge(self, changes: DataFrame) -> None:
-        buckets = self.corrections.buckets_of(changes)
-        self.corrections.update(buckets, lambda stored: self._decide(stored, changes))
-
-    def preview(self, changes: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the changes' ``keys`` as they are now, and as they will be once merged."""
-        original, corrected = (
-            part.read(part.buckets_of(keys)).join(keys, self.key, "left_semi")
-            for part in (self.snapshot, self.corrections)
+        self.corrections.merge(changes, lambda rows: greatest_per_key(rows, self.key, PRECEDENCE))
+
+    @contextmanager
+    def preview(self, changes: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The rows that merging the changes will take out, and those that it will put in."""
+        stored = self.corrections.read(self.corrections.buckets_of(changes))
+        others = [name for name in stored.columns if name not in (*self.key, *PRECEDENCE)]
+        decision = F.struct(*PRECEDENCE, *others)
+        turns = (
+            union_all([stored.withColumn("_stored", F.lit(True)), changes.select(*stored.columns)])
+            .groupBy(*self.key)
+            .agg(*named(old=F.max(F.when(F.col("_stored"), decision)), new=F.max(decision)))
+            .where(~F.col("new.id_evento").eqNullSafe(F.col("old.id_evento")))
         )
-        return self._overlay(original, corrected), self._alive(self._decide(corrected, changes))
+        with temporary(turns) as turned:
+            uncorrected = turned.where(F.col("old").isNull()).select(*self.key)
+            candidates = self.snapshot.read(self.snapshot.buckets_of(uncorrected))
+            original = look_up(candidates, uncorrected, self.key, "left_semi")
+            old, new = (_alive(turned.select(*self.key, f"{side}.*")) for side in ("old", "new"))
+            yield union_all([original, old]), new
 
-    def _decide(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        contenders = stored.unionByName(changes.select(*stored.columns))
-        return greatest_per_key(contenders, self.key, PRECEDENCE)
 
-    def _overlay(self, original: DataFrame, corrected: DataFrame) -> DataFrame:
-        untouched = original.join(corrected, self.key, "left_anti").select(*original.columns)
-        return untouched.unionByName(self._alive(corrected), allowMissingColumns=True)
-
-    @staticmethod
-    def _alive(corrected: DataFrame) -> DataFrame:
-        return corrected.where(~F.col("deleted")).drop("publicado_em", "deleted")
+def _alive(corrected: DataFrame) -> DataFrame:
+    return corrected.where(~F.col("deleted")).drop("publicado_em", "deleted")

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(root: str, *parts: str) -> str:
@@ -60,9 +60,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def is_under(spark: SparkSession, uri: str, folder: str) -> bool:
-    """Whether a file, named as ``inputFiles`` names it, lies somewhere in the folder."""
-    return qualified(spark, unquote(uri)).startswith(join(qualified(spark, folder), ""))
+def is_under(spark: SparkSession, path: str, folder: str) -> bool:
+    return qualified(spark, path).startswith(join(qualified(spark, folder), ""))
+
+
+def read_by(rows: DataFrame) -> list[str]:
+    """The paths of the files that a DataFrame reads."""
+    return [unquote(uri) for uri in rows.inputFiles()]
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:

@@ -44,8 +44,9 @@ class TableReader(Protocol):
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    if partition_by:
-        # Gathers each partition into few files, yet splits one that is too large for a task.
+    # Years are so few that every task can write a file for each. Finer partitions are gathered
+    # into few files first, in a way that still splits one that is too large for a task.
+    if set(partition_by) - {"ano"}:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)

@@ -5,13 +5,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from cartilha.operators.joins import broadcast_if_small
 from cartilha.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,10 +28,10 @@ def new_folder(spark: SparkSession, label: str) -> files.OwnFolder:
     return files.OwnFolder(spark, shared_folder(spark), label)
 
 
-def spool(rows: DataFrame, *partition_by: str, **options) -> str:
+def spool(rows: DataFrame, *partition_by: str) -> str:
     """Write rows to a folder that lasts as long as the application, and return its path."""
     folder = new_folder(rows.sparkSession, "intermediate")
-    rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path)
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
     folder.remove_at_exit()
     return folder.path
 
@@ -43,27 +41,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(spool(rows))
 
 
-def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table to join with: broadcast if its files are small, shuffled otherwise."""
-    rows = spark.read.schema(schema).parquet(path)
-    return F.broadcast(rows) if files.size(spark, path) <= MAX_BROADCAST_BYTES else rows
-
-
 def materialize_lookup(rows: DataFrame) -> DataFrame:
     """Compute one side of a join ahead of it, so that its measured size decides on a broadcast."""
-    return read_lookup(rows.sparkSession, spool(rows), rows.schema)
+    return broadcast_if_small(materialize(rows))
 
 
 @contextmanager
-def temporary(rows: DataFrame, lookup: bool = False) -> Iterator[DataFrame]:
+def temporary(rows: DataFrame) -> Iterator[DataFrame]:
     """Rows that are materialized for one block only, as a job that never ends needs them."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
+    folder = new_folder(rows.sparkSession, "intermediate")
     try:
         rows.write.parquet(folder.path)
-        if lookup:
-            yield read_lookup(spark, folder.path, rows.schema)
-        else:
-            yield spark.read.schema(rows.schema).parquet(folder.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()

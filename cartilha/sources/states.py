@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cartilha.domain import STATES
 from cartilha.functions.codes import state_code
 from cartilha.operators.frames import literal_frame
+from cartilha.operators.joins import broadcast_if_small
 from cartilha.sources.readers import FolderSource
 from cartilha.sources.schemas import STATE_LOOKUP
-from cartilha.sources.scratch import read_lookup
 
 STATE_TABLE = "estados"
 
@@ -18,7 +18,8 @@ def read_states(spark: SparkSession, folder: str | None = None) -> DataFrame:
     if folder is not None:
         source = FolderSource(spark, folder)
         if source.holds(STATE_TABLE):
-            return read_lookup(spark, source.path(STATE_TABLE), STATE_LOOKUP)
+            stored = spark.read.schema(STATE_LOOKUP).parquet(source.path(STATE_TABLE))
+            return broadcast_if_small(stored)
     return F.broadcast(literal_frame(spark, STATES, STATE_LOOKUP))
 
 

@@ -43,9 +43,13 @@ class Consumer(ABC):
     def seed(self, raw: Source) -> None:
         """Store the state that the job starts from, unless an earlier run did."""
 
+    def prepare(self, events: DataFrame) -> DataFrame:
+        """The part of the work that needs no state, applied to the stream itself."""
+        return events
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one batch."""
+        """Bring the stored tables up to date with one batch of prepared events."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -56,8 +60,8 @@ class Consumer(ABC):
         reader = self.spark.readStream.schema(self.feed)
         events = reader.option("maxFilesPerTrigger", inbox.files_per_batch).parquet(inbox.folder)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = events.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        return writer.foreachBatch(self.process).start()
+        writer = self.prepare(events).writeStream.option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**trigger).foreachBatch(self.process).start()
 
     def drain(self, inbox: Inbox) -> DataFrame:
         """Work off what is in the inbox and return the result."""

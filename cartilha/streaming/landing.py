@@ -58,7 +58,7 @@ class FeedMonitor(Consumer):
         self.figures = BucketedTable(self.spark, self.path("daily"), ["event_date", "origem"])
         self.figures.create(DAILY_FIGURES)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def prepare(self, events: DataFrame) -> DataFrame:
         usable, delay = is_usable(RESULT_KEY), seconds_between("publicado_em", "recebido_em")
         counts = {
             "event_count": F.lit(True),
@@ -67,22 +67,23 @@ class FeedMonitor(Consumer):
             "unusable": ~usable,
             "late_events": delay > LATE_AFTER_SECONDS,
         }
-        measured = batch.select(
+        return events.select(
             *self.counted.columns.names,
             "origem",
             *named(event_date=utc_date("publicado_em"), max_delay_seconds=delay),
             *(flag.cast("long").alias(name) for name, flag in counts.items()),
         )
-        fresh = self.counted.unseen(measured)
-
-        def add(stored: DataFrame) -> DataFrame:
-            sums = (F.sum(name).alias(name) for name in COUNTERS)
-            together = stored.unionByName(fresh.select(*stored.columns)).groupBy(*self.figures.key)
-            return together.agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds"))
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = self.counted.unseen(batch)
         # The figures go first: after a stop in between, the batch id keeps them from doubling.
-        self.figures.update(self.figures.buckets_of(fresh), add, batch_id)
+        self.figures.merge(fresh, self._add_up, batch_id)
         self.counted.write(fresh)
 
+    def _add_up(self, figures: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in COUNTERS)
+        longest = F.max("max_delay_seconds").alias("max_delay_seconds")
+        return figures.groupBy(*self.figures.key).agg(*sums, longest)
+
     def read(self) -> DataFrame:
         return self.figures.read()

@@ -8,6 +8,7 @@ from cartilha.functions.measures import percent
 from cartilha.functions.scores import tested_weight
 from cartilha.operators.frames import union_all
 from cartilha.plans.silver.facts import mark_students, refine_students
+from cartilha.session import run_together
 from cartilha.sources.bucketed import BucketedTable
 from cartilha.sources.corrected import CorrectedTable
 from cartilha.sources.lake import GOLD, Lake
@@ -36,12 +37,9 @@ def _contributions(students: DataFrame, sign: int = 1) -> DataFrame:
     return students.select(*MUNICIPALITY, *(term.alias(name) for name, term in zip(SUMS, terms)))
 
 
-def _added_up(*parts: DataFrame) -> DataFrame:
-    return union_all(parts).groupBy(*MUNICIPALITY).agg(*(F.sum(name).alias(name) for name in SUMS))
-
-
-def _with_rate(sums: DataFrame) -> DataFrame:
-    """The municipalities that have students, with the rate beside the sums that it comes from."""
+def _rates(contributions: DataFrame) -> DataFrame:
+    """The municipalities that have students, with their sums and the rate that these give."""
+    sums = contributions.groupBy(*MUNICIPALITY).agg(*(F.sum(name).alias(name) for name in SUMS))
     literate = F.coalesce(F.col("literate_weight").cast("double"), F.lit(0.0))
     rate = percent(literate, F.col("weight").cast("double"))
     return sums.where(F.col("students") > 0).withColumn("taxa_alfabetizacao", rate)
@@ -63,25 +61,28 @@ class LiveRates(Consumer):
         self.rates = BucketedTable(self.spark, self.path("rates"), MUNICIPALITY)
 
     def seed(self, raw: Source) -> None:
-        self.students.seed(refine_students(raw.table("alunos")).select(*NEEDED), by_key=True)
+        students = refine_students(raw.table("alunos")).select(*NEEDED)
+        run_together(
+            self.spark,
+            lambda: self.students.seed(students, by_key=True),
+            lambda: self._seed_rates(students),
+        )
+
+    def _seed_rates(self, students: DataFrame) -> None:
         if not self.rates.exists:
-            with temporary(_added_up(_contributions(self.students.snapshot.read()))) as sums:
-                rates = _with_rate(sums)
-                self.rates.create(rates.schema, sums.count(), rates)
+            with temporary(_rates(_contributions(students))) as rates:
+                self.rates.create(rates.schema, rates.count(), rates)
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        usable = mark_students(events.where(is_usable(STUDENT_KEY)))
+        return usable.select(*NEEDED, *PRECEDENCE, is_delete().alias("deleted"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        usable = mark_students(batch.where(is_usable(STUDENT_KEY)))
-        changes = usable.select(*NEEDED, *PRECEDENCE, is_delete().alias("deleted"))
-        # The sums go first: after a stop in between, the batch id keeps them from changing twice.
-        with temporary(changes.select(*STUDENT_KEY).distinct(), lookup=True) as keys:
-            before, after = self.students.preview(changes, keys)
-            self._add(_added_up(_contributions(before, sign=-1), _contributions(after)), batch_id)
-        self.students.merge(changes)
-
-    def _add(self, difference: DataFrame, batch_id: int) -> None:
-        with temporary(difference) as computed:
-            buckets = self.rates.buckets_of(computed)
-            self.rates.update(buckets, lambda old: _with_rate(_added_up(old, computed)), batch_id)
+        # The rates go first: after a stop in between, the batch id keeps them from changing twice.
+        with self.students.preview(batch) as (leaving, entering):
+            difference = union_all([_contributions(leaving, sign=-1), _contributions(entering)])
+            self.rates.merge(difference, _rates, batch_id)
+        self.students.merge(batch)
 
     def read(self) -> DataFrame:
         return self.rates.read().drop("weight", "literate_weight")

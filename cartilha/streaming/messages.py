@@ -137,14 +137,9 @@ class TargetRevisions(MessageConsumer):
 
     def accept(self, messages: DataFrame) -> None:
         municipal = messages.where(F.col("rede") == NETWORK_NAMES[MUNICIPAL_NETWORK])
-        renamed = municipal.withColumnRenamed("meta", "meta_alfabetizacao")
-        revisions = conform(renamed, CURRENT_TARGETS)
-
-        def revise(stored: DataFrame) -> DataFrame:
-            order = ["safra", "recebido_em", "id_mensagem"]
-            return greatest_per_key(stored.unionByName(revisions), self.targets.key, order)
-
-        self.targets.update(self.targets.buckets_of(revisions), revise)
+        revisions = municipal.withColumnRenamed("meta", "meta_alfabetizacao")
+        order = ["safra", "recebido_em", "id_mensagem"]
+        self.targets.merge(revisions, lambda rows: greatest_per_key(rows, self.targets.key, order))
 
     def read(self) -> DataFrame:
         return self.targets.read().drop("recebido_em")

@@ -3,9 +3,10 @@
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from cartilha.functions.events import is_delete, is_usable, why_unusable
+from cartilha.functions.events import is_delete, why_unusable
 from cartilha.operators.conform import conform
 from cartilha.session import run_together
 from cartilha.sources.corrected import CorrectedTable
@@ -20,10 +21,11 @@ from cartilha.sources.schemas import (
     STUDENT_EVENTS,
     STUDENT_KEY,
     TEXT,
-    schema,
 )
 from cartilha.streaming.consumer import Consumer
 
+REASON = "motivo_quarentena"
+
 
 class Upserts(Consumer):
     """Keeps a copy of a raw table current. Events that cannot be applied go to a quarantine."""
@@ -34,17 +36,18 @@ class Upserts(Consumer):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        with_reason = StructType([*self.feed, *schema(motivo_quarentena=TEXT)])
+        with_reason = StructType([*self.feed, StructField(REASON, TEXT)])
         self.table = CorrectedTable(self.spark, self.path("table"), self.key)
         self.quarantine = EventLog(self.spark, self.path("quarentena"), with_reason, "id_evento")
 
     def seed(self, raw: Source) -> None:
         self.table.seed(conform(raw.table(self.raw_table), self.columns))
 
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return events.withColumns({"deleted": is_delete(), REASON: why_unusable(self.key)})
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        usable = is_usable(self.key)
-        changes = batch.where(usable).withColumn("deleted", is_delete())
-        rejects = batch.where(~usable).withColumn("motivo_quarentena", why_unusable(self.key))
+        changes, rejects = batch.where(F.isnull(REASON)), batch.dropna(subset=REASON)
         run_together(
             self.spark, lambda: self.table.merge(changes), lambda: self.quarantine.append(rejects)
         )

@@ -75,13 +75,13 @@ class VerdictChanges(Consumer):
         self.standings.create(STANDINGS, size, conform(baseline, STANDINGS))
         self.changes.create(_turned(self.standings.read()).schema, size)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def prepare(self, events: DataFrame) -> DataFrame:
         rate_after = F.when(~is_delete(), F.col(RATE)).alias("rate_after")
-        arrived = (
-            batch.where(is_usable(RESULT_KEY) & judged_against_target(REPORT_YEAR))
-            .groupBy("id_municipio")
-            .agg(F.max(F.struct(*PRECEDENCE, rate_after)).alias("arrived"))
-        )
+        relevant = events.where(is_usable(RESULT_KEY) & judged_against_target(REPORT_YEAR))
+        return relevant.select("id_municipio", F.struct(*PRECEDENCE, rate_after).alias("arrived"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy("id_municipio").agg(F.max("arrived").alias("arrived"))
 
         def decide(stored: DataFrame) -> DataFrame:
             merged = stored.join(arrived, "id_municipio", "left")

@@ -14,10 +14,12 @@ from cartilha.operators.conform import conform, schema_drift
 from cartilha.operators.duplicates import flag_repeated_keys
 from cartilha.operators.fixed_point import NotConverged, solve_fixed_point
 from cartilha.operators.frames import literal_frame
+from cartilha.operators.joins import is_small, look_up
 from cartilha.operators.ordering import greatest_per_key, numbered, running_totals
 from cartilha.operators.quantiles import weighted_quantiles
 from cartilha.operators.sampling import bootstrap_ratio, stratified_sample
 from cartilha.sources.schemas import DOUBLE, INT, TEXT, schema
+from cartilha.sources.scratch import materialize
 from tests.comparison import in_order, rows_of
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -68,6 +70,22 @@ def test_null_keys_repeat_each_other(spark):
     assert rows_of(flagged) == [(None, 1, True), (None, 2, True), ("a", 3, None)]
 
 
+@pytest.mark.parametrize(
+    ("how", "nulls_match"),
+    [("inner", False), ("left", False), ("left", True), ("left_semi", False), ("left_anti", False)],
+)
+def test_salting_does_not_change_a_join(spark, how, nulls_match):
+    key = F.expr("CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN NULL ELSE id END").alias("key")
+    rows = spark.range(3000, numPartitions=6).select(key, "id")
+    lookup = spark.range(0, 1000, 2).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    assert not is_small(lookup) and is_small(materialize(lookup))
+    salted, broadcast = (
+        rows_of(look_up(rows, side, ["key"], how, nulls_match))
+        for side in (lookup, materialize(lookup))
+    )
+    assert salted == broadcast != []
+
+
 def test_greatest_per_key_ranks_null_lowest_and_settles_ties(spark):
     rows = [("a", None, 9), ("a", 1, None), (None, 2, 1), (None, 2, 5), ("b", None, None)]
     contenders = literal_frame(spark, rows, schema(key=TEXT, rank=INT, other=INT))

@@ -1,10 +1,13 @@
 """Properties of physical plans that small tables would never show in a timing."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cartilha.operators import joins
 from cartilha.plans.silver.integration import integrate
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.plans.silver.tables import PARTITIONED_STUDENTS, STUDENTS
@@ -77,21 +80,19 @@ def test_a_year_and_state_are_read_from_their_own_partition(spark, lake, sound_d
     assert re.search(r"PartitionFilters: \[[^]]*= 2024\)[^]]*= SP\)", scan)
 
 
-def test_the_join_with_targets_splits_a_hot_municipality(spark, refine, configure, plan):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
-    results = spark.range(60_000, numPartitions=8).selectExpr(
+def test_a_hot_municipality_is_spread_when_targets_are_too_large_to_broadcast(
+    spark, refine, configure, monkeypatch
+):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    results = spark.range(60_000, numPartitions=32).selectExpr(
         "string(if(id % 3 = 0, 0, id % 500)) AS id_municipio",
         "2024 AS ano",
         "'3' AS rede_codigo",
-        "hash(id) / 1e8 AS taxa_alfabetizacao",
+        "50D AS taxa_alfabetizacao",
     )
     refinery = refine(metas_municipios=[target(str(number)) for number in range(500)])
     integration = integrate(results, refinery.current_targets())
-    assert len(integration.collect()) == 60_000
-    assert "skew=true" in plan(integration)
+    by_task = Counter(integration.select(F.spark_partition_id(), "situacao_meta").collect())
+    assert {situation for _, situation in by_task} == {"comparavel"}
+    assert by_task.total() == 60_000 and max(by_task.values()) < 60_000 / 4
