@@ -13,12 +13,13 @@ from cartilha.plans.bronze.ingest import FOLDER_NAMES, ingest
 from cartilha.plans.corrections.refresh import IntegrationRefresh
 from cartilha.plans.gold.build import REFINED_INPUTS, build_gold
 from cartilha.plans.gold.tables import GOLD_TABLES
+from cartilha.plans.models.forecast import forecast_with_sources, publish_forecast
 from cartilha.plans.privacy.classification import Sensitivity, publish_students
 from cartilha.plans.quality.gate import GATE_INPUTS, Coverage, run_gate
 from cartilha.plans.quality.validation import validate_raw
 from cartilha.plans.silver.build import build_silver, reload_students, store_missing
 from cartilha.plans.silver.refinery import Refinery
-from cartilha.plans.silver.tables import SILVER_TABLES
+from cartilha.plans.silver.tables import MUNICIPAL_RESULTS, SILVER_TABLES, STUDENTS
 from cartilha.plans.workflow.chain import FAILED, Workflow
 from cartilha.plans.workflow.repair import reload_repaired
 from cartilha.registry import QUERIES
@@ -178,6 +179,15 @@ def run_release(args: Namespace) -> None:
     publish_students(lake.folders(BRONZE).table("alunos"), lake, highest)
 
 
+def run_forecast(args: Namespace) -> None:
+    """Forecast the municipal rates with and without outside sources, and report both errors."""
+    lake = _lake(args)
+    sources = {name: lake.spark.read.parquet(path) for name, path in args.sources}
+    results, students = lake.read(MUNICIPAL_RESULTS), lake.read(STUDENTS)
+    forecast = forecast_with_sources(results, students, sources, args.year)
+    _deliver(publish_forecast(forecast, lake, "enriched_rate_forecast", args.year), args.output)
+
+
 def run_stream(args: Namespace) -> None:
     """Run a streaming job on a folder of incoming files, going on from its saved progress."""
     lake = _lake(args)

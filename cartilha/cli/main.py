@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 import cartilha
 from cartilha.cli import commands
+from cartilha.domain import REPORT_YEAR
 from cartilha.errors import CheckFailed
 from cartilha.plans.analyses.export import ANALYSES
 from cartilha.plans.privacy.classification import Sensitivity
@@ -122,6 +123,10 @@ def build_parser() -> ArgumentParser:
     classes = [sensitivity.name.lower() for sensitivity in Sensitivity]
     release.add_argument("--highest", choices=classes, default="public", help="class allowed")
 
+    forecast = command(commands.run_forecast, _lake, _output)
+    forecast.add_argument("sources", nargs="+", type=_pair, metavar="NAME=PATH")
+    forecast.add_argument("--year", type=int, default=REPORT_YEAR, help="the year to predict")
+
     stream = command(commands.run_stream, _lake, _output)
     stream.add_argument("job", choices=list(JOBS))
     stream.add_argument("--inbox", required=True, help="folder that event files arrive in")

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.sources.scratch import materialize_lookup
+from cartilha.operators.joins import broadcast_if_small
+from cartilha.sources.scratch import materialize
 
 MEMORY = 6
 MAX_STEPS = 1000
@@ -34,14 +35,14 @@ def solve_fixed_point(
     The values stay in stored tables; only a few sums per step are fetched.
     """
     key, recent = keys.columns, _RecentSteps()
-    state = materialize_lookup(keys)
+    state = materialize(keys)
     for number in range(max_steps):
         output, move = f"output_{number}", f"move_{number}"
-        current = state.withColumn("value", recent.best_mix())
+        current = broadcast_if_small(state.withColumn("value", recent.best_mix()))
         stepped = step(current.select(*key, "value")).withColumnRenamed("value", output)
         moved = F.coalesce(F.col(output) - F.col("value"), F.lit(float("nan"))).alias(move)
         kept = [*key, *recent.columns("output"), *recent.columns("move")]
-        trial = materialize_lookup(stepped.join(current, key).select(*kept, output, moved))
+        trial = materialize(stepped.join(current, key).select(*kept, output, moved))
 
         products = (F.sum(F.col(move) * F.col(other)) for other in [*recent.columns("move"), move])
         largest, *overlaps = trial.agg(F.max(F.abs(move)), *products).first()

@@ -1,4 +1,4 @@
-"""Joins with a table that has one row per key, which hold up however skewed the other side is."""
+"""Joins with a table of few rows per key, which hold up however skewed the other side is."""
 
 from collections.abc import Sequence
 from itertools import accumulate

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartilha.operators.frames import named
 from cartilha.operators.joins import join_null_safe
 from cartilha.sources.scratch import materialize
 
@@ -42,18 +43,6 @@ def running_totals(
     ranged = rows.repartitionByRange(*group, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     piece = [*group, "_slice"]
-
-    across = Window.partitionBy(*group).orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: F.sum(F.sum(term)).over(earlier) for name, term in totals.items()}
-    for name, column in following.items():
-        carried[name] = F.lead(F.min_by(column, F.struct(*order))).over(across)
-    summary = sliced.groupBy(*piece).agg(
-        F.count("_slice").over(Window.partitionBy(*group)).alias("_slices"),
-        F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carried"),
-    )
-    spanning = summary.where(F.col("_slices") > 1).drop("_slices")
-
     within = Window.partitionBy(*piece).orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = {
@@ -64,10 +53,32 @@ def running_totals(
     for name, column in following.items():
         from_next_slice = F.when(ends_slice, F.col(f"_carried.{name}"))
         added[name] = from_next_slice.otherwise(F.lead(column).over(within))
-    joined = join_null_safe(sliced, spanning, piece, "left")
+    # Only the first and the last group of a slice can span it, so two rows per slice at most.
+    carried = F.broadcast(_carried_over(sliced, group, order, totals, following))
+    joined = join_null_safe(sliced, carried, piece, "left")
     return joined.withColumns(added).drop("_slice", "_carried")
 
 
+def _carried_over(
+    sliced: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Column],
+    following: Mapping[str, str],
+) -> DataFrame:
+    """For each slice of a group that spans several: the sums before it and the row after it."""
+    across = Window.partitionBy(*group).orderBy("_slice")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    carried = {name: F.sum(F.sum(term)).over(earlier) for name, term in totals.items()}
+    for name, column in following.items():
+        carried[name] = F.lead(F.min_by(column, F.struct(*order))).over(across)
+    summary = sliced.groupBy(*group, "_slice").agg(
+        F.count("_slice").over(Window.partitionBy(*group)).alias("_slices"),
+        F.struct(*named(**carried)).alias("_carried"),
+    )
+    return summary.where(F.col("_slices") > 1).drop("_slices")
+
+
 def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:
     """Number all rows from 1 by an ascending, unique order, without a single sorting task."""
     keyed = rows.withColumns({"_all": F.lit(0), "_order": F.struct(*order)})

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.frames import fan_out, named, union_all
-from cartilha.operators.joins import join_null_safe
-from cartilha.sources.scratch import materialize, materialize_lookup
+from cartilha.operators.joins import broadcast_if_small, join_null_safe, look_up
+from cartilha.sources.scratch import materialize
 
 BINS = 1024
 
@@ -36,7 +36,7 @@ def weighted_quantiles(
     rows = rows.select(*group, *named(value=value, weight=weight))
     search, settled = _first_search(rows, group, goals, usual_range, bins), []
     while True:
-        search = materialize_lookup(search)
+        search = materialize(search)
         settled.append(search.where(F.col("low") == F.col("high")))
         unsettled = search.where(F.col("low") < F.col("high")).withColumnsRenamed(
             {"low": "start", "high": "end", "rows": "size"}
@@ -68,8 +68,9 @@ def _first_search(
 
 
 def _rows_in_bins(rows: DataFrame, unsettled: DataFrame, group: Sequence[str]) -> DataFrame:
+    values = rows.select(*group, "value", "weight")
     ranges = unsettled.select(*group, "start", "end", "size").distinct()
-    paired = join_null_safe(rows.select(*group, "value", "weight"), ranges, group)
+    paired = look_up(values, ranges, group, "inner", nulls_match=True)
     return paired.where(F.col("value").between(F.col("start"), F.col("end")))
 
 
@@ -80,8 +81,9 @@ def _finer_search(
     # Halved so that the width of the range cannot overflow.
     finer = F.width_bucket(*(F.col(name) / 2 for name in ("value", "start", "end")), bins)
     split = F.when(F.col("size") <= bins, F.col("value")).otherwise(finer)
-    histogram = _histogram(rows, [*group, "start"], split)
-    return _bin_of_goal(join_null_safe(histogram, unsettled, [*group, "start"]), group)
+    last_bin = [*group, "start"]
+    histogram = _histogram(rows, last_bin, split)
+    return _bin_of_goal(join_null_safe(histogram, broadcast_if_small(unsettled), last_bin), group)
 
 
 def _histogram(rows: DataFrame, group: Sequence[str], split: Column) -> DataFrame:

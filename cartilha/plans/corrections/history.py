@@ -18,7 +18,7 @@ from cartilha.sources.schemas import RESULT_KEY
 RATE = "taxa_alfabetizacao"
 
 
-def judged_against_target(year: int) -> Column:
+def counts_for_target(year: int) -> Column:
     """The raw results, and the events about them, that a municipality's verdict rests on."""
     return (
         (F.col("ano") == year)
@@ -75,7 +75,7 @@ def attainment_as_known(
 
     One aggregation picks a municipality's deciding entry for all days at once.
     """
-    of_year = judged_against_target(year)
+    of_year = counts_for_target(year)
 
     def deciding(day: date) -> Column:
         known = F.col("recebido_em").isNull() | (utc_date("recebido_em") < day)

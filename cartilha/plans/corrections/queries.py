@@ -13,7 +13,7 @@ from cartilha.sources.readers import FolderSource
 from cartilha.sources.schemas import RESULT_EVENTS
 
 # A year's results are corrected from March to September of the next.
-REVIEW_DAYS = tuple(date(REPORT_YEAR + 1, month, 1) for month in range(3, 11))
+AUDIT_DAYS = tuple(date(REPORT_YEAR + 1, month, 1) for month in range(3, 11))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +46,4 @@ def attainment_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the 2024 attainment figure as it stood on the first of each month of 2025."""
     refinery = Refinery.of(spark, data_dir)
     results, targets = refinery.raw_table("municipios"), refinery.current_targets(REPORT_YEAR)
-    return history.attainment_as_known(results, _events(spark, data_dir), targets, REVIEW_DAYS)
+    return history.attainment_as_known(results, _events(spark, data_dir), targets, AUDIT_DAYS)

@@ -54,10 +54,12 @@ class IntegrationRefresh:
 
     def catch_up(self, events: DataFrame) -> list[str]:
         """Apply, in order, the months of receipt that are new or have grown, and name them."""
-        changes, _ = run_together(self.spark, lambda: self._by_month(events), self._seed)
-        sizes = dict(changes.groupBy("month").agg(F.count_distinct("id_evento")).collect())
+        dated = events.withColumn("month", F.date_format(utc_date("recebido_em"), "yyyy-MM"))
+        sizes = dict(dated.groupBy("month").agg(F.count_distinct("id_evento")).collect())
         applied = self.applied_months()
         pending = [month for month in sorted(sizes) if applied.get(month) != sizes[month]]
+        due = dated.where(F.col("month").isin(pending))
+        changes, _ = run_together(self.spark, lambda: self._by_month(due), self._seed)
         for month in pending:
             self._merge(changes.where(F.col("month") == month))
             record = {"month": month, "events": sizes[month]}
@@ -71,14 +73,11 @@ class IntegrationRefresh:
         self.quarantine.seed(quarantine(self.integration.snapshot.read()), size)
 
     def _by_month(self, events: DataFrame) -> DataFrame:
-        """The usable events as integrated rows, stored by month so that the feed is read once."""
+        """The usable events as integrated rows, stored so that a month reads only its own."""
         usable = with_network(events.where(is_usable(RESULT_KEY)))
         located = with_territory(usable, self.refinery.states)
         changes = integrate(located, self.refinery.current_targets(levels=True)).select(
-            *COLUMNS,
-            *PRECEDENCE,
-            is_delete().alias("deleted"),
-            F.date_format(utc_date("recebido_em"), "yyyy-MM").alias("month"),
+            *COLUMNS, *PRECEDENCE, is_delete().alias("deleted"), "month"
         )
         return self.spark.read.schema(changes.schema).parquet(spool(changes, "month"))
 

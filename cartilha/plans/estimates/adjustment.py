@@ -14,6 +14,7 @@ from cartilha.functions.measures import percent, total
 from cartilha.functions.scores import tested_weight
 from cartilha.operators.fixed_point import solve_fixed_point
 from cartilha.operators.frames import named
+from cartilha.operators.joins import look_up
 from cartilha.sources.scratch import materialize
 
 # A network's new weights miss its enrolment by less than this, relatively.
@@ -80,7 +81,7 @@ def absence_calibrated_rates(students: DataFrame) -> DataFrame:
 
     scale = level * network_factor
     return (
-        cells.join(factors, network)
+        look_up(cells, factors, network, "inner")
         .withColumn("level", municipal_factor)
         .groupBy("ano", "sigla_uf", "rede_codigo")
         .agg(

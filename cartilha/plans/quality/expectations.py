@@ -56,7 +56,7 @@ class NotNull(Expectation):
 
 @dataclass(frozen=True)
 class Between(Expectation):
-    """Values lie within the bounds, which are included. Nulls are not judged."""
+    """Values lie within the bounds, which are included. Nulls are not checked."""
 
     kind = "between"
     column: str
@@ -69,7 +69,7 @@ class Between(Expectation):
 
 @dataclass(frozen=True)
 class Unique(Expectation):
-    """No two rows share the key. Nulls are equal, but a wholly null key is not judged."""
+    """No two rows share the key. Nulls are equal, but a wholly null key is not checked."""
 
     kind = "unique"
     column = "key"
@@ -91,7 +91,7 @@ class Unique(Expectation):
 
 @dataclass(frozen=True)
 class InParent(Expectation):
-    """Values occur in the same column of the parent table. Nulls are not judged."""
+    """Values occur in the same column of the parent table. Nulls are not checked."""
 
     kind = "in_parent"
     column: str

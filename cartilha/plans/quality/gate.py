@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -44,9 +45,20 @@ class Outcome(NamedTuple):
     rule_id: str
     severity: str
     demand: str
-    found: int
+    figures: dict[str, int]
     passed: bool
-    second_figure: int | None = None
+
+    @property
+    def found(self) -> int:
+        return next(iter(self.figures.values()))
+
+    @property
+    def second_figure(self) -> int | None:
+        return [*self.figures.values(), None][1]
+
+    @property
+    def evidence(self) -> str:
+        return ", ".join(f"{name.replace('_', ' ')}: {n}" for name, n in self.figures.items())
 
 
 class GateClosed(CheckFailed):
@@ -92,10 +104,10 @@ def run_gate(
         lambda: Row(raw_rows=raw.table("municipios").count()),
     )
     figures = Row(**{name: value for row in measured for name, value in row.asDict().items()})
-    outcomes = list(_judge(figures, dict(results.dtypes)["id_municipio"], coverage))
+    outcomes = list(_outcomes(figures, dict(results.dtypes)["id_municipio"], coverage))
     for rule in outcomes:
         level = logging.INFO if rule.passed else logging.WARNING
-        log.log(level, "%s (%s) %s: found %d", rule.rule_id, rule.severity, rule.demand, rule.found)
+        log.log(level, "%s (%s) %s; %s", rule.rule_id, rule.severity, rule.demand, rule.evidence)
     report = publish_report(raw.spark, report_folder, "silver", _report(outcomes, situations))
     return GateResult(outcomes, report)
 
@@ -134,37 +146,37 @@ def _measure_students(raw_students: DataFrame) -> DataFrame:
     )
 
 
-def _judge(figures: Row, id_type: str, coverage: Coverage) -> Iterator[Outcome]:
-    def none_found(count: int) -> tuple[int, bool]:
-        return count, count == 0
+def _outcomes(figures: Row, id_type: str, coverage: Coverage) -> Iterator[Outcome]:
+    def rule(
+        rule_id: str, severity: str, demand: str, *names: str, passed: bool | None = None
+    ) -> Outcome:
+        """Unless it says otherwise, a rule passes when its first figure is 0."""
+        passed = figures[names[0]] == 0 if passed is None else passed
+        return Outcome(rule_id, severity, demand, {name: figures[name] for name in names}, passed)
 
-    demand = "Every integrated municipality is in the dimension"
-    yield Outcome("Q1", BLOCKING, demand, *none_found(figures.orphans))
+    yield rule("Q1", BLOCKING, "Every integrated municipality is in the dimension", "orphans")
 
     demand = f"Municipality ids are text of {MUNICIPALITY_ID_LENGTH} characters (type: {id_type})"
     well_formed = figures.misshapen_ids == 0 and id_type == "string"
-    yield Outcome("Q2", BLOCKING, demand, figures.misshapen_ids, well_formed)
-
-    demand = "Year, municipality and network identify a result"
-    yield Outcome("Q3", BLOCKING, demand, *none_found(figures.repeated_keys))
+    yield rule("Q2", BLOCKING, demand, "misshapen_ids", passed=well_formed)
 
-    demand = "Every municipality has a state and a region"
-    yield Outcome("Q4", BLOCKING, demand, *none_found(figures.stateless))
+    yield rule("Q3", BLOCKING, "Year, municipality and network identify a result", "repeated_keys")
+    yield rule("Q4", BLOCKING, "Every municipality has a state and a region", "stateless")
 
-    demand = f"The literacy flag agrees with the cut of {LITERACY_CUT} in all scored rows"
-    yield Outcome("Q5", BLOCKING, demand, *none_found(figures.contradictions), figures.scored)
+    demand = f"The literacy flag agrees with the cut of {LITERACY_CUT}"
+    yield rule("Q5", BLOCKING, demand, "contradictions", "scored")
 
     demand = f"Results cover {coverage.municipalities} municipalities and {coverage.years} years"
     complete = (figures.municipalities, figures.years) == coverage
-    yield Outcome("Q6", WARNING, demand, figures.municipalities, complete, figures.years)
+    yield rule("Q6", WARNING, demand, "municipalities", "years", passed=complete)
 
     # A failure here means that the source publishes differently now, not that data is wrong.
     demand = "The level distribution is present in just the years that publish it"
-    yield Outcome("Q7", WARNING, demand, *none_found(figures.misplaced_levels))
+    yield rule("Q7", WARNING, demand, "misplaced_levels")
 
     demand = "The refined results have as many rows as the raw ones"
     conserved = figures.refined_rows == figures.raw_rows
-    yield Outcome("Q8", BLOCKING, demand, figures.refined_rows, conserved, figures.raw_rows)
+    yield rule("Q8", BLOCKING, demand, "refined_rows", "raw_rows", passed=conserved)
 
 
 def _blockers(outcomes: Sequence[Outcome]) -> list[str]:
@@ -180,7 +192,8 @@ def _report(outcomes: Sequence[Outcome], situations: Sequence[Row]) -> Iterator[
     yield f"# Quality of the refined layer: {_verdict(outcomes)}"
     yield f"{passed} passed, {len(outcomes) - passed} failed, {len(_blockers(outcomes))} blocking."
     yield "## Rules"
-    yield markdown_table(["Rule", "Severity", "Demand", "Found", "Passed", "Beside"], outcomes)
+    cells = attrgetter("rule_id", "severity", "passed", "demand", "evidence")
+    yield markdown_table(["Rule", "Severity", "Passed", "Demand", "Found"], map(cells, outcomes))
 
     yield "## Composition of the target integration"
     counts = sorted((row.situacao_meta, row.linhas, row.municipios) for row in situations)

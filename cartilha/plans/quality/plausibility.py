@@ -54,8 +54,8 @@ def target_trajectory_faults(targets: DataFrame) -> DataFrame:
             "gap": target.isNull() & previous.isNotNull() & (F.col("later_targets") > 0),
         }
     )
-    judged = targets.withColumns(neighbours).withColumn("fault", fault).dropna(subset="fault")
-    return judged.select(*entity, "ano_meta", target, previous, "fault")
+    marked = targets.withColumns(neighbours).withColumn("fault", fault).dropna(subset="fault")
+    return marked.select(*entity, "ano_meta", target, previous, "fault")
 
 
 def refining_losses(raw: Source, states: DataFrame) -> DataFrame:

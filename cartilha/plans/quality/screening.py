@@ -23,7 +23,7 @@ FOLDER = (SILVER, "triagem")
 def with_rejection_reason(raw_students: DataFrame, raw_results: DataFrame) -> DataFrame:
     """Add the first rule that each row breaks, or null if it breaks none."""
     known = materialize(raw_results.select("id_municipio", F.lit(True).alias("_known")).distinct())
-    located = look_up(raw_students, known, ["id_municipio"])
+    flagged = flag_repeated_keys(raw_students, STUDENT_KEY, "_repeated")
     reason = first_match(
         {
             "missing_id": F.col("id_aluno").isNull() | F.col("id_municipio").isNull(),
@@ -33,8 +33,8 @@ def with_rejection_reason(raw_students: DataFrame, raw_results: DataFrame) -> Da
             "repeated_key": F.col("_repeated"),
         }
     )
-    judged = flag_repeated_keys(located, STUDENT_KEY, "_repeated")
-    return judged.select(*raw_students.columns, reason.alias(REASON))
+    marked = look_up(flagged, known, ["id_municipio"])
+    return marked.select(*raw_students.columns, reason.alias(REASON))
 
 
 def screen_students(raw_students: DataFrame, raw_results: DataFrame, lake: Lake) -> DataFrame:
@@ -42,9 +42,9 @@ def screen_students(raw_students: DataFrame, raw_results: DataFrame, lake: Lake)
 
     Fails unless the two stored tables together hold as many rows as came in.
     """
-    judged = with_rejection_reason(raw_students, raw_results)
-    sound = judged.where(F.col(REASON).isNull()).drop(REASON)
-    unsound = judged.where(F.col(REASON).isNotNull()).withColumn("origem", F.lit("alunos"))
+    marked = with_rejection_reason(raw_students, raw_results)
+    sound = marked.where(F.col(REASON).isNull()).drop(REASON)
+    unsound = marked.where(F.col(REASON).isNotNull()).withColumn("origem", F.lit("alunos"))
     approved, quarantined = run_together(
         lake.spark,
         lambda: lake.save(sound, *FOLDER, "alunos_aprovados"),

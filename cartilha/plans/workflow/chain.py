@@ -5,7 +5,8 @@ run alone, and a chain that was stopped can simply be started again.
 """
 
 import logging
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,6 @@ from cartilha.sources.schemas import INT, TEXT, schema
 
 log = logging.getLogger(__name__)
 
-STEPS = ("catalog", "silver", "quality", "gold")
 SUCCEEDED, FAILED, SKIPPED = "SUCCEEDED", "FAILED", "SKIPPED"
 STATUSES = schema(
     step_number=INT, step_name=TEXT, status=TEXT, tables_published=INT, failed_rules=TEXT
@@ -74,24 +74,28 @@ class Workflow:
         folder = self.lake.path("workflow", files.time_stamp())
         records: list[StepRecord] = []
         failure: Exception | None = None
-        for number, name in enumerate(STEPS, start=1):
-            record = StepRecord(name, SKIPPED)
+        for number, step in enumerate([self.catalog, self.silver, self.quality, self.gold], 1):
+            record, started = StepRecord(step.__name__, SKIPPED), time.monotonic()
             if failure is None:
-                try:
-                    record = StepRecord(name, SUCCEEDED, getattr(self, name)())
-                except Exception as error:
-                    failure = error
-                    rules = error.rules if isinstance(error, GateClosed) else []
-                    record = StepRecord(name, FAILED, failed_rules=rules, error=str(error))
-            path = files.join(folder, f"{number}-{name}.json")
-            files.write_json(self.lake.spark, path, asdict(record))
-            log.info("Step %d, %s: %s %s", number, name, record.status, record.error or "")
+                record, failure = _attempt(step)
+            seconds = round(time.monotonic() - started, 1)
+            path = files.join(folder, f"{number}-{record.name}.json")
+            files.write_json(self.lake.spark, path, asdict(record) | {"seconds": seconds})
+            log.info("Step %d, %s: %s after %.1f s", number, record.name, record.status, seconds)
             records.append(record)
         if failure is not None and not isinstance(failure, CheckFailed):
             raise failure
         return records
 
 
+def _attempt(step: Callable[[], Published]) -> tuple[StepRecord, Exception | None]:
+    try:
+        return StepRecord(step.__name__, SUCCEEDED, step()), None
+    except Exception as error:
+        rules = error.rules if isinstance(error, GateClosed) else []
+        return StepRecord(step.__name__, FAILED, failed_rules=rules, error=str(error)), error
+
+
 def status_frame(spark: SparkSession, records: Sequence[StepRecord]) -> DataFrame:
     rows = (
         (number, step.name, step.status, len(step.tables), ",".join(step.failed_rules) or None)

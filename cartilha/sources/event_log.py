@@ -50,11 +50,18 @@ class EventLog:
     def unseen(self, events: DataFrame) -> DataFrame:
         """One copy of each of the events that have not landed yet."""
         fresh = events.dropDuplicates([self.identifier])
-        if landed := set(files.names(self.spark, self.path)):
-            periods = events.select(self._period_of_event.cast("string")).distinct().collect()
-            if folders := sorted(landed & {f"{self.period}={period}" for (period,) in periods}):
-                fresh = fresh.join(self.read(folders), self.identifier, "left_anti")
-        return fresh
+        stored = set(files.names(self.spark, self.path))
+        if not stored:
+            return fresh
+        identifier, period = F.col(self.identifier), self._period_of_event.cast("string")
+        span = events.agg(F.collect_set(period), F.min(identifier), F.max(identifier))
+        periods, lowest, highest = span.first()
+        folders = sorted(stored & {f"{self.period}={each}" for each in periods})
+        if not folders:
+            return fresh
+        # The range lets Parquet statistics skip the files of much older events.
+        landed = self.read(folders).where(identifier.between(lowest, highest))
+        return fresh.join(landed, self.identifier, "left_anti")
 
     def write(self, unseen: DataFrame) -> None:
         """Land events that ``unseen`` has returned.

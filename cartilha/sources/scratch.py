@@ -6,7 +6,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.operators.joins import broadcast_if_small
 from cartilha.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -41,11 +40,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(spool(rows))
 
 
-def materialize_lookup(rows: DataFrame) -> DataFrame:
-    """Compute one side of a join ahead of it, so that its measured size decides on a broadcast."""
-    return broadcast_if_small(materialize(rows))
-
-
 @contextmanager
 def temporary(rows: DataFrame) -> Iterator[DataFrame]:
     """Rows that are materialized for one block only, as a job that never ends needs them."""

@@ -29,7 +29,7 @@ DAILY_FIGURES = schema(
 
 
 class EventLanding(Consumer):
-    """Keeps every event once and unjudged, by day of receipt, apart from the batch snapshots."""
+    """Keeps every event once and unchecked, by day of receipt, apart from the batch snapshots."""
 
     feed = RESULT_EVENTS
     folder = (BRONZE, "streaming", "eventos_indicador")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.events import PRECEDENCE, is_delete, is_usable
 from cartilha.functions.measures import percent
 from cartilha.functions.scores import tested_weight
-from cartilha.operators.frames import union_all
+from cartilha.operators.frames import named, union_all
 from cartilha.plans.silver.facts import mark_students, refine_students
 from cartilha.session import run_together
 from cartilha.sources.bucketed import BucketedTable
@@ -28,21 +28,24 @@ EXACT = "decimal(38,18)"
 def _contributions(students: DataFrame, sign: int = 1) -> DataFrame:
     """What each student adds to the sums of a municipality, or with a sign of -1 takes back."""
     weight = (sign * tested_weight()).cast(EXACT)
-    terms = [
-        F.lit(sign).cast("long"),
-        F.when(F.col("aluno_valido"), sign).otherwise(0).cast("long"),
-        weight,
-        F.when(F.col("alfabetizado"), weight),
-    ]
-    return students.select(*MUNICIPALITY, *(term.alias(name) for name, term in zip(SUMS, terms)))
+    terms = named(
+        students=F.lit(sign),
+        valid_students=F.when(F.col("aluno_valido"), sign).otherwise(0),
+        weight=weight,
+        literate_weight=F.when(F.col("alfabetizado"), weight),
+    )
+    return students.select(*MUNICIPALITY, *terms)
+
+
+def _sums(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy(*MUNICIPALITY).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
 def _rates(contributions: DataFrame) -> DataFrame:
     """The municipalities that have students, with their sums and the rate that these give."""
-    sums = contributions.groupBy(*MUNICIPALITY).agg(*(F.sum(name).alias(name) for name in SUMS))
     literate = F.coalesce(F.col("literate_weight").cast("double"), F.lit(0.0))
     rate = percent(literate, F.col("weight").cast("double"))
-    return sums.where(F.col("students") > 0).withColumn("taxa_alfabetizacao", rate)
+    return _sums(contributions).where(F.col("students") > 0).withColumn("taxa_alfabetizacao", rate)
 
 
 class LiveRates(Consumer):
@@ -81,7 +84,7 @@ class LiveRates(Consumer):
         # The rates go first: after a stop in between, the batch id keeps them from changing twice.
         with self.students.preview(batch) as (leaving, entering):
             difference = union_all([_contributions(leaving, sign=-1), _contributions(entering)])
-            self.rates.merge(difference, _rates, batch_id)
+            self.rates.merge(_sums(difference), _rates, batch_id)
         self.students.merge(batch)
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ from cartilha.domain import REPORT_YEAR
 from cartilha.functions.events import PRECEDENCE, is_delete, is_usable
 from cartilha.operators.conform import conform
 from cartilha.operators.frames import named
-from cartilha.plans.corrections.history import RATE, batch_rates, judged_against_target
+from cartilha.plans.corrections.history import RATE, batch_rates, counts_for_target
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.plans.silver.targets import MUNICIPALITIES, target_of
 from cartilha.sources.bucketed import BucketedTable
@@ -65,7 +65,7 @@ class VerdictChanges(Consumer):
             return
         refinery = Refinery(raw)
         results = conform(raw.table("municipios"), CORRECTABLE_RESULTS)
-        rates = batch_rates(results.where(judged_against_target(REPORT_YEAR)))
+        rates = batch_rates(results.where(counts_for_target(REPORT_YEAR)))
         baseline = (
             target_of(refinery.current_targets(REPORT_YEAR), REPORT_YEAR)
             .join(rates, "id_municipio", "left")
@@ -77,7 +77,7 @@ class VerdictChanges(Consumer):
 
     def prepare(self, events: DataFrame) -> DataFrame:
         rate_after = F.when(~is_delete(), F.col(RATE)).alias("rate_after")
-        relevant = events.where(is_usable(RESULT_KEY) & judged_against_target(REPORT_YEAR))
+        relevant = events.where(is_usable(RESULT_KEY) & counts_for_target(REPORT_YEAR))
         return relevant.select("id_municipio", F.struct(*PRECEDENCE, rate_after).alias("arrived"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -15,6 +15,9 @@ from cartilha.sources.readers import FolderSource
 from tests.awkward import awkward_tables
 from tests.builders import sound_tables, write_tables
 
+# On tables this small, optimising generated code takes longer than running it.
+SHORT_RUN_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -23,6 +26,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         session_builder("tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_OPTIONS)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

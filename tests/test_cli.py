@@ -39,6 +39,11 @@ def test_every_step_can_run_alone(spark, run, lake, sound_data, tmp_path):
     assert run("sql", tmp_path / "valid.sql", "--output", tmp_path / "valid") == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "valid"))) == [(12,)]
 
+    census = spark.sql(f"SELECT '{TOWN}' AS id_municipio, 2022 AS ano, 1.5D AS income")
+    lake.save(census, "census")
+    assert run("forecast", f"census={lake.path('census')}", "--output", tmp_path / "forecast") == 0
+    assert spark.read.parquet(str(tmp_path / "forecast")).dropna().count() == 3
+
 
 def test_a_shut_gate_fails_the_command_and_names_the_rules(run, lake, make_data, caplog):
     data = make_data(**sound_tables() | {"alunos": [student(1, 700.0, alfabetizado="1")]})

@@ -1,4 +1,4 @@
-"""The models, judged on municipalities that they have not seen."""
+"""The models, scored on municipalities that they have not seen."""
 
 import json
 from pathlib import Path

@@ -146,8 +146,8 @@ def test_screening_gives_each_row_the_first_reason_that_applies(spark, lake, mak
 
 
 def test_screening_fails_if_a_row_is_lost(spark, lake, sound_data, monkeypatch):
-    judge = screening.with_rejection_reason
-    monkeypatch.setattr(screening, "with_rejection_reason", lambda *raw: without_town(judge(*raw)))
+    mark = screening.with_rejection_reason
+    monkeypatch.setattr(screening, "with_rejection_reason", lambda *raw: without_town(mark(*raw)))
     with pytest.raises(CheckFailed, match="did not conserve"):
         queries.student_row_screening(spark, sound_data, lake)
 

@@ -27,7 +27,7 @@ def checks(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected checks, started together: tables this small keep only one core busy each."""
     selected = [item for item in request.session.items if "checks" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (name, data): pool.submit(check, spark, name, request.getfixturevalue(data))
         for name, data in cases

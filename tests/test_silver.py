@@ -71,8 +71,8 @@ def test_every_result_gets_a_situation_and_only_a_comparison_gets_a_verdict(refi
     refinery = refine(
         municipios=[*numbered, result(rede="2")], metas_municipios=[*published, target(None)]
     )
-    judged = rows_of(refinery.integration(), "media_portugues", "situacao_meta", "atingiu_meta")
-    assert [row[1:] for row in judged] == [case[1:] for case in cases]
+    marked = rows_of(refinery.integration(), "media_portugues", "situacao_meta", "atingiu_meta")
+    assert [row[1:] for row in marked] == [case[1:] for case in cases]
     assert rows_of(refinery.quarantine(), "media_portugues") == [(5,), (6,), (7,), (8,), (9,)]
 
 
