@@ -6,7 +6,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.errors import CheckFailed
-from cartilha.plans.analyses.export import ANALYSES, export_analyses
+from cartilha.plans.analyses.export import ANALYSES, CSV_DIALECT, export_analyses
 from cartilha.plans.bronze.discovery import catalog_bronze
 from cartilha.plans.bronze.history import LoadHistory
 from cartilha.plans.bronze.ingest import FOLDER_NAMES, ingest
@@ -38,7 +38,6 @@ from cartilha.sources.states import read_states
 from cartilha.streaming.consumer import Inbox
 from cartilha.streaming.jobs import JOBS
 
-SHOWN_ROWS = 50
 LAYER_TABLES = {SILVER: SILVER_TABLES, GOLD: GOLD_TABLES}
 
 
@@ -75,11 +74,17 @@ def _coverage(args: Namespace) -> Coverage:
     return Coverage(args.expect_municipalities, args.expect_years)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        options = CSV_DIALECT if args.format == "csv" else {}
+        result.write.format(args.format).options(**options).save(args.output)
     else:
-        result.show(SHOWN_ROWS, truncate=60)
+        result.show(args.rows, truncate=60)
+
+
+def run_preview(args: Namespace) -> None:
+    """Fetch a few rows of a source table, to see that it can be read and what it holds."""
+    _deliver(_source(args).table(args.table).limit(args.rows), args)
 
 
 def run_ingest(args: Namespace) -> None:
@@ -92,7 +97,7 @@ def run_ingest(args: Namespace) -> None:
 
 def run_audit(args: Namespace) -> None:
     """List the loads in the history, and fail if one no longer has its checksum."""
-    _deliver(LoadHistory(_lake(args)).audit(), args.output)
+    _deliver(LoadHistory(_lake(args)).audit(), args)
 
 
 def run_catalog(args: Namespace) -> None:
@@ -105,7 +110,7 @@ def run_validate(args: Namespace) -> None:
     lake = _lake(args)
     roots = [lake.path(BRONZE), *args.fallback]
     raw = FallbackSource(lake.spark, {root: root for root in roots})
-    _deliver(validate_raw(raw, lake.path("quality")), args.output)
+    _deliver(validate_raw(raw, lake.path("quality")), args)
 
 
 def run_silver(args: Namespace) -> None:
@@ -170,7 +175,7 @@ def run_sql(args: Namespace) -> None:
     lake = _lake(args)
     for table in filter(lake.holds, LAYER_TABLES[args.layer]):
         lake.read(table).createOrReplaceTempView(table.name)
-    _deliver(lake.spark.sql(files.read_text(lake.spark, args.file)), args.output)
+    _deliver(lake.spark.sql(files.read_text(lake.spark, args.file)), args)
 
 
 def run_release(args: Namespace) -> None:
@@ -185,7 +190,7 @@ def run_forecast(args: Namespace) -> None:
     sources = {name: lake.spark.read.parquet(path) for name, path in args.sources}
     results, students = lake.read(MUNICIPAL_RESULTS), lake.read(STUDENTS)
     forecast = forecast_with_sources(results, students, sources, args.year)
-    _deliver(publish_forecast(forecast, lake, "enriched_rate_forecast", args.year), args.output)
+    _deliver(publish_forecast(forecast, lake, "enriched_rate_forecast", args.year), args)
 
 
 def run_stream(args: Namespace) -> None:
@@ -194,7 +199,7 @@ def run_stream(args: Namespace) -> None:
     job = JOBS[args.job](lake)
     job.seed(lake.folders(BRONZE))
     job.start(Inbox(args.inbox, args.files_per_batch), args.every).awaitTermination()
-    _deliver(job.read(), args.output)
+    _deliver(job.read(), args)
 
 
 def run_refresh(args: Namespace) -> None:
@@ -202,7 +207,7 @@ def run_refresh(args: Namespace) -> None:
     lake = _lake(args)
     refresh = IntegrationRefresh(Refinery(lake.folders(BRONZE), args.states), lake)
     refresh.catch_up(lake.spark.read.schema(RESULT_EVENTS).parquet(args.events))
-    _deliver(refresh.integration.read(), args.output)
+    _deliver(refresh.integration.read(), args)
 
 
 def run_query(args: Namespace) -> None:
@@ -214,4 +219,4 @@ def run_query(args: Namespace) -> None:
     query = QUERIES[args.name]
     stores = args.lake and "lake" in inspect.signature(query).parameters
     destination = {"lake": _lake(args)} if stores else {}
-    _deliver(query(_spark(), args.data or _lake(args).path(BRONZE), **destination), args.output)
+    _deliver(query(_spark(), args.data or _lake(args).path(BRONZE), **destination), args)

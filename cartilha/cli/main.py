@@ -71,6 +71,8 @@ def _coverage(parser: ArgumentParser) -> None:
 
 def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the result (default: show the first rows)")
+    parser.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+    parser.add_argument("--rows", type=int, default=50, help="how many rows to show")
 
 
 def build_parser() -> ArgumentParser:
@@ -85,6 +87,8 @@ def build_parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
+    command(commands.run_preview, _source, _output).add_argument("table")
+
     ingest = command(commands.run_ingest, _source, _lake)
     ingest.add_argument("--tables", nargs="+", default=RAW_TABLES, help="names in the source")
     ingest.add_argument("--folder", type=_pair, action="append", default=[], metavar="TABLE=FOLDER")

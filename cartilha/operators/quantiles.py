@@ -10,6 +10,7 @@ from cartilha.operators.joins import broadcast_if_small, join_null_safe, look_up
 from cartilha.sources.scratch import materialize
 
 BINS = 1024
+SORTABLE_ROWS = 32_768
 
 Goals = Mapping[str, Callable[[Column], Column]]
 
@@ -22,6 +23,7 @@ def weighted_quantiles(
     goals: Goals,
     usual_range: tuple[float, float],
     bins: int = BINS,
+    sortable: int = SORTABLE_ROWS,
 ) -> DataFrame:
     """Per group: ``row_count`` and, for each goal, the lowest value that reaches it.
 
@@ -31,25 +33,26 @@ def weighted_quantiles(
     One scan builds a histogram over ``usual_range`` (values outside it are still handled exactly),
     which tells the bin that each goal falls in. Only the rows of those bins are looked at again,
     in finer and finer histograms, until each goal's bin holds a single value. No task ever sees
-    more than about ``bins`` rows for a goal, however large the group is.
+    more than ``sortable`` values for a goal, however large the group is.
     """
     rows = rows.select(*group, *named(value=value, weight=weight))
     search, settled = _first_search(rows, group, goals, usual_range, bins), []
     while True:
         search = materialize(search)
         settled.append(search.where(F.col("low") == F.col("high")))
-        unsettled = search.where(F.col("low") < F.col("high")).withColumnsRenamed(
-            {"low": "start", "high": "end", "rows": "size"}
-        )
-        largest = unsettled.agg(F.max("size")).first()[0]
+        wide = search.where(F.col("low") < F.col("high"))
+        largest = wide.agg(F.max("rows")).first()[0]
         if largest is None:
             break
+        unsettled = wide.drop("rows").withColumnsRenamed({"low": "start", "high": "end"})
         rows = _rows_in_bins(rows, unsettled, group)
-        if largest <= bins:
-            settled.append(_finer_search(rows, unsettled, group, bins))
+        if largest <= sortable:
+            settled.append(_finer_search(rows, unsettled, group, split=F.col("value")))
             break
         rows = materialize(rows)
-        search = _finer_search(rows, unsettled, group, bins)
+        # Halved so that the width of the range cannot overflow.
+        finer = F.width_bucket(*(F.col(name) / 2 for name in ("value", "start", "end")), bins)
+        search = _finer_search(rows, unsettled, group, split=F.coalesce(finer, "value"))
 
     values = (F.max(F.when(F.col("goal") == name, F.col("low"))).alias(name) for name in goals)
     return union_all(settled).groupBy(*group, "row_count").agg(*values)
@@ -69,18 +72,15 @@ def _first_search(
 
 def _rows_in_bins(rows: DataFrame, unsettled: DataFrame, group: Sequence[str]) -> DataFrame:
     values = rows.select(*group, "value", "weight")
-    ranges = unsettled.select(*group, "start", "end", "size").distinct()
+    ranges = unsettled.select(*group, "start", "end").distinct()
     paired = look_up(values, ranges, group, "inner", nulls_match=True)
     return paired.where(F.col("value").between(F.col("start"), F.col("end")))
 
 
 def _finer_search(
-    rows: DataFrame, unsettled: DataFrame, group: Sequence[str], bins: int
+    rows: DataFrame, unsettled: DataFrame, group: Sequence[str], split: Column
 ) -> DataFrame:
-    """The bin of each goal within its last one. A bin with few rows is split into single values."""
-    # Halved so that the width of the range cannot overflow.
-    finer = F.width_bucket(*(F.col(name) / 2 for name in ("value", "start", "end")), bins)
-    split = F.when(F.col("size") <= bins, F.col("value")).otherwise(finer)
+    """The bin of each goal within its last one."""
     last_bin = [*group, "start"]
     histogram = _histogram(rows, last_bin, split)
     return _bin_of_goal(join_null_safe(histogram, broadcast_if_small(unsettled), last_bin), group)

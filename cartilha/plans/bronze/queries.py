@@ -12,7 +12,12 @@ from cartilha.sources.schemas import RAW_MUNICIPAL_RESULTS
 from cartilha.sources.states import read_states
 
 PREVIEW_ROWS = 1000
-CONFORMED_RESULTS = Table(BRONZE, "conformed/municipios", RAW_MUNICIPAL_RESULTS)
+CONFORMED_RESULTS = Table(
+    BRONZE,
+    "conformed/municipios",
+    "An extraction of the municipal results, forced into the declared schema.",
+    RAW_MUNICIPAL_RESULTS,
+)
 
 
 def _extractions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

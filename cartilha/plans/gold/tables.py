@@ -6,6 +6,7 @@ from cartilha.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, schema
 INDICATOR = Table(
     GOLD,
     "indicador_municipio",
+    "One literacy figure per municipality, year and network.",
     schema(
         ano=INT,
         id_municipio=TEXT,
@@ -25,6 +26,7 @@ INDICATOR = Table(
 GAPS = Table(
     GOLD,
     "meta_vs_resultado",
+    "Distance to each year's target, for municipalities, states and the country.",
     schema(
         nivel_territorial=TEXT,
         entity_id=TEXT,
@@ -41,6 +43,7 @@ GAPS = Table(
 PANEL = Table(
     GOLD,
     "evolucao_temporal",
+    "Every municipal network in every year, observed or not.",
     schema(
         id_municipio=TEXT,
         ano=INT,
@@ -57,6 +60,7 @@ PANEL = Table(
 FEATURES = Table(
     GOLD,
     "features_ml",
+    "Model features by municipal network and year.",
     schema(
         id_municipio=TEXT,
         ano=INT,

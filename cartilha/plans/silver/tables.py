@@ -15,27 +15,36 @@ _RESULT = {"serie": TEXT, **_NETWORK, **_MEASURES, "tem_distribuicao_nivel": BOO
 TERRITORIES = Table(
     SILVER,
     "dimensoes/dim_territorio",
+    "Every municipality id that has a result, with its state and region.",
     schema(id_municipio=TEXT, **_TERRITORY, nome_municipio=TEXT),
     sort_by=("id_municipio",),
 )
 
-NETWORKS = Table(SILVER, "dimensoes/dim_rede", schema(**_NETWORK, rede_descricao=TEXT))
+NETWORKS = Table(
+    SILVER,
+    "dimensoes/dim_rede",
+    "The school networks by code.",
+    schema(**_NETWORK, rede_descricao=TEXT),
+)
 
 MUNICIPAL_RESULTS = Table(
     SILVER,
     "fatos/fato_indicador_municipio",
+    "Published results by municipality, year and network.",
     schema(ano=INT, id_municipio=TEXT, **_TERRITORY, **_RESULT, **LEVEL_SHARES),
 )
 
 STATE_RESULTS = Table(
     SILVER,
     "fatos/fato_indicador_uf",
+    "Published results by state, year and network.",
     schema(ano=INT, sigla_uf=TEXT, regiao=TEXT, **_RESULT, **LEVEL_SHARES),
 )
 
 STUDENTS = Table(
     SILVER,
     "fatos/fato_aluno",
+    "Students by year. For a rate, take only aluno_valido and weigh by peso_aluno.",
     schema(
         ano=INT,
         id_aluno=TEXT,
@@ -62,6 +71,7 @@ PARTITIONED_STUDENTS = replace(STUDENTS, partition_by=("ano", "sigla_uf"))
 TARGETS = Table(
     SILVER,
     "fatos/fato_meta",
+    "The prevailing target by entity, network and ano_meta. safra is its year of publication.",
     schema(
         nivel_territorial=TEXT,
         safra=INT,
@@ -79,6 +89,7 @@ TARGETS = Table(
 INTEGRATION = Table(
     SILVER,
     "integracao/meta_vs_resultado",
+    "Municipal-network results beside their targets. atingiu_meta is null without a target.",
     schema(
         ano=INT,
         id_municipio=TEXT,
@@ -96,6 +107,7 @@ INTEGRATION = Table(
 QUARANTINE = Table(
     SILVER,
     "quarentena",
+    "The rows of meta_vs_resultado that should have a target and have none.",
     StructType([*INTEGRATION.schema, *schema(motivo_quarentena=TEXT, origem=TEXT)]),
 )
 

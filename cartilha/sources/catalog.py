@@ -34,8 +34,9 @@ def register(
     path: str,
     schema: StructType,
     partition_by: Sequence[str] = (),
+    description: str = "",
 ) -> None:
-    """Make an entry describe the folder, replacing it if its columns or location changed."""
+    """Make an entry describe the folder, replacing it if anything about it changed."""
     entry = f"{quoted(database)}.{quoted(name)}"
     location = files.qualified(spark, path)
     order = [*(column for column in schema.names if column not in partition_by), *partition_by]
@@ -45,8 +46,9 @@ def register(
         known = json.loads(spark.sql(f"DESCRIBE EXTENDED {entry} AS JSON").first()[0])
         if known["type"] != "EXTERNAL":
             raise ValueError(f"{entry} is not an external table; replacing it could lose data")
-        layout = (known["location"], known.get("partition_columns", []))
-        if layout != (location, list(partition_by)) or spark.table(entry).dtypes != columns:
+        found = known["location"], known.get("partition_columns", []), known.get("comment", "")
+        wanted = location, list(partition_by), description
+        if found != wanted or spark.table(entry).dtypes != columns:
             log.info("Updating the catalog entry %s", entry)
             spark.sql(f"DROP TABLE {entry}")
 
@@ -54,7 +56,8 @@ def register(
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {entry} ({definition}) "
-        f"USING parquet {partitioning} LOCATION {_text_literal(location)}"
+        f"USING parquet {partitioning} "
+        f"LOCATION {_text_literal(location)} COMMENT {_text_literal(description)}"
     )
     if partition_by:
         spark.sql(f"REPAIR TABLE {entry} SYNC PARTITIONS")

@@ -28,6 +28,7 @@ class Table:
 
     layer: str
     folder: str
+    description: str
     schema: StructType = field(compare=False)
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
@@ -124,9 +125,9 @@ class Lake:
             catalog.create_database(self.spark, self.database(layer), self.path(layer))
 
         def enter(table: Table) -> None:
-            database, path = self.database(table.layer), self.path_of(table)
+            entry = self.database(table.layer), table.name, self.path_of(table)
             catalog.register(
-                self.spark, database, table.name, path, table.schema, table.partition_by
+                self.spark, *entry, table.schema, table.partition_by, table.description
             )
 
         run_each(self.spark, enter, tables)

@@ -85,6 +85,10 @@ class MessageConsumer(Consumer):
     def accept(self, messages: DataFrame) -> None:
         """Take in the readable messages of a batch."""
 
+    def prepare(self, events: DataFrame) -> DataFrame:
+        # Parsing costs far more than reading, so a batch's few files must not decide on the tasks.
+        return events.repartition(self.spark.sparkContext.defaultParallelism)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A repeated name is well-formed JSON; the last one counts. The stream has its own session.
         batch.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -52,10 +52,12 @@ def test_the_raw_layer_cannot_be_ingested_onto_itself(loaded_lake):
     assert raw.table("alunos").count() == 18
 
 
-def test_the_catalog_follows_a_changed_schema(spark, loaded_lake):
+def test_the_catalog_updates_just_the_entry_whose_schema_changed(spark, loaded_lake, caplog):
     catalog_bronze(loaded_lake)
     loaded_lake.save(spark.sql("SELECT 1 AS renamed"), BRONZE, "dicionario")
-    assert rows_of(catalog_bronze(loaded_lake)["dicionario"], "renamed") == [(1,)]
+    with caplog.at_level(logging.INFO, "cartilha"):
+        assert rows_of(catalog_bronze(loaded_lake)["dicionario"], "renamed") == [(1,)]
+    assert caplog.text.count("Updating the catalog entry") == 1
 
 
 def test_an_entry_without_its_folder_is_reported_and_kept(spark, lake, sound_data, caplog):

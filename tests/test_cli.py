@@ -77,6 +77,14 @@ def test_queries_and_releases_read_and_write_the_lake(spark, run, loaded_lake, c
     assert "id_aluno" in columns and "proficiencia" not in columns
 
 
+def test_a_preview_can_be_saved_as_csv(spark, sound_data, tmp_path):
+    output = ["--rows", "2", "--output", str(tmp_path / "out"), "--format", "csv"]
+    assert main(["preview", "alunos", "--source", sound_data, *output]) == 0
+    (part,) = (tmp_path / "out").glob("*.csv")
+    header, *rows = part.read_text().splitlines()
+    assert header.startswith("ano,id_municipio,") and len(rows) == 2
+
+
 @pytest.mark.parametrize(("command", "lines"), [("export", 5), ("query", len(QUERIES))])
 def test_listing_needs_no_lake(capsys, command, lines):
     assert main([command]) == 0

@@ -123,6 +123,7 @@ def test_weighted_quantiles_are_exact(spark, bins):
         "spread": [dice.uniform(0, 100) for _ in range(300)],
         "crowded": [50 + dice.random() * 1e-9 for _ in range(300)],
         "outside": [-1e308, 1e308, *(dice.uniform(-1e6, 1e6) for _ in range(50))],
+        "tiny": [0.0, 5e-324] * 10,
         None: [7.0] * 200 + [8.0],
     }
     rows = [(group, x, dice.choice([0.5, 1.0, 8.0])) for group in values for x in values[group]]
@@ -134,7 +135,8 @@ def test_weighted_quantiles_are_exact(spark, bins):
 
     frame = literal_frame(spark, rows, schema(group=TEXT, x=DOUBLE, w=DOUBLE))
     goals = {f"q{n}": lambda total, share=share: total * share for n, share in enumerate(shares)}
-    found = weighted_quantiles(frame, ["group"], F.col("x"), F.col("w"), goals, (0, 100), bins)
+    value, weight = F.col("x"), F.col("w")
+    found = weighted_quantiles(frame, ["group"], value, weight, goals, (0, 100), bins, bins)
     assert rows_of(found) == in_order(map(brute_force, values))
 
 

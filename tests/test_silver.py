@@ -83,7 +83,8 @@ def test_a_build_registers_declared_tables_alike_from_catalog_and_folders(loaded
     from_folders = Refinery(loaded_lake.folders(BRONZE))
     for table in tables.SILVER_TABLES:
         registered = loaded_lake.catalog(SILVER).table(table.name)
-        assert registered.schema == table.schema
+        entry = loaded_lake.spark.catalog.getTable(f"{loaded_lake.database(SILVER)}.{table.name}")
+        assert (registered.schema, entry.description) == (table.schema, table.description)
         assert rows_of(registered) == rows_of(from_folders.read(table))
     assert "bronze.alunos: 18 rows" in caplog.text
     assert "silver.fato_meta: 35 rows" in caplog.text
