@@ -49,7 +49,8 @@ def weighted_quantiles(
         if largest <= sortable:
             settled.append(_finer_search(rows, unsettled, group, split=F.col("value")))
             break
-        rows = materialize(rows)
+        equal_values = rows.groupBy(*group, "start", "end", "value")
+        rows = materialize(equal_values.agg(F.sum("weight").alias("weight")))
         # Halved so that the width of the range cannot overflow.
         finer = F.width_bucket(*(F.col(name) / 2 for name in ("value", "start", "end")), bins)
         search = _finer_search(rows, unsettled, group, split=F.coalesce(finer, "value"))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cartilha.operators.conform import conform
 from cartilha.operators.frames import literal_frame, union_all
+from cartilha.operators.layout import gather
 from cartilha.sources import files
 from cartilha.sources.scratch import temporary
 
@@ -54,7 +55,7 @@ class BucketedTable:
         """Start the table, unless it exists, with enough buckets for about ``size`` rows."""
         if not self.exists:
             count = min(size // ROWS_PER_BUCKET + 1, MAX_BUCKETS)
-            folders = [None] * count if rows is None else self._write(rows, count)
+            folders = [None] * count if rows is None else self._write(rows, count, skewed=True)
             self._publish(_Commit(1, None, schema.toNullable().jsonValue(), folders))
 
     def buckets_of(self, keys: DataFrame) -> list[int]:
@@ -113,12 +114,12 @@ class BucketedTable:
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(count))
 
-    def _write(self, rows: DataFrame, count: int) -> list[str | None]:
+    def _write(self, rows: DataFrame, count: int, skewed: bool = False) -> list[str | None]:
         """Write rows to a new folder, and give its name for every bucket that got any."""
         folder = files.OwnFolder(self.spark, self.path, "rows")
         placed = rows.withColumn("bucket", self._bucket(count))
         if count > 1:
-            placed = placed.hint("rebalance", "bucket")
+            placed = gather(placed, ["bucket"]) if skewed else placed.hint("rebalance", "bucket")
         placed.write.partitionBy("bucket").parquet(folder.path)
         self._written.append(folder)
         filled = set(files.names(self.spark, folder.path))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.operators.conform import conform
+from cartilha.operators.layout import gather
 from cartilha.session import run_each
 from cartilha.sources import catalog, files
 from cartilha.sources.readers import CatalogSource, FolderSource
@@ -45,10 +46,9 @@ class TableReader(Protocol):
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    # Years are so few that every task can write a file for each. Finer partitions are gathered
-    # into few files first, in a way that still splits one that is too large for a task.
+    # Years are so few that every task can write a file for each; finer partitions are not.
     if set(partition_by) - {"ano"}:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = gather(rows, partition_by)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
 

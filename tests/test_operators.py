@@ -15,6 +15,7 @@ from cartilha.operators.duplicates import flag_repeated_keys
 from cartilha.operators.fixed_point import NotConverged, solve_fixed_point
 from cartilha.operators.frames import literal_frame
 from cartilha.operators.joins import is_small, look_up
+from cartilha.operators.layout import gather
 from cartilha.operators.ordering import greatest_per_key, numbered, running_totals
 from cartilha.operators.quantiles import weighted_quantiles
 from cartilha.operators.sampling import bootstrap_ratio, stratified_sample
@@ -86,6 +87,15 @@ def test_salting_does_not_change_a_join(spark, how, nulls_match):
     assert salted == broadcast != []
 
 
+def test_gathering_splits_a_group_of_copies_and_no_small_one(spark, configure):
+    configure(NO_COALESCING | {"spark.sql.shuffle.partitions": "64"})
+    state = F.when(F.col("id") % 1000 == 0, "rare").alias("state")
+    rows = spark.range(1_000_000, numPartitions=8).select(state)
+    sizes = rows_of(gather(rows, ["state"]).groupBy("state", F.spark_partition_id()).count())
+    tasks = Counter(state for state, *_ in sizes)
+    assert sum(size for *_, size in sizes) == 1_000_000 and tasks["rare"] == 1 < tasks[None]
+
+
 def test_greatest_per_key_ranks_null_lowest_and_settles_ties(spark):
     rows = [("a", None, 9), ("a", 1, None), (None, 2, 1), (None, 2, 5), ("b", None, None)]
     contenders = literal_frame(spark, rows, schema(key=TEXT, rank=INT, other=INT))
