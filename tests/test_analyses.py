@@ -137,6 +137,12 @@ def test_all_findings_hold_until_the_data_contradicts_them(spark, lake, make_dat
     assert len(list(Path(lake.path("quality", "reports")).glob("exploration-*.md"))) == 1
 
 
+def test_states_with_targets_but_no_results_are_named(spark, make_data, caplog):
+    targets = [target(sigla_uf=state) for state in ("SP", "RR", "DF", None)]
+    profiling.coverage_gaps(spark, make_data(**sound_tables() | {"metas_uf": targets}))
+    assert "States with targets but no results: DF, RR" in caplog.messages
+
+
 def test_the_footprint_is_that_of_the_files(spark, sound_data):
     footprint = profiling.storage_footprint(spark, sound_data)
     assert rows_of(footprint, "table_name", "file_count", "stored_bytes", "row_count") == sorted(

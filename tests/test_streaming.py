@@ -162,6 +162,15 @@ def test_an_archive_is_delivered_in_several_batches(spark, lake, small_data):
     assert len(list(Path(JOBS["monitor"](lake).checkpoint, "commits").glob("[0-9]*"))) == 3
 
 
+def test_an_archive_of_enough_files_is_streamed_where_it_lies(lake, tmp_path):
+    for number in range(4):
+        path = tmp_path / "archive" / f"{number}.parquet"
+        write_rows(path, "eventos_indicador", [event(number, result(), 0)])
+    job = JOBS["monitor"](lake)
+    assert rows_of(job.backfill(str(tmp_path / "archive")), "event_count") == [(4,)]
+    assert not Path(job.checkpoint, "archive").exists()
+
+
 def test_a_backfill_can_be_repeated_on_the_same_lake(spark, lake, awkward_data):
     queries.stream_feed_monitor(spark, awkward_data, lake)
     again = queries.stream_feed_monitor(spark, awkward_data, lake)
