@@ -1,13 +1,16 @@
-"""Finding the rows whose key occurs more than once."""
+"""Finding repeated keys, and telling the copies of a row apart."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.operators.frames import distinct_with_copies
 from cartilha.operators.joins import look_up
 from cartilha.sources.scratch import materialize
 
+COPIES_PER_TASK = 100_000
+
 
 def flag_repeated_keys(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
     """Add ``flag``: true if another row has the same key, nulls being equal, and otherwise null.
@@ -17,3 +20,25 @@ def flag_repeated_keys(rows: DataFrame, key: Sequence[str], flag: str) -> DataFr
     """
     repeated = rows.groupBy(*key).agg((F.count("*") > 1).alias(flag)).where(flag)
     return look_up(rows, materialize(repeated), key, nulls_match=True)
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """The same rows, with a ``copy`` number from 0 that makes each distinct.
+
+    The result depends on the content alone, not on files or partitions.
+    """
+    return expand_copies(distinct_with_copies(rows), "_copies").drop("_copies")
+
+
+def expand_copies(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as a column says, numbered from 0 in ``copy``.
+
+    A row with very many copies is first dealt out in chunks, so that many tasks expand it.
+    """
+    count, first = F.col(copies), F.col("copy")
+    chunk_starts = F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_TASK))
+    chunks = rows.where(count > 0).withColumn("copy", F.explode(chunk_starts))
+    # A chunk is small to shuffle but large to expand, so its size must not decide on the tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.sequence(first, F.least(first + COPIES_PER_TASK, count) - 1)
+    return chunks.repartition(tasks).withColumn("copy", F.explode(numbers))
