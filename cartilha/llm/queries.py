@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.llm import jaccard, mixing, passages, pieces, quality, warc
+from cartilha.llm import (
+    class_lm,
+    embeddings,
+    jaccard,
+    mixing,
+    passages,
+    pieces,
+    quality,
+    templates,
+    toxicity,
+    warc,
+)
+from cartilha.llm.documents import in_fold
 from cartilha.operators.frames import named
 from cartilha.sources.readers import FolderSource
 from cartilha.sources.scratch import new_folder
@@ -39,6 +51,15 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_components(docs, shingle_words=4, threshold=0.85).drop("fingerprint")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score every document."""
+    docs, held_out = _table(spark, data_dir, "documents"), in_fold(0)
+    model = toxicity.train_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out))
+    score = F.col("score")
+    verdict = named(held_out=held_out, score=score, predicted=(score >= 0.5).cast("int"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", *verdict, "worst_window_start")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the passages of 50 words or more that an earlier one has."""
     return passages.find_repeated_passages(_table(spark, data_dir, "documents"))
@@ -55,3 +76,18 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = pieces.encode(_table(spark, data_dir, "documents"), packed=True, with_decoded=True)
     digests = named(ids_sha256=F.sha2("token_ids", 256), decoded_sha256=F.sha2("decoded", 256))
     return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a class-based trigram model on four fifths of the documents, and score them all."""
+    return class_lm.score_with_class_model(_table(spark, data_dir, "documents"), in_fold(1))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the vectors whose cosine is 0.95 or more, and keep the first of each component."""
+    return embeddings.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduce each host's template, and extract the article from every page."""
+    return templates.extract_main_text(_table(spark, data_dir, "pages"))
