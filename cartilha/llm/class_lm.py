@@ -81,8 +81,9 @@ def score_with_class_model(
     transitions, class_sizes = smoothed_transitions(trigrams)
 
     def score(block: Block) -> Columns:
-        tokens, lexemes = _Tokens(block), block.answers(LEXEME)
-        counts, groups = lexemes["count"], lexemes["group"]
+        tokens, lexemes = _Tokens(block), _lexemes(block)
+        counts = lexemes["count"]
+        groups = np.where(counts > 0, lexemes["group"], RARE)
         emitted = np.log10(np.maximum(counts, PSEUDO_COUNT) / class_sizes[groups])
         base = np.log10((counts + PSEUDO_COUNT) / (total + PSEUDO_COUNT * (distinct + 1)))
         moved = np.log10(transitions[tokens.with_history(groups, 2)])
@@ -248,11 +249,16 @@ def _cluster_frequent_words(blocks: Blocks, vocabulary: DataFrame, clustering: C
     return _Labels(ranks.words, exchange(bigrams, clustering.classes)[ranks.labels])
 
 
+def _lexemes(block: Block) -> np.ndarray:
+    """The count and the class of each word of a block. They were asked for in hash order."""
+    return block.answers(LEXEME)[np.argsort(np.argsort(block.columns["words"].to_numpy()))]
+
+
 def _classes(block: Block, frequent: _Labels) -> np.ndarray:
     """The current class of each word of a block. Before the first sweep there is no lexicon."""
     if block.joined is None:
         return frequent.of(block.columns["words"].to_numpy())
-    return block.answers(LEXEME)["group"]
+    return _lexemes(block)["group"]
 
 
 def _class_trigrams(
