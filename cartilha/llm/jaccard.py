@@ -189,27 +189,26 @@ def _connect(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
         )
     )
 
-    def merged(components: DataFrame, links: DataFrame) -> DataFrame:
-        return materialize(relabel(components, "component", connected_components(links)))
-
-    components = members.select("node", F.col("node").alias("component"))
-    components = merged(components, _verified(_stars(members, postings, similarity), sets, similarity))
-    probes = FIRST_PROBES
-    while True:
+    stars = _verified(_stars(members, postings, similarity), sets, similarity)
+    components = _merged(members.select("node", F.col("node").alias("component")), stars)
+    probes, complete = FIRST_PROBES, False
+    while not complete:
         placed = materialize(_in_cells(members, components))
         contested = materialize(_contested(placed, postings))
-        most = contested.agg(F.max("outsiders")).first()[0] or 0
-        while most:
+        most = contested.agg(F.max("outsiders")).first()[0]
+        complete, linked = not most, False
+        while not (complete or linked):
             pairs = _member_pairs(_cell_pairs(contested, probes, similarity), placed, similarity)
             links = _verified(pairs, sets, similarity)
-            complete, probes = probes >= most, probes * PROBE_GROWTH
-            if complete:
-                return components if links.isEmpty() else merged(components, links)
-            if not links.isEmpty():
-                components = merged(components, links)
-                break
-        else:
-            return components
+            complete, linked, probes = probes >= most, not links.isEmpty(), probes * PROBE_GROWTH
+        if linked:
+            between = relabel(relabel(links, "a", components), "b", components)
+            components = _merged(components, between)
+    return components
+
+
+def _merged(components: DataFrame, links_between: DataFrame) -> DataFrame:
+    return materialize(relabel(components, "component", connected_components(links_between)))
 
 
 def _stars(members: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
