@@ -12,14 +12,18 @@ from cartilha.sources.scratch import materialize
 COPIES_PER_TASK = 100_000
 
 
-def flag_repeated_keys(rows: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+def flag_repeated_keys(
+    rows: DataFrame, key: Sequence[str], flag: str, keys: DataFrame | None = None
+) -> DataFrame:
     """Add ``flag``: true if another row has the same key, nulls being equal, and otherwise null.
 
-    Only the keys are shuffled to be counted. The repeated ones are usually few enough to be
-    broadcast, so the rows stay where they are; a window would send a hot key's rows to one task.
+    Only the keys are shuffled to be counted, from ``keys`` if that is a cheaper way to the same
+    ones. The repeated ones are usually few enough to be broadcast, so the rows stay where they are;
+    a window would send a hot key's rows to one task.
     """
-    repeated = rows.groupBy(*key).agg((F.count("*") > 1).alias(flag)).where(flag)
-    return look_up(rows, materialize(repeated), key, nulls_match=True)
+    counts = materialize((rows if keys is None else keys).groupBy(*key).count().where("count > 1"))
+    repeated = counts.select(*key, F.lit(True).alias(flag))
+    return look_up(rows, repeated, key, nulls_match=True, counts=counts)
 
 
 def number_copies(rows: DataFrame) -> DataFrame:
@@ -36,9 +40,10 @@ def expand_copies(rows: DataFrame, copies: str) -> DataFrame:
     A row with very many copies is first dealt out in chunks, so that many tasks expand it.
     """
     count, first = F.col(copies), F.col("copy")
+    few = rows.where(count.between(1, COPIES_PER_TASK)).withColumn("copy", F.lit(0).cast("long"))
     chunk_starts = F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_TASK))
-    chunks = rows.where(count > 0).withColumn("copy", F.explode(chunk_starts))
+    chunks = rows.where(count > COPIES_PER_TASK).withColumn("copy", F.explode(chunk_starts))
     # A chunk is small to shuffle but large to expand, so its size must not decide on the tasks.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     numbers = F.sequence(first, F.least(first + COPIES_PER_TASK, count) - 1)
-    return chunks.repartition(tasks).withColumn("copy", F.explode(numbers))
+    return few.union(dealt).withColumn("copy", F.explode(numbers))

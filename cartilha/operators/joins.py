@@ -35,18 +35,24 @@ def look_up(
     key: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of rows that may pile up on a few keys.
 
     A small lookup is broadcast. Otherwise one scan of the keys finds the hot ones, whose rows are
-    salted over many tasks, each of which gets a copy of just those keys' lookup rows.
+    salted over many tasks, each of which gets a copy of just those keys' lookup rows. A table
+    of ``counts``, with the ``count`` of rows for at least the frequent keys, spares that scan.
     """
     join = join_null_safe if nulls_match else type(rows).join
     if is_small(lookup):
         return join(rows, F.broadcast(lookup), list(key), how)
 
     hashed = F.xxhash64(*key)
-    (hot,) = rows.select(hashed.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    if counts is None:
+        (hot,) = rows.select(hashed.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    else:
+        busiest = counts.orderBy(F.desc("count")).limit(round(1 / HOT_SHARE))
+        hot = [value for (value,) in busiest.select(hashed).collect()]
     spread = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     salts = F.when(hashed.isin(hot), spread).otherwise(1)
     # Unlike a random salt this one is the same when a task is run again, and it splits copies too.

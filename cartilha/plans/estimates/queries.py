@@ -22,8 +22,7 @@ def sampled_rate_estimate(
 ) -> DataFrame:
     """Store a reproducible sample of 2,000 students per state and year, and estimate its rates."""
     lake = lake or Lake.scratch(spark)
-    refinery = Refinery.of(spark, data_dir)
-    sample = resampling.sample_students(refinery.raw_table("alunos"), refinery.states)
+    sample = resampling.sample_students(Refinery.of(spark, data_dir).students())
     return resampling.rates_from_sample(lake.save(sample, "samples", "alunos"))
 
 

@@ -89,7 +89,7 @@ def test_quantiles_are_scores_within_a_hundredth_of_their_rank(spark, data, stud
 def test_a_sample_estimates_the_rate_of_its_stratum(spark, data, students):
     size, refinery = 200, Refinery.of(spark, data)
     strata = grouped(filled((row for row in students if row.tested), "ano"), "ano", "sigla_uf")
-    sample = sample_students(refinery.raw_table("alunos"), refinery.states, size)
+    sample = sample_students(refinery.students(), size)
     found = by_key(rates_from_sample(sample), 2)
     assert found.keys() == strata.keys()
     for key, rows in strata.items():
@@ -103,9 +103,7 @@ def test_a_sample_estimates_the_rate_of_its_stratum(spark, data, students):
 
 def test_copies_of_a_row_are_drawn_one_by_one_and_reproducibly(refine):
     refinery = refine(alunos=[student(1, 700.0)] * 1000 + [student(2, 800.0)] * 1000)
-    first, second = (
-        sample_students(refinery.raw_table("alunos"), refinery.states, 400) for _ in range(2)
-    )
+    first, second = (sample_students(refinery.students(), 400) for _ in range(2))
     assert rows_of(first) == rows_of(second)
     assert rates_from_sample(first).first().estimated_rate == pytest.approx(50, abs=8)
 
@@ -125,6 +123,24 @@ def test_the_error_margin_is_that_of_resampled_schools(spark, data, students):
         assert found[key][2:] == (len(schools), pytest.approx(rate(rows)), expected)
 
 
+def test_the_stored_sample_is_the_same_after_the_rows_are_written_anew(spark, lake, make_data):
+    data = make_data(alunos=[student(n % 1500, 700.0 + n % 100) for n in range(2600)])
+    rewritten = lake.path("rewritten")
+    spark.read.parquet(f"{data}/alunos.parquet").repartition(3).write.parquet(f"{rewritten}/alunos")
+    samples = []
+    for folder in (data, rewritten):
+        estimate = queries.sampled_rate_estimate(spark, folder, lake)
+        assert rows_of(estimate, "stratum_rows", "sample_rows") == [(2600, 2000)]
+        samples.append(rows_of(spark.read.parquet(lake.path("samples", "alunos"))))
+    assert len(samples[0]) == 2000 and samples[0] == samples[1]
+
+
+def test_two_odd_schools_among_a_thousand_are_drawn_apart(spark, make_data):
+    rows = [student(n, 700.0 if n in (736, 887) else 800.0, id_escola=str(n)) for n in range(1025)]
+    (state,) = queries.rate_uncertainty(spark, make_data(alunos=rows)).collect()
+    assert state.standard_error == pytest.approx(100 * np.sqrt(2 * 1023 / 1025**3), rel=0.1)
+
+
 def test_calibration_equals_plain_raking(spark, data, students):
     cells = grouped(filled(students, "ano", "id_municipio", "rede"), "ano", "id_municipio", "rede")
     kept = [row for rows in cells.values() if any(row.tested for row in rows) for row in rows]

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartilha.operators import duplicates
 from cartilha.operators.checksum import fingerprint
 from cartilha.operators.conform import conform, schema_drift
 from cartilha.operators.duplicates import flag_repeated_keys
@@ -155,7 +156,7 @@ def test_a_sample_has_its_size_whatever_the_layout_and_the_luck(spark):
     rows = spark.range(3100).withColumn("stratum", stratum)
 
     def draw(source, seed: int = 1, **options) -> list[tuple]:
-        return rows_of(stratified_sample(source, ["stratum"], 50, F.col("id"), seed, **options))
+        return rows_of(stratified_sample(source, ["stratum"], 50, seed, **options))
 
     sample = draw(rows)
     sizes = {("large", 3000): 50, ("small", 5): 5, (None, 95): 50}
@@ -188,6 +189,14 @@ def test_bootstrap_error_matches_plain_resampling(spark):
         assert found[group].standard_error == pytest.approx(resampled(group), rel=0.12)
 
 
+def test_copies_are_numbered_and_a_huge_group_is_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "COPIES_PER_TASK", 100)
+    rows = spark.range(1053).select(F.when(F.col("id") < 3, F.col("id") % 2).alias("value"))
+    found = rows_of(duplicates.number_copies(rows).withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [*((None, n) for n in range(1050)), (0, 0), (0, 1), (1, 0)]
+    assert max(Counter(task for *_, task in found).values()) <= 600
+
+
 def test_a_slow_iteration_is_solved_in_a_few_steps(spark):
     def creep(values):
         return values.withColumn("value", 0.999 * F.col("value") + 0.001 * F.col("id"))
