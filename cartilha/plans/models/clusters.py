@@ -1,7 +1,5 @@
 """Profiles of educational vulnerability, so that help can be designed by type of municipality."""
 
-import math
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,15 +15,21 @@ FEATURES = ["taxa_alfabetizacao", "media_portugues", "participation_pct"]
 CLUSTERS = 4
 SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 300
-MIN_ROWS_PER_TASK = 500
+PARTITIONS = 8
 
 
 def vulnerability_clusters(
-    results: DataFrame, students: DataFrame, year: int = REPORT_YEAR, clusters: int = CLUSTERS
+    results: DataFrame,
+    students: DataFrame,
+    year: int = REPORT_YEAR,
+    clusters: int = CLUSTERS,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Each municipality's k-means cluster, numbered from the lowest mean rate upwards.
 
-    A single start can settle in a poor local optimum, so the best of several is taken.
+    A single start can settle in a poor local optimum, so the best of several is taken. Each fit runs
+    in ``partitions`` tasks, whatever the data or the cluster: the starting centres are sampled by
+    position, so only a fixed layout makes reruns agree. Raise it for millions of municipalities.
     """
     profiles = known_in(results, students, year).select("id_municipio", *FEATURES).dropna()
     profiles = materialize(profiles)
@@ -35,10 +39,8 @@ def vulnerability_clusters(
         return profiles.withColumn("cluster_number", F.lit(1))
 
     scaled = standardized(profiles, [F.col(feature) for feature in FEATURES])
-    # The starting centres are sampled by position, so a fixed layout makes reruns agree.
-    tasks = math.isqrt(count // MIN_ROWS_PER_TASK) or 1
     points = (
-        profiles.repartition(tasks, "id_municipio")
+        profiles.repartition(partitions, "id_municipio")
         .sortWithinPartitions("id_municipio")
         .withColumn("features", array_to_vector(F.array(*scaled)))
     )
