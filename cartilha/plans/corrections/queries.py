@@ -5,15 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.domain import REPORT_YEAR
+from cartilha.functions.instants import utc_date
 from cartilha.plans.corrections import history
+from cartilha.plans.corrections.compaction import merge_and_compact
 from cartilha.plans.corrections.refresh import IntegrationRefresh
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.sources.lake import SILVER, Lake
 from cartilha.sources.readers import FolderSource
-from cartilha.sources.schemas import RESULT_EVENTS
+from cartilha.sources.schemas import RESULT_EVENTS, STUDENT_EVENTS
+from cartilha.streaming.upserts import StudentUpserts
 
 # A year's results are corrected from March to September of the next.
 AUDIT_DAYS = tuple(date(REPORT_YEAR + 1, month, 1) for month in range(3, 11))
+MID_SEASON = date(REPORT_YEAR + 1, 6, 1)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +36,16 @@ def incremental_integration_refresh(
     return refresh.integration.read().select("ano", "id_municipio", "serie", *verdict)
 
 
+def correction_compaction(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Correct and compact the students in mid-season and at its end, measuring each step."""
+    raw, students = FolderSource(spark, data_dir), StudentUpserts(lake or Lake.scratch(spark))
+    students.seed(raw)
+    events = spark.read.schema(STUDENT_EVENTS).parquet(raw.path("eventos_aluno"))
+    return merge_and_compact(students, [events.where(utc_date("recebido_em") < MID_SEASON), events])
+
+
 def indicator_version_history(
     spark: SparkSession, data_dir: str, lake: Lake | None = None
 ) -> DataFrame:

@@ -20,13 +20,12 @@ from cartilha.session import run_together
 from cartilha.sources import files
 from cartilha.sources.corrected import CorrectedTable
 from cartilha.sources.lake import SILVER, Lake
-from cartilha.sources.schemas import RESULT_KEY
+from cartilha.sources.schemas import REFINED_RESULT_KEY, RESULT_KEY
 from cartilha.sources.scratch import spool
 from cartilha.sources.states import with_territory
 
 log = logging.getLogger(__name__)
 
-KEY = ("ano", "id_municipio", "serie", "rede_codigo")
 COLUMNS = (*INTEGRATION.schema.names, "serie")
 
 
@@ -42,35 +41,47 @@ class IntegrationRefresh:
         self.spark = lake.spark
         self.refinery = refinery
         root = lake.path(SILVER, "incremental")
-        self.integration = CorrectedTable(self.spark, files.join(root, INTEGRATION.name), KEY)
-        self.quarantine = CorrectedTable(self.spark, files.join(root, QUARANTINE.name), KEY)
+        self.integration, self.quarantine = (
+            CorrectedTable(self.spark, files.join(root, table.name), REFINED_RESULT_KEY)
+            for table in (INTEGRATION, QUARANTINE)
+        )
         self._records = files.join(root, "applied_months")
 
     def applied_months(self) -> dict[str, int]:
         """The months that have been applied, each with the events that it had at the time."""
-        paths = (files.join(self._records, name) for name in files.names(self.spark, self._records))
-        records = (files.read_json(self.spark, path) for path in paths)
-        return {record["month"]: record["events"] for record in records}
+        return {record["month"]: record["events"] for record in self._history()}
 
     def catch_up(self, events: DataFrame) -> list[str]:
-        """Apply, in order, the months of receipt that are new or have grown, and name them."""
+        """Apply, in order, the months of receipt that are new or have grown, and name them.
+
+        Events are told from their redeliveries only in months whose number of rows has changed.
+        """
         dated = events.withColumn("month", F.date_format(utc_date("recebido_em"), "yyyy-MM"))
-        sizes = dict(dated.groupBy("month").agg(F.count_distinct("id_evento")).collect())
+        deliveries = dict(dated.groupBy("month").count().collect())
+        known = {record["month"]: record.get("deliveries") for record in self._history()}
+        changed = [month for month in deliveries if known.get(month) != deliveries[month]]
+        by_month = dated.where(F.col("month").isin(changed)).groupBy("month")
+        sizes = dict(by_month.agg(F.count_distinct("id_evento")).collect())
         applied = self.applied_months()
         pending = [month for month in sorted(sizes) if applied.get(month) != sizes[month]]
         due = dated.where(F.col("month").isin(pending))
         changes, _ = run_together(self.spark, lambda: self._by_month(due), self._seed)
-        for month in pending:
-            self._merge(changes.where(F.col("month") == month))
-            record = {"month": month, "events": sizes[month]}
+        for month in sorted(sizes):
+            if month in pending:
+                self._merge(changes.where(F.col("month") == month))
+                log.info("Applied the %d corrections received in %s", sizes[month], month)
+            record = {"month": month, "events": sizes[month], "deliveries": deliveries[month]}
             files.commit_json(self.spark, self._records, f"{files.time_stamp()}.json", record)
-            log.info("Applied the %d corrections received in %s", sizes[month], month)
         return pending
 
+    def _history(self) -> list[dict]:
+        paths = (files.join(self._records, name) for name in files.names(self.spark, self._records))
+        return [files.read_json(self.spark, path) for path in paths]
+
     def _seed(self) -> None:
-        size = self.refinery.raw_table("municipios").count()
-        self.integration.seed(self.refinery.integration().select(*COLUMNS), size)
-        self.quarantine.seed(quarantine(self.integration.snapshot.read()), size)
+        if not self.quarantine.exists:
+            self.integration.seed(self.refinery.integration().select(*COLUMNS))
+            self.quarantine.seed(quarantine(self.integration.original()))
 
     def _by_month(self, events: DataFrame) -> DataFrame:
         """The usable events as integrated rows, stored so that a month reads only its own."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.functions.conversions import quoted
 from cartilha.sources import files
+from cartilha.sources.catalog import text_literal
 
 LAYOUT = "_bucketing.json"
 MAX_BUCKETS = 100_000
@@ -19,7 +20,7 @@ MAX_BUCKETS = 100_000
 def write_bucketed(
     rows: DataFrame, path: str, key: Sequence[str], buckets: int | None = None, **options: str
 ) -> None:
-    """Write rows to a new folder, bucketed and sorted by the key.
+    """Store rows in a folder, bucketed and sorted by the key.
 
     There are as many buckets as shuffle partitions unless stated. Every task writes a file for each
     bucket that it has rows of, so many small rows should be repartitioned by the key first.
@@ -27,20 +28,25 @@ def write_bucketed(
     spark = rows.sparkSession
     buckets = min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     with _external_table(spark) as name:
-        writer = rows.write.format("parquet").bucketBy(buckets, *key).sortBy(*key)
+        writer = rows.write.format("parquet").mode("overwrite").bucketBy(buckets, *key).sortBy(*key)
         writer.saveAsTable(name, path=files.qualified(spark, path), **options)
     layout = {"columns": rows.schema.toNullable().toDDL(), "key": list(key), "buckets": buckets}
     files.write_json(spark, files.join(path, LAYOUT), layout)
 
 
+def is_bucketed(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_bucketed`` ran to its end there."""
+    return files.exists(spark, files.join(path, LAYOUT))
+
+
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     layout = files.read_json(spark, files.join(path, LAYOUT))
     key = ", ".join(map(quoted, layout["key"]))
-    location = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    location = text_literal(files.qualified(spark, path))
     with _external_table(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({layout['columns']}) USING parquet CLUSTERED BY ({key}) "
-            f"SORTED BY ({key}) INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
+            f"SORTED BY ({key}) INTO {layout['buckets']} BUCKETS LOCATION {location}"
         )
         return spark.table(name)
 

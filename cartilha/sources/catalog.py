@@ -13,12 +13,12 @@ from cartilha.sources import files
 log = logging.getLogger(__name__)
 
 
-def _text_literal(text: str) -> str:
+def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_database(spark: SparkSession, database: str, path: str) -> None:
-    location = _text_literal(files.qualified(spark, path))
+    location = text_literal(files.qualified(spark, path))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
 
 
@@ -57,7 +57,7 @@ def register(
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {entry} ({definition}) "
         f"USING parquet {partitioning} "
-        f"LOCATION {_text_literal(location)} COMMENT {_text_literal(description)}"
+        f"LOCATION {text_literal(location)} COMMENT {text_literal(description)}"
     )
     if partition_by:
         spark.sql(f"REPAIR TABLE {entry} SYNC PARTITIONS")

@@ -1,81 +1,148 @@
-"""A large table that takes corrections by key, at a cost that follows the corrections."""
+"""A large table that takes corrections by key, at a cost that follows each batch alone."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import logging
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.functions.events import PRECEDENCE
-from cartilha.operators.frames import named, union_all
+from cartilha.operators.conform import conform
+from cartilha.operators.frames import union_all
 from cartilha.operators.joins import look_up
 from cartilha.operators.ordering import greatest_per_key
 from cartilha.sources import files
-from cartilha.sources.bucketed import BucketedTable
 from cartilha.sources.schemas import BOOLEAN, LONG, TIMESTAMP, schema
-from cartilha.sources.scratch import temporary
+
+log = logging.getLogger(__name__)
 
 DECISION = schema(publicado_em=TIMESTAMP, id_evento=LONG, deleted=BOOLEAN)
-# Sizes the buckets of the corrections. More of them make the buckets larger, nothing worse.
-EXPECTED_CORRECTED_SHARE = 0.2
+VERSION = "version"
+ORIGINAL, FOLDED, PENDING = "original", "folded", "pending"
+
+# The versions that this run wrote, by name. No other is ever removed.
+_written: dict[str, files.OwnFolder] = {}
 
 
 class CorrectedTable:
-    """A merge-on-read table: a snapshot, and the deciding change of every corrected key.
+    """A merge-on-read table in three folders of plain Parquet.
 
-    Corrections are few but scattered, so merging them into the snapshot's files would rewrite
-    nearly all of it for every batch. They are merged into the small second part instead, which
-    overrides the first. A delete stays there as a marker, so that an older upsert that arrives
-    after it cannot bring the row back. That also makes merging idempotent and order-free.
+    ``original`` holds the rows that it started from. A batch appends the deciding change of each of
+    its keys to ``pending`` and touches nothing else. Compaction writes a new version in which those
+    have moved to ``folded``, one per key, and the rows that they replaced are gone.
 
-    A change has the snapshot's columns, ``publicado_em``, ``id_evento`` and ``deleted``.
+    A delete stays as a marker, so that an older upsert that arrives after it cannot bring the row
+    back. That also makes merging idempotent and order-free. A change has the table's columns,
+    ``publicado_em``, ``id_evento`` and ``deleted``. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self.spark = spark
+        self.path = path
         self.key = list(key)
-        self.snapshot = BucketedTable(spark, files.join(path, "snapshot"), key)
-        self.corrections = BucketedTable(spark, files.join(path, "corrections"), key)
+        self._commits = files.join(path, "commits")
 
-    def seed(self, rows: DataFrame, size: int | None = None, by_key: bool = False) -> None:
-        """Store the rows that the table starts from, unless an earlier run did.
+    @property
+    def exists(self) -> bool:
+        return bool(files.names(self.spark, self._commits))
 
-        ``by_key`` costs a shuffle now, and lets ``preview`` skip the buckets of other keys.
-        """
-        if not self.corrections.exists:
-            size = rows.count() if size is None else size
-            self.snapshot.create(rows.schema, size if by_key else 0, rows)
-            expected = int(size * EXPECTED_CORRECTED_SHARE)
-            self.corrections.create(StructType([*rows.schema, *DECISION]), expected)
+    def seed(self, rows: DataFrame) -> None:
+        """Store the rows that the table starts from, unless an earlier run did."""
+        if not self.exists:
+            self._write_version({ORIGINAL: rows})
+
+    def original(self) -> DataFrame:
+        """The starting rows, less those that compactions have removed."""
+        return self._part(ORIGINAL).drop(*DECISION.names)
+
+    def decisions(self, keys: DataFrame | None = None) -> DataFrame:
+        """The deciding change of every corrected key, or of those among some stored keys."""
+        changes = self._changes()
+        if keys is not None:
+            changes = look_up(changes, keys.select(*self.key), self.key, "left_semi")
+        return greatest_per_key(changes, self.key, PRECEDENCE) if self._has_pending() else changes
 
     def read(self) -> DataFrame:
-        """The current rows, with the ``id_evento`` that made each, null if it is uncorrected."""
-        original, corrected = self.snapshot.read(), self.corrections.read()
-        untouched = look_up(original, corrected.select(*self.key), self.key, "left_anti")
-        return union_all([untouched.select(*original.columns), _alive(corrected)])
+        """The current rows, with the ``id_evento`` that made each, null if it is uncorrected.
+
+        Right after a compaction this is a plain scan. It is valid until the next one.
+        """
+        return union_all([self._untouched(), alive(self.decisions())])
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """Rows that are kept elsewhere, with this table's corrections."""
+        untouched = look_up(rows, self._changes().select(*self.key), self.key, "left_anti")
+        return union_all([untouched, alive(self.decisions())]).select(*rows.columns)
 
     def merge(self, changes: DataFrame) -> None:
-        self.corrections.merge(changes, lambda rows: greatest_per_key(rows, self.key, PRECEDENCE))
-
-    @contextmanager
-    def preview(self, changes: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The rows that merging the changes will take out, and those that it will put in."""
-        stored = self.corrections.read(self.corrections.buckets_of(changes))
-        others = [name for name in stored.columns if name not in (*self.key, *PRECEDENCE)]
-        decision = F.struct(*PRECEDENCE, *others)
-        turns = (
-            union_all([stored.withColumn("_stored", F.lit(True)), changes.select(*stored.columns)])
-            .groupBy(*self.key)
-            .agg(*named(old=F.max(F.when(F.col("_stored"), decision)), new=F.max(decision)))
-            .where(~F.col("new.id_evento").eqNullSafe(F.col("old.id_evento")))
-        )
-        with temporary(turns) as turned:
-            uncorrected = turned.where(F.col("old").isNull()).select(*self.key)
-            candidates = self.snapshot.read(self.snapshot.buckets_of(uncorrected))
-            original = look_up(candidates, uncorrected, self.key, "left_semi")
-            old, new = (_alive(turned.select(*self.key, f"{side}.*")) for side in ("old", "new"))
-            yield union_all([original, old]), new
-
-
-def _alive(corrected: DataFrame) -> DataFrame:
-    return corrected.where(~F.col("deleted")).drop("publicado_em", "deleted")
+        """Add a batch. Whatever part of it a stopped run has left behind does no harm."""
+        values = (name for name in self._columns.names if name not in self.key)
+        blanked = {name: F.when(~F.col("deleted"), F.col(name)) for name in values}
+        winners = greatest_per_key(conform(changes, self._stored), self.key, PRECEDENCE)
+        files.appender(winners.withColumns(blanked)).parquet(self._folder(PENDING))
+
+    def compact(self) -> list[str]:
+        """Fold the pending corrections in, and return the superseded folders that are left.
+
+        The new version counts only once it is whole, so a stopped compaction changes nothing.
+        Superseded versions of this run are removed. Those of earlier runs are only reported.
+        """
+        if self._has_pending():
+            self._write_version({ORIGINAL: self._untouched(), FOLDED: self.decisions()})
+        current, left = self._commit()[VERSION], []
+        for name in files.names(self.spark, self.path):
+            if name != current and name in _written:
+                _written.pop(name).remove()
+            elif name != current and name.startswith(VERSION):
+                left.append(files.join(self.path, name))
+                log.info("%s is superseded and can be deleted", left[-1])
+        return left
+
+    @cached_property
+    def _columns(self) -> StructType:
+        return StructType.fromJson(self._commit()["schema"])
+
+    @property
+    def _stored(self) -> StructType:
+        return StructType([*self._columns, *DECISION])
+
+    def _commit(self) -> dict:
+        latest = files.names(self.spark, self._commits)[-1]
+        return files.read_json(self.spark, files.join(self._commits, latest))
+
+    def _folder(self, part: str) -> str:
+        return files.join(self.path, self._commit()[VERSION], part)
+
+    def _part(self, part: str) -> DataFrame:
+        return self.spark.read.schema(self._stored).parquet(self._folder(part))
+
+    def _changes(self) -> DataFrame:
+        return self._part(FOLDED).union(self._part(PENDING))
+
+    def _has_pending(self) -> bool:
+        return files.holds_parquet(self.spark, self._folder(PENDING))
+
+    def _untouched(self) -> DataFrame:
+        original = self.original()
+        if not self._has_pending():
+            return original
+        corrected = self._part(PENDING).select(*self.key)
+        return look_up(original, corrected, self.key, "left_anti").select(*original.columns)
+
+    def _write_version(self, parts: dict[str, DataFrame]) -> None:
+        version = files.OwnFolder(self.spark, self.path, VERSION)
+        _written[version.name] = version
+        for part, rows in parts.items():
+            rows.write.parquet(files.join(version.path, part))
+        for part in (FOLDED, PENDING):
+            files.make_folder(self.spark, files.join(version.path, part))
+        number = len(files.names(self.spark, self._commits)) + 1
+        record = {VERSION: version.name, "schema": parts[ORIGINAL].schema.toNullable().jsonValue()}
+        files.commit_json(self.spark, self._commits, f"{number:010d}.json", record)
+
+
+def alive(decisions: DataFrame) -> DataFrame:
+    """The rows that deciding changes leave."""
+    return decisions.where(~F.col("deleted")).drop("publicado_em", "deleted")

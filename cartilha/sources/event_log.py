@@ -1,6 +1,5 @@
 """An append-only table in which every event lands once, however often it is delivered."""
 
-import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,6 @@ from cartilha.functions.instants import utc_date
 from cartilha.sources import files
 from cartilha.sources.schemas import DATE
 
-STAGING_NUMBER = "mapreduce.job.application.attempt.id"
-
 
 class EventLog:
     """Events partitioned by the UTC day or month of ``recebido_em``.
@@ -64,14 +61,9 @@ class EventLog:
         return fresh.join(landed, self.identifier, "left_anti")
 
     def write(self, unseen: DataFrame) -> None:
-        """Land events that ``unseen`` has returned.
-
-        Each write stages its files under a number of its own. By default it would share a staging
-        folder with a write that was killed, and publish that one's files along with its own.
-        """
+        """Land events that ``unseen`` has returned."""
         dated = unseen.select(*self.columns.names, self._period_of_event.alias(self.period))
-        writer = self._gathered(dated).write.option(STAGING_NUMBER, secrets.randbits(31))
-        writer.mode("append").partitionBy(self.period).parquet(self.path)
+        files.appender(self._gathered(dated)).partitionBy(self.period).parquet(self.path)
 
     def append(self, events: DataFrame) -> None:
         self.write(self.unseen(events))

@@ -1,12 +1,17 @@
 """Small files and folder listings, through Hadoop so that any URI Spark can read will do."""
 
+import hashlib
 import json
+import os.path
+import secrets
 import uuid
 from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+STAGING_NUMBER = "mapreduce.job.application.attempt.id"
 
 
 def join(root: str, *parts: str) -> str:
@@ -69,6 +74,36 @@ def read_by(rows: DataFrame) -> list[str]:
     return [unquote(uri) for uri in rows.inputFiles()]
 
 
+def edition_of(rows: DataFrame) -> str:
+    """A name that changes with the files behind a table; without files, with every call."""
+    paths = sorted(read_by(rows))
+    if not paths:
+        return unique_name()
+    root = paths[0] if len(paths) == 1 else os.path.commonprefix(paths).rpartition("/")[0]
+    parts = [edition(rows.sparkSession, root), *(path.rpartition("/")[2] for path in paths)]
+    return hashlib.sha256("/".join(parts).encode()).hexdigest()
+
+
+def bytes_scanned(rows: DataFrame) -> int:
+    """The size of the files that a query opens, after the partitions that it skips."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    return sum(
+        scan.selectedPartitions().totalFileSize()
+        for scan in scans
+        if scan.getClass().getSimpleName() == "FileSourceScanExec"
+    )
+
+
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends, and stages its files under a number of its own.
+
+    By default it would share a staging folder with a write that was killed, and publish that one's
+    files along with its own.
+    """
+    return rows.write.mode("append").option(STAGING_NUMBER, secrets.randbits(31))
+
+
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted visible entries of a folder; none if it does not exist."""
     system, location = _open(spark, folder)

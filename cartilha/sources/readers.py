@@ -39,6 +39,9 @@ class FolderSource(Source):
         self.root = root
         self.folders = folders or {}
 
+    def __str__(self) -> str:
+        return f"folder {self.root}"
+
     def path(self, name: str) -> str:
         path = files.join(self.root, self.folders.get(name, name))
         return f"{path}.parquet" if files.exists(self.spark, f"{path}.parquet") else path
@@ -57,6 +60,9 @@ class CatalogSource(Source):
         super().__init__(spark)
         self.database = database
 
+    def __str__(self) -> str:
+        return f"database {self.database}"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
 

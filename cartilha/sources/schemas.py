@@ -1,6 +1,7 @@
 """Declared schemas of the raw tables and the correction feeds."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -63,6 +64,23 @@ RAW_STATE_RESULTS = schema(ano=INT, sigla_uf=TEXT, **_RESULT, **LEVEL_SHARES)
 
 STATE_LOOKUP = schema(codigo_uf=TEXT, sigla_uf=TEXT, regiao=TEXT)
 
+# Two tables from outside the assessment, which describe where it takes place.
+SCHOOL_CENSUS = schema(
+    id_registro=LONG,
+    ano=INT,
+    id_escola=TEXT,
+    id_municipio=TEXT,
+    rede=TEXT,
+    localizacao=TEXT,
+    matriculas=INT,
+    docentes=INT,
+    docentes_formados=INT,
+    recursos=ArrayType(TEXT),
+)
+SOCIAL_INDICATORS = schema(
+    id_registro=LONG, id_municipio=TEXT, ano=INT, indicador=TEXT, valor=DOUBLE, divulgado_em=TIMESTAMP
+)
+
 _EVENT = schema(id_evento=LONG, publicado_em=TIMESTAMP, recebido_em=TIMESTAMP, operacao=TEXT)
 CORRECTABLE_RESULTS = schema(ano=INT, id_municipio=TEXT, **_RESULT)
 RESULT_EVENTS = StructType(
@@ -74,5 +92,6 @@ TARGET_MESSAGES = schema(id_mensagem=LONG, recebido_em=TIMESTAMP, corpo=TEXT)
 # What identifies a row, although the source enforces none of it. Only one grade is assessed, so
 # results are also expected to be unique without it.
 RESULT_KEY = ("ano", "id_municipio", "serie", "rede")
+REFINED_RESULT_KEY = ("ano", "id_municipio", "serie", "rede_codigo")
 NETWORK_RESULT_KEY = ("ano", "id_municipio", "rede")
 STUDENT_KEY = ("ano", "id_aluno")

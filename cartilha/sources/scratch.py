@@ -41,11 +41,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary(rows: DataFrame) -> Iterator[DataFrame]:
+def temporary(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Rows that are materialized for one block only, as a job that never ends needs them."""
     folder = new_folder(rows.sparkSession, "intermediate")
     try:
-        rows.write.parquet(folder.path)
+        rows.write.partitionBy(*partition_by).parquet(folder.path)
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()

@@ -1,5 +1,7 @@
 """The state lookup, which is kept with the jobs rather than extracted from the source."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from cartilha.operators.joins import broadcast_if_small
 from cartilha.sources.readers import FolderSource
 from cartilha.sources.schemas import STATE_LOOKUP
 
+log = logging.getLogger(__name__)
+
 STATE_TABLE = "estados"
 
 
@@ -20,6 +24,7 @@ def read_states(spark: SparkSession, folder: str | None = None) -> DataFrame:
         if source.holds(STATE_TABLE):
             stored = spark.read.schema(STATE_LOOKUP).parquet(source.path(STATE_TABLE))
             return broadcast_if_small(stored)
+        log.warning("%s holds no table %s; using the built-in states", folder, STATE_TABLE)
     return F.broadcast(literal_frame(spark, STATES, STATE_LOOKUP))
 
 

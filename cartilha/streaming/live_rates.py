@@ -1,16 +1,19 @@
 """Municipal literacy rates that follow the student corrections."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.events import PRECEDENCE, is_delete, is_usable
 from cartilha.functions.measures import percent
 from cartilha.functions.scores import tested_weight
 from cartilha.operators.frames import named, union_all
+from cartilha.operators.joins import broadcast_if_small
+from cartilha.operators.ordering import greatest_per_key
 from cartilha.plans.silver.facts import mark_students, refine_students
 from cartilha.session import run_together
 from cartilha.sources.bucketed import BucketedTable
-from cartilha.sources.corrected import CorrectedTable
+from cartilha.sources.bucketing import is_bucketed, read_bucketed, write_bucketed
+from cartilha.sources.corrected import CorrectedTable, alive
 from cartilha.sources.lake import GOLD, Lake
 from cartilha.sources.readers import Source
 from cartilha.sources.schemas import STUDENT_EVENTS, STUDENT_KEY
@@ -21,38 +24,70 @@ MUNICIPALITY = ["ano", "id_municipio"]
 NEEDED = [*STUDENT_KEY, "id_municipio", "aluno_valido", "alfabetizado", "peso_aluno"]
 SUMS = ["students", "valid_students", "weight", "literate_weight"]
 
-# In floating point, taking a weight back would leave a residue that depends on the batches.
-EXACT = "decimal(38,18)"
+# In floating point, taking a weight back would leave a residue that depends on the batches. So a
+# weight is a whole number of units, and each band of eight binary orders has a unit and a sum of its
+# own. That is exact for every finite double.
+BAND_BITS = 8
+MANTISSA_BITS = 53
 
 
-def _contributions(students: DataFrame, sign: int = 1) -> DataFrame:
-    """What each student adds to the sums of a municipality, or with a sign of -1 takes back."""
-    weight = (sign * tested_weight()).cast(EXACT)
+def _contributions(students: DataFrame) -> DataFrame:
+    """What each student adds to the sums of a municipality."""
+    weight = F.coalesce(tested_weight(), F.lit(0.0))
+    band = F.coalesce(F.floor(F.log2(weight) / BAND_BITS), F.lit(0))
+    # In two halves, since the whole factor could overflow.
+    half = F.pow(2.0, -band * BAND_BITS / 2)
+    units = (weight * half * half * 2.0**MANTISSA_BITS).cast("long").cast("decimal(38,0)")
     terms = named(
-        students=F.lit(sign),
-        valid_students=F.when(F.col("aluno_valido"), sign).otherwise(0),
-        weight=weight,
-        literate_weight=F.when(F.col("alfabetizado"), weight),
+        band=band,
+        students=F.lit(1),
+        valid_students=F.when(F.col("aluno_valido"), 1).otherwise(0),
+        weight=units,
+        literate_weight=F.when(F.col("alfabetizado"), units).otherwise(0),
     )
-    return students.select(*MUNICIPALITY, *terms)
+    return students.select(*STUDENT_KEY, "id_municipio", *terms)
 
 
-def _sums(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(*MUNICIPALITY).agg(*(F.sum(name).alias(name) for name in SUMS))
+def _taken_back(contributions: DataFrame) -> DataFrame:
+    return contributions.withColumns({name: -F.col(name) for name in SUMS})
+
+
+def _sums(contributions: DataFrame, *by: str) -> DataFrame:
+    return contributions.groupBy(*by, "band").agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
 def _rates(contributions: DataFrame) -> DataFrame:
-    """The municipalities that have students, with their sums and the rate that these give."""
-    literate = F.coalesce(F.col("literate_weight").cast("double"), F.lit(0.0))
-    rate = percent(literate, F.col("weight").cast("double"))
-    return _sums(contributions).where(F.col("students") > 0).withColumn("taxa_alfabetizacao", rate)
+    """One row per municipality, with its sums by band and the counts and the rate that they give."""
+    top = F.array_max(F.filter("bands", lambda one: one["weight"] != 0)["band"])
+
+    def combined(name: str) -> Column:
+        def add(so_far: Column, one: Column) -> Column:
+            unit = F.pow(2.0, BAND_BITS * F.least(one["band"] - top, F.lit(0)))
+            return so_far + one[name].cast("double") * unit
+
+        return F.aggregate("bands", F.lit(0.0), add)
+
+    figures = named(
+        students=F.sum("students"),
+        valid_students=F.sum("valid_students"),
+        bands=F.sort_array(F.collect_list(F.struct("band", *SUMS))),
+    )
+    rate = percent(combined("literate_weight"), combined("weight"))
+    by_band = _sums(contributions, *MUNICIPALITY)
+    return by_band.groupBy(*MUNICIPALITY).agg(*figures).withColumn("taxa_alfabetizacao", rate)
+
+
+def _added_up(rates: DataFrame) -> DataFrame:
+    """Several rows of a municipality as one, unless no student is left."""
+    return _rates(rates.select(*MUNICIPALITY, F.inline("bands"))).where(F.col("students") > 0)
 
 
 class LiveRates(Consumer):
     """Keeps each municipality's weighted literacy rate current, without adding it up anew.
 
-    A batch takes back what the rows that it replaces had added, and adds the new rows. So its work
-    follows the corrected students, not the size of the municipalities that they are in.
+    A batch takes back what the rows that it replaces had added, and adds the new rows. What the
+    starting rows added is stored as sums per student, bucketed by student, so a batch reads it once
+    and never shuffles it.
     """
 
     feed = STUDENT_EVENTS
@@ -60,17 +95,25 @@ class LiveRates(Consumer):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.students = CorrectedTable(self.spark, self.path("students"), STUDENT_KEY)
+        self.students = CorrectedTable(self.spark, self.path("corrections"), STUDENT_KEY)
         self.rates = BucketedTable(self.spark, self.path("rates"), MUNICIPALITY)
+        self._starting = self.path("starting_sums")
 
     def seed(self, raw: Source) -> None:
         students = refine_students(raw.table("alunos")).select(*NEEDED)
         run_together(
             self.spark,
-            lambda: self.students.seed(students, by_key=True),
+            lambda: self.students.seed(students.limit(0)),
+            lambda: self._seed_starting_sums(students),
             lambda: self._seed_rates(students),
         )
 
+    def _seed_starting_sums(self, students: DataFrame) -> None:
+        if not is_bucketed(self.spark, self._starting):
+            correctable = _contributions(students.dropna(subset=STUDENT_KEY))
+            sums = _sums(correctable, *STUDENT_KEY, "id_municipio")
+            write_bucketed(sums.repartition(*STUDENT_KEY), self._starting, STUDENT_KEY)
+
     def _seed_rates(self, students: DataFrame) -> None:
         if not self.rates.exists:
             with temporary(_rates(_contributions(students))) as rates:
@@ -80,12 +123,20 @@ class LiveRates(Consumer):
         usable = mark_students(events.where(is_usable(STUDENT_KEY)))
         return usable.select(*NEEDED, *PRECEDENCE, is_delete().alias("deleted"))
 
+    def difference(self, arrived: DataFrame) -> DataFrame:
+        """What stored changes, one per student, do to the sums of the municipalities."""
+        key, keys = list(STUDENT_KEY), broadcast_if_small(arrived)
+        before = self.students.decisions(arrived)
+        after = greatest_per_key(union_all([before, arrived]), key, PRECEDENCE)
+        starting = read_bucketed(self.spark, self._starting).join(keys, key, "left_semi")
+        leaving = union_all([starting.join(before, key, "left_anti"), _contributions(alive(before))])
+        return _rates(union_all([_taken_back(leaving), _contributions(alive(after))]))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # The rates go first: after a stop in between, the batch id keeps them from changing twice.
-        with self.students.preview(batch) as (leaving, entering):
-            difference = union_all([_contributions(leaving, sign=-1), _contributions(entering)])
-            self.rates.merge(_sums(difference), _rates, batch_id)
-        self.students.merge(batch)
+        with temporary(greatest_per_key(batch, STUDENT_KEY, PRECEDENCE)) as arrived:
+            self.rates.merge(self.difference(arrived), _added_up, batch_id)
+            self.students.merge(arrived)
 
     def read(self) -> DataFrame:
-        return self.rates.read().drop("weight", "literate_weight")
+        return self.rates.read().drop("bands")

@@ -33,11 +33,12 @@ class Upserts(Consumer):
     raw_table: ClassVar[str]
     columns: ClassVar[StructType]
     key: ClassVar[tuple[str, ...]]
+    stored_key: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         with_reason = StructType([*self.feed, StructField(REASON, TEXT)])
-        self.table = CorrectedTable(self.spark, self.path("table"), self.key)
+        self.table = CorrectedTable(self.spark, self.path("table"), self.stored_key or self.key)
         self.quarantine = EventLog(self.spark, self.path("quarentena"), with_reason, "id_evento")
 
     def seed(self, raw: Source) -> None:
@@ -46,8 +47,12 @@ class Upserts(Consumer):
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.withColumns({"deleted": is_delete(), REASON: why_unusable(self.key)})
 
+    def refine(self, events: DataFrame) -> DataFrame:
+        """Usable events with the columns of the table."""
+        return events
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changes, rejects = batch.where(F.isnull(REASON)), batch.dropna(subset=REASON)
+        changes, rejects = self.refine(batch.where(F.isnull(REASON))), batch.dropna(subset=REASON)
         run_together(
             self.spark, lambda: self.table.merge(changes), lambda: self.quarantine.append(rejects)
         )

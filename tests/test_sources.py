@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartilha.domain import STATES
-from cartilha.sources import bucketed, catalog, files
+from cartilha.sources import bucketed, catalog, corrected, files
 from cartilha.sources.bucketed import BucketedTable
+from cartilha.sources.corrected import CorrectedTable
 from cartilha.sources.event_log import EventLog
 from cartilha.sources.readers import ConnectorSource, FallbackSource, TableNotFound
 from cartilha.sources.schemas import TARGET_MESSAGES
@@ -132,3 +133,67 @@ def test_a_log_does_not_publish_the_files_of_a_killed_write(spark, tmp_path):
     log = EventLog(spark, str(tmp_path / "log"), TARGET_MESSAGES, "id_mensagem")
     log.append(spark.read.schema(TARGET_MESSAGES).parquet(str(tmp_path / "batch.parquet")))
     assert rows_of(log.read(), "id_mensagem") == [(1,)]
+
+
+def test_a_states_folder_without_the_table_is_warned_about(spark, tmp_path, caplog):
+    assert read_states(spark, str(tmp_path)).count() == len(STATES)
+    assert "holds no table estados" in caplog.text
+
+
+def change(spark, key: int, number: int, deleted: bool = False):
+    """An event that sets a key's value to the event's own number. Higher numbers are newer."""
+    return spark.sql(
+        f"SELECT {key}L id, {number}L value, timestamp_seconds({number}) publicado_em, "
+        f"{number}L id_evento, {deleted} deleted"
+    )
+
+
+@pytest.fixture
+def reopen(spark, tmp_path):
+    def table() -> CorrectedTable:
+        opened = CorrectedTable(spark, str(tmp_path), ["id"])
+        opened.seed(spark.range(6).selectExpr("id", "-1L AS value"))
+        return opened
+
+    return table
+
+
+def test_a_batch_writes_only_its_own_keys(spark, tmp_path, reopen):
+    for key in range(5):
+        table, before = reopen(), set(tmp_path.rglob("*.parquet"))
+        table.merge(change(spark, key, 10).union(change(spark, key, 20 + key)))
+        after = set(tmp_path.rglob("*.parquet"))
+        added = spark.read.parquet(*map(str, after - before))
+        assert before < after and rows_of(added, "id", "value") == [(key, 20 + key)]
+
+    rows = rows_of(reopen().read())
+    assert reopen().compact() == [] and rows_of(reopen().read()) == rows
+    assert len(list(tmp_path.glob("version-*"))) == 1
+    assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() == 6
+
+
+def test_older_events_still_lose_after_a_compaction(spark, reopen):
+    table = reopen()
+    table.merge(change(spark, 0, 5, deleted=True).union(change(spark, 1, 6)))
+    table.compact()
+    table.merge(change(spark, 0, 3).union(change(spark, 1, 4, deleted=True)))
+    assert rows_of(table.read().where("id < 3")) == [(1, 6, 6), (2, -1, None)]
+
+
+def test_a_stopped_compaction_is_repeated_and_other_runs_files_are_only_reported(
+    spark, tmp_path, reopen, monkeypatch
+):
+    def stop(*_):
+        raise ConnectionError("the cluster went away")
+
+    reopen().merge(change(spark, 0, 1))
+    rows = rows_of(reopen().read())
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "commit_json", stop)
+        reopen().compact()
+    assert rows_of(reopen().read()) == rows
+
+    monkeypatch.setattr(corrected, "_written", {})
+    earlier = sorted(map(str, tmp_path.glob("version-*")))
+    assert reopen().compact() == earlier and all(Path(folder).exists() for folder in earlier)
+    assert rows_of(reopen().read()) == rows
