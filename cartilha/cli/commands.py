@@ -12,12 +12,12 @@ from cartilha.plans.bronze.history import LoadHistory
 from cartilha.plans.bronze.ingest import FOLDER_NAMES, ingest
 from cartilha.plans.corrections.refresh import IntegrationRefresh
 from cartilha.plans.gold.build import REFINED_INPUTS, build_gold
-from cartilha.plans.gold.tables import GOLD_TABLES
+from cartilha.plans.gold.tables import CONTEXT, GOLD_TABLES
 from cartilha.plans.models.forecast import forecast_with_sources, publish_forecast
 from cartilha.plans.privacy.classification import Sensitivity, publish_students
 from cartilha.plans.quality.gate import GATE_INPUTS, Coverage, run_gate
 from cartilha.plans.quality.validation import validate_raw
-from cartilha.plans.silver.build import build_silver, reload_students, store_missing
+from cartilha.plans.silver.build import bring_up_to_date, build_silver, reload_students
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.plans.silver.tables import MUNICIPAL_RESULTS, SILVER_TABLES, STUDENTS
 from cartilha.plans.workflow.chain import FAILED, Workflow
@@ -25,7 +25,8 @@ from cartilha.plans.workflow.repair import reload_repaired
 from cartilha.registry import QUERIES
 from cartilha.session import session_builder
 from cartilha.sources import files
-from cartilha.sources.lake import BRONZE, GOLD, SILVER, Lake
+from cartilha.sources.corrected import CorrectedTable
+from cartilha.sources.lake import BRONZE, GOLD, SILVER, Lake, TableReader
 from cartilha.sources.readers import (
     CatalogSource,
     ConnectorSource,
@@ -35,10 +36,12 @@ from cartilha.sources.readers import (
 )
 from cartilha.sources.schemas import RESULT_EVENTS
 from cartilha.sources.states import read_states
-from cartilha.streaming.consumer import Inbox
+from cartilha.streaming.consumer import Consumer, Inbox
+from cartilha.streaming.corrected_layer import CorrectedLayer
 from cartilha.streaming.jobs import JOBS
 
-LAYER_TABLES = {SILVER: SILVER_TABLES, GOLD: GOLD_TABLES}
+LAYER_TABLES = {SILVER: SILVER_TABLES, GOLD: (*GOLD_TABLES, CONTEXT)}
+COMPACTED_JOBS = ("results", "students", "rates", "refresh", "correct")
 
 
 class UsageError(ValueError):
@@ -74,6 +77,27 @@ def _coverage(args: Namespace) -> Coverage:
     return Coverage(args.expect_municipalities, args.expect_years)
 
 
+def _corrected(args: Namespace) -> CorrectedLayer:
+    lake = _lake(args)
+    return CorrectedLayer(lake.folders(BRONZE), lake, args.states)
+
+
+def _tables(args: Namespace) -> TableReader:
+    return _corrected(args) if args.corrected else _lake(args)
+
+
+def _corrected_tables(args: Namespace) -> list[CorrectedTable]:
+    lake = _lake(args)
+    if args.job == "refresh":
+        refresh = IntegrationRefresh(Refinery(lake.folders(BRONZE)), lake)
+        return [refresh.integration, refresh.quarantine]
+    if args.job == "correct":
+        layer = CorrectedLayer(lake.folders(BRONZE), lake)
+        return [layer.students.table, layer.results.table]
+    job = JOBS[args.job](lake)
+    return [job.students if args.job == "rates" else job.table]
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         options = CSV_DIALECT if args.format == "csv" else {}
@@ -134,8 +158,8 @@ def run_quality(args: Namespace) -> None:
         raw = CatalogSource(lake.spark, args.raw_database)
     if args.refined_database:
         refined = CatalogSource(lake.spark, args.refined_database)
-    else:
-        store_missing(Refinery(raw, args.states), lake, GATE_INPUTS)
+    if args.refined_database in (None, lake.database(SILVER)):
+        bring_up_to_date(Refinery(raw, args.states), lake, GATE_INPUTS)
     reports = args.reports or lake.path("quality", "reports")
     run_gate(raw, refined, reports, _coverage(args)).enforce()
 
@@ -143,7 +167,7 @@ def run_quality(args: Namespace) -> None:
 def run_gold(args: Namespace) -> None:
     """Rebuild the analytical layer from the refined one, without asking the gate."""
     origin = _origin(args)
-    store_missing(Refinery(origin.folders(BRONZE), args.states), origin, REFINED_INPUTS)
+    bring_up_to_date(Refinery(origin.folders(BRONZE), args.states), origin, REFINED_INPUTS)
     build_gold(origin.folders(BRONZE), origin, _lake(args))
 
 
@@ -167,14 +191,14 @@ def run_export(args: Namespace) -> None:
             print(f"{name}: {summary(analysis.run)}")
         return
     lake = _lake(args)
-    export_analyses(lake.spark, lake, args.output or lake.path("exports"), names)
+    export_analyses(lake.spark, _tables(args), args.output or lake.path("exports"), names)
 
 
 def run_sql(args: Namespace) -> None:
     """Run a Spark SQL statement in which a layer's stored tables go by their plain names."""
-    lake = _lake(args)
+    lake, tables = _lake(args), _tables(args)
     for table in filter(lake.holds, LAYER_TABLES[args.layer]):
-        lake.read(table).createOrReplaceTempView(table.name)
+        tables.read(table).createOrReplaceTempView(table.name)
     _deliver(lake.spark.sql(files.read_text(lake.spark, args.file)), args)
 
 
@@ -210,6 +234,24 @@ def run_refresh(args: Namespace) -> None:
     _deliver(refresh.integration.read(), args)
 
 
+def run_correct(args: Namespace) -> None:
+    """Work off all three correction feeds, and bring the analytical tables up to date."""
+
+    def work_off(job: Consumer, feed: str) -> None:
+        inbox = Inbox(files.join(args.inbox, feed), args.files_per_batch)
+        if files.exists(job.spark, inbox.folder):
+            job.drain(inbox)
+
+    _corrected(args).refresh(work_off)
+
+
+def run_compact(args: Namespace) -> None:
+    """Fold the corrections into a job's tables, and print the folders that are now superseded."""
+    for table in _corrected_tables(args):
+        for folder in table.compact() if table.exists else []:
+            print(folder)
+
+
 def run_query(args: Namespace) -> None:
     """Run a named query on a folder of raw tables; without a name, list the queries."""
     if args.name is None:

@@ -56,12 +56,17 @@ def _states(parser: ArgumentParser) -> None:
     parser.add_argument("--states", help="folder with an estados table (default: built in)")
 
 
+def _corrected(parser: ArgumentParser) -> None:
+    parser.add_argument("--corrected", action="store_true", help="apply what `correct` took in")
+    _states(parser)
+
+
 def _origin(parser: ArgumentParser) -> None:
     parser.add_argument("--from-lake", help="lake to read from (default: the one written to)")
 
 
 def _layout(parser: ArgumentParser) -> None:
-    parser.add_argument("--partition-students", action="store_true", help="by year and state")
+    parser.add_argument("--partition-students", action="store_true", help="by state within each year")
 
 
 def _coverage(parser: ArgumentParser) -> None:
@@ -114,12 +119,12 @@ def build_parser() -> ArgumentParser:
     command(commands.run_workflow, _lake, _states, _coverage, _layout)
     command(commands.run_repair, _source, _lake, _states)
 
-    export = command(commands.run_export, _optional_lake)
+    export = command(commands.run_export, _optional_lake, _corrected)
     export.add_argument("analyses", nargs="*", choices=list(ANALYSES), metavar="ANALYSIS")
     export.add_argument("--all", action="store_true")
     export.add_argument("--output", help="folder for the exports (default: in the lake)")
 
-    sql = command(commands.run_sql, _lake, _output)
+    sql = command(commands.run_sql, _lake, _corrected, _output)
     sql.add_argument("file", help="file that holds the statement")
     sql.add_argument("--layer", choices=list(commands.LAYER_TABLES), default="silver")
 
@@ -140,6 +145,12 @@ def build_parser() -> ArgumentParser:
     refresh = command(commands.run_refresh, _lake, _states, _output)
     refresh.add_argument("--events", required=True, help="Parquet table of result corrections")
 
+    correct = command(commands.run_correct, _lake, _states)
+    correct.add_argument("--inbox", required=True, help="folder with a subfolder for each feed")
+    correct.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+
+    command(commands.run_compact, _lake).add_argument("job", choices=commands.COMPACTED_JOBS)
+
     query = command(commands.run_query, _optional_lake, _output)
     query.add_argument("name", nargs="?", choices=list(QUERIES), metavar="NAME")
     query.add_argument("--data", help="folder of raw tables (default: the lake's raw layer)")

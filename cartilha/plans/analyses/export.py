@@ -27,17 +27,24 @@ CSV_DIALECT = {
 
 
 class Analysis(NamedTuple):
+    """The table that an analysis reads, the analysis, and the rows that enter it."""
+
     table: Table
     run: Callable[[DataFrame], DataFrame]
+    takes: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 ANALYSES = {
-    "attainment_by_region": Analysis(INTEGRATION, headline.attainment_by_region),
-    "score_band_distribution": Analysis(STUDENTS, headline.score_band_distribution),
-    "farthest_from_target": Analysis(INTEGRATION, headline.farthest_from_target),
-    "quarantine_by_reason": Analysis(QUARANTINE, headline.quarantine_by_reason),
-    "state_rate_change": Analysis(MUNICIPAL_RESULTS, headline.state_rate_change),
+    analysis.run.__name__: analysis
+    for analysis in (
+        Analysis(INTEGRATION, headline.attainment_by_region, headline.comparable),
+        Analysis(STUDENTS, headline.score_band_distribution, headline.valid_students),
+        Analysis(INTEGRATION, headline.farthest_from_target, headline.comparable),
+        Analysis(QUARANTINE, headline.quarantine_by_reason),
+        Analysis(MUNICIPAL_RESULTS, headline.state_rate_change, headline.located_results),
+    )
 }
+ANALYSED_TABLES = tuple(dict.fromkeys(analysis.table for analysis in ANALYSES.values()))
 
 
 def export_analyses(
@@ -53,15 +60,36 @@ def export_analyses(
         raise ValueError(f"Unknown analysis {', '.join(unknown)}; known: {', '.join(ANALYSES)}")
 
     def export(name: str) -> None:
-        table, run = ANALYSES[name]
+        table, run, _ = ANALYSES[name]
+        result = run(refined.read(table))
         # No analysis has more rows than a top 30 or the list of states, so one file holds it.
-        run(refined.read(table)).coalesce(1).write.options(**CSV_DIALECT).csv(paths[name])
-        log.info("%s exported to %s", name, paths[name])
+        result.coalesce(1).write.options(**CSV_DIALECT).csv(paths[name])
+        megabytes = files.bytes_scanned(result) / 1e6
+        log.info("%s exported to %s, %.3f MB scanned", name, paths[name], megabytes)
 
     run_each(spark, export, paths)
     return paths
 
 
+def scan_volumes(refined: TableReader) -> DataFrame:
+    """For each analysis: the rows and bytes of its table, and how many of each it needs."""
+
+    def measure(name: str) -> DataFrame:
+        table, run, takes = ANALYSES[name]
+        rows = refined.read(table)
+        figures = named(
+            query_name=F.lit(name),
+            source_table=F.lit(table.name),
+            table_rows=F.col("count"),
+            rows_taken=takes(rows).groupBy().count().scalar(),
+            table_bytes=F.lit(files.bytes_scanned(rows)).cast("long"),
+            scanned_bytes=F.lit(files.bytes_scanned(run(rows))).cast("long"),
+        )
+        return rows.groupBy().count().select(*figures)
+
+    return union_all(map(measure, ANALYSES))
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """An export as text columns."""
     return spark.read.options(**CSV_DIALECT, multiLine=True).csv(path)

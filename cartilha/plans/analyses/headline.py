@@ -15,15 +15,25 @@ def _rounded(**figures: Column) -> list[Column]:
     return [F.round(figure, 1).alias(name) for name, figure in figures.items()]
 
 
-def _comparable(integration: DataFrame, year: int) -> DataFrame:
+def comparable(integration: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     return integration.where((F.col("ano") == year) & (F.col("situacao_meta") == COMPARABLE))
 
 
+def valid_students(students: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    return students.where((F.col("ano") == year) & F.col("aluno_valido"))
+
+
+def located_results(results: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """The municipal-network results of known states, in a year and in the year before."""
+    wanted = F.col("ano").isin(year - 1, year) & F.col("sigla_uf").isNotNull()
+    return in_municipal_network(results).where(wanted)
+
+
 def attainment_by_region(integration: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """How many municipal networks of each region met their target, and how far they were off."""
     met = F.count_if("atingiu_meta")
     return (
-        _comparable(integration, year)
+        comparable(integration, year)
         .groupBy("regiao")
         .agg(
             *named(municipios=F.count("*"), atingiram=met),
@@ -41,7 +51,7 @@ def score_band_distribution(students: DataFrame, year: int = REPORT_YEAR) -> Dat
     """How the valid students spread over the five bands around the cut."""
     all_bands = F.sum(F.count("*")).over(Window.partitionBy("ano"))
     return (
-        students.where((F.col("ano") == year) & F.col("aluno_valido"))
+        valid_students(students, year)
         .groupBy("ano", "faixa_proximidade")
         .agg(
             F.count("*").alias("alunos"),
@@ -65,7 +75,7 @@ def farthest_from_target(
         distancia=F.col("distancia_meta"),
     )
     return (
-        _comparable(integration, year)
+        comparable(integration, year)
         .orderBy(F.asc_nulls_last("distancia_meta"), "id_municipio")
         .limit(count)
         .select("id_municipio", "sigla_uf", "regiao", *figures)
@@ -88,8 +98,7 @@ def state_rate_change(results: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     before, after = (F.avg(in_year("taxa_alfabetizacao", each)) for each in (year - 1, year))
     figures = {f"taxa_{year - 1}": before, f"taxa_{year}": after, "variacao": after - before}
     return (
-        in_municipal_network(results)
-        .where(F.col("ano").isin(year - 1, year) & F.col("sigla_uf").isNotNull())
+        located_results(results, year)
         .groupBy("sigla_uf")
         .agg(*_rounded(**figures), (F.min("ano") < F.max("ano")).alias("in_both"))
         .where("in_both")

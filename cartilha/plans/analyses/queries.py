@@ -5,9 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha.domain import FINAL_TARGET_YEAR, REPORT_YEAR
 from cartilha.plans.analyses import distribution, headline, indicator, near_cut, progress
 from cartilha.plans.analyses.dashboard import as_metrics, publish_dashboard
-from cartilha.plans.analyses.export import ANALYSES, export_analyses, export_summary
+from cartilha.plans.analyses.export import (
+    ANALYSED_TABLES,
+    export_analyses,
+    export_summary,
+    scan_volumes,
+)
 from cartilha.plans.gold.indicator import gaps_from_raw
-from cartilha.plans.silver.build import store_missing
+from cartilha.plans.silver.build import bring_up_to_date
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.sources.lake import Lake
 
@@ -40,11 +45,17 @@ def state_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def named_query_export(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Run the five headline analyses on the stored refined layer and save each as CSV."""
     lake = lake or Lake.scratch(spark)
-    inputs = dict.fromkeys(analysis.table for analysis in ANALYSES.values())
-    store_missing(Refinery.of(spark, data_dir), lake, list(inputs))
+    bring_up_to_date(Refinery.of(spark, data_dir), lake, ANALYSED_TABLES)
     return export_summary(spark, export_analyses(spark, lake, lake.path("exports")))
 
 
+def analysis_scan_volume(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Report how many stored rows and bytes each headline analysis reads, which is what it costs."""
+    lake = lake or Lake.scratch(spark)
+    bring_up_to_date(Refinery.of(spark, data_dir), lake, ANALYSED_TABLES)
+    return scan_volumes(lake)
+
+
 def stagnant_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the municipalities whose rate did not rise in 2024, and if they are behind target."""
     refinery = Refinery.of(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import MUNICIPAL_LEVEL
 from cartilha.operators.frames import named, per_table
-from cartilha.plans.gold.features import model_features
+from cartilha.plans.gold.features import GRAIN, model_features
 from cartilha.plans.gold.indicator import gap_by_level, municipal_indicator, national_results
 from cartilha.plans.gold.series import balanced_panel
 from cartilha.plans.gold.tables import FEATURES, GAPS, GOLD_TABLES, INDICATOR, PANEL
@@ -62,3 +62,14 @@ def gold_summary(lake: Lake) -> DataFrame:
         )
 
     return per_table({table.name: lake.read(table) for table in GOLD_TABLES}, measure)
+
+
+def features_with_verdicts(lake: Lake) -> DataFrame:
+    """The stored model features, each beside that year's target and whether it was met."""
+    verdicts = (
+        lake.read(GAPS)
+        .where(F.col("nivel_territorial") == MUNICIPAL_LEVEL)
+        .withColumnRenamed("entity_id", "id_municipio")
+        .select(*GRAIN, "meta_alfabetizacao", "atingiu_meta", "situacao_meta")
+    )
+    return lake.read(FEATURES).join(verdicts, GRAIN, "left")

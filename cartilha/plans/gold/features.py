@@ -43,8 +43,7 @@ def municipal_profiles(results: DataFrame, students: DataFrame, *keep: str) -> D
 
 def model_features(results: DataFrame, students: DataFrame, targets: DataFrame) -> DataFrame:
     """Each profile with the rate of the year before and the target of the year after."""
-    upcoming = municipal_network_targets(targets).select(
-        "id_municipio", *named(ano=F.col("ano_meta") - 1, next_target=F.col("meta_alfabetizacao"))
-    )
+    ahead = named(ano=F.try_subtract("ano_meta", F.lit(1)), next_target=F.col("meta_alfabetizacao"))
+    upcoming = municipal_network_targets(targets).select("id_municipio", *ahead)
     profiles = municipal_profiles(results, students, "regiao").join(upcoming, GRAIN, "left")
     return profiles.withColumn("previous_rate", year_before("taxa_alfabetizacao", "id_municipio"))

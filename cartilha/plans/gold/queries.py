@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.plans.gold import tables
 from cartilha.plans.gold.build import REFINED_INPUTS, build_gold, gold_summary
+from cartilha.plans.gold.context import municipal_context, read_outside_sources
 from cartilha.plans.gold.features import model_features
 from cartilha.plans.gold.indicator import gaps_from_raw, municipal_indicator
 from cartilha.plans.gold.series import balanced_panel, state_dispersion
-from cartilha.plans.silver.build import store_missing
+from cartilha.plans.silver.build import bring_up_to_date
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.plans.silver.targets import MUNICIPALITIES
 from cartilha.sources.lake import Lake
@@ -17,7 +18,7 @@ from cartilha.sources.readers import FolderSource
 def gold_build(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the four analytical tables from the stored refined layer and summarise each."""
     raw, lake = FolderSource(spark, data_dir), lake or Lake.scratch(spark)
-    store_missing(Refinery(raw, data_dir), lake, REFINED_INPUTS)
+    bring_up_to_date(Refinery(raw, data_dir), lake, REFINED_INPUTS)
     build_gold(raw, lake, lake)
     return gold_summary(lake)
 
@@ -54,6 +55,16 @@ def gold_features(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     return lake.write(tables.FEATURES, features)
 
 
+def gold_municipal_context(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Store census and socio-economic figures by municipality and year, as known at its end."""
+    lake = lake or Lake.scratch(spark)
+    results = Refinery.of(spark, data_dir).results(located=False)
+    outside = read_outside_sources(FolderSource(spark, data_dir))
+    return lake.write(tables.CONTEXT, municipal_context(results, *outside))
+
+
 def gold_state_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether inequality between the municipalities of each state grows over the years."""
     return state_dispersion(Refinery.of(spark, data_dir).results())

@@ -1,4 +1,4 @@
-"""The four analytical tables, each partitioned by year."""
+"""The four analytical tables and the context from outside sources, each partitioned by year."""
 
 from cartilha.sources.lake import GOLD, Table
 from cartilha.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, schema
@@ -78,3 +78,21 @@ FEATURES = Table(
 )
 
 GOLD_TABLES = (INDICATOR, GAPS, PANEL, FEATURES)
+
+SOCIAL_FIGURES = ("populacao", "renda_per_capita", "pobreza_pct", "analfabetismo_adulto_pct")
+CONTEXT = Table(
+    GOLD,
+    "contexto_municipio",
+    "Census and socio-economic figures by municipal network and year, as known at the year's end.",
+    schema(
+        id_municipio=TEXT,
+        ano=INT,
+        census_schools=LONG,
+        enrolled=LONG,
+        rural_pct=DOUBLE,
+        tutoring_pct=DOUBLE,
+        trained_pct=DOUBLE,
+        **dict.fromkeys(SOCIAL_FIGURES, DOUBLE),
+    ),
+    partition_by=("ano",),
+)

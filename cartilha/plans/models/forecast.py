@@ -12,8 +12,8 @@ from cartilha.operators.frames import named
 from cartilha.operators.ordering import greatest_per_key
 from cartilha.plans.gold.features import GRAIN
 from cartilha.plans.models.examples import known_in, predictors, with_next_rate
-from cartilha.plans.models.learning import Learner, with_folds
-from cartilha.session import run_together
+from cartilha.plans.models.learning import with_folds
+from cartilha.plans.models.ridge import FoldSums
 from cartilha.sources import files
 from cartilha.sources.lake import GOLD, Lake
 
@@ -24,9 +24,14 @@ def _examples(results: DataFrame, students: DataFrame, year: int) -> DataFrame:
     return with_next_rate(known_in(results, students, year - 1), results).dropna(subset="next_rate")
 
 
-def _held_out_rate(examples: DataFrame, features: Sequence[Column]) -> Column:
-    learner = Learner(features, clamp("next_rate", RATE_RANGE), F.col("taxa_alfabetizacao"))
-    return clamp(learner.cross_fit(examples), RATE_RANGE)
+def _fold_sums(examples: DataFrame, added: Sequence[Column] = ()) -> FoldSums:
+    return FoldSums(examples, [*predictors(), *added], clamp("next_rate", RATE_RANGE))
+
+
+def _held_out_rate(sums: FoldSums, enriched: bool = False) -> Column:
+    rate = sums.cross_fit(len(predictors()), F.col("taxa_alfabetizacao"), try_others=enriched)
+    lowest, highest = RATE_RANGE
+    return F.least(F.greatest(rate, F.lit(lowest)), F.lit(highest))
 
 
 def _beside_rates(examples: DataFrame, year: int, **predictions: Column) -> DataFrame:
@@ -37,7 +42,7 @@ def _beside_rates(examples: DataFrame, year: int, **predictions: Column) -> Data
 def forecast_rates(results: DataFrame, students: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Each municipality's rate in ``year``, predicted by a model that never saw it."""
     examples = with_folds(_examples(results, students, year), "id_municipio")
-    return _beside_rates(examples, year, predicted_rate=_held_out_rate(examples, predictors()))
+    return _beside_rates(examples, year, predicted_rate=_held_out_rate(_fold_sums(examples)))
 
 
 def forecast_with_sources(
@@ -50,7 +55,8 @@ def forecast_with_sources(
 
     A source has ``id_municipio``, ``ano`` and numeric columns. Censuses are not yearly, so each
     municipality gets the source's latest edition before ``year``. One that the source does not
-    cover keeps its row and is taken to be average.
+    cover keeps its row and is taken to be average. The sources are used only where they clearly
+    help within the training folds, so a useless one leaves the forecast as it was.
     """
     examples, added = _examples(results, students, year), []
     for name, source in sources.items():
@@ -61,14 +67,18 @@ def forecast_with_sources(
         added += [F.col(column).cast("double") for column in columns.values()]
 
     examples = with_folds(examples, "id_municipio")
-    baseline, enriched = run_together(
-        examples.sparkSession,
-        lambda: _held_out_rate(examples, predictors()),
-        lambda: _held_out_rate(examples, [*predictors(), *added]),
-    )
+    sums = _fold_sums(examples, added)
+    baseline, enriched = _held_out_rate(sums), _held_out_rate(sums, enriched=True)
     return _beside_rates(examples, year, baseline_rate=baseline, predicted_rate=enriched)
 
 
+def context_predictors(context: DataFrame) -> DataFrame:
+    """The municipal context as a source: amounts on a log scale, and percentages within bounds."""
+    amounts = (F.log(name).alias(name) for name in ("enrolled", "populacao", "renda_per_capita"))
+    shares = (clamp(name, RATE_RANGE).alias(name) for name in context.columns if name.endswith("_pct"))
+    return context.select(*GRAIN, *amounts, *shares)
+
+
 def publish_forecast(
     forecast: DataFrame, lake: Lake, name: str, year: int = REPORT_YEAR
 ) -> DataFrame:

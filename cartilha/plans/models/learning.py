@@ -38,15 +38,11 @@ def with_folds(rows: DataFrame, identifier: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Learner:
-    """Ridge regression, or logistic regression if ``binary``.
-
-    ``fallback`` is the prediction when there is nothing to learn from.
-    """
+    """Logistic regression. ``fallback`` is the prediction when there is nothing to learn from."""
 
     features: Sequence[Column]
     label: Column
     fallback: Column
-    binary: bool = False
 
     def fit(self, examples: DataFrame) -> Column:
         """Train, and return the model as an expression, which scores any table in its scan."""
@@ -57,11 +53,11 @@ class Learner:
             array_to_vector(F.array(*scaled)).alias("features"),
             self.label.cast("double").alias("label"),
         )
-        family = "binomial" if self.binary else "gaussian"
-        model = GeneralizedLinearRegression(family=family, regParam=REGULARISATION).fit(vectors)
+        regression = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION)
+        model = regression.fit(vectors)
         terms = (feature * float(weight) for feature, weight in zip(scaled, model.coefficients))
         linear = sum(terms, F.lit(model.intercept))
-        return 1 / (1 + F.exp(-linear)) if self.binary else linear
+        return 1 / (1 + F.exp(-linear))
 
     def cross_fit(self, examples: DataFrame) -> Column:
         """An expression that scores each row with a model trained on the other folds only."""

@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.domain import REPORT_YEAR
+from cartilha.plans.gold.context import municipal_context, read_outside_sources
 from cartilha.plans.models import clusters, risk
-from cartilha.plans.models.forecast import forecast_rates, publish_forecast
+from cartilha.plans.models.forecast import (
+    context_predictors,
+    forecast_rates,
+    forecast_with_sources,
+    publish_forecast,
+)
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.sources.lake import GOLD, Lake
+from cartilha.sources.readers import FolderSource
 
 
 def _facts(refinery: Refinery) -> tuple[DataFrame, DataFrame]:
@@ -22,6 +29,17 @@ def municipal_rate_forecast(
     return publish_forecast(forecast, lake, "rate_forecast")
 
 
+def enriched_rate_forecast(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Forecast the 2024 rates with and without the census and the socio-economic indicators."""
+    lake = lake or Lake.scratch(spark)
+    results, students = _facts(Refinery.of(spark, data_dir))
+    context = municipal_context(results, *read_outside_sources(FolderSource(spark, data_dir)))
+    forecast = forecast_with_sources(results, students, {"context": context_predictors(context)})
+    return publish_forecast(forecast, lake, "enriched_rate_forecast")
+
+
 def target_miss_risk(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store each municipality's risk of missing its 2024 target, as seen a year before."""
     lake = lake or Lake.scratch(spark)

@@ -30,7 +30,7 @@ def _missed() -> Column:
 
 def _learner() -> Learner:
     climb = clamp("next_target", RATE_RANGE) - clamp("taxa_alfabetizacao", RATE_RANGE)
-    return Learner([*predictors(), climb], _missed(), fallback=F.lit(0.5), binary=True)
+    return Learner([*predictors(), climb], _missed(), fallback=F.lit(0.5))
 
 
 def target_miss_risk(

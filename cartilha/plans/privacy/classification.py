@@ -50,7 +50,12 @@ def release(rows: DataFrame, classes: Mapping[str, Sensitivity], highest: Sensit
     )
 
 
+def release_folder(highest: Sensitivity) -> str:
+    """Each class has a folder in the lake, so that access can be granted by folder."""
+    return f"release/{highest.name.lower()}"
+
+
 def publish_students(raw_students: DataFrame, lake: Lake, highest: Sensitivity) -> DataFrame:
-    """Store a release in the folder of its class, so that access can be granted by folder."""
+    """Store a release of the students in the folder of its class."""
     released = release(raw_students, STUDENT_CLASSES, highest)
-    return lake.save(released, "release", highest.name.lower(), "alunos")
+    return lake.save(released, release_folder(highest), "alunos")

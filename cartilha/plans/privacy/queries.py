@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.plans.privacy import small_groups
-from cartilha.plans.privacy.classification import Sensitivity, publish_students
+from cartilha.plans.privacy.classification import (
+    STUDENT_CLASSES,
+    Sensitivity,
+    publish_students,
+    release_folder,
+)
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.sources.lake import Lake
 from cartilha.sources.readers import FolderSource
@@ -29,4 +34,5 @@ def school_aggregate_release(
     """Store school results as aggregates only, withholding the figures of small groups."""
     lake = lake or Lake.scratch(spark)
     students = Refinery.of(spark, data_dir).students(located=False)
-    return lake.save(small_groups.school_aggregates(students), "release", "public", "escolas")
+    folder = release_folder(STUDENT_CLASSES["id_escola"])
+    return lake.save(small_groups.school_aggregates(students), folder, "escolas")

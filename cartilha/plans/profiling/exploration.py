@@ -12,20 +12,30 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartilha.domain import LITERACY_CUT, NETWORK_NAMES
-from cartilha.functions.codes import ALL_YEARS
-from cartilha.functions.measures import total
+from cartilha.functions.measures import percent, total
 from cartilha.functions.scores import flag_contradicts_score
-from cartilha.operators.frames import literal_frame, named
+from cartilha.operators.conform import conform
+from cartilha.operators.frames import literal_frame, named, union_all
 from cartilha.plans.profiling import content
 from cartilha.plans.profiling.structure import Tables, candidate_keys, value_counts
 from cartilha.plans.quality.diagnostics import level_presence_by_year
-from cartilha.plans.silver.facts import refine_municipal_results, refine_students
+from cartilha.plans.silver.facts import refine_municipal_results
 from cartilha.plans.silver.targets import TARGET_LEVELS, target_years
 from cartilha.session import run_each
 from cartilha.sources.readers import Source
 from cartilha.sources.reports import markdown_table, publish_report
-from cartilha.sources.schemas import ASSESSMENT_TABLES, BOOLEAN, INT, RAW_TABLES, TEXT, schema
+from cartilha.sources.schemas import (
+    ASSESSMENT_TABLES,
+    BOOLEAN,
+    INT,
+    RAW_STUDENTS,
+    RAW_TABLES,
+    TEXT,
+    schema,
+)
+from cartilha.sources.scratch import materialize
 
+CELLS = "student_cells"
 REPORT = schema(finding_number=INT, finding=TEXT, holds=BOOLEAN, evidence=TEXT, decision=TEXT)
 
 
@@ -44,19 +54,37 @@ def _sums(rows: DataFrame, *columns: str) -> DataFrame:
     return _figures(rows, **{column: total(column) for column in columns})
 
 
+def _student_cells(raw_students: DataFrame) -> DataFrame:
+    """What four findings need to know of the students, from one pass, by their few coded columns."""
+    cell = named(
+        rede=F.col("rede"),
+        valid=(F.col("presenca") == "1") & (F.col("preenchimento_caderno") == "1"),
+        literate=F.col("alfabetizado") == "1",
+        scored=F.col("proficiencia").isNotNull(),
+        contradictory=flag_contradicts_score(),
+    )
+    figures = named(row_count=F.count("*"), weight=F.sum("peso_aluno"))
+    return conform(raw_students, RAW_STUDENTS).groupBy(*cell).agg(*figures)
+
+
+def _students(where: Column) -> Column:
+    return total("row_count", where=where)
+
+
 def _result_grain(tables: Tables) -> DataFrame:
     distinct = F.count_distinct("id_municipio")
     return _figures(tables["municipios"], rows=F.count("*"), municipalities=distinct)
 
 
 def _network_codings(tables: Tables) -> DataFrame:
-    data = {name: tables[name] for name in ASSESSMENT_TABLES}
+    data = {name: tables[name] for name in ASSESSMENT_TABLES if name != "alunos"}
+    students = tables[CELLS].selectExpr("'alunos' AS table_name", "rede AS code_value", "row_count")
     in_targets = F.col("table_name").isin(*(level.table for level in TARGET_LEVELS))
     is_code = F.col("code_value").isin(*NETWORK_NAMES)
     is_name = F.col("code_value").isin(*NETWORK_NAMES.values())
     listed = tables["dicionario"].where(F.col("nome_coluna") == "rede")
     return _figures(
-        value_counts(data, dict.fromkeys(data, ["rede"])),
+        union_all([value_counts(data, dict.fromkeys(data, ["rede"])), students]),
         results_by_code=total("row_count", where=~in_targets & is_code),
         results_by_name=total("row_count", where=~in_targets & is_name),
         targets_by_code=total("row_count", where=in_targets & is_code),
@@ -87,18 +115,22 @@ def _level_presence(tables: Tables) -> DataFrame:
 
 
 def _missing_scores(tables: Tables) -> DataFrame:
-    return _sums(content.score_nulls_by_attendance(tables["alunos"]), "null_scores", "unexplained")
+    scored = F.col("scored")
+    unexplained = _students(F.col("valid").eqNullSafe(True) != scored)
+    return _figures(tables[CELLS], null_scores=_students(~scored), unexplained=unexplained)
 
 
 def _cut(tables: Tables) -> DataFrame:
-    contradictions = F.count_if(flag_contradicts_score())
-    return _figures(tables["alunos"], scored=F.count("proficiencia"), contradictions=contradictions)
+    scored, contradictions = (_students(F.col(name)) for name in ("scored", "contradictory"))
+    return _figures(tables[CELLS], scored=scored, contradictions=contradictions)
 
 
 def _absentees(tables: Tables) -> DataFrame:
-    rates = content.naive_vs_weighted_rate(refine_students(tables["alunos"]))
-    figures = (F.round(name, 2).alias(name) for name in ("naive_rate", "weighted_rate", "gap"))
-    return rates.where(F.col("period") == ALL_YEARS).select(*figures)
+    valid, literate = F.col("valid"), F.col("literate")
+    naive = percent(_students(literate), total("row_count"))
+    weighted = percent(total("weight", where=valid & literate), total("weight", where=valid))
+    rates = {"naive_rate": naive, "weighted_rate": weighted, "gap": weighted - naive}
+    return _figures(tables[CELLS], **{name: F.round(rate, 2) for name, rate in rates.items()})
 
 
 def _coverage(tables: Tables) -> DataFrame:
@@ -179,6 +211,7 @@ FINDINGS = (
 def explore(raw: Source, report_folder: str) -> DataFrame:
     """Measure all findings, publish them as a report, and return them with evidence as JSON."""
     tables = raw.tables(RAW_TABLES)
+    tables[CELLS] = materialize(_student_cells(tables["alunos"]))
     evidence = run_each(raw.spark, lambda finding: finding.evidence(tables).first(), FINDINGS)
     rows = [
         (number, finding.claim, finding.holds(seen), json.dumps(seen.asDict()), finding.decision)

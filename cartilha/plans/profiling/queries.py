@@ -32,7 +32,7 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the files and bytes of each raw table, on which storage and scan costs depend."""
-    return structure.storage_footprint(FolderSource(spark, data_dir).tables(RAW_TABLES))
+    return structure.storage_footprint(FolderSource(spark, data_dir), RAW_TABLES)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

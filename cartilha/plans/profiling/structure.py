@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.conversions import quoted
 from cartilha.functions.measures import percent, total
 from cartilha.operators.frames import distinct_with_copies, fan_out, named, per_table, union_all
+from cartilha.sources.readers import FolderSource
 
 Tables = Mapping[str, DataFrame]
 
@@ -32,22 +33,26 @@ def table_inventory(tables: Tables, entities: Mapping[str, str]) -> DataFrame:
     return per_table(tables, measure)
 
 
-def storage_footprint(tables: Tables) -> DataFrame:
-    """Files, bytes and rows of file-based tables: what storing and scanning each of them costs."""
+def storage_footprint(source: FolderSource, names: Sequence[str]) -> DataFrame:
+    """Files, bytes and rows of stored tables: what storing and scanning each of them costs.
 
-    def measure(_: str, rows: DataFrame) -> DataFrame:
-        by_file = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
-        return by_file.agg(
+    Files are listed and not found through their rows, since those without rows are the most wasteful.
+    """
+
+    def measure(name: str, rows: DataFrame) -> DataFrame:
+        reader = source.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load(source.path(name)).select("length")
+        return union_all([listing, rows.groupBy().count()]).agg(
             *named(
-                file_count=F.count("*"),
-                small_files=F.count_if(F.col("file_size") < SMALL_FILE_BYTES),
-                stored_bytes=total("file_size"),
+                file_count=F.count("length"),
+                small_files=F.count_if(F.col("length") < SMALL_FILE_BYTES),
+                stored_bytes=total("length"),
                 row_count=total("count"),
-                bytes_per_row=F.try_divide(F.sum("file_size"), F.sum("count")),
+                bytes_per_row=F.try_divide(F.sum("length"), F.sum("count")),
             )
         )
 
-    return per_table(tables, measure)
+    return per_table(source.tables(names), measure)
 
 
 def null_profile(tables: Tables) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -108,8 +109,9 @@ def run_gate(
     for rule in outcomes:
         level = logging.INFO if rule.passed else logging.WARNING
         log.log(level, "%s (%s) %s; %s", rule.rule_id, rule.severity, rule.demand, rule.evidence)
-    report = publish_report(raw.spark, report_folder, "silver", _report(outcomes, situations))
-    return GateResult(outcomes, report)
+    subject = f"Checked {refined} against {raw} at {datetime.now(UTC):%Y-%m-%d %H:%M:%S} UTC."
+    blocks = _report(subject, outcomes, situations)
+    return GateResult(outcomes, publish_report(raw.spark, report_folder, "silver", blocks))
 
 
 def _measure_results(results: DataFrame) -> DataFrame:
@@ -187,9 +189,10 @@ def _verdict(outcomes: Sequence[Outcome]) -> str:
     return "REPROVADA" if _blockers(outcomes) else "APROVADA"
 
 
-def _report(outcomes: Sequence[Outcome], situations: Sequence[Row]) -> Iterator[str]:
+def _report(subject: str, outcomes: Sequence[Outcome], situations: Sequence[Row]) -> Iterator[str]:
     passed = sum(rule.passed for rule in outcomes)
     yield f"# Quality of the refined layer: {_verdict(outcomes)}"
+    yield subject
     yield f"{passed} passed, {len(outcomes) - passed} failed, {len(_blockers(outcomes))} blocking."
     yield "## Rules"
     cells = attrgetter("rule_id", "severity", "passed", "demand", "evidence")

@@ -1,5 +1,7 @@
 """Checks for a run that succeeded and is wrong all the same."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,14 @@ from cartilha.plans.silver.integration import needs_quarantine
 from cartilha.plans.silver.targets import TARGET_LEVELS
 from cartilha.sources.readers import Source
 from cartilha.sources.schemas import ASSESSMENT_TABLES, INT
+from cartilha.sources.scratch import materialize
 from cartilha.sources.states import with_territory
 
+log = logging.getLogger(__name__)
+
 TOLERATED_QUARANTINE_PCT = 10
+# An excess of fewer standard deviations than this may be chance.
+CHANCE_MARGIN = 3
 
 
 def quarantine_shares(
@@ -23,19 +30,33 @@ def quarantine_shares(
     """The share of results in quarantine by year and state, flagged where it is implausible.
 
     A few municipalities always lack a target. Many at once mean that targets were not loaded or
-    did not match, which raises no error.
+    did not match, which raises no error. A small state may pass the tolerated share by chance, so
+    only an excess that chance does not explain is flagged.
     """
     results, quarantined = F.count("*"), F.count_if(needs_quarantine())
+    excess = (100 * quarantined - tolerated_pct * results).cast("double")
+    variance = results * tolerated_pct * (100 - tolerated_pct)
     figures = named(
         results=results,
         quarantined=quarantined,
         quarantined_pct=percent(quarantined, results),
-        implausible=100 * quarantined > tolerated_pct * results,
+        implausible=excess * F.abs(excess) > CHANCE_MARGIN**2 * variance,
     )
     counted_twice = integration.withColumn("sigla_uf", state_and_country())
     return counted_twice.groupBy("ano", "sigla_uf").agg(*figures)
 
 
+def raise_quarantine_alerts(shares: DataFrame) -> DataFrame:
+    """Log an alert for each year and state that is flagged, and return all shares."""
+    shares = materialize(shares)
+    for alert in shares.where("implausible").collect():
+        log.warning(
+            "Quarantine alert for %(sigla_uf)s in %(ano)s: %(quarantined)d of %(results)d results",
+            alert.asDict(),
+        )
+    return shares
+
+
 def target_trajectory_faults(targets: DataFrame) -> DataFrame:
     """The prevailing targets that are impossible, below an earlier year's, or missing midway."""
     entity = ["nivel_territorial", "id_municipio", "sigla_uf", "rede_codigo"]

@@ -6,7 +6,7 @@ from cartilha.plans.quality import diagnostics, plausibility
 from cartilha.plans.quality.gate import GATE_INPUTS, run_gate
 from cartilha.plans.quality.screening import screen_students
 from cartilha.plans.quality.validation import validate_raw
-from cartilha.plans.silver.build import store_missing
+from cartilha.plans.silver.build import bring_up_to_date
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.sources.lake import SILVER, Lake
 from cartilha.sources.readers import FolderSource
@@ -22,7 +22,7 @@ def bronze_expectations(spark: SparkSession, data_dir: str, lake: Lake | None =
 def silver_quality_gate(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Check the stored refined layer against the eight rules and publish the report."""
     raw, lake = FolderSource(spark, data_dir), lake or Lake.scratch(spark)
-    store_missing(Refinery(raw, data_dir), lake, GATE_INPUTS)
+    bring_up_to_date(Refinery(raw, data_dir), lake, GATE_INPUTS)
     refined = lake.folders(SILVER, GATE_INPUTS)
     return run_gate(raw, refined, lake.path("quality", "reports")).frame(spark)
 
@@ -68,7 +68,8 @@ def level_presence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the years and states in which implausibly many results end up in quarantine."""
-    return plausibility.quarantine_shares(Refinery.of(spark, data_dir).integration(levels=False))
+    shares = plausibility.quarantine_shares(Refinery.of(spark, data_dir).integration(levels=False))
+    return plausibility.raise_quarantine_alerts(shares)
 
 
 def target_trajectory_faults(spark: SparkSession, data_dir: str) -> DataFrame:

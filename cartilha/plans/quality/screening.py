@@ -13,7 +13,7 @@ from cartilha.operators.joins import look_up
 from cartilha.session import run_together
 from cartilha.sources.lake import SILVER, Lake
 from cartilha.sources.schemas import STUDENT_KEY
-from cartilha.sources.scratch import materialize
+from cartilha.sources.scratch import materialize, temporary
 
 APPROVED = "approved"
 REASON = "motivo_quarentena"
@@ -21,19 +21,25 @@ FOLDER = (SILVER, "triagem")
 
 
 def with_rejection_reason(raw_students: DataFrame, raw_results: DataFrame) -> DataFrame:
-    """Add the first rule that each row breaks, or null if it breaks none."""
-    known = materialize(raw_results.select("id_municipio", F.lit(True).alias("_known")).distinct())
-    flagged = flag_repeated_keys(raw_students, STUDENT_KEY, "_repeated")
+    """Add the first rule that each row breaks, or null if it breaks none.
+
+    Both joins look up only the exceptions, which are usually few enough to be broadcast.
+    """
+    place = ["id_municipio"]
+    unknown = materialize(
+        raw_students.groupBy(place).count().join(raw_results.select(place).distinct(), place, "anti")
+    )
+    located = look_up(raw_students, unknown.select(*place, F.lit(True).alias("_unknown")), place)
+    marked = flag_repeated_keys(located, STUDENT_KEY, "_repeated", keys=raw_students)
     reason = first_match(
         {
             "missing_id": F.col("id_aluno").isNull() | F.col("id_municipio").isNull(),
-            "unknown_municipality": F.col("_known").isNull(),
+            "unknown_municipality": F.col("_unknown"),
             "score_out_of_range": ~F.col("proficiencia").between(*SCORE_RANGE),
             "flag_mismatch": flag_contradicts_score(),
             "repeated_key": F.col("_repeated"),
         }
     )
-    marked = look_up(flagged, known, ["id_municipio"])
     return marked.select(*raw_students.columns, reason.alias(REASON))
 
 
@@ -42,14 +48,14 @@ def screen_students(raw_students: DataFrame, raw_results: DataFrame, lake: Lake)
 
     Fails unless the two stored tables together hold as many rows as came in.
     """
-    marked = with_rejection_reason(raw_students, raw_results)
-    sound = marked.where(F.col(REASON).isNull()).drop(REASON)
-    unsound = marked.where(F.col(REASON).isNotNull()).withColumn("origem", F.lit("alunos"))
-    approved, quarantined = run_together(
-        lake.spark,
-        lambda: lake.save(sound, *FOLDER, "alunos_aprovados"),
-        lambda: lake.save(unsound, *FOLDER, "alunos_quarentena"),
-    )
+    with temporary(with_rejection_reason(raw_students, raw_results), REASON) as marked:
+        sound = marked.where(F.col(REASON).isNull()).drop(REASON)
+        unsound = marked.where(F.col(REASON).isNotNull()).withColumn("origem", F.lit("alunos"))
+        approved, quarantined = run_together(
+            lake.spark,
+            lambda: lake.save(sound, *FOLDER, "alunos_aprovados"),
+            lambda: lake.save(unsound, *FOLDER, "alunos_quarentena"),
+        )
 
     counts = row_counts({"input": raw_students, APPROVED: approved, "quarantined": quarantined})
     if counts["input"] != counts[APPROVED] + counts["quarantined"]:

@@ -15,6 +15,7 @@ integration AS (
     WHERE rede = '3'
 )
 SELECT ano, sigla_uf, count(*) AS results, count(*) FILTER (set_aside) AS quarantined,
-    100 * quarantined / results AS quarantined_pct, 10 * quarantined > results AS implausible
+    100 * quarantined / results AS quarantined_pct,
+    10 * quarantined - results > 9 * sqrt(results) AS implausible
 FROM integration
 GROUP BY ano, sigla_uf

@@ -4,6 +4,9 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
+from cartilha.functions.conversions import quoted
 from cartilha.operators.frames import row_counts
 from cartilha.plans.silver.integration import composition, quarantine
 from cartilha.plans.silver.refinery import Refinery
@@ -15,7 +18,8 @@ from cartilha.plans.silver.tables import (
     STUDENTS,
 )
 from cartilha.session import run_each, run_together
-from cartilha.sources.lake import Lake, Table
+from cartilha.sources import files
+from cartilha.sources.lake import SILVER, Lake, Table
 from cartilha.sources.schemas import ASSESSMENT_TABLES
 
 log = logging.getLogger(__name__)
@@ -29,20 +33,43 @@ class Volumes(NamedTuple):
 
 
 def store(refinery: Refinery, lake: Lake, tables: Sequence[Table]) -> None:
-    """Write refined tables side by side, so that the small ones do not wait for the students."""
+    """Write refined tables side by side, so that the small ones do not wait for the students.
+
+    The editions of the raw tables that each came from are recorded once it is whole.
+    """
     chained = INTEGRATION in tables and QUARANTINE in tables
 
-    def write(table: Table) -> None:
-        stored = lake.write(table, refinery.read(table))
+    def write(table: Table, rows: DataFrame | None = None) -> None:
+        editions = refinery.editions(table)
+        stored = lake.write(table, refinery.read(table) if rows is None else rows)
+        files.write_json(lake.spark, _record_of(lake, table), editions)
         if chained and table == INTEGRATION:
-            lake.write(QUARANTINE, quarantine(stored))
+            write(QUARANTINE, quarantine(stored))
 
     run_each(lake.spark, write, [table for table in tables if not chained or table != QUARANTINE])
 
 
-def store_missing(refinery: Refinery, lake: Lake, tables: Sequence[Table]) -> None:
-    """Write those of the tables that the lake lacks, or whose last write did not finish."""
-    store(refinery, lake, [table for table in tables if not lake.holds(table)])
+def bring_up_to_date(refinery: Refinery, lake: Lake, tables: Sequence[Table]) -> None:
+    """Write those of the tables that the lake lacks, and every stored one that is stale.
+
+    A table is stale if a raw table that it came from has been written since. Leaving one so would
+    let the gate approve the repaired raw rows while the rejected ones stay in the refined layer.
+    """
+
+    def is_due(table: Table) -> bool:
+        if not lake.holds(table):
+            return table in tables
+        record = _record_of(lake, table)
+        known = files.exists(lake.spark, record) and files.read_json(lake.spark, record)
+        return known != refinery.editions(table)
+
+    due = [table for table, late in run_each(lake.spark, is_due, SILVER_TABLES).items() if late]
+    due = [_student_layout(lake) if table == STUDENTS else table for table in due]
+    for table in due:
+        log.info("Refining %s, which is missing or stale", table.name)
+    store(refinery, lake, due)
+    if lake.spark.catalog.databaseExists(quoted(lake.database(SILVER))):
+        lake.register(due)
 
 
 def build_silver(refinery: Refinery, lake: Lake, partition_students: bool = False) -> Volumes:
@@ -75,6 +102,19 @@ def build_silver(refinery: Refinery, lake: Lake, partition_students: bool = Fals
 
 
 def reload_students(refinery: Refinery, lake: Lake, year: int) -> None:
-    """Replace one year of the partitioned student table, and bring its catalog entry up to date."""
-    lake.write_year(PARTITIONED_STUDENTS, refinery.students(), year)
-    lake.register([PARTITIONED_STUDENTS])
+    """Replace one year of the student table, and bring its catalog entry up to date."""
+    table = _student_layout(lake)
+    lake.write_year(table, refinery.students(), year)
+    lake.register([table])
+
+
+def _record_of(lake: Lake, table: Table) -> str:
+    return lake.path(SILVER, "_editions", f"{table.name}.json")
+
+
+def _student_layout(lake: Lake) -> Table:
+    """The student table as the lake has it: by year, or by year and state."""
+    root = lake.path_of(STUDENTS)
+    years = (files.join(root, name) for name in files.names(lake.spark, root)[:1])
+    inside = (name for year in years for name in files.names(lake.spark, year))
+    return PARTITIONED_STUDENTS if any(name.startswith("sigla_uf=") for name in inside) else STUDENTS

@@ -18,10 +18,23 @@ from cartilha.plans.silver.targets import (
     prevailing_targets,
 )
 from cartilha.session import run_each
+from cartilha.sources import files
 from cartilha.sources.lake import Table
 from cartilha.sources.readers import FolderSource, Source
 from cartilha.sources.states import read_states, with_territory
 
+# The raw tables that each refined table is derived from.
+RAW_INPUTS = {
+    tables.STUDENTS.name: ["alunos"],
+    tables.MUNICIPAL_RESULTS.name: ["municipios"],
+    tables.STATE_RESULTS.name: ["alfabetizacao"],
+    tables.TARGETS.name: [level.table for level in TARGET_LEVELS],
+    tables.TERRITORIES.name: ["municipios"],
+    tables.NETWORKS.name: [],
+    tables.INTEGRATION.name: ["municipios", MUNICIPALITIES.table],
+    tables.QUARANTINE.name: ["municipios", MUNICIPALITIES.table],
+}
+
 
 class Refinery:
     """Derives refined tables on demand, without storing them.
@@ -87,6 +100,10 @@ class Refinery:
     def networks(self) -> DataFrame:
         return facts.network_dimension(self.spark)
 
+    def editions(self, table: Table) -> dict[str, str]:
+        """The present edition of each raw table behind a refined one."""
+        return {name: files.edition_of(self.raw_table(name)) for name in RAW_INPUTS[table.name]}
+
     def read(self, table: Table) -> DataFrame:
         """A refined table in its declared schema, as a lake would return it."""
         derive = {

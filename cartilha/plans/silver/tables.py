@@ -63,9 +63,10 @@ STUDENTS = Table(
         faixa_proximidade=TEXT,
         peso_aluno=DOUBLE,
     ),
+    partition_by=("ano",),
 )
 
-# The same table in a layout that costs a shuffle to write, but lets readers skip years and states.
+# The same table in a layout that costs a shuffle to write, but lets readers skip states too.
 PARTITIONED_STUDENTS = replace(STUDENTS, partition_by=("ano", "sigla_uf"))
 
 TARGETS = Table(

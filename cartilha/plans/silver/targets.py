@@ -121,15 +121,19 @@ def current_targets(wide: DataFrame, years: Sequence[int] = (), levels: bool = F
     return municipal_publications(wide, years).groupBy("id_municipio").agg(*columns)
 
 
-def municipal_network_targets(targets: DataFrame) -> DataFrame:
-    """The rows of the long table that the results of municipal networks are measured against."""
-    return targets.where(
+def measures_municipal_network() -> Column:
+    """A row of the long table that the results of a municipal network are measured against."""
+    return (
         (F.col("nivel_territorial") == MUNICIPAL_LEVEL)
         & (F.col("rede_codigo") == MUNICIPAL_NETWORK)
         & F.col("id_municipio").isNotNull()
     )
 
 
+def municipal_network_targets(targets: DataFrame) -> DataFrame:
+    return targets.where(measures_municipal_network())
+
+
 def target_of(current: DataFrame, year: int) -> DataFrame:
     """``id_municipio`` and ``meta_<year>`` of the current targets that have a value that year."""
     return current.select("id_municipio", f"meta_{year}").dropna()

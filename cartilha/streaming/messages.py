@@ -142,8 +142,10 @@ class TargetRevisions(MessageConsumer):
     def accept(self, messages: DataFrame) -> None:
         municipal = messages.where(F.col("rede") == NETWORK_NAMES[MUNICIPAL_NETWORK])
         revisions = municipal.withColumnRenamed("meta", "meta_alfabetizacao")
-        order = ["safra", "recebido_em", "id_mensagem"]
-        self.targets.merge(revisions, lambda rows: greatest_per_key(rows, self.targets.key, order))
+        self.targets.merge(revisions, self.prevailing)
+
+    def prevailing(self, candidates: DataFrame) -> DataFrame:
+        return greatest_per_key(candidates, self.targets.key, ["safra", "recebido_em", "id_mensagem"])
 
     def read(self) -> DataFrame:
         return self.targets.read().drop("recebido_em")

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartilha.plans.gold.build import features_with_verdicts
 from cartilha.sources.lake import Lake
 from cartilha.sources.readers import FolderSource
 from cartilha.streaming.consumer import Consumer
+from cartilha.streaming.corrected_layer import CorrectedLayer
 from cartilha.streaming.landing import EventLanding, FeedMonitor
 from cartilha.streaming.live_rates import LiveRates
 from cartilha.streaming.messages import MessageParsing, TargetRevisions
@@ -70,3 +72,10 @@ def stream_target_revisions(
 ) -> DataFrame:
     """Keep the long table of municipal targets current as revision messages arrive."""
     return _backfill(spark, data_dir, lake, TargetRevisions, "mensagens_metas")
+
+
+def stream_gold_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Carry all three correction feeds through the refined layer into the analytical tables."""
+    raw, lake = FolderSource(spark, data_dir), lake or Lake.scratch(spark)
+    CorrectedLayer(raw, lake, data_dir).refresh(lambda job, feed: job.backfill(raw.path(feed)))
+    return features_with_verdicts(lake)

@@ -6,8 +6,10 @@ Measures are multiples of a quarter, so that their sums are exact in any order.
 import json
 import random
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from cartilha.domain import LEVEL_COLUMNS
+from cartilha.plans.gold.tables import SOCIAL_FIGURES
 from tests.builders import TARGET_YEARS, TOWN, day, message
 
 TOWNS = [f"{state}0000{number}" for state in (35, 11, 29, 53) for number in range(1, 7)]
@@ -119,6 +121,30 @@ class Dice(random.Random):
         broken = [None, "", "  ", body[:-1], f"[{body}]", "null", body + body]
         return message(number, self.mostly([body], broken), self.choice([0, 0, 1, 40, 70]))
 
+    def census_record(self, number: int) -> dict:
+        counts = ("matriculas", "docentes", "docentes_formados")
+        return {
+            "id_registro": number,
+            "ano": self.mostly([2023, 2024], ODD_YEARS),
+            "id_escola": self.mostly([f"{self.randrange(60):03}"], [None]),
+            "id_municipio": self.town(),
+            "rede": self.mostly(["3", "3", "2"], ODD_NETWORKS),
+            "localizacao": self.mostly(["urbana", "rural"], [None, "Rural", ""]),
+            **{name: self.mostly([self.randrange(9)], [None, 0, -1]) for name in counts},
+            "recursos": self.choice([None, [], [None], ["reforco"] * 2, ["quadra", None, "reforco"]]),
+        }
+
+    def social_release(self, number: int) -> dict:
+        new_year = datetime(self.choice([2023, 2024, 2025]), 1, 1)
+        return {
+            "id_registro": number,
+            "id_municipio": self.town(),
+            "ano": self.mostly([2022, 2023, 2024], ODD_YEARS),
+            "indicador": self.mostly(SOCIAL_FIGURES, [None, "POPULACAO", "area_km2"]),
+            "valor": self.rate(),
+            "divulgado_em": new_year + timedelta(microseconds=self.choice([-1, 0, 10**13])),
+        }
+
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     dice = Dice(seed)
@@ -144,4 +170,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "eventos_indicador": dice.rows(lambda n: dice.event(n, dice.result(n)), 150),
         "eventos_aluno": dice.rows(lambda n: dice.event(n, dice.student(n)), 400),
         "mensagens_metas": dice.rows(dice.message, 200),
+        "censo_escolar": dice.rows(dice.census_record, 200),
+        "indicadores_sociais": dice.rows(dice.social_release, 400),
     }

@@ -52,6 +52,8 @@ SCHEMAS = {
     "eventos_indicador": schemas.RESULT_EVENTS,
     "eventos_aluno": schemas.STUDENT_EVENTS,
     "mensagens_metas": schemas.TARGET_MESSAGES,
+    "censo_escolar": schemas.SCHOOL_CENSUS,
+    "indicadores_sociais": schemas.SOCIAL_INDICATORS,
 }
 
 

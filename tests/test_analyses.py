@@ -2,6 +2,7 @@
 
 import csv
 import json
+import logging
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,11 @@ from cartilha.plans.gold import queries as gold
 from cartilha.plans.privacy import queries as privacy
 from cartilha.plans.privacy.classification import STUDENT_CLASSES, Sensitivity, release
 from cartilha.plans.profiling import queries as profiling
+from cartilha.plans.profiling.structure import storage_footprint
 from cartilha.registry import QUERIES, equivalent_sql
+from cartilha.sources.readers import FolderSource
 from cartilha.sources.schemas import RAW_TABLES
-from tests.builders import OTHER_TOWN, TOWN, result, sound_tables, student, target
+from tests.builders import OTHER_TOWN, TOWN, result, sound_tables, student, target, write_rows
 from tests.comparison import rows_of, run_sql
 
 
@@ -171,3 +174,36 @@ def test_repeated_rows_and_absentees_do_not_make_a_small_school_safe(spark, make
         ("safe", 10, 100.0, 750.0),
         ("small", 9, None, None),
     ]
+
+
+def test_the_footprint_counts_files_without_rows(spark, tmp_path):
+    for name, sizes in {"sparse": [0, 2, 0], "empty": [0]}.items():
+        for number, size in enumerate(sizes):
+            write_rows(tmp_path / name / f"{number}.parquet", "alunos", [student(1)] * size)
+    stored = {f.name: sum(part.stat().st_size for part in f.iterdir()) for f in tmp_path.iterdir()}
+    footprint = storage_footprint(FolderSource(spark, str(tmp_path)), list(stored))
+    assert rows_of(footprint.drop("bytes_per_row")) == [
+        ("empty", 1, 1, stored["empty"], 0),
+        ("sparse", 3, 3, stored["sparse"], 2),
+    ]
+
+
+def test_the_scanned_volume_is_that_of_the_files_opened(spark, lake, sound_data, caplog):
+    volumes = {row[0]: row[1:] for row in queries.analysis_scan_volume(spark, sound_data, lake).collect()}
+    folder = Path(lake.path("silver", "fatos", "fato_aluno"))
+    whole, one_year = (sum(f.stat().st_size for f in folder.glob(f"{y}/*.parquet")) for y in ("*", "*2024"))
+    assert volumes["score_band_distribution"] == ("fato_aluno", 18, 6, whole, one_year)
+    assert {name: figures[:3] for name, figures in volumes.items() if figures[3] == figures[4]} == {
+        "attainment_by_region": ("meta_vs_resultado", 6, 3),
+        "farthest_from_target": ("meta_vs_resultado", 6, 3),
+        "quarantine_by_reason": ("quarentena", 0, 0),
+        "state_rate_change": ("fato_indicador_municipio", 6, 6),
+    }
+    with caplog.at_level(logging.INFO, "cartilha"):
+        export_analyses(spark, lake, lake.path("exports"), ["score_band_distribution"])
+    assert f"{one_year / 1e6:.3f} MB scanned" in caplog.text
+
+
+def test_school_ids_are_released_in_the_folder_of_their_class(spark, lake, sound_data):
+    privacy.school_aggregate_release(spark, sound_data, lake)
+    assert [path.parent.name for path in Path(lake.path("release")).glob("*/*")] == ["pseudonymous"]

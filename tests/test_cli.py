@@ -1,8 +1,10 @@
+import re
 from pathlib import Path
 
 import pytest
 
 from cartilha.cli.main import main
+from cartilha.plans.gold.features import GRAIN
 from cartilha.plans.gold.tables import FEATURES
 from cartilha.plans.silver.tables import STUDENTS
 from cartilha.registry import QUERIES
@@ -57,6 +59,29 @@ def test_a_shut_gate_fails_the_command_and_names_the_rules(run, lake, make_data,
     assert run("quality") == 0
 
 
+def test_a_repair_reaches_the_refined_and_the_analytical_layer(run, lake, make_data):
+    students = [student("sound"), student("contradictory", 700.0, alfabetizado="1")]
+    data = make_data(**sound_tables() | {"alunos": students})
+    assert [run("ingest", "--source", data), run("silver"), run("quality")] == [0, 0, 1]
+    assert [run("repair", "--source", data), run("quality")] == [0, 0]
+    assert rows_of(lake.catalog(SILVER).table(STUDENTS.name), "id_aluno") == [("sound",)]
+    assert run("gold") == 0
+    assert sum(row.students for row in lake.read(FEATURES).collect()) == 1
+    report = max(Path(lake.path("quality", "reports")).glob("*.md")).read_text()
+    assert re.search(rf"Checked folder {lake.path(SILVER)} against .* at [\d :-]+ UTC", report)
+
+
+def test_a_feed_reaches_the_analytical_layer_and_is_compacted(spark, run, loaded_lake, tmp_path):
+    inbox, question = tmp_path / "inbox", tmp_path / "question.sql"
+    correction = event(1, result(TOWN, 10.0), 0)
+    write_rows(inbox / "eventos_indicador" / "0.parquet", "eventos_indicador", [correction])
+    assert [run("correct", "--inbox", inbox), run("compact", "correct")] == [0, 0]
+    assert (TOWN, 2024, 10.0) in rows_of(loaded_lake.read(FEATURES), *GRAIN, "taxa_alfabetizacao")
+    question.write_text("SELECT count_if(atingiu_meta) FROM meta_vs_resultado")
+    assert run("sql", question, "--corrected", "--output", tmp_path / "met") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "met"))) == [(1,)]
+
+
 def test_corrections_reach_the_lake_as_a_stream_and_by_month(spark, run, loaded_lake, tmp_path):
     inbox = tmp_path / "inbox"
     write_rows(inbox / "0.parquet", "eventos_indicador", [event(1, result(TOWN, 99.0), 0)])

@@ -70,6 +70,25 @@ def test_an_outside_source_helps_only_with_what_it_knew_beforehand(spark, refine
     assert enriched < 0.1 * mean_error(rows.baseline_rate, rows.taxa_2024)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_census_and_social_figures_improve_the_forecast(spark, data_root, scale):
+    rows = queries.enriched_rate_forecast(spark, str(data_root / scale)).toPandas()
+    assert rows.id_municipio.is_unique and rows.predicted_rate.between(0, 100).all()
+    enriched = mean_error(rows.predicted_rate, rows.taxa_2024)
+    assert enriched < mean_error(rows.baseline_rate, rows.taxa_2024)
+    assert enriched < mean_error(rows.taxa_2023, rows.taxa_2024)
+
+
+def test_a_source_of_pure_noise_does_no_harm(spark, medium_data):
+    refinery = Refinery.of(spark, medium_data)
+    results, students = refinery.results(located=False), refinery.students(located=False)
+    noise = ((F.xxhash64("id_municipio", F.lit(n)) % 100).alias(f"noise{n}") for n in range(8))
+    sources = {"junk": results.select("id_municipio", "ano", *noise)}
+    rows = forecast_with_sources(results, students, sources).toPandas()
+    enriched = mean_error(rows.predicted_rate, rows.taxa_2024)
+    assert enriched <= 1.005 * mean_error(rows.baseline_rate, rows.taxa_2024)
+
+
 def test_risk_ranks_those_who_missed_first_and_is_calibrated(spark, lake, medium_data):
     scored = queries.target_miss_risk(spark, medium_data, lake).toPandas()
     missed, met = scored.risk[scored.missed].to_numpy(), scored.risk[~scored.missed].to_numpy()

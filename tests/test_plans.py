@@ -4,15 +4,19 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartilha.operators import joins
+from cartilha.plans.analyses.headline import score_band_distribution
 from cartilha.plans.silver.integration import integrate
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.plans.silver.tables import PARTITIONED_STUDENTS, STUDENTS
 from cartilha.registry import QUERIES
-from tests.builders import target
+from cartilha.sources.readers import FolderSource
+from cartilha.sources.scratch import materialize
+from cartilha.streaming.live_rates import LiveRates
+from tests.builders import event, student, target
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -28,6 +32,20 @@ def plan(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def written_plans(plan, monkeypatch) -> list[str]:
+    """Collects the plan of every Parquet write, with broadcasts off."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 def scans_of(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}" in line]
 
@@ -96,3 +114,29 @@ def test_a_hot_municipality_is_spread_when_targets_are_too_large_to_broadcast(
     by_task = Counter(integration.select(F.spark_partition_id(), "situacao_meta").collect())
     assert {situation for _, situation in by_task} == {"comparavel"}
     assert by_task.total() == 60_000 and max(by_task.values()) < 60_000 / 4
+
+
+def test_the_stored_band_analysis_opens_one_year(spark, lake, sound_data, plan):
+    stored = lake.write(STUDENTS, Refinery.of(spark, sound_data).students())
+    assert re.search(r"PartitionFilters: \[[^]]*= 2024\)", plan(score_band_distribution(stored)))
+
+
+def test_screening_joins_the_students_once_for_both_outputs(spark, sound_data, written_plans):
+    QUERIES["student_row_screening"](spark, sound_data)
+    wide = [one for one in written_plans if any("caderno" in scan for scan in scans_of(one, "alunos"))]
+    assert [one.count("SortMergeJoin") for one in wide] == [2]
+
+
+def test_a_batch_of_live_rates_scans_the_starting_sums_once_and_never_shuffles_them(
+    spark, lake, make_data, written_plans
+):
+    raw = FolderSource(spark, make_data(alunos=[student(1)], eventos_aluno=[event(1, student(1), 0)]))
+    job = LiveRates(lake)
+    job.seed(raw)
+    batch = materialize(job.prepare(spark.read.schema(job.feed).parquet(raw.path("eventos_aluno"))))
+    job.process(batch, 0)
+    (lines,) = (one.splitlines() for one in written_plans if "/starting_sums" in one)
+    (at,) = (n for n, line in enumerate(lines) if "/starting_sums" in line)
+    join = max(n for n in range(at) if "Join" in lines[n])
+    assert "Bucketed: true" in lines[at] and "SortMergeJoin" in lines[join]
+    assert not any("Exchange" in line for line in lines[join:at])

@@ -1,11 +1,12 @@
 import logging
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from cartilha.plans.bronze.discovery import catalog_bronze
 from cartilha.plans.silver import tables
-from cartilha.plans.silver.build import build_silver, reload_students, store_missing
+from cartilha.plans.silver.build import bring_up_to_date, build_silver, reload_students
 from cartilha.plans.silver.facts import refine_municipal_results
 from cartilha.plans.silver.refinery import Refinery
 from cartilha.plans.silver.targets import MUNICIPALITIES, prevailing_targets
@@ -97,13 +98,21 @@ def test_a_clean_run_empties_the_quarantine_of_the_run_before(refine, lake):
     assert lake.catalog(SILVER).table("quarentena").count() == 0
 
 
-def test_only_missing_and_unfinished_tables_are_made_up_for(refine, lake):
+def test_only_missing_unfinished_and_stale_tables_are_written(refine, lake):
+    def written() -> list[set[str]]:
+        return [set(lake.read(table).inputFiles()) for table in wanted]
+
     wanted = [tables.MUNICIPAL_RESULTS, tables.TERRITORIES]
-    store_missing(refine(municipios=[result(TOWN)]), lake, wanted)
+    first = refine(municipios=[result(TOWN)])
+    bring_up_to_date(first, lake, wanted)
+    before = written()
     Path(lake.path_of(tables.TERRITORIES), "_SUCCESS").unlink()
-    store_missing(refine(municipios=[result(OTHER_TOWN)]), lake, wanted)
-    towns = [lake.read(table).first().id_municipio for table in wanted]
-    assert towns == [TOWN, OTHER_TOWN]
+    bring_up_to_date(first, lake, wanted)
+    assert [old == new for old, new in zip(before, written())] == [True, False]
+
+    bring_up_to_date(refine(municipios=[result(OTHER_TOWN)]), lake, wanted[:1])
+    assert [lake.read(table).first().id_municipio for table in wanted] == [OTHER_TOWN] * 2
+    assert not lake.holds(tables.STUDENTS)
 
 
 def test_reloading_a_year_replaces_all_of_it_and_nothing_else(refine, lake):
@@ -121,6 +130,6 @@ def test_reloading_a_year_replaces_all_of_it_and_nothing_else(refine, lake):
 
 def test_a_year_cannot_be_reloaded_into_an_unpartitioned_table(refine, lake):
     refinery = refine(alunos=[student(1)])
-    lake.write(tables.STUDENTS, refinery.students())
+    lake.write(replace(tables.STUDENTS, partition_by=()), refinery.students())
     with pytest.raises(ValueError, match="not partitioned by year"):
         reload_students(refinery, lake, 2024)

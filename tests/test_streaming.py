@@ -8,6 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartilha.plans.gold.build import build_gold
+from cartilha.plans.gold.tables import GOLD_TABLES
+from cartilha.plans.silver.tables import SILVER_TABLES
 from cartilha.registry import equivalent_sql
 from cartilha.sources import bucketed
 from cartilha.sources.lake import BRONZE
@@ -15,9 +18,20 @@ from cartilha.sources.readers import FolderSource
 from cartilha.sources.scratch import shared_folder
 from cartilha.streaming import queries
 from cartilha.streaming.consumer import Inbox
+from cartilha.streaming.corrected_layer import CorrectedLayer
 from cartilha.streaming.jobs import JOBS
 from tests.awkward import awkward_tables
-from tests.builders import OTHER_TOWN, TOWN, event, message, result, student, target, write_rows
+from tests.builders import (
+    OTHER_TOWN,
+    THIRD_TOWN,
+    TOWN,
+    event,
+    message,
+    result,
+    student,
+    target,
+    write_rows,
+)
 from tests.comparison import assert_matches_sql, rows_of
 
 # For each job: its query, its feed, and the last thing that it writes in a batch.
@@ -101,6 +115,58 @@ def test_a_move_takes_back_what_the_student_had_added(spark, make_data, deliver)
     assert set(Path(shared_folder(spark)).glob("*")) == before
 
 
+def test_weights_of_any_size_count_and_leave_no_trace_when_taken_back(make_data, deliver):
+    data = make_data(alunos=[student(1, 800.0, peso_aluno=1e-19), student(2, 700.0, peso_aluno=3e-19)])
+    weights = {3: (800.0, 1.7e308), 4: (700.0, 1.7e308), 5: (800.0, 1e20), 6: (700.0, 5e-324)}
+    arrivals = [event(n, student(n, score, peso_aluno=w), 1) for n, (score, w) in weights.items()]
+    assert deliver("rates", data, *arrivals).read().first().taxa_alfabetizacao == pytest.approx(50)
+    removals = [event(10 + n, student(n), 2, operacao="delete") for n in (3, 4, 5)]
+    assert deliver("rates", data, *removals).read().first().taxa_alfabetizacao == pytest.approx(25)
+
+
+def test_the_corrected_layer_equals_a_build_from_corrected_tables(spark, lake, make_data, refine):
+    def revision(number: int, town: str, year: int) -> dict:
+        fields = {"id_municipio": town, "rede": "Municipal", "safra": 2023, "ano_meta": year}
+        return message(number, json.dumps(fields | {"meta": 80}))
+
+    moved, rescored = student(1, id_municipio=OTHER_TOWN), result(TOWN, 70.0, 2025)
+    goals = {"nivel_alfabetizacao": None, "taxa_alfabetizacao": None}
+    raw = FolderSource(
+        spark,
+        make_data(
+            alunos=[student(1), student(1), student(2), student(None)],
+            municipios=[result(TOWN), result(OTHER_TOWN), result(THIRD_TOWN)],
+            metas_municipios=[target(TOWN, **goals)],
+            eventos_aluno=[event(1, moved, 2), event(2, student(2), 1, operacao="delete")] * 2,
+            eventos_indicador=[
+                event(1, rescored, 1),
+                event(2, result(THIRD_TOWN), 1, operacao="delete"),
+                event(3, result(None), 1),
+            ],
+            mensagens_metas=[revision(1, TOWN, 2025), message(2, "{")],
+        ),
+    )
+    rebuilt = refine(
+        alunos=[moved, student(None)],
+        municipios=[result(TOWN), result(OTHER_TOWN), rescored],
+        metas_municipios=[target(TOWN, meta_alfabetizacao_2025=80.0, **goals)],
+    )
+    layer = CorrectedLayer(raw, lake)
+    layer.refresh(lambda job, feed: job.backfill(raw.path(feed), batches=2))
+    for table in SILVER_TABLES:
+        assert rows_of(layer.read(table)) == rows_of(rebuilt.read(table))
+    jobs = layer.students, layer.results, layer.targets
+    kept = [(job.landed.read().count(), job.quarantine.read().count()) for job in jobs]
+    assert kept == [(2, 0), (3, 1), (2, 1)]
+
+    refined_files = lake.read(SILVER_TABLES[0]).inputFiles()
+    CorrectedLayer(raw, lake).refresh(lambda job, feed: job.backfill(raw.path(feed), batches=2))
+    assert lake.read(SILVER_TABLES[0]).inputFiles() == refined_files
+    streamed = [rows_of(lake.read(table)) for table in GOLD_TABLES]
+    build_gold(raw, rebuilt, lake)
+    assert streamed == [rows_of(lake.read(table)) for table in GOLD_TABLES]
+
+
 def test_a_changed_verdict_is_withdrawn_when_it_is_undone(make_data, deliver):
     data = make_data(municipios=[result(TOWN, 50.0)], metas_municipios=[target(TOWN, 60.0)])
     turned = deliver("verdicts", data, event(1, result(TOWN, 60.0), 1)).read()
