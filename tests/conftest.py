@@ -29,6 +29,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.driver.extraJavaOptions", SHORT_RUN_OPTIONS)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -1,16 +1,11 @@
 """Results must not change when executors are lost, and their shuffle output with them."""
 
-from concurrent.futures import ThreadPoolExecutor, wait
-
 import pytest
 
 from cartilha.operators import joins
 from cartilha.registry import QUERIES
 from tests.comparison import assert_same_rows, to_arrow
-
-SECONDS_BETWEEN_LOSSES = 0.5
-# Spark gives up on a stage at its fourth failure in a row.
-LOSSES = 3
+from tests.executors import despite_losses
 
 
 @pytest.mark.parametrize(
@@ -20,11 +15,5 @@ def test_losing_shuffle_output_changes_nothing(spark, awkward_data, configure, m
     expected = to_arrow(QUERIES[name](spark, awkward_data))
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-
-    with ThreadPoolExecutor(1) as pool:
-        run = pool.submit(lambda: to_arrow(QUERIES[name](spark, awkward_data)))
-        for _ in range(LOSSES):
-            wait([run], SECONDS_BETWEEN_LOSSES)
-            outputs.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
-    assert_same_rows(run.result(), expected)
+    found = despite_losses(spark, lambda: to_arrow(QUERIES[name](spark, awkward_data)))
+    assert_same_rows(found, expected)
