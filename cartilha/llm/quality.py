@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.functions.measures import weighted_mean
 from cartilha.llm.documents import SYMBOL, WORD, apply_decisions, fingerprint, long_column
 from cartilha.operators.frames import named
 from cartilha.operators.joins import look_up
@@ -19,6 +20,7 @@ BLOCKED_ABOVE = 0.5
 CERTAINTY = 2.0
 # The prior weighs as much as this many documents, at least and at most.
 PRIOR_STRENGTH = (2.0, 1000.0)
+TELLING_HOST_SIZE = 10
 
 
 def base_failed() -> Column:
@@ -121,13 +123,16 @@ def beta_priors(counts: DataFrame) -> DataFrame:
     """Per ``rule``: the ``mean`` and ``strength`` (alpha + beta) of the hosts' true failure rates.
 
     They follow from the beta-binomial moments: what the observed rates vary beyond sampling noise
-    is the variance of the prior. Hosts weigh alike, so that a huge one does not set the norm.
+    is the variance of the prior. Tiny hosts, which are mostly noise, weigh little. All larger ones
+    weigh about alike, so that a huge one does not set the norm.
     """
-    rate = F.col("failures") / F.col("documents")
+    size = F.col("documents")
+    rate, weight = F.col("failures") / size, (size / (size + TELLING_HOST_SIZE)) ** 2
+    observed, noise = weighted_mean(rate, weight), weighted_mean(1 / size, weight)
+    variance = weighted_mean(rate**2, weight) - observed**2
     # Half a failure and half a pass keep the mean off 0 and 1, where nothing would be uncertain.
-    mean = (F.avg(rate) * F.sum("documents") + 0.5) / (F.sum("documents") + 1)
-    noise = F.avg(1 / F.col("documents"))
-    correlation = F.try_divide(F.var_pop(rate) / (mean * (1 - mean)) - noise, 1 - noise)
+    mean = (observed * F.sum(size) + 0.5) / (F.sum(size) + 1)
+    correlation = F.try_divide(variance / (mean * (1 - mean)) - noise, 1 - noise)
     weakest, strongest = PRIOR_STRENGTH
     strength = 1 / F.greatest(correlation, F.lit(1 / (strongest + 1))) - 1
     prior = named(mean=mean, strength=F.greatest(strength, F.lit(weakest)))
