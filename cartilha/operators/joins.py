@@ -39,14 +39,28 @@ def look_up(
 ) -> DataFrame:
     """An inner, left, semi or anti join of rows that may pile up on a few keys.
 
-    A small lookup is broadcast. Otherwise one scan of the keys finds the hot ones, whose rows are
-    salted over many tasks, each of which gets a copy of just those keys' lookup rows. A table
-    of ``counts``, with the ``count`` of rows for at least the frequent keys, spares that scan.
+    A small lookup is broadcast, and any other goes through ``salted_join``.
     """
+    if not is_small(lookup):
+        return salted_join(rows, lookup, key, how, nulls_match, counts)
     join = join_null_safe if nulls_match else type(rows).join
-    if is_small(lookup):
-        return join(rows, F.broadcast(lookup), list(key), how)
+    return join(rows, F.broadcast(lookup), list(key), how)
 
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """A join that spreads the rows of hot keys over many tasks, each with a copy of their lookup.
+
+    One scan of the keys finds the hot ones. A table of ``counts``, with the ``count`` of rows for
+    at least the frequent keys, spares that scan.
+    """
+    join = join_null_safe if nulls_match else type(rows).join
     hashed = F.xxhash64(*key)
     if counts is None:
         (hot,) = rows.select(hashed.alias("key")).freqItems(["key"], HOT_SHARE).first()
