@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import (
-    MEGABYTE,
     Columns,
     bounds_of,
     columns_of,
@@ -33,6 +32,7 @@ THRESHOLD = 0.95
 RECALL = 0.995
 TILE_VECTORS = 512
 VECTORS_PER_TASK = 20_000
+VECTORS_AT_ONCE = 2048
 SEED = 1
 
 
@@ -84,9 +84,8 @@ def _tiles(distinct: DataFrame, codes: ProductCodes, tile_vectors: int) -> DataF
     Filters are joined as bare numbers, and vectors follow only where there is something to compare.
     A crowded filter is cut into parts, and a tile is a pair of parts from ``low`` to ``high``.
     """
-    postings = materialize(
-        map_batches(distinct, lambda columns: _decode(columns, codes), "node long, filter long", MEGABYTE)
-    )
+    passed = map_batches(distinct, lambda batch: _decode(batch, codes), "node long, filter long")
+    postings = materialize(passed)
     parts = F.ceil(F.col("count") / tile_vectors).alias("parts")
     shared = materialize(postings.groupBy("filter").count().where("count > 1").select("*", parts))
     total = shared.agg(F.sum(F.col("count") * F.col("parts"))).first()[0] or 1
@@ -120,9 +119,10 @@ def _decode(columns: Columns, codes: ProductCodes) -> Columns:
     lengths, nodes, filters = columns["vector"].value_lengths().to_numpy(), [], []
     for length in np.unique(lengths):
         alike = np.flatnonzero(lengths == length)
-        rows, passed = codes.filters(_matrix(columns["vector"], alike))
-        nodes.append(columns["node"].to_numpy()[alike[rows]])
-        filters.append(passed)
+        for some in np.array_split(alike, math.ceil(len(alike) / VECTORS_AT_ONCE)):
+            rows, passed = codes.filters(_matrix(columns["vector"], some))
+            nodes.append(columns["node"].to_numpy()[some[rows]])
+            filters.append(passed)
     return {"node": np.concatenate(nodes), "filter": np.concatenate(filters)}
 
 

@@ -38,6 +38,7 @@ PROBE_GROWTH = 64
 # Large groups and long posting lists are split into parts of about these sizes.
 SETS_PER_CELL = 64
 CELLS_PER_TILE = 256
+_ROW = ["row", "doc_id", "fingerprint", "size"]
 
 
 class Similarity(NamedTuple):
@@ -76,9 +77,9 @@ def jaccard_components(
 
     firsts = materialize(comparable.groupBy("digest").agg(F.min("row").alias("node")))
     nodes = look_up(comparable, firsts, ["digest"], "inner")
-    members = materialize(nodes.where("row = node").select("node", "group", "size", "shared", *BITS))
+    members = nodes.where("row = node").select("node", "group", "size", "shared", *BITS)
     sets = comparable.select(F.col("row").alias("node"), "size", "shingles", "prefix")
-    components = _connect(members, sets, similarity)
+    components = _connect(materialize(members), sets, similarity)
 
     placed = materialize(relabel(nodes.select(*_ROW, "node"), "node", components))
     order = F.struct(F.isnull("doc_id"), "doc_id", "fingerprint", "row")
@@ -97,9 +98,6 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return apply_decisions(docs, jaccard_components(docs, **options), F.col("kept"), "text")
 
 
-_ROW = ["row", "doc_id", "fingerprint", "size"]
-
-
 def _shingled(docs: DataFrame, width: int, similarity: Similarity, block_bytes: int) -> DataFrame:
     """A stored, numbered ``row`` for each document, as ``_describe`` gives it."""
     blocks = Blocks(docs.select(long_column(), fingerprint("text"), text_column()), block_bytes)
@@ -147,6 +145,7 @@ def _describe(block: Block, width: int, similarity: Similarity) -> Columns:
     shingles = shingles[needed][np.lexsort((levels[needed], text))].view(np.int64)
     bounds = bounds_of(np.bincount(text, minlength=texts))
 
+    prefixes = shingles[ranges(bounds[:-1], prefix_lengths)]
     digests, groups = [None] * texts, [None] * texts
     for row in np.flatnonzero(prefix_lengths):
         own, counts = shingles[bounds[row] : bounds[row + 1]], [sizes[row], shared[row]]
@@ -161,7 +160,7 @@ def _describe(block: Block, width: int, similarity: Similarity) -> Columns:
         "size": sizes,
         "shared": shared,
         "shingles": cut_lists(shingles, bounds),
-        "prefix": cut_lists(shingles[ranges(bounds[:-1], prefix_lengths)], bounds_of(prefix_lengths)),
+        "prefix": cut_lists(prefixes, bounds_of(prefix_lengths)),
         "digest": digests,
         "group": groups,
         **dict(zip(BITS, bitmaps)),
@@ -218,11 +217,12 @@ def _stars(members: DataFrame, postings: DataFrame, similarity: Similarity) -> D
     its posting lists, which is the one with the smallest share of shingles of its own.
     """
     rank = F.struct(F.col("unshared") / F.col("size"), "leader", "size")
-    centres = postings.groupBy("shingle").agg(F.min(rank).alias("centre"))
+    centres = materialize(postings.groupBy("shingle").agg(F.min(rank).alias("centre")))
     size, other = F.col("size"), F.col("centre.size")
     between = (
-        postings.join(centres, "shingle")
-        .where(F.expr("leader != centre.leader") & similarity.reached(F.least(size, other), size, other))
+        salted_join(postings, centres, ["shingle"], "inner")
+        .where("leader != centre.leader")
+        .where(similarity.reached(F.least(size, other), size, other))
         .groupBy(F.col("leader").alias("a"))
         .agg(F.min("centre")["leader"].alias("b"))
     )
@@ -245,7 +245,7 @@ def _contested(placed: DataFrame, postings: DataFrame) -> DataFrame:
     one of them. ``all`` and ``any`` are the bits that are set in all and in any of a cell's sets.
     """
     bitmaps = named(all=F.array(*map(F.bit_and, BITS)), any=F.array(*map(F.bit_or, BITS)))
-    cells = materialize(placed.groupBy("cell").agg(*bitmaps).withColumn("leader", F.col("cell.leader")))
+    cells = materialize(placed.groupBy("cell").agg(*bitmaps).select("*", "cell.leader"))
     listed = look_up(postings, cells, ["leader"], "inner")
     shares = listed.groupBy("shingle", "cell.component").agg(F.count("*").alias("cells"))
     shingles = shares.groupBy("shingle").agg(
@@ -308,10 +308,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     if pairs.isEmpty():
         return pairs
     for side in ("a", "b"):
-        own = sets.select(F.col("node").alias(side), F.struct("size", "shingles").alias(f"set_{side}"))
+        whole = F.struct("size", "shingles").alias(f"set_{side}")
+        own = sets.select(F.col("node").alias(side), whole)
         if is_small(pairs):
             own = own.join(F.broadcast(pairs), side, "left_semi")
-        joined = joined.join(own, side)
+        # Similar sets compress so well that the size of their files says nothing about a broadcast.
+        own, partners = own.hint("merge"), pairs.groupBy(side).count()
+        joined = salted_join(joined, own, [side], "inner", counts=partners)
     overlap = F.size(F.array_intersect("set_a.shingles", "set_b.shingles")).cast("long")
     # Stored first, or the optimizer would intersect the sets once for each use in the condition.
     sizes = named(overlap=overlap, size=F.col("set_a.size"), other=F.col("set_b.size"))
