@@ -130,7 +130,8 @@ def _gap(left: Stretch, right: Stretch, target: list[int], source: list[int]) ->
     for edits, reach in zip(range(MAX_GAP_EDITS + 1), _wavefronts(target, source, *spans)):
         if reach.get(source_length - length) == length:
             matches = max(length, source_length) - edits
-            return Stretch(left.end, right.start, left.source_end, right.source_start, matches, edits)
+            source_span = left.source_end, right.source_start
+            return Stretch(left.end, right.start, *source_span, matches, edits)
     return None
 
 
@@ -140,14 +141,15 @@ def _extended(stretch: Stretch, target: list[int], source: list[int], penalty: f
         for edits, reach in zip(count(), _wavefronts(target, source, *spans)):
             for shift, words in reach.items():
                 matches = words + max(shift, 0) - edits
-                if matches - penalty * edits > best_score:
-                    best, best_score = (words, words + shift, matches, edits), matches - penalty * edits
+                if (score := matches - penalty * edits) > best_score:
+                    best, best_score = (words, words + shift, matches, edits), score
             if edits >= best[3] + PATIENCE:
                 break
         return best
 
     start, end, source_start, source_end, _, _ = stretch
-    back, source_back, *before = best_extension(range(start - 1, -1, -1), range(source_start - 1, -1, -1))
+    backwards = range(start - 1, -1, -1), range(source_start - 1, -1, -1)
+    back, source_back, *before = best_extension(*backwards)
     on, source_on, *after = best_extension(range(end, len(target)), range(source_end, len(source)))
     return _joined(
         Stretch(start - back, start, source_start - source_back, source_start, *before),
@@ -159,7 +161,7 @@ def _extended(stretch: Stretch, target: list[int], source: list[int], penalty: f
 def _wavefronts(
     target: list[int], source: list[int], span: range, source_span: range
 ) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2... edits: how many words of the span can be aligned, by diagonal (Ukkonen, 1985)."""
+    """For 0, 1, 2... edits: how many words of the span align, by diagonal (Ukkonen, 1985)."""
     starts, length, source_length = {0: 0}, len(span), len(source_span)
     while starts:
         reach = {}

@@ -2,7 +2,7 @@
 
 P(word | history) = P(class | two classes before) * P(word | class). Classes come from exchange
 clustering, which moves a word to the class where it raises the class bigram likelihood most. The
-most frequent words shape the classes, so they are moved one at a time until none moves. A rarer word
+most frequent words shape the classes, so they are moved one by one until none moves. A rarer word
 hardly changes a class, so all others are moved at once, on the shards that hold their counts.
 
 Every count covers all training documents, and every word has its own count and class. Only tables
@@ -206,6 +206,10 @@ def _tokenize(columns: Columns) -> Columns:
     }
 
 
+def _words(block: Block) -> np.ndarray:
+    return block.columns["words"].to_numpy()
+
+
 def _word_counts(block: Block) -> tuple[np.ndarray, pa.Array]:
     tokens = _Tokens(block)
     counts = np.bincount(tokens.codes[tokens.training], minlength=len(tokens.words))
@@ -238,26 +242,28 @@ def _count_ngrams(
     return np.bincount(cells, counts, np.prod(shape)).astype(float).reshape(shape)
 
 
-def _cluster_frequent_words(blocks: Blocks, vocabulary: DataFrame, clustering: Clustering) -> _Labels:
+def _cluster_frequent_words(
+    blocks: Blocks, vocabulary: DataFrame, clustering: Clustering
+) -> _Labels:
     ranked = vocabulary.where(F.col("word") != END_HASH).orderBy(F.desc("count"), "word")
     top = [word for word, _ in ranked.limit(clustering.frequent_words).collect()]
     words = np.array([END_HASH, *top], np.int64).view(np.uint64)
     order = np.argsort(words)
     ranks = _Labels(words[order], np.append(END, RARE + 1 + np.arange(len(top)))[order])
     shape = (len(top) + RARE + 1,) * 2
-    bigrams = _count_ngrams(blocks, lambda block: ranks.of(block.columns["words"].to_numpy()), shape)
+    bigrams = _count_ngrams(blocks, lambda block: ranks.of(_words(block)), shape)
     return _Labels(ranks.words, exchange(bigrams, clustering.classes)[ranks.labels])
 
 
 def _lexemes(block: Block) -> np.ndarray:
     """The count and the class of each word of a block. They were asked for in hash order."""
-    return block.answers(LEXEME)[np.argsort(np.argsort(block.columns["words"].to_numpy()))]
+    return block.answers(LEXEME)[np.argsort(np.argsort(_words(block)))]
 
 
 def _classes(block: Block, frequent: _Labels) -> np.ndarray:
     """The current class of each word of a block. Before the first sweep there is no lexicon."""
     if block.joined is None:
-        return frequent.of(block.columns["words"].to_numpy())
+        return frequent.of(_words(block))
     return _lexemes(block)["group"]
 
 

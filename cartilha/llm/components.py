@@ -63,4 +63,5 @@ def roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = pa.Table.from_batches(batches)
     nodes, ends = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
-    yield pa.record_batch({"node": nodes, "component": nodes[roots(len(nodes), *ends.reshape(2, -1))]})
+    components = nodes[roots(len(nodes), *ends.reshape(2, -1))]
+    yield pa.record_batch({"node": nodes, "component": components})

@@ -1,4 +1,4 @@
-"""A page as a sequence of tokens: the starts and ends of its block elements, and its blocks of text.
+"""A page as a sequence of tokens: the starts and ends of its block elements, and its texts.
 
 A token is a hash of what it is and of its path from the root, so that the same tag or text in two
 roles gives two tokens. Its two lowest bits say which kind it is.
@@ -90,7 +90,8 @@ class Page:
         self._start("", "")
         parts = MARKUP.split(source)
         in_link, skipped, depth = False, None, 0
-        for text, closing, tag, attributes in zip(parts[::5], *(parts[n::5] + [None] for n in (2, 3, 4))):
+        tags = (parts[group::5] + [None] for group in (2, 3, 4))
+        for text, closing, tag, attributes in zip(parts[::5], *tags):
             if text and not depth:
                 self._add_text(text, in_link)
             tag = tag and tag.lower()
@@ -179,7 +180,7 @@ def _read_attributes(attributes: str) -> tuple[str, frozenset[str]]:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     # A name of many words is the slug of a heading, not a kind of element.
     split = (re.findall("[a-z]+", name) for name in names if not name.startswith(DESCRIPTIVE))
-    marks = FURNITURE_WORDS.intersection(word for words in split if len(words) < 4 for word in words)
+    marks = FURNITURE_WORDS & {word for words in split if len(words) < 4 for word in words}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         marks |= {"hidden"}
     return re.sub(r"\d", "", names[0]) if names else "", marks

@@ -165,7 +165,8 @@ def _first_occurrences(data: np.ndarray) -> pa.Array:
     bounds = run_bounds(found["seed"][order])
     first = np.empty_like(order)
     first[order] = np.repeat(order[bounds[:-1]], np.diff(bounds))
-    return entries(FIRST_OCCURRENCE, **{name: found[name][first] for name in FIRST_OCCURRENCE.names})
+    fields = {name: found[name][first] for name in FIRST_OCCURRENCE.names}
+    return entries(FIRST_OCCURRENCE, **fields)
 
 
 def _anchors(block: Block, seeds: _Seeds, matching: Matching) -> np.ndarray:
@@ -226,7 +227,8 @@ def _chain(block: Block, matching: Matching) -> Columns:
         if cut[first.target : last.target + last.length].all():
             continue
         for anchor in chain:
-            cut[anchor.target : anchor.target + anchor.length] |= anchor.length >= matching.min_words
+            if anchor.length >= matching.min_words:
+                cut[anchor.target : anchor.target + anchor.length] = True
         low, high = max(first.source - MARGIN_WORDS, 0), last.source + last.length + MARGIN_WORDS
         pages = list(range(low // PAGE_WORDS, (high - 1) // PAGE_WORDS + 1))
         for name, value in zip(kept, (block.number, row, source, np.ravel(chain), pages)):

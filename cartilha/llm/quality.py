@@ -199,5 +199,5 @@ def _with_a_twin(items: Column, key: Callable[[Column], Column]) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once. Used inside a lambda directly, it would be computed for every element."""
+    """Compute a value once. Used inside a lambda directly, it would be computed per element."""
     return F.transform(F.array(value), body)[0]

@@ -29,7 +29,7 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 class Pass:
-    """The ``logits`` of sequences, given as (step, sequence, input) with a mask of the real steps."""
+    """The ``logits`` of sequences, given as (step, sequence, input) with a mask of real steps."""
 
     def __init__(self, weights: Weights, inputs: np.ndarray, mask: np.ndarray, learn: bool = False):
         self.weights, self.inputs, self._gates = weights, inputs, []

@@ -42,7 +42,7 @@ class ProductCodes(NamedTuple):
         return rows, scramble(scramble(directions + np.uint64(1)) + family).view(np.int64)
 
     def block_scores(self, vectors: np.ndarray, code: int) -> np.ndarray:
-        """Inner products by block, vector and codeword, after a random map onto the code's sphere."""
+        """Inner products by block, vector and codeword, after a random map onto the sphere."""
         random = np.random.default_rng([self.seed, code])
         books = random.normal(size=(self.blocks, BLOCK_DIMENSION, self.codewords))
         books /= np.linalg.norm(books, axis=1, keepdims=True) * math.sqrt(self.blocks)

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Columns, map_batches
 from cartilha.llm.documents import long_column, text_column
-from cartilha.llm.markup import CONTAINER_START, CONTAINERS, END, PROSE, TEXT, Element, Page, kind_of
+from cartilha.llm.markup import (
+    CONTAINER_START,
+    CONTAINERS,
+    END,
+    PROSE,
+    TEXT,
+    Element,
+    Page,
+    kind_of,
+)
 from cartilha.operators.frames import named
 from cartilha.operators.joins import look_up
 from cartilha.sources.scratch import materialize
@@ -33,7 +42,9 @@ MIN_PAGES_IN_ARTICLE = 5
 DOMINANT_SHARE = 2 / 3
 ARTICLE_SHARE = 0.2
 
-PLACEMENTS = "host string, class long, tokens array<long>, data array<long>, slot long, sound boolean"
+PLACEMENTS = (
+    "host string, class long, tokens array<long>, data array<long>, slot long, sound boolean"
+)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -68,18 +79,25 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     located = pages.select(_host(), text_column("html")).dropna()
     schema = "host string, tokens array<long>, sizes array<long>, counts array<int>"
     outlines = materialize(map_batches(located, _outline, schema).distinct())
-    candidates = look_up(outlines.drop("counts"), materialize(_classes(outlines)), ["host"], "inner")
+    classes = materialize(_classes(outlines))
+    candidates = look_up(outlines.drop("counts"), classes, ["host"], "inner")
 
     def constant(name: str) -> Column:
         return F.min(name) == F.max(name)
 
-    summary = named(position=F.min("position"), slot=F.min("slot"), pages=F.count("*"), data=F.avg("data"))
+    summary = named(
+        position=F.min("position"),
+        slot=F.min("slot"),
+        pages=F.count("*"),
+        data=F.avg("data"),
+        valid=F.bool_and("sound") & constant("position") & constant("slot"),
+    )
     tokens = (
         map_batches(candidates, _placements, PLACEMENTS)
         .select("*", F.posexplode("tokens").alias("position", "token"))
         .withColumn("data", F.get("data", "position"))
         .groupBy("host", "class", "token")
-        .agg(*summary, (F.bool_and("sound") & constant("position") & constant("slot")).alias("valid"))
+        .agg(*summary)
     )
     entry = F.struct("token", "class", "position", "slot", "pages", "data")
     return (
@@ -124,11 +142,12 @@ def _classes(outlines: DataFrame) -> DataFrame:
     hosts = materialize(outlines.groupBy("host").agg(F.count("*").alias("host_pages")))
     is_tag = F.col("token").bitwiseAND(3) != TEXT
     support = F.when(is_tag, MIN_TAG_SUPPORT).otherwise(MIN_TEXT_SUPPORT)
+    entries = F.collect_list(F.struct("token", "class", "pages"))
     return (
         look_up(tokens.where(F.col("pages") >= MIN_PAGES), hosts, ["host"], "inner")
         .where(F.col("pages") >= support * F.col("host_pages"))
         .groupBy("host", "class")
-        .agg(*named(tagged=F.bool_or(is_tag), entries=F.collect_list(F.struct("token", "class", "pages"))))
+        .agg(*named(tagged=F.bool_or(is_tag), entries=entries))
         .where("tagged")
         .groupBy("host")
         .agg(F.flatten(F.collect_list("entries")).alias("candidates"))

@@ -22,7 +22,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the classifier to whole texts, sampled from those whose ``doc_id`` has a ``toxic`` label.
 
-    The two limits bound the sample, which is all that leaves the executors. It is drawn by a hash of
+    The two limits bound the sample, which alone leaves the executors. It is drawn by a hash of
     the text, so reruns agree and copies count once. A text or an id with both labels is toxic. Null
     ids, texts and labels are passed over.
     """
@@ -49,7 +49,7 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each document's ``score`` from 0 to 1, and the word at which its worst window starts.
 
-    Every window of every text is read, without a shuffle, and only the text counts. There is one row
+    All windows of every text are read, without a shuffle; only the text counts. There is one row
     per input row; ids may be null or repeat. A text that is null or has no words scores 0.
     """
     # The tables have a fixed number of rows, 16 MB together.

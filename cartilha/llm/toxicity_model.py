@@ -1,4 +1,4 @@
-"""The toxicity classifier: what the recurrent network reads, and how it learns from whole documents.
+"""The toxicity classifier: what the recurrent network reads, and how it learns from whole texts.
 
 A word enters as its own embedding next to the pooled embeddings of its character n-grams, which
 carry over to spellings that were never seen. A text is read in overlapping windows and is as toxic
@@ -31,7 +31,7 @@ SIGNIFICANCE = 16.0
 
 
 class Training(NamedTuple):
-    """Each of the ``rounds`` finds the worst window of every text, then takes ``steps`` on those."""
+    """Each of the ``rounds`` finds every text's worst window, then takes ``steps`` on those."""
 
     rounds: int = 4
     steps: int = 40
@@ -85,7 +85,7 @@ def fit(texts: Sequence[str], labels: Sequence[bool], training: Training) -> Tox
 
 
 class _Batch:
-    """Texts as codes into their distinct words, without case or outer punctuation, and as windows."""
+    """Texts as windows of codes into their distinct words, without case or outer punctuation."""
 
     def __init__(self, texts: pa.Array):
         words = split_words(texts)
@@ -138,7 +138,7 @@ class _Batch:
         return vectors
 
     def worst_windows(self, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
-        """Read all windows, and give the highest logit and its window for each text that has any."""
+        """Read all windows, and give the highest logit and its window for each text with words."""
         vectors, logits = self.vectors(model), np.empty(len(self.window_text), np.float32)
         for start in range(0, len(logits), WINDOWS_AT_ONCE):
             these = slice(start, start + WINDOWS_AT_ONCE)

@@ -67,7 +67,7 @@ def write_warc(
 
     Records are sorted by id across and within shards. Of those with equal payloads the first is a
     response and the others revisit it. Files get temporary names, are renamed once every shard is
-    written, and are then listed in the manifest, which alone makes them an archive. A failed run can
+    written, and then listed in the manifest, which alone makes them an archive. A failed run can
     simply be repeated; a folder that has a manifest is refused.
 
     Null html is an empty payload and a null URL is ``about:blank``. Null ids come last. Rows with
@@ -236,11 +236,16 @@ def _compressed(rows: Iterable[dict], options: ArchiveOptions) -> Iterator[tuple
             fields["WARC-Refers-To-Date"] = options.captured_at
         else:
             block += payload
-        yield row["page_id"], warc_format.compressed_record(fields, block, options.compression_level)
+        record = warc_format.compressed_record(fields, block, options.compression_level)
+        yield row["page_id"], record
 
 
 def _write_shard(
-    uri: str, shard: int, attempt: str, records: Iterator[tuple[int, bytes]], options: ArchiveOptions
+    uri: str,
+    shard: int,
+    attempt: str,
+    records: Iterator[tuple[int, bytes]],
+    options: ArchiveOptions,
 ) -> Iterator[dict]:
     """Write a shard's files under temporary names, and give the manifest entry of each."""
     system, folder = _open(uri)

@@ -10,7 +10,7 @@ from cartilha.llm.arrays import cut_bytes, flat_bytes, hash_strings, scramble
 
 
 class Words(NamedTuple):
-    """Word ``i`` of a batch is ``vocabulary[codes[i]]``, and text ``t`` starts at word ``bounds[t]``.
+    """Word ``i`` of a batch is ``vocabulary[codes[i]]``. Text ``t`` starts at word ``bounds[t]``.
 
     ``starts`` and ``text_starts`` place the words and the texts among the bytes of the batch.
     """

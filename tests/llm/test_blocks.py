@@ -72,7 +72,8 @@ def test_local_components(links):
 
 def test_components_of_a_chain_and_a_star_over_several_rounds(spark):
     links = [*pairwise(range(120)), *((500, n) for n in range(501, 700)), (900, 900)]
-    found = connected_components(frame(spark, links, "a long, b long").select("a", "b"), 25).collect()
+    graph = frame(spark, links, "a long, b long").select("a", "b")
+    found = connected_components(graph, max_links_per_task=25).collect()
     groups = {}
     for node, component in found:
         groups.setdefault(component, set()).add(node)

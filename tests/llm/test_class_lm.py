@@ -35,7 +35,8 @@ ROWS = [
 def scored(spark) -> list:
     clustering = class_lm.Clustering(classes=6, frequent_words=20, sweeps=2)
     docs, held_out = frame(spark, ROWS), F.col("source") == "test"
-    return class_lm.score_with_class_model(docs, held_out, clustering, block_bytes=100_000).collect()
+    scores = class_lm.score_with_class_model(docs, held_out, clustering, block_bytes=100_000)
+    return scores.collect()
 
 
 def test_counts_and_base_scores_equal_a_plain_count(scored):

@@ -28,7 +28,8 @@ def test_links_equal_brute_force_even_in_a_crowd_that_is_split(spark, without_br
 
     rows = frame(spark, list(zip(ids, vectors.tolist())), SCHEMA)
     found = near_duplicate_vectors(rows, recall=1 - 1e-7, tile_vectors=40).collect()
-    assert tally(found, "vec_id", "n_links", "component_id") == Counter(zip(ids, linked.sum(1), components))
+    expected = Counter(zip(ids, linked.sum(1), components))
+    assert tally(found, "vec_id", "n_links", "component_id") == expected
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
@@ -36,7 +37,8 @@ def test_recall_just_above_the_threshold_and_nothing_just_below(spark):
     random = np.random.default_rng(2)
     near, far = unit(random.normal(size=(1000, 64))), unit(random.normal(size=(300, 64)))
     vectors = np.vstack([near, turned(near, 0.950001, random), far, turned(far, 0.949999, random)])
-    found = near_duplicate_vectors(frame(spark, list(enumerate(vectors.tolist())), SCHEMA)).collect()
+    rows = frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    found = near_duplicate_vectors(rows).collect()
     links = np.array([row.n_links for row in sorted(found)])
     assert links[:2000].mean() >= 0.98 and not links[2000:].any()
 
@@ -49,7 +51,8 @@ def test_odd_vectors(spark):
         *[(30, [-3.0])] * 2,
         (None, [5.0]),
     ]
-    assert Counter(map(tuple, near_duplicate_vectors(frame(spark, rows, SCHEMA)).collect())) == Counter(
+    found = near_duplicate_vectors(frame(spark, rows, SCHEMA)).collect()
+    assert Counter(map(tuple, found)) == Counter(
         [
             *((n, 0, n, True) for n in range(12)),
             *[(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), (22, 0, 22, True)],

@@ -42,15 +42,16 @@ def test_the_mix_repeats_rows_as_planned_under_any_partitioning(spark, plan, wit
     docs = frame(spark, ROWS[::-1]).repartition(5)
     mixed = mixing.mix_sources(docs, mixing.cyclic_weights())
     assert mixed.columns == docs.columns
-    assert tally(mixed.collect(), "doc_id") == Counter((r.doc_id,) for r in plan for _ in range(r.times))
+    planned = Counter((row.doc_id,) for row in plan for _ in range(row.times))
+    assert tally(mixed.collect(), "doc_id") == planned
 
 
 def test_quality_raises_the_chance_as_in_weighted_sampling(spark):
-    quality = F.get(F.array(*map(F.lit, [1.0, 4.0, None, float("nan")])), (F.col("doc_id") % 4).cast("int"))
+    quality = F.expr("array(1D, 4D, null, double('nan'))[int(doc_id % 4)]")
     docs = frame(spark, source("a", 8000, 1, 0) + source("unlisted", 2000, 1, 8000))
     plan = mixing.plan_mix(docs, mixing.fixed_weights({"a": 1}), quality, budget_share=0.1)
     taken = Counter(row.doc_id % 4 for row in plan.where("taken > 0").collect())
-    # With keys below t, shares of 1 - exp(-t) and 1 - exp(-4t) are taken: 229 and 771 of 2,000 each.
+    # Keys below t take shares of 1 - exp(-t) and 1 - exp(-4t): 229 and 771 of 2,000 each.
     assert taken == pytest.approx({0: 229, 1: 771}, abs=40) and taken.total() == 1000
 
 

@@ -9,7 +9,7 @@ from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, tally
 
 def test_ids_and_decoded_texts_equal_those_of_the_library(spark):
     draw = random.Random(1)
-    parts = [" ", " ", "  ", " " * 19, "▁", "\n", "\r", ";", "the", "ing", "é", "𝔘", "<s>", "<0x41>", "7"]
+    parts = [*"  ▁\n\r;é𝔘7", "  ", " " * 19, "the", "ing", "<s>", "<0x41>"]
     texts = ["".join(draw.choices(parts, k=n % 25)) for n in range(1500)]
     texts += [" ".join(prose(1, 60_000)), "x" * 50_000, " " * 5000]
     rows = [(n, text, None) for n, text in enumerate(texts)] + ODD_DOCUMENTS
@@ -21,11 +21,13 @@ def test_ids_and_decoded_texts_equal_those_of_the_library(spark):
         expected[doc_id, len(ids), tuple(ids), library.decode(ids)] += 1
     found = encoded.collect()
     assert Counter((n, size, tuple(ids), text) for n, size, ids, text in found) == expected
-    assert Counter(map(tuple, pieces.decode(encoded).collect())) == tally(found, "doc_id", "decoded")
+    decoded = pieces.decode(encoded).collect()
+    assert tally(decoded, "doc_id", "decoded") == tally(found, "doc_id", "decoded")
 
 
 def test_missing_ids_decode_to_nothing(spark):
-    rows = frame(spark, [(1, None), (2, []), (None, [1, None, 2])], "doc_id long, token_ids array<int>")
+    ids = [(1, None), (2, []), (None, [1, None, 2])]
+    rows = frame(spark, ids, "doc_id long, token_ids array<int>")
     assert set(pieces.decode(rows).collect()) == {(1, ""), (2, ""), (None, "")}
 
 

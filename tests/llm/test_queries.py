@@ -47,7 +47,8 @@ def test_the_archive_holds_every_page(spark, medium_data):
 
 
 def test_quality_keeps_what_is_labelled_good(spark, medium_data, texts):
-    judged, good = queries.host_quality(spark, medium_data).collect(), column(medium_data, "labels", "quality")
+    judged = queries.host_quality(spark, medium_data).collect()
+    good = column(medium_data, "labels", "quality")
     assert tally(judged, "doc_id", *SIGNALS) == Counter((n, *signals(t)) for n, t in texts.items())
     assert all(row.kept for row in judged if good.get(row.doc_id) and not row.base_failed)
 
@@ -58,7 +59,8 @@ def test_components_equal_their_sql(spark, medium_data):
 
 
 def test_toxicity_is_learnt_without_the_held_out_labels(spark, medium_data, tmp_path):
-    scored, toxic = queries.toxicity_scores(spark, medium_data).collect(), column(medium_data, "labels", "toxic")
+    scored = queries.toxicity_scores(spark, medium_data).collect()
+    toxic = column(medium_data, "labels", "toxic")
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     tested = [row for row in scored if row.held_out and row.doc_id in toxic]
     assert np.mean([row.predicted == toxic[row.doc_id] for row in tested]) >= 0.97
@@ -107,7 +109,7 @@ def test_unrelated_vectors_are_all_kept_from_the_command_line(spark, medium_data
 def test_the_main_text_is_that_of_the_article_element(spark, medium_data):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        return "\n".join(" ".join(html.unescape(one).split()) for one in blocks if one.strip())
 
     found = {row.page_id: row.text for row in queries.page_main_text(spark, medium_data).collect()}
     assert found == {n: article(page) for n, page in column(medium_data, "pages", "html").items()}
@@ -119,7 +121,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
     planted = {30: edited(clean[0], 1, 2), 31: clean[1][:10] * 20, 32: prose(32, 140) + passage}
     planted[33] = passage + prose(33, 200)
     rows = [(n, " ".join(words), "ab"[n % 2]) for n, words in (clean | planted).items()]
-    outputs = [frame(spark, rows + rows[:2] + [(None, " ".join(prose(98, 200)), "a")] + ODD_DOCUMENTS)]
+    rows += [*rows[:2], (None, " ".join(prose(98, 200)), "a")]
+    outputs = [frame(spark, rows + ODD_DOCUMENTS)]
     for _, stage in corpus_pipeline.STAGES:
         outputs.append(materialize(stage(spark, outputs[-1], "")))
     assert all(output.dtypes == outputs[0].dtypes for output in outputs[:-1])

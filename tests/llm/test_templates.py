@@ -29,7 +29,8 @@ def body(n: int) -> str:
 
 def unlabelled(n: int) -> str:
     """Markup that gives no hint of what is what, so only other pages of the host can tell."""
-    replies = "".join(f"<div class=r><b>User {k}</b><p>{line(n + k, 12)}</div>" for k in range(n % 5))
+    reply = "<div class=r><b>User {}</b><p>{}</div>".format
+    replies = "".join(reply(k, line(n + k, 12)) for k in range(n % 5))
     return (
         f"<body class=page-{n}><div class=a><a href=/>Home</a> <a href=/{n}>Day {n}</a></div>"
         f"<div class=b><div class=c>{body(n)}<p>Enjoyed this? Tell a friend.</p>"
@@ -40,22 +41,23 @@ def unlabelled(n: int) -> str:
 
 def labelled(n: int, article: str) -> str:
     return (
-        f'<!DOCTYPE html><head><title>T{n}</title><script>var t="</p>";</script><style>p{{}}</style>'
-        f'<body><header><h1>Site</h1></header><nav>{line(n, 4)}</nav><!-- <p>{n} --><div class="ad">'
-        f"{line(n, 90)}</div><div class=has-sidebar><article>{article}<div id=comments><p>{line(n, 200)}"
-        f"</div></article><aside>{line(n, 9)}</aside></div><form>Mail</form><footer>&copy; {n}</footer>"
+        f'<!DOCTYPE html><head><title>T{n}</title><script>var t="</p>";</script>'
+        f"<style>p{{}}</style><body><header><h1>Site</h1></header><nav>{line(n, 4)}</nav>"
+        f'<!-- <p>{n} --><div class="ad">{line(n, 90)}</div><div class=has-sidebar>'
+        f"<article>{article}<div id=comments><p>{line(n, 200)}</div></article>"
+        f"<aside>{line(n, 9)}</aside></div><form>Mail</form><footer>&copy; {n}</footer>"
     )
 
 
 CASES = [
     *((n, f"https://plain.example/{n}", unlabelled(n), story(n)) for n in range(1, 30)),
-    *((n, f"http://Rich.example/{n}", labelled(n, body(n % 3)), story(n % 3)) for n in range(30, 50)),
+    *((n, f"//Rich.example/{n}", labelled(n, body(n % 3)), story(n % 3)) for n in range(30, 50)),
     *((n, f"http://echo.example/{n}", labelled(n, body(1)), story(1)) for n in range(50, 58)),
-    *((n, "http://two.example", labelled(n, f"<h1>Same<p>{n}"), ["Same", str(n)]) for n in (58, 59)),
+    *((n, "//two.example", labelled(n, f"<h1>Same<p>{n}"), ["Same", str(n)]) for n in (58, 59)),
     *[(60, "http://alone.example/", labelled(1, body(2)), story(2))] * 6,
-    (61, None, labelled(1, "<p>a&amp;lt;<b>b</b>\n &#233;&nbsp;c<br>1 < 2"), ["a&lt;b é c", "1 < 2"]),
+    (61, None, "<p>a&amp;lt;<b>b</b>\n &#233;&nbsp;c<br>1 < 2", ["a&lt;b é c", "1 < 2"]),
     (62, "no url", f"<form><div hidden>no</div><main>{body(3)}</main></form>", story(3)),
-    (63, "", '<p title="a>b">Buy <span class=ad>now </span>milk<p>cut <a href="', ["Buy milk", "cut"]),
+    (63, "", '<p title="a>b">Buy <i class=ad>now </i>milk<p>cut <a href="', ["Buy milk", "cut"]),
     (64, "https://plain.example/empty", "", []),
     (65, None, "<div>" * 20_000 + line(1, 100_000), [line(1, 100_000)]),
     (None, None, None, []),
@@ -102,7 +104,7 @@ def test_a_class_whose_order_varies_is_no_template(spark):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <form> </form> <h1> <a <!-- = ' &# x".split())))
+@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <form> </form> <h1> <a <!-- = ' &#".split())))
 def test_any_markup_gives_balanced_tokens(parts):
     page = Page("".join(parts))
     assert len(page.tokens) == 2 * len(page.elements) + len(page.texts)

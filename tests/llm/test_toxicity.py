@@ -25,7 +25,8 @@ def text(seed: int, toxic: bool, insults: list[str] = INSULTS) -> str:
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
     docs = [(n, text(n, n % 5 == 0), None) for n in range(400)] + ODD_DOCUMENTS
-    labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(None, 1), (9001, 1), (9007, None), (5, 1)]
+    labels = [(n, int(n % 5 == 0)) for n in range(400)]
+    labels += [(None, 1), (9001, 1), (9007, None), (5, 1)]
     return toxicity.train_toxicity(frame(spark, docs), frame(spark, labels, LABELS))
 
 
@@ -53,7 +54,10 @@ def test_characters_carry_over_to_unseen_spellings(model):
 
 
 def test_the_sample_is_bounded_and_holds_whole_texts(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda texts, labels, _: Counter(zip(map(len, texts), labels)))
+    def sizes(texts: list[str], labels: list[bool], _) -> Counter:
+        return Counter(zip(map(len, texts), labels))
+
+    monkeypatch.setattr(toxicity, "fit", sizes)
     docs = frame(spark, [(n, f"{n:0{100 if n % 2 else 10}d}", None) for n in range(200)])
     labels = frame(spark, [(n, n % 2) for n in range(200)], LABELS)
     sample = toxicity.train_toxicity(docs, labels, max_texts_per_label=20, max_bytes_per_label=550)
@@ -69,7 +73,8 @@ def test_without_both_labels_the_model_is_constant(spark):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(1)
-    weights = {name: random.normal(size=one.shape) for name, one in initial_weights(3, 2, random).items()}
+    shapes = {name: one.shape for name, one in initial_weights(3, 2, random).items()}
+    weights = {name: random.normal(size=shape) for name, shape in shapes.items()}
     inputs, pull = random.normal(size=(5, 2, 3)), np.array([1.0, -2.0])
     mask = np.arange(5)[:, None] < [5, 3]
     gradients, d_inputs = Pass(weights, inputs, mask, learn=True).gradients(pull)

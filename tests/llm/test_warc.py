@@ -91,13 +91,15 @@ def test_a_run_that_fails_is_no_archive_and_its_repeat_gives_the_same_bytes(
 
 
 def test_small_payloads_can_be_stored_every_time(spark, tmp_path):
-    pages = frame(spark, [(n, None, html) for n, html in enumerate(["ab", "ab", "abc", "abc"])], SCHEMA)
+    rows = [(n, None, html) for n, html in enumerate(["ab", "ab", "abc", "abc"])]
+    pages = frame(spark, rows, SCHEMA)
     warc.write_warc(pages, str(tmp_path), warc.ArchiveOptions(min_revisit_bytes=3))
-    assert {row.page_id: row.refers_to for row in read_back(spark, tmp_path) if row.refers_to} == {3: 2}
+    revisits = [row for row in read_back(spark, tmp_path) if row.record_type == "revisit"]
+    assert tally(revisits, "page_id", "refers_to") == {(3, 2): 1}
 
 
 # The damage is made up for the test.
-@pytest.mark.parametrize("damage", [lambda data: data[:-6], lambda data: data.replace(b"xy", b"yx")])
+@pytest.mark.parametrize("damage", [lambda raw: raw[:-6], lambda raw: raw.replace(b"xy", b"yx")])
 def test_a_damaged_record_is_refused(damage):
     record = gzip.decompress(warc_format.compressed_record({"WARC-Type": "resource"}, b"xyz", 6))
     with pytest.raises(ValueError):
