@@ -66,7 +66,7 @@ def _origin(parser: ArgumentParser) -> None:
 
 
 def _layout(parser: ArgumentParser) -> None:
-    parser.add_argument("--partition-students", action="store_true", help="by state within each year")
+    parser.add_argument("--partition-students", action="store_true", help="by state within a year")
 
 
 def _coverage(parser: ArgumentParser) -> None:

@@ -50,7 +50,7 @@ def named_query_export(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 
 def analysis_scan_volume(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Report how many stored rows and bytes each headline analysis reads, which is what it costs."""
+    """Report how many stored rows and bytes each headline analysis reads, and so what it costs."""
     lake = lake or Lake.scratch(spark)
     bring_up_to_date(Refinery.of(spark, data_dir), lake, ANALYSED_TABLES)
     return scan_volumes(lake)

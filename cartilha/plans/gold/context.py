@@ -30,14 +30,11 @@ def municipal_context(results: DataFrame, census: DataFrame, indicators: DataFra
     figure is then carried forward over a municipality's few years.
     """
     wanted = in_municipal_network(results).select(*GRAIN, F.lit(True).alias("wanted"))
-    stacked = union_all([wanted, _census_figures(census), _releases(indicators)]).dropna(subset=GRAIN)
+    stacked = union_all([wanted, _census_figures(census), _releases(indicators)])
     so_far = Window.partitionBy("id_municipio").orderBy("ano")
-    figures = (
-        (F.max(F.max(name)).over(so_far)["valor"] if name in SOCIAL_FIGURES else F.max(name)).alias(name)
-        for name in stacked.columns
-        if name not in GRAIN
-    )
-    context = stacked.groupBy(*GRAIN).agg(*figures).where("wanted")
+    figures = {name: F.max(name) for name in stacked.columns if name not in GRAIN}
+    figures |= {name: F.max(F.max(name)).over(so_far)["valor"] for name in SOCIAL_FIGURES}
+    context = stacked.dropna(subset=GRAIN).groupBy(*GRAIN).agg(*named(**figures)).where("wanted")
     return context.fillna(0, ["census_schools", "enrolled"]).select(*CONTEXT.schema.names)
 
 

@@ -27,7 +27,7 @@ def vulnerability_clusters(
 ) -> DataFrame:
     """Each municipality's k-means cluster, numbered from the lowest mean rate upwards.
 
-    A single start can settle in a poor local optimum, so the best of several is taken. Each fit runs
+    A single start can settle in a poor local optimum, so the best of several is taken. A fit runs
     in ``partitions`` tasks, whatever the data or the cluster: the starting centres are sampled by
     position, so only a fixed layout makes reruns agree. Raise it for millions of municipalities.
     """

@@ -75,7 +75,8 @@ def forecast_with_sources(
 def context_predictors(context: DataFrame) -> DataFrame:
     """The municipal context as a source: amounts on a log scale, and percentages within bounds."""
     amounts = (F.log(name).alias(name) for name in ("enrolled", "populacao", "renda_per_capita"))
-    shares = (clamp(name, RATE_RANGE).alias(name) for name in context.columns if name.endswith("_pct"))
+    percentages = [name for name in context.columns if name.endswith("_pct")]
+    shares = (clamp(name, RATE_RANGE).alias(name) for name in percentages)
     return context.select(*GRAIN, *amounts, *shares)
 
 

@@ -79,7 +79,8 @@ class FoldSums:
         covariance = centring @ sums @ centring.T / rows
         variance, is_required = covariance.diagonal(), np.arange(count) < required
         used = (variance > 1e-12 * (means**2 + 1)) & (is_required | (penalty is not None))
-        penalised = covariance + np.diag(variance * np.where(is_required, REGULARISATION, penalty or 0))
+        penalties = np.where(is_required, REGULARISATION, penalty or 0)
+        penalised = covariance + np.diag(variance * penalties)
         slopes = np.zeros(count)
         slopes[used] = np.linalg.solve(penalised[used][:, used], (centring @ sums[1] / rows)[used])
         return sums[0, 1] / rows, means, slopes

@@ -55,7 +55,7 @@ def _sums(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _student_cells(raw_students: DataFrame) -> DataFrame:
-    """What four findings need to know of the students, from one pass, by their few coded columns."""
+    """What four findings need to know of the students, from one pass."""
     cell = named(
         rede=F.col("rede"),
         valid=(F.col("presenca") == "1") & (F.col("preenchimento_caderno") == "1"),

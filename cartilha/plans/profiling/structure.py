@@ -36,7 +36,7 @@ def table_inventory(tables: Tables, entities: Mapping[str, str]) -> DataFrame:
 def storage_footprint(source: FolderSource, names: Sequence[str]) -> DataFrame:
     """Files, bytes and rows of stored tables: what storing and scanning each of them costs.
 
-    Files are listed and not found through their rows, since those without rows are the most wasteful.
+    Files are listed and not found through their rows, since empty ones are the most wasteful.
     """
 
     def measure(name: str, rows: DataFrame) -> DataFrame:

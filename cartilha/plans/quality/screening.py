@@ -26,9 +26,8 @@ def with_rejection_reason(raw_students: DataFrame, raw_results: DataFrame) -> Da
     Both joins look up only the exceptions, which are usually few enough to be broadcast.
     """
     place = ["id_municipio"]
-    unknown = materialize(
-        raw_students.groupBy(place).count().join(raw_results.select(place).distinct(), place, "anti")
-    )
+    known = raw_results.select(place).distinct()
+    unknown = materialize(raw_students.groupBy(place).count().join(known, place, "left_anti"))
     located = look_up(raw_students, unknown.select(*place, F.lit(True).alias("_unknown")), place)
     marked = flag_repeated_keys(located, STUDENT_KEY, "_repeated", keys=raw_students)
     reason = first_match(

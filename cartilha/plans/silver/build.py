@@ -117,4 +117,5 @@ def _student_layout(lake: Lake) -> Table:
     root = lake.path_of(STUDENTS)
     years = (files.join(root, name) for name in files.names(lake.spark, root)[:1])
     inside = (name for year in years for name in files.names(lake.spark, year))
-    return PARTITIONED_STUDENTS if any(name.startswith("sigla_uf=") for name in inside) else STUDENTS
+    by_state = any(name.startswith("sigla_uf=") for name in inside)
+    return PARTITIONED_STUDENTS if by_state else STUDENTS

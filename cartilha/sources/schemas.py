@@ -78,7 +78,12 @@ SCHOOL_CENSUS = schema(
     recursos=ArrayType(TEXT),
 )
 SOCIAL_INDICATORS = schema(
-    id_registro=LONG, id_municipio=TEXT, ano=INT, indicador=TEXT, valor=DOUBLE, divulgado_em=TIMESTAMP
+    id_registro=LONG,
+    id_municipio=TEXT,
+    ano=INT,
+    indicador=TEXT,
+    valor=DOUBLE,
+    divulgado_em=TIMESTAMP,
 )
 
 _EVENT = schema(id_evento=LONG, publicado_em=TIMESTAMP, recebido_em=TIMESTAMP, operacao=TEXT)

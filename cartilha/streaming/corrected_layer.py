@@ -43,7 +43,7 @@ class _Landed(Consumer):
 
 
 class _FactCorrections(_Landed, Upserts):
-    """Keeps the corrections of a refined fact as refined rows, without a copy of the fact itself."""
+    """Keeps the corrections of a refined fact as refined rows, without a copy of the fact."""
 
     fact: ClassVar[Table]
 
@@ -83,7 +83,8 @@ class _TargetCorrections(_Landed, TargetRevisions):
         """A revision for a year outside the plan sets no target, but does list its municipality."""
         planned = F.col("ano_meta").between(FIRST_TARGET_YEAR, FINAL_TARGET_YEAR)
         labels = {"nivel_territorial": F.lit(MUNICIPAL_LEVEL), "rede": F.lit(MUNICIPAL_NETWORK)}
-        revisions = self.targets.read().withColumns(labels | {TARGET: F.when(planned, F.col(TARGET))})
+        applicable = {TARGET: F.when(planned, F.col(TARGET))}
+        revisions = self.targets.read().withColumns(labels | applicable)
         revisable = measures_municipal_network().eqNullSafe(True)
         revised = self.prevailing(union_all([targets.where(revisable), with_network(revisions)]))
         return union_all([targets.where(~revisable), revised])

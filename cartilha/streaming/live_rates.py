@@ -25,7 +25,7 @@ NEEDED = [*STUDENT_KEY, "id_municipio", "aluno_valido", "alfabetizado", "peso_al
 SUMS = ["students", "valid_students", "weight", "literate_weight"]
 
 # In floating point, taking a weight back would leave a residue that depends on the batches. So a
-# weight is a whole number of units, and each band of eight binary orders has a unit and a sum of its
+# weight is a whole number of units, and each band of 8 binary orders has a unit and a sum of its
 # own. That is exact for every finite double.
 BAND_BITS = 8
 MANTISSA_BITS = 53
@@ -57,7 +57,7 @@ def _sums(contributions: DataFrame, *by: str) -> DataFrame:
 
 
 def _rates(contributions: DataFrame) -> DataFrame:
-    """One row per municipality, with its sums by band and the counts and the rate that they give."""
+    """One row per municipality, with its sums by band, and the counts and rate that they give."""
     top = F.array_max(F.filter("bands", lambda one: one["weight"] != 0)["band"])
 
     def combined(name: str) -> Column:
@@ -129,7 +129,8 @@ class LiveRates(Consumer):
         before = self.students.decisions(arrived)
         after = greatest_per_key(union_all([before, arrived]), key, PRECEDENCE)
         starting = read_bucketed(self.spark, self._starting).join(keys, key, "left_semi")
-        leaving = union_all([starting.join(before, key, "left_anti"), _contributions(alive(before))])
+        uncorrected = starting.join(before, key, "left_anti")
+        leaving = union_all([uncorrected, _contributions(alive(before))])
         return _rates(union_all([_taken_back(leaving), _contributions(alive(after))]))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

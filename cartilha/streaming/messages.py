@@ -145,7 +145,8 @@ class TargetRevisions(MessageConsumer):
         self.targets.merge(revisions, self.prevailing)
 
     def prevailing(self, candidates: DataFrame) -> DataFrame:
-        return greatest_per_key(candidates, self.targets.key, ["safra", "recebido_em", "id_mensagem"])
+        order = ["safra", "recebido_em", "id_mensagem"]
+        return greatest_per_key(candidates, self.targets.key, order)
 
     def read(self) -> DataFrame:
         return self.targets.read().drop("recebido_em")

@@ -131,7 +131,7 @@ class Dice(random.Random):
             "rede": self.mostly(["3", "3", "2"], ODD_NETWORKS),
             "localizacao": self.mostly(["urbana", "rural"], [None, "Rural", ""]),
             **{name: self.mostly([self.randrange(9)], [None, 0, -1]) for name in counts},
-            "recursos": self.choice([None, [], [None], ["reforco"] * 2, ["quadra", None, "reforco"]]),
+            "recursos": self.choice([None, [], [None], ["reforco"] * 2, [None, "reforco"]]),
         }
 
     def social_release(self, number: int) -> dict:

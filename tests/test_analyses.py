@@ -189,9 +189,11 @@ def test_the_footprint_counts_files_without_rows(spark, tmp_path):
 
 
 def test_the_scanned_volume_is_that_of_the_files_opened(spark, lake, sound_data, caplog):
-    volumes = {row[0]: row[1:] for row in queries.analysis_scan_volume(spark, sound_data, lake).collect()}
+    report = queries.analysis_scan_volume(spark, sound_data, lake)
+    volumes = {row[0]: row[1:] for row in report.collect()}
     folder = Path(lake.path("silver", "fatos", "fato_aluno"))
-    whole, one_year = (sum(f.stat().st_size for f in folder.glob(f"{y}/*.parquet")) for y in ("*", "*2024"))
+    sizes = {part: part.stat().st_size for part in folder.glob("*/*.parquet")}
+    whole, one_year = sum(sizes.values()), sum(map(sizes.get, folder.glob("ano=2024/*.parquet")))
     assert volumes["score_band_distribution"] == ("fato_aluno", 18, 6, whole, one_year)
     assert {name: figures[:3] for name, figures in volumes.items() if figures[3] == figures[4]} == {
         "attainment_by_region": ("meta_vs_resultado", 6, 3),

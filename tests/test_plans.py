@@ -123,14 +123,15 @@ def test_the_stored_band_analysis_opens_one_year(spark, lake, sound_data, plan):
 
 def test_screening_joins_the_students_once_for_both_outputs(spark, sound_data, written_plans):
     QUERIES["student_row_screening"](spark, sound_data)
-    wide = [one for one in written_plans if any("caderno" in scan for scan in scans_of(one, "alunos"))]
+    wide = [one for one in written_plans if "caderno" in "".join(scans_of(one, "alunos"))]
     assert [one.count("SortMergeJoin") for one in wide] == [2]
 
 
 def test_a_batch_of_live_rates_scans_the_starting_sums_once_and_never_shuffles_them(
     spark, lake, make_data, written_plans
 ):
-    raw = FolderSource(spark, make_data(alunos=[student(1)], eventos_aluno=[event(1, student(1), 0)]))
+    data = make_data(alunos=[student(1)], eventos_aluno=[event(1, student(1), 0)])
+    raw = FolderSource(spark, data)
     job = LiveRates(lake)
     job.seed(raw)
     batch = materialize(job.prepare(spark.read.schema(job.feed).parquet(raw.path("eventos_aluno"))))

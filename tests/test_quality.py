@@ -171,7 +171,9 @@ def test_faults_in_a_trajectory_of_targets(spark, make_data):
 
 def test_a_quarantine_alert_allows_for_chance_in_small_states(spark, make_data, caplog):
     small, large = ([f"{state}{n:05}" for n in range(size)] for state, size in ((14, 7), (35, 100)))
-    data = make_data(municipios=map(result, small + large), metas_municipios=map(target, small[1:] + large[20:]))
+    targets = map(target, small[1:] + large[20:])
+    data = make_data(municipios=map(result, small + large), metas_municipios=targets)
     shares = queries.quarantine_share_alerts(spark, data).where("sigla_uf != 'BR'")
-    assert rows_of(shares, "sigla_uf", "quarantined", "implausible") == [("RR", 1, False), ("SP", 20, True)]
+    flags = rows_of(shares, "sigla_uf", "quarantined", "implausible")
+    assert flags == [("RR", 1, False), ("SP", 20, True)]
     assert "Quarantine alert for SP in 2024: 20 of 100 results" in caplog.messages

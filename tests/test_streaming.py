@@ -116,7 +116,8 @@ def test_a_move_takes_back_what_the_student_had_added(spark, make_data, deliver)
 
 
 def test_weights_of_any_size_count_and_leave_no_trace_when_taken_back(make_data, deliver):
-    data = make_data(alunos=[student(1, 800.0, peso_aluno=1e-19), student(2, 700.0, peso_aluno=3e-19)])
+    tiny = [student(1, 800.0, peso_aluno=1e-19), student(2, 700.0, peso_aluno=3e-19)]
+    data = make_data(alunos=tiny)
     weights = {3: (800.0, 1.7e308), 4: (700.0, 1.7e308), 5: (800.0, 1e20), 6: (700.0, 5e-324)}
     arrivals = [event(n, student(n, score, peso_aluno=w), 1) for n, (score, w) in weights.items()]
     assert deliver("rates", data, *arrivals).read().first().taxa_alfabetizacao == pytest.approx(50)

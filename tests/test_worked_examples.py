@@ -51,15 +51,16 @@ CLASSROOM = [student(1, 800.0, peso_aluno=3.0), student(2, 700.0), student(3, No
 EXAMPLES = {
     "attainment_by_region": Example(
         {
-            "municipios": [result(A, 60.0), result(B, 59.5), result(C, None), result(STATELESS, 70.0)]
-            + [result(NORTH), result(A, 0.0, rede="2")],
-            "metas_municipios": [*map(target, (A, B, C, STATELESS, NORTH)), target(NORTH, None, 2024)],
+            "municipios": [result(A, 60.0), result(B, 59.5), result(C, None)]
+            + [result(STATELESS, 70.0), result(NORTH), result(A, 0.0, rede="2")],
+            "metas_municipios": list(map(target, (A, B, C, STATELESS, NORTH)))
+            + [target(NORTH, None, 2024)],
         },
         [(None, 1, 1, 100.0, 70.0, 10.0), ("Sudeste", 3, 1, 33.3, 59.8, -0.3)],
     ),
     "score_band_distribution": Example(
         {
-            "alunos": [student(1, score) for score in (692.5, 693.0, 742.5, 743.0, 743.0, 793.0, 1200.0)]
+            "alunos": [student(1, x) for x in (692.5, 693.0, 742.5, 743.0, 743.0, 793.0, 1200.0)]
             + [student(2, proficiencia=None), student(3, None), student(4, ano=2023)]
         },
         [
@@ -91,7 +92,8 @@ EXAMPLES = {
     "stagnant_municipalities": Example(
         {
             "municipios": [*both_years(A, 60.0, 60.0), *both_years(B, 60.0, 60.25)]
-            + [*both_years(C, None, 1.0), *both_years(STATELESS, 50.0, 30.0), result(STATELESS, 50.0)],
+            + [*both_years(C, None, 1.0), *both_years(STATELESS, 50.0, 30.0)]
+            + [result(STATELESS, 50.0)],
             "metas_municipios": [target(A, 60.0), target(A, 10.0)],
         },
         [(A, "SP", 60.0, 60.0, 0.0, 60.0, False), (STATELESS, None, 50.0, 40.0, -10.0, None, None)],
@@ -167,7 +169,7 @@ EXAMPLES = {
     "state_rate_reconciliation": Example(
         {
             "alunos": [*CLASSROOM, student(4, rede="4"), student(5, id_municipio=NORTH, rede="2")],
-            "alfabetizacao": [result(rate=74.0, sigla_uf=uf, rede="5") for uf in ("SP", "BA", None)],
+            "alfabetizacao": [result(rate=74.0, sigla_uf=x, rede="5") for x in ("SP", "BA", None)],
         },
         [
             (2024, "SP", 74.0, 75.0, -1.0, "agrees"),
@@ -213,8 +215,8 @@ EXAMPLES = {
     ),
     "gold_municipal_indicator": Example(
         {
-            "municipios": [result(A, 50.0), result(A, 70.0, serie="3"), result(A, None), result(None)]
-            + [result(STATELESS, None, 2023, rede="9")],
+            "municipios": [result(A, 50.0), result(A, 70.0, serie="3"), result(A, None)]
+            + [result(None), result(STATELESS, None, 2023, rede="9")],
             "metas_municipios": [target(A, None), target(STATELESS)],
         },
         [
@@ -286,7 +288,9 @@ EXAMPLES = {
         {
             "metas_municipios": [target(A), target(A, ano=2024, meta_alfabetizacao_2026=70.0)]
             + [target(A, None, 2025)],
-            "metas_brasil": [target(ano=None, rede=None, meta_alfabetizacao_2030=g) for g in (1.0, 2.0)],
+            "metas_brasil": [
+                target(ano=None, rede=None, meta_alfabetizacao_2030=goal) for goal in (1.0, 2.0)
+            ],
         },
         [
             ("municipio", A, "Municipal", 2026, 2, 60.0, 70.0, 2023, 2024),
@@ -385,7 +389,7 @@ EXAMPLES = {
     ),
     "stream_feed_monitor": Example(
         {
-            "eventos_indicador": [event(1, result(), 0, received=1), event(2, result(None), 0.5, 2)] * 2
+            "eventos_indicador": [event(1, result(), 0, 1), event(2, result(None), 0.5, 2)] * 2
             + [event(3, result(), 1, received=0.5, operacao="delete")]
         },
         [
@@ -396,7 +400,8 @@ EXAMPLES = {
     "correction_compaction": Example(
         {
             "alunos": [student(1), student(1), student(2), student(3, 700.0)],
-            "eventos_aluno": [event(1, student(1, 800.0), 5), event(2, student(2), 5, operacao="delete")]
+            "eventos_aluno": [event(1, student(1, 800.0), 5)]
+            + [event(2, student(2), 5, operacao="delete")]
             + [event(3, student(2), 4, received=92), event(4, student(4, 600.0), 92)],
         },
         [(phase, 2024, 2, 1, 750.0) for phase in (1, 2)]
