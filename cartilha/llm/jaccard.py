@@ -25,7 +25,7 @@ from cartilha.llm.components import connected_components, relabel
 from cartilha.llm.documents import apply_decisions, fingerprint, long_column, text_column
 from cartilha.llm.words import split_words, window_hashes
 from cartilha.operators.frames import named, union_all
-from cartilha.operators.joins import is_small, look_up
+from cartilha.operators.joins import is_small, look_up, salted_join
 from cartilha.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
