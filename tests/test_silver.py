@@ -84,6 +84,9 @@ def test_a_build_registers_declared_tables_alike_from_catalog_and_folders(loaded
     from_folders = Refinery(loaded_lake.folders(BRONZE))
     for table in tables.SILVER_TABLES:
         registered = loaded_lake.catalog(SILVER).table(table.name)
+        # The catalog lists partition columns last.
+        assert registered.columns == sorted(table.schema.names, key=table.partition_by.count)
+        registered = registered.select(*table.schema.names)
         entry = loaded_lake.spark.catalog.getTable(f"{loaded_lake.database(SILVER)}.{table.name}")
         assert (registered.schema, entry.description) == (table.schema, table.description)
         assert rows_of(registered) == rows_of(from_folders.read(table))
