@@ -135,22 +135,22 @@ def _describe(block: Block, width: int, similarity: Similarity) -> Columns:
     A shingle that no other text has comes first in the order and matches nothing, so it is only
     counted. A text whose prefix has no other kind cannot link, and gets neither set nor digest.
     """
-    shingles, text = _shingle_sets(block, width)
-    levels, texts = levels_of(block, shingles), len(block.columns["text"])
+    whole_sets, text = _shingle_sets(block, width)
+    levels, texts = levels_of(block, whole_sets), len(block.columns["text"])
     sizes = np.bincount(text, minlength=texts)
     shared = np.bincount(text[levels > 0], minlength=texts)
     prefix_lengths = np.clip(similarity.prefix_lengths(sizes) - (sizes - shared), 0, shared)
     needed = (levels > 0) & (prefix_lengths > 0)[text]
     text = text[needed]
-    shingles = shingles[needed][np.lexsort((levels[needed], text))].view(np.int64)
+    shingles = whole_sets[needed][np.lexsort((levels[needed], text))].view(np.int64)
     bounds = bounds_of(np.bincount(text, minlength=texts))
 
     prefixes = shingles[ranges(bounds[:-1], prefix_lengths)]
-    digests, groups = [None] * texts, [None] * texts
+    digests, groups, starts = [None] * texts, [None] * texts, bounds_of(sizes)
     for row in np.flatnonzero(prefix_lengths):
-        own, counts = shingles[bounds[row] : bounds[row + 1]], [sizes[row], shared[row]]
-        digests[row] = xxhash.xxh3_128_digest(np.append(own, counts))
-        groups[row] = xxhash.xxh3_128_digest(np.append(own[: prefix_lengths[row]], counts))
+        prefix = shingles[bounds[row] :][: prefix_lengths[row]]
+        digests[row] = xxhash.xxh3_128_digest(whole_sets[starts[row] : starts[row + 1]])
+        groups[row] = xxhash.xxh3_128_digest(np.append(prefix, [sizes[row], shared[row]]))
     # Each shingle flips one bit, so two sets differ in at least as many shingles as bits.
     bitmaps = np.zeros((BITMAP_WORDS, texts), np.int64)
     np.bitwise_xor.at(bitmaps, ((shingles >> 6) % BITMAP_WORDS, text), 1 << (shingles & 63))

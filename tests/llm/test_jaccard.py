@@ -39,6 +39,7 @@ def corpus() -> list[tuple]:
     texts += [prose(5, 23)[:length] for length in (23, 20)] + [prose(6, 23)[:n] for n in (23, 19)]
     texts += [prose(7, 60) + prose(100 + n, n) for n in range(25)]
     texts += [prose(200 + n, 40, vocabulary=2) for n in range(40)]
+    texts += [edited(prose(300 + n, 50 + 5 * n), n, edits) for n in range(15) for edits in (0, 2)]
     texts += [long, edited(long, 1, 100)]
     return [(1000 - n, " ".join(words), "a") for n, words in enumerate(texts)] + ODD_DOCUMENTS
 
