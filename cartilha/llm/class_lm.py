@@ -27,7 +27,7 @@ from cartilha.sources.scratch import materialize
 END, RARE = 0, 1
 END_HASH = 0
 PSEUDO_COUNT = 0.5
-MAX_EXCHANGE_ROUNDS = 10
+MAX_EXCHANGE_PASSES = 10
 WORDS_AT_ONCE = 16_384
 
 COUNT = np.dtype([("word", "<u8"), ("count", "<u4")])
@@ -141,7 +141,7 @@ def exchange(bigrams: np.ndarray, classes: int) -> np.ndarray:
         place(groups[word], 1)
         return groups[word] != old
 
-    for _ in range(MAX_EXCHANGE_ROUNDS):
+    for _ in range(MAX_EXCHANGE_PASSES):
         if not sum(map(move, free)):
             break
     return groups.astype(np.uint8)

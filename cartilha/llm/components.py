@@ -20,8 +20,8 @@ def connected_components(
     """For each ``node`` in the links ``a`` - ``b``, its ``component``, named by one of its nodes.
 
     Every node takes the name of the neighbour, or itself, that is first in a random order, and
-    nodes of one name are merged. Each such round shrinks the graph by a constant factor (local
-    contraction; Łącki, Mirrokni and Włodarczyk, 2018). Rounds go on until the links that remain
+    nodes of one name are merged. Each such pass shrinks the graph by a constant factor (local
+    contraction; Łącki, Mirrokni and Włodarczyk, 2018). Passes go on until the links that remain
     between merged nodes are few enough for one task.
     """
     a, b = F.col("a"), F.col("b")

@@ -6,7 +6,7 @@ they form a group that is filtered once (Bouros, Ge and Mamoulis, 2012). Pairs o
 are expanded to their members, which are verified on their whole sets.
 
 A million near copies have half a trillion links, of which a million say all there is to say. So the
-join runs in rounds and skips the pairs that earlier rounds have connected. The last round leaves no
+join runs in passes and skips the pairs that earlier passes have connected. The last pass leaves no
 other pair out, which makes the components exact. Shingles are compared by 64-bit hashes.
 """
 
@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 BITMAP_WORDS = 8
 BITS = [f"bits_{n}" for n in range(BITMAP_WORDS)]
-# How many cells per shingle probe the others in the first round, and the factor for each further.
+# How many cells per shingle probe the others in the first pass, and the factor for each further.
 FIRST_PROBES = 16
 PROBE_GROWTH = 64
 # Large groups and long posting lists are split into parts of about these sizes.
@@ -54,6 +54,20 @@ class Similarity(NamedTuple):
         return sizes + (-sizes * self.numerator // self.denominator) + 1
 
 
+class _Join(NamedTuple):
+    """The documents that are ``alone``, and the others with their ``nodes``, the distinct sets.
+
+    Each set is one of the ``members`` of a group, whose ``leader`` has the group's ``postings``.
+    """
+
+    similarity: Similarity
+    alone: DataFrame
+    nodes: DataFrame
+    sets: DataFrame
+    members: DataFrame
+    postings: DataFrame
+
+
 def jaccard_components(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -69,18 +83,8 @@ def jaccard_components(
     There is one row per input row. Rows that share an id are separate documents, and equal rows are
     copies. Null ids count as largest, and a component without any id has a null ``component_id``.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
-    similarity = Similarity(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    rows = _shingled(docs, shingle_words, similarity, block_bytes)
-    alone, comparable = rows.where(F.isnull("digest")), rows.dropna(subset=["digest"])
-
-    firsts = materialize(comparable.groupBy("digest").agg(F.min("row").alias("node")))
-    nodes = look_up(comparable, firsts, ["digest"], "inner")
-    members = nodes.where("row = node").select("node", "group", "size", "shared", *BITS)
-    sets = comparable.select(F.col("row").alias("node"), "size", "shingles", "prefix")
-    components = _connect(materialize(members), sets, similarity)
-
+    join = _prepare(docs, shingle_words, threshold, block_bytes)
+    alone, nodes, components = join.alone, join.nodes, _connect(join)
     placed = materialize(relabel(nodes.select(*_ROW, "node"), "node", components))
     order = F.struct(F.isnull("doc_id"), "doc_id", "fingerprint", "row")
     keepers = materialize(placed.groupBy("node").agg(F.min(order).alias("keeper")))
@@ -98,6 +102,60 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return apply_decisions(docs, jaccard_components(docs, **options), F.col("kept"), "text")
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    block_bytes: int = BLOCK_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between distinct sets, and the documents that have each set.
+
+    The first table has ``set_a``, ``set_b`` and their ``similarity``. The second has ``doc_id`` and
+    ``set_id``, for all documents that could have a link or a copy. Set ids hold for one call only.
+    Odd rows are treated as in ``jaccard_components``, which is the one to use for large clusters:
+    their links are as many as the square of their size.
+    """
+    join = _prepare(docs, shingle_words, threshold, block_bytes)
+    apart = join.members.select("node", F.xxhash64("leader", "part").alias("component"))
+    placed = materialize(_in_cells(join.members, apart))
+    across = _cell_pairs(materialize(_contested(placed, join.postings)), 2**62, join.similarity)
+    within = placed.selectExpr("cell AS a", "cell AS b").distinct()
+    links = _verified(_member_pairs(across.union(within), placed, join.similarity), join)
+    pairs = links.withColumnsRenamed({"a": "set_a", "b": "set_b"})
+    return pairs, join.nodes.select("doc_id", F.col("node").alias("set_id"))
+
+
+def _prepare(docs: DataFrame, width: int, threshold: float, block_bytes: int) -> _Join:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    similarity = Similarity(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
+    rows = _shingled(docs, width, similarity, block_bytes)
+    alone, comparable = rows.where(F.isnull("digest")), rows.dropna(subset=["digest"])
+    sets = comparable.select(F.col("row").alias("node"), "size", "shingles", "prefix")
+
+    firsts = materialize(comparable.groupBy("digest").agg(F.min("row").alias("node")))
+    nodes = look_up(comparable, firsts, ["digest"], "inner")
+    distinct = nodes.where("row = node").select("node", "group", "size", "shared", *BITS)
+    figures = named(leader=F.min("node"), parts=F.ceil(F.count("*") / SETS_PER_CELL))
+    groups = materialize(distinct.groupBy("group").agg(*figures))
+    grouped = look_up(distinct, groups, ["group"], "inner").drop("group")
+    members = materialize(grouped.withColumn("part", F.pmod(F.xxhash64("node"), "parts")))
+
+    # A match at this shingle can be followed by at most ``reach`` - 1 more.
+    posting = named(
+        leader=F.col("node"),
+        unshared=F.col("size") - F.col("shared"),
+        reach=F.col("shared") - F.col("at"),
+        previous=F.get("prefix", F.col("at") - 1),
+    )
+    postings = materialize(
+        look_up(sets, members.where("node = leader").select("node", "shared"), ["node"], "inner")
+        .select("node", "size", "shared", F.posexplode("prefix").alias("at", "shingle"), "prefix")
+        .select("shingle", "size", *posting)
+    )
+    return _Join(similarity, alone, nodes, sets, members, postings)
+
+
 def _shingled(docs: DataFrame, width: int, similarity: Similarity, block_bytes: int) -> DataFrame:
     """A stored, numbered ``row`` for each document, as ``_describe`` gives it."""
     blocks = Blocks(docs.select(long_column(), fingerprint("text"), text_column()), block_bytes)
@@ -167,28 +225,10 @@ def _describe(block: Block, width: int, similarity: Similarity) -> Columns:
     }
 
 
-def _connect(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of each ``node``, which is a distinct set."""
-    figures = named(leader=F.min("node"), members=F.count("*"))
-    groups = materialize(members.groupBy("group").agg(*figures))
-    members = materialize(look_up(members, groups, ["group"], "inner").drop("group"))
-    leaders = members.where("node = leader").select("node", "shared")
-    # A match at this shingle can be followed by at most ``reach`` - 1 more.
-    postings = materialize(
-        look_up(sets, leaders, ["node"], "inner")
-        .select("node", "size", "shared", F.posexplode("prefix").alias("at", "shingle"), "prefix")
-        .select(
-            *("shingle", "size"),
-            *named(
-                leader=F.col("node"),
-                unshared=F.col("size") - F.col("shared"),
-                reach=F.col("shared") - F.col("at"),
-                previous=F.get("prefix", F.col("at") - 1),
-            ),
-        )
-    )
-
-    stars = _verified(_stars(members, postings, similarity), sets, similarity)
+def _connect(join: _Join) -> DataFrame:
+    """The ``component`` of each ``node``."""
+    members, postings, similarity = join.members, join.postings, join.similarity
+    stars = _verified(_stars(members, postings, similarity), join)
     components = _merged(members.select("node", F.col("node").alias("component")), stars)
     probes, complete = FIRST_PROBES, False
     while not complete:
@@ -198,7 +238,7 @@ def _connect(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
         complete, linked = not most, False
         while not (complete or linked):
             pairs = _member_pairs(_cell_pairs(contested, probes, similarity), placed, similarity)
-            links = _verified(pairs, sets, similarity)
+            links = _verified(pairs, join)
             complete, linked, probes = probes >= most, not links.isEmpty(), probes * PROBE_GROWTH
         if linked:
             between = relabel(relabel(links, "a", components), "b", components)
@@ -232,9 +272,8 @@ def _stars(members: DataFrame, postings: DataFrame, similarity: Similarity) -> D
 
 def _in_cells(members: DataFrame, components: DataFrame) -> DataFrame:
     """A ``cell`` is a bounded part of a group whose sets are known to be connected."""
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / SETS_PER_CELL)).alias("part")
     placed = look_up(members, components, ["node"], "inner")
-    cell = F.struct("leader", "component", part).alias("cell")
+    cell = F.struct("leader", "component", "part").alias("cell")
     return placed.select("node", cell, "size", "shared", *BITS)
 
 
@@ -299,17 +338,18 @@ def _member_pairs(cell_pairs: DataFrame, placed: DataFrame, similarity: Similari
     differing = sum(F.expr(f"bit_count(set_a.{bits} ^ set_b.{bits})") for bits in BITS)
     overlap = F.floor((F.col("set_a.shared") + F.col("set_b.shared") - differing) / 2)
     promising = similarity.reached(overlap, F.col("set_a.size"), F.col("set_b.size"))
-    return pairs.where(promising).select(*named(a=F.col("set_a.node"), b=F.col("set_b.node")))
+    once = pairs.where("a != b OR set_a.node < set_b.node")
+    return once.where(promising).select(*named(a=F.col("set_a.node"), b=F.col("set_b.node")))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The stored pairs ``a``, ``b`` whose whole sets are similar enough."""
+def _verified(pairs: DataFrame, join: _Join) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole sets are similar enough, with their ``similarity``."""
     joined = pairs = materialize(pairs)
     if pairs.isEmpty():
-        return pairs
+        return pairs.withColumn("similarity", F.lit(1.0))
     for side in ("a", "b"):
         whole = F.struct("size", "shingles").alias(f"set_{side}")
-        own = sets.select(F.col("node").alias(side), whole)
+        own = join.sets.select(F.col("node").alias(side), whole)
         if is_small(pairs):
             own = own.join(F.broadcast(pairs), side, "left_semi")
         # Similar sets compress so well that the size of their files says nothing about a broadcast.
@@ -319,5 +359,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     # Stored first, or the optimizer would intersect the sets once for each use in the condition.
     sizes = named(overlap=overlap, size=F.col("set_a.size"), other=F.col("set_b.size"))
     measured = materialize(joined.select("a", "b", *sizes))
-    similar = similarity.reached(F.col("overlap"), F.col("size"), F.col("other"))
-    return measured.where(similar).select("a", "b")
+    similar = join.similarity.reached(F.col("overlap"), F.col("size"), F.col("other"))
+    jaccard = F.expr("overlap / (size + other - overlap)").alias("similarity")
+    return measured.where(similar).select("a", "b", jaccard)

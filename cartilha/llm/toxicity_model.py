@@ -31,9 +31,9 @@ SIGNIFICANCE = 16.0
 
 
 class Training(NamedTuple):
-    """Each of the ``rounds`` finds every text's worst window, then takes ``steps`` on those."""
+    """Each of the ``epochs`` finds every text's worst window, then takes ``steps`` on those."""
 
-    rounds: int = 4
+    epochs: int = 4
     steps: int = 40
     batch_size: int = 64
     learning_rate: float = 0.01
@@ -75,7 +75,7 @@ def fit(texts: Sequence[str], labels: Sequence[bool], training: Training) -> Tox
     worst = batch.highest(reached[batch.window_ends] - reached[batch.window_starts])
     optimizer, half = Adam(model.weights, training.learning_rate), training.batch_size // 2
     targets = np.repeat(np.float32([1, 0]), half)
-    for done in range(training.rounds):
+    for done in range(training.epochs):
         if done:
             _, worst = batch.worst_windows(model)
         for _ in range(training.steps):

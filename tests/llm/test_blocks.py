@@ -70,7 +70,7 @@ def test_local_components(links):
     assert roots(31, a, b).tolist() == smallest_reachable(range(31), links)
 
 
-def test_components_of_a_chain_and_a_star_over_several_rounds(spark):
+def test_components_of_a_chain_and_a_star_over_several_passes(spark):
     links = [*pairwise(range(120)), *((500, n) for n in range(501, 700)), (900, 900)]
     graph = frame(spark, links, "a long, b long").select("a", "b")
     found = connected_components(graph, max_links_per_task=25).collect()

@@ -1,6 +1,6 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -16,18 +16,24 @@ from tests.llm.corpus import (
 )
 
 
-def brute_force(rows: list[tuple], width: int, threshold: str) -> Counter:
-    def shingles(words: list[str]) -> set:
-        starts = range(max(len(words) - width + 1, bool(words)))
-        return {tuple(words[start : start + width]) for start in starts}
+def shingles(text: str | None, width: int) -> set:
+    words = words_of(text, lower=True)
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return {tuple(words[start : start + width]) for start in starts}
+
 
-    ids, sets = [row[0] for row in rows], [shingles(words_of(row[1], lower=True)) for row in rows]
-    links = (
-        (m, n)
+def all_links(sets: list[set], threshold: str) -> dict[tuple[int, int], float]:
+    least = Fraction(threshold)
+    return {
+        (m, n): overlap / union
         for (m, a), (n, b) in combinations(enumerate(sets), 2)
-        if (overlap := len(a & b)) and overlap >= Fraction(threshold) * (len(a) + len(b) - overlap)
-    )
-    return Counter(zip(ids, map(len, sets), smallest_reachable(ids, links)))
+        if (overlap := len(a & b)) and overlap >= least * (union := len(a) + len(b) - overlap)
+    }
+
+
+def brute_force(rows: list[tuple], width: int, threshold: str) -> Counter:
+    ids, sets = [row[0] for row in rows], [shingles(row[1], width) for row in rows]
+    return Counter(zip(ids, map(len, sets), smallest_reachable(ids, all_links(sets, threshold))))
 
 
 def corpus() -> list[tuple]:
@@ -58,6 +64,18 @@ def test_splitting_groups_and_lists_loses_no_link(spark, monkeypatch, without_br
     assert tally(found, "doc_id", "n_shingles", "component_id") == brute_force(rows, 5, "0.8")
 
 
+def test_pairs_and_membership_expand_to_every_link_once(spark):
+    texts = [row[1] for row in corpus()]
+    pairs, membership = jaccard.similar_pairs(frame(spark, list(enumerate(texts))))
+    members = defaultdict(list)
+    for doc_id, set_id in sorted(membership.collect()):
+        members[set_id].append(doc_id)
+    found = [(pair, 1.0) for copies in members.values() for pair in combinations(copies, 2)]
+    for a, b, similarity in pairs.collect():
+        found += [(tuple(sorted(pair)), similarity) for pair in product(members[a], members[b])]
+    assert sorted(found) == list(all_links([shingles(text, 5) for text in texts], "0.8").items())
+
+
 def test_one_row_of_each_component_stays(spark):
     base = prose(1, 200)
     copies = [(n, " ".join(edited(base, n or 0, 1)), "a") for n in (7, 3, None, 5)]
