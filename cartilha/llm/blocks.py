@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ from cartilha.sources.scratch import new_folder
 BLOCK_BYTES = 8 * MEGABYTE
 # A block's number is that of the task that cut it, followed by this many bits.
 SEQUENCE_BITS = 20
-PARCELS = "block long, shard long, entries long, data binary"
+PARCELS = "block long, shard long, entries long, bytes long, data binary"
+# Smaller parcels gain too little to be worth a call to the compressor.
+MIN_COMPRESSED_BYTES = 2048
 # With the bits that chose its shard, 32 more tell a key from all but 1 in 3,000 of the others.
 TALLY = np.dtype([("key", "<u4"), ("count", "u1")])
 
@@ -129,7 +132,7 @@ class Blocks:
         def reply(parcels: pa.Table) -> pa.Table:
             address = {name: parcels[name].to_numpy() for name in ("block", "shard", "entries")}
             data, bounds = flat_bytes(answer(_contents(parcels)))
-            return build({**address, "data": cut_bytes(data, bounds[bounds_of(address["entries"])])})
+            return build(address | _wrapped(data, bounds[bounds_of(address["entries"])]))
 
         return self._parcels(ask, joined).groupBy("shard").applyInArrow(reply, PARCELS)
 
@@ -146,7 +149,7 @@ class Blocks:
                 "block": np.full(len(cuts) - 1, block.number),
                 "shard": shard[cuts[:-1]],
                 "entries": np.diff(cuts),
-                "data": cut_bytes(data, bounds[cuts]),
+                **_wrapped(data, bounds[cuts]),
             }
 
         return self.map(deal, PARCELS, joined)
@@ -188,8 +191,19 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.rint(4 * np.log2(counts)).astype(np.uint8)
 
 
+def _wrapped(data: np.ndarray, bounds: np.ndarray) -> dict:
+    """Parcels of the bytes between bounds. One that is shorter than its ``bytes`` is compressed."""
+    sizes, parcels = np.diff(bounds), cut_bytes(data, bounds).to_numpy(zero_copy_only=False)
+    for n in np.flatnonzero(sizes >= MIN_COMPRESSED_BYTES):
+        parcels[n] = min(parcels[n], pa.compress(parcels[n], "zstd", asbytes=True), key=len)
+    return {"bytes": sizes, "data": parcels}
+
+
 def _contents(parcels: pa.Table) -> np.ndarray:
-    return flat_bytes(parcels["data"].combine_chunks())[0]
+    sizes, parts = parcels["bytes"].to_numpy(), parcels["data"].to_numpy()
+    for n in np.flatnonzero(pc.binary_length(parcels["data"]).to_numpy() < sizes):
+        parts[n] = pa.decompress(parts[n], sizes[n], "zstd", asbytes=True)
+    return np.frombuffer(b"".join(parts), np.uint8)
 
 
 def _pack(columns: Columns) -> bytes:
