@@ -1,5 +1,6 @@
 """Numpy and Arrow helpers for the code that runs inside tasks."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
@@ -71,6 +72,13 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses its workers, which would hoard it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the bounds of each. Null counts as empty."""
     strings = strings.cast(pa.large_binary()).fill_null(b"")

@@ -25,13 +25,16 @@ from cartilha.llm.arrays import (
     cut_bytes,
     flat_bytes,
     rebatch,
+    release_memory,
     run_bounds,
     table_builder,
 )
 from cartilha.sources.bucketing import read_bucketed, write_bucketed
 from cartilha.sources.scratch import new_folder
 
-BLOCK_BYTES = 8 * MEGABYTE
+BLOCK_BYTES = 4 * MEGABYTE
+# A shard receives about as many keys as this many full blocks send, however large the corpus.
+BLOCKS_PER_SHARD = 2
 # A block's number is that of the task that cut it, followed by this many bits.
 SEQUENCE_BITS = 20
 PARCELS = "block long, shard long, entries long, bytes long, data binary"
@@ -74,6 +77,7 @@ class Blocks:
             for number, columns in enumerate(rebatch(batches, block_bytes), first):
                 size = sum(column.nbytes for column in columns.values())
                 body = _pack(encode(columns))
+                release_memory()
                 yield pa.record_batch({"block": [number], "bytes": [size], "body": [body]})
 
         spark = rows.sparkSession
@@ -83,8 +87,8 @@ class Blocks:
         self._folder.remove_at_exit()
         stored = read_bucketed(spark, self._folder.path)
         self._bodies = stored.select("block", "body")
-        # A shard then receives about as many keys as a full block sends, however large the corpus.
-        self.shards = math.ceil((stored.agg(F.sum("bytes")).first()[0] or 1) / block_bytes)
+        size = stored.agg(F.sum("bytes")).first()[0] or 1
+        self.shards = math.ceil(size / (BLOCKS_PER_SHARD * block_bytes))
 
     def remove(self) -> None:
         """Free the storage, once everything that derives from the blocks has been computed."""
@@ -100,8 +104,10 @@ class Blocks:
         build = table_builder(schema)
 
         def apply(stored: pa.Table | pa.RecordBatch, others: pa.Table | None) -> pa.Table:
-            columns = _unpack(stored["body"][0].as_buffer())
-            return build(function(Block(stored["block"][0].as_py(), columns, others)))
+            number, body = stored["block"][0].as_py(), stored["body"][0].as_buffer()
+            result = build(function(Block(number, _unpack(body), others)))
+            release_memory()
+            return result
 
         def apply_alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -110,7 +116,8 @@ class Blocks:
 
         if joined is None:
             return self._bodies.mapInArrow(apply_alone, schema)
-        return self._bodies.groupBy("block").cogroup(joined.groupBy("block")).applyInArrow(apply, schema)
+        together = self._bodies.groupBy("block").cogroup(joined.groupBy("block"))
+        return together.applyInArrow(apply, schema)
 
     def aggregate(
         self, ask: Ask, summarize: Callable[[np.ndarray], Columns], schema: str
@@ -132,6 +139,7 @@ class Blocks:
         def reply(parcels: pa.Table) -> pa.Table:
             address = {name: parcels[name].to_numpy() for name in ("block", "shard", "entries")}
             data, bounds = flat_bytes(answer(_contents(parcels)))
+            release_memory()
             return build(address | _wrapped(data, bounds[bounds_of(address["entries"])]))
 
         return self._parcels(ask, joined).groupBy("shard").applyInArrow(reply, PARCELS)
@@ -209,7 +217,7 @@ def _contents(parcels: pa.Table) -> np.ndarray:
 def _pack(columns: Columns) -> bytes:
     """Arrays of any lengths as one compressed Arrow row."""
     row = pa.record_batch(
-        {name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in columns.items()}
+        {key: pa.LargeListArray.from_arrays([0, len(part)], part) for key, part in columns.items()}
     )
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
