@@ -8,13 +8,14 @@ most frequent key costs one entry per block.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,9 @@ from cartilha.sources.scratch import new_folder
 BLOCK_BYTES = 4 * MEGABYTE
 # A shard receives about as many keys as this many full blocks send, however large the corpus.
 BLOCKS_PER_SHARD = 2
+# Larger Arrow batches leave hundreds of megabytes of freed native memory stuck in the JVM.
+TRANSFER_BYTES = MEGABYTE
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A block's number is that of the task that cut it, followed by this many bits.
 SEQUENCE_BITS = 20
 PARCELS = "block long, shard long, entries long, bytes long, data binary"
@@ -83,7 +87,8 @@ class Blocks:
         spark = rows.sparkSession
         self._folder = new_folder(spark, "blocks")
         blocks = rows.mapInArrow(cut, "block long, bytes long, body binary")
-        write_bucketed(blocks, self._folder.path, ["block"], compression="none")
+        with _small_transfers(spark):
+            write_bucketed(blocks, self._folder.path, ["block"], compression="none")
         self._folder.remove_at_exit()
         stored = read_bucketed(spark, self._folder.path)
         self._bodies = stored.select("block", "body")
@@ -103,19 +108,15 @@ class Blocks:
         """Apply a function to each block, with the rows of ``joined`` that name it in ``block``."""
         build = table_builder(schema)
 
-        def apply(stored: pa.Table | pa.RecordBatch, others: pa.Table | None) -> pa.Table:
+        def apply(stored: pa.Table, others: pa.Table | None) -> pa.Table:
             number, body = stored["block"][0].as_py(), stored["body"][0].as_buffer()
             result = build(function(Block(number, _unpack(body), others)))
             release_memory()
-            return result
-
-        def apply_alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in range(len(batch)):
-                    yield from apply(batch.slice(row, 1), None).to_batches()
+            rows = len(result) * TRANSFER_BYTES // (result.nbytes + 1) + 1
+            return pa.Table.from_batches(result.to_batches(rows), result.schema)
 
         if joined is None:
-            return self._bodies.mapInArrow(apply_alone, schema)
+            return self._bodies.groupBy("block").applyInArrow(lambda one: apply(one, None), schema)
         together = self._bodies.groupBy("block").cogroup(joined.groupBy("block"))
         return together.applyInArrow(apply, schema)
 
@@ -195,6 +196,16 @@ def levels_of(block: Block, hashes: np.ndarray) -> np.ndarray:
     return block.answers(np.uint8)[np.unique(hashes, return_inverse=True)[1]]
 
 
+@contextmanager
+def _small_transfers(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(TRANSFER_SETTING)
+    spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(TRANSFER_SETTING, before)
+
+
 def _level(counts: np.ndarray) -> np.ndarray:
     return np.rint(4 * np.log2(counts)).astype(np.uint8)
 
