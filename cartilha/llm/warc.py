@@ -142,7 +142,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         *("payload_bytes", "payload"),
     )
     revisits = records.where(is_revisit).drop("payload_bytes", "payload")
-    return union_all([responses, look_up(revisits, originals, ["refers_to_record"])])
+    key = ["refers_to_record"]
+    revisited = look_up(originals, materialize(revisits.select(*key).distinct()), key, "left_semi")
+    return union_all([responses, look_up(revisits, materialize(revisited), key)])
 
 
 def _keyed(pages: DataFrame) -> DataFrame:
