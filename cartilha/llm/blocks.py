@@ -44,6 +44,7 @@ SEQUENCE_BITS = 20
 PARCELS = "block long, shard long, entries long, bytes long, data binary"
 # Smaller parcels gain too little to be worth a call to the compressor.
 MIN_COMPRESSED_BYTES = 2048
+COMPRESSION_LEVEL = 3
 # With the bits that chose its shard, 32 more tell a key from all but 1 in 3,000 of the others.
 TALLY = np.dtype([("key", "<u4"), ("count", "u1")])
 
@@ -213,8 +214,9 @@ def _level(counts: np.ndarray) -> np.ndarray:
 def _wrapped(data: np.ndarray, bounds: np.ndarray) -> dict:
     """Parcels of the bytes between bounds. One that is shorter than its ``bytes`` is compressed."""
     sizes, parcels = np.diff(bounds), cut_bytes(data, bounds).to_numpy(zero_copy_only=False)
+    codec = pa.Codec("zstd", COMPRESSION_LEVEL)
     for n in np.flatnonzero(sizes >= MIN_COMPRESSED_BYTES):
-        parcels[n] = min(parcels[n], pa.compress(parcels[n], "zstd", asbytes=True), key=len)
+        parcels[n] = min(parcels[n], codec.compress(parcels[n], asbytes=True), key=len)
     return {"bytes": sizes, "data": parcels}
 
 
@@ -231,7 +233,8 @@ def _pack(columns: Columns) -> bytes:
         {key: pa.LargeListArray.from_arrays([0, len(part)], part) for key, part in columns.items()}
     )
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    codec = pa.Codec("zstd", COMPRESSION_LEVEL)
+    options = pa.ipc.IpcWriteOptions(compression=codec, use_threads=False)
     with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
         writer.write_batch(row)
     return sink.getvalue().to_pybytes()

@@ -35,7 +35,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 # Larger blocks repeat fewer chunks in the shuffle.
 BLOCK_BYTES = 8 * MEGABYTE
-# Ends a chunk in the shuffle. It is no part of any UTF-8 text.
+# Ends a chunk in storage and in the shuffle. It is no part of any UTF-8 text.
 CHUNK_END = b"\xff"
 
 
@@ -119,26 +119,30 @@ def _cut_chunks(columns: Columns, model: bytes) -> Columns:
     starts = np.flatnonzero(first)
     encoded = cut_bytes(data, np.append(starts, len(data))).dictionary_encode()
     order, codes = compact_codes(encoded.indices.to_numpy(), len(encoded.dictionary))
+    chunks = encoded.dictionary.take(order).cast(pa.binary())
     return {
         "doc_id": columns["doc_id"],
         "bounds": np.searchsorted(starts, text_starts),
-        "chunks": encoded.dictionary.take(order),
+        "chunks": flat_bytes(pc.binary_join_element_wise(chunks, b"", CHUNK_END))[0],
         "codes": codes,
     }
 
 
+def _chunks(data: np.ndarray) -> pa.Array:
+    return cut_bytes(data, np.append(0, np.flatnonzero(data == CHUNK_END[0]) + 1))
+
+
 def _ask_for_ids(block: Block) -> tuple[np.ndarray, pa.Array]:
-    hashes = hash_strings(block.columns["chunks"])
+    chunks = _chunks(block.columns["chunks"].to_numpy())
+    hashes = hash_strings(chunks)
     order = np.argsort(hashes, kind="stable")
-    chunks = block.columns["chunks"].take(order).cast(pa.binary())
-    return hashes[order], pc.binary_join_element_wise(chunks, b"", CHUNK_END)
+    return hashes[order], chunks.take(order)
 
 
 def _segment_once(data: np.ndarray, model: bytes) -> pa.Array:
     """One shard of the chunk table. Each answer is a chunk's ids, closed by the end id."""
     processor = SentencePieceProcessor(model_proto=model)
-    asked = cut_bytes(data, np.append(0, np.flatnonzero(data == CHUNK_END[0]) + 1))
-    asked = asked.dictionary_encode()
+    asked = _chunks(data).dictionary_encode()
     # The library puts the first marker back, except before nothing: that is a text's last space.
     lone_marker, end = [processor.piece_to_id(MARKER)], [processor.eos_id()]
     segmented = (
@@ -155,7 +159,8 @@ def _ids_by_position(
     """The ids of a block's texts end to end, and the bounds of each text."""
     table = block.answers(np.min_scalar_type(len(processor)))
     ends = np.flatnonzero(table == processor.eos_id())
-    answer_of = np.argsort(np.argsort(hash_strings(block.columns["chunks"]), kind="stable"))
+    hashes = hash_strings(_chunks(block.columns["chunks"].to_numpy()))
+    answer_of = np.argsort(np.argsort(hashes, kind="stable"))
     lengths = (np.diff(ends, prepend=-1) - 1)[answer_of]
     starts = ends[answer_of] - lengths
 
