@@ -24,6 +24,7 @@ def weighted_quantiles(
     usual_range: tuple[float, float],
     bins: int = BINS,
     sortable: int = SORTABLE_ROWS,
+    roll_up: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per group: ``row_count`` and, for each goal, the lowest value that reaches it.
 
@@ -34,9 +35,16 @@ def weighted_quantiles(
     which tells the bin that each goal falls in. Only the rows of those bins are looked at again,
     in finer and finer histograms, until each goal's bin holds a single value. No task ever sees
     more than ``sortable`` values for a goal, however large the group is.
+
+    ``roll_up`` replaces group columns, say by exploding a state into itself and its country.
+    The first histograms of such groups are summed from those of their parts.
     """
     rows = rows.select(*group, *named(value=value, weight=weight))
-    search, settled = _first_search(rows, group, goals, usual_range, bins), []
+    low, high = (F.lit(float(bound)) for bound in usual_range)
+    histogram = _histogram(rows, group, F.width_bucket("value", low, high, bins))
+    if roll_up:
+        rows, histogram = rows.withColumns(roll_up), _summed(histogram.withColumns(roll_up), group)
+    search, settled = _first_search(histogram, group, goals), []
     while True:
         search = materialize(search)
         settled.append(search.where(F.col("low") == F.col("high")))
@@ -59,12 +67,8 @@ def weighted_quantiles(
     return union_all(settled).groupBy(*group, "row_count").agg(*values)
 
 
-def _first_search(
-    rows: DataFrame, group: Sequence[str], goals: Goals, usual_range: tuple[float, float], bins: int
-) -> DataFrame:
+def _first_search(histogram: DataFrame, group: Sequence[str], goals: Goals) -> DataFrame:
     """The bin of each goal in a histogram of the whole group."""
-    low, high = (F.lit(float(bound)) for bound in usual_range)
-    histogram = _histogram(rows, group, F.width_bucket("value", low, high, bins))
     whole = Window.partitionBy(*group)
     totals = named(row_count=F.sum("rows").over(whole), total=F.sum("weight").over(whole))
     needs = ({"goal": F.lit(name), "need": need(F.col("total"))} for name, need in goals.items())
@@ -93,6 +97,12 @@ def _histogram(rows: DataFrame, group: Sequence[str], split: Column) -> DataFram
     )
 
 
+def _summed(histograms: DataFrame, group: Sequence[str]) -> DataFrame:
+    return histograms.groupBy(*group, "bin").agg(
+        *named(low=F.min("low"), high=F.max("high"), rows=F.sum("rows"), weight=F.sum("weight"))
+    )
+
+
 def _bin_of_goal(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each goal's last bin that starts short of it, with the weight still needed from that bin."""
     lower_bins = (

@@ -55,12 +55,13 @@ def weighted_score_percentiles(students: DataFrame) -> DataFrame:
 
     scored = students.where(is_tested()).dropna(subset=["ano", "proficiencia"])
     return weighted_quantiles(
-        scored.withColumn("sigla_uf", state_and_country()),
+        scored,
         group=["ano", "sigla_uf"],
         value=F.col("proficiencia"),
         weight=F.col("peso_aluno"),
         goals={f"p{percentile}": share_of(percentile) for percentile in PERCENTILES},
         usual_range=SCORE_RANGE,
+        roll_up={"sigla_uf": state_and_country()},
     ).withColumnRenamed("row_count", "students")
 
 

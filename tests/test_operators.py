@@ -151,6 +151,16 @@ def test_weighted_quantiles_are_exact(spark, bins):
     assert rows_of(found) == in_order(map(brute_force, values))
 
 
+def test_rolled_up_quantiles_equal_those_of_rows_that_are_counted_twice(spark):
+    rows = spark.range(900).selectExpr("string(nullif(id % 3, 0)) part", "sqrt(id) x", "id % 5 w")
+    goals = {"third": lambda total: total / 3}
+    options = ["part"], F.col("x"), F.col("w") + 1, goals, (0, 20), 4, 4
+    both = {"part": F.explode(F.array("part", F.lit("whole")))}
+    rolled_up = rows_of(weighted_quantiles(rows, *options, roll_up=both))
+    assert rolled_up == rows_of(weighted_quantiles(rows.withColumns(both), *options))
+    assert sorted(count for _, count, _ in rolled_up) == [300, 300, 300, 900]
+
+
 def test_a_sample_has_its_size_whatever_the_layout_and_the_luck(spark):
     stratum = F.when(F.col("id") < 3000, "large").when(F.col("id") < 3005, "small")
     rows = spark.range(3100).withColumn("stratum", stratum)
