@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import (
@@ -64,7 +64,9 @@ def near_duplicate_vectors(
     distinct = materialize(comparable.groupBy("vector").agg(*tallies))
 
     codes = plan_codes(distinct.count(), threshold, recall, seed)
-    found = materialize(_verify(_tiles(distinct, codes, tile_vectors), threshold))
+    passed = map_batches(distinct, lambda batch: _decode(batch, codes), "node long, filter long")
+    tiles = deal_tiles(distinct, materialize(passed), tile_vectors)
+    found = materialize(_verify(tiles, threshold))
     components = connected_components(found.selectExpr("node as a", "root as b"))
     degrees = materialize(found.groupBy("node").agg(F.sum("links").alias("links")))
 
@@ -78,33 +80,70 @@ def near_duplicate_vectors(
     return union_all([linked, alone]).withColumn("kept", kept)
 
 
-def _tiles(distinct: DataFrame, codes: ProductCodes, tile_vectors: int) -> DataFrame:
-    """The vectors of every filter that holds two or more, dealt into tasks of bounded size.
+def deal_tiles(nodes: DataFrame, postings: DataFrame, tile_vectors: int) -> DataFrame:
+    """The rows of ``nodes``, once for each tile that needs them, dealt into tasks of bounded size.
+
+    ``postings`` has each ``node`` and ``filter`` that it passes. Filters are joined as bare
+    numbers, and vectors follow only where there is something to compare. A crowded filter is cut
+    into parts, and a tile is a pair of parts from ``low`` to ``high``. Nodes that share a filter
+    meet in exactly one in which they have no ``earlier`` filter in common.
 
-    Filters are joined as bare numbers, and vectors follow only where there is something to compare.
-    A crowded filter is cut into parts, and a tile is a pair of parts from ``low`` to ``high``.
+    Near copies share dozens of filters, and mostly the same largest one, their home. Nodes of one
+    home are compared there. In any other filter they are settled, and only meet the rest.
     """
-    passed = map_batches(distinct, lambda batch: _decode(batch, codes), "node long, filter long")
-    postings = materialize(passed)
-    parts = F.ceil(F.col("count") / tile_vectors).alias("parts")
-    shared = materialize(postings.groupBy("filter").count().where("count > 1").select("*", parts))
-    total = shared.agg(F.sum(F.col("count") * F.col("parts"))).first()[0] or 1
+    counts = materialize(postings.groupBy("filter").count().where("count > 1"))
+    rank = F.struct("count", "filter")
+    home = F.max(rank).over(Window.partitionBy("node"))["filter"].alias("home")
+    shared = look_up(postings, counts, ["filter"], "inner", counts=counts)
+    homed = materialize(shared.select("node", "filter", home))
+    filters = materialize(_open_filters(homed, tile_vectors))
+    total = filters.agg(F.sum("rows")).first()[0] or 1
+
+    settled, draw = F.col("home") == F.col("settled_in"), F.xxhash64("node")
+    opened, closed = F.col("open_parts"), F.col("settled_parts")
+    place = named(
+        rank=rank,
+        part=F.when(settled, opened + F.pmod(draw, closed)).otherwise(F.pmod(draw, opened)),
+        partners=F.when(settled, opened).otherwise(opened + closed),
+    )
     by_node = (
-        look_up(postings, shared, ["filter"], "inner")
+        look_up(homed, filters, ["filter"], "inner", counts=counts)
         .groupBy("node")
-        .agg(F.collect_list(F.struct("filter", "parts")).alias("filters"))
+        .agg(F.collect_list(F.struct("filter", *place)).alias("places"))
     )
-    part, other = F.pmod(F.xxhash64("node"), "parts"), F.col("other")
-    tile = {"part": part, "low": F.least(part, other), "high": F.greatest(part, other)}
+    earlier = F.filter("places", lambda one: one["rank"] > F.col("rank"))["filter"]
+    part, other = F.col("part"), F.col("other")
     task = F.pmod(F.xxhash64("filter", "low", "high"), F.lit(math.ceil(total / VECTORS_PER_TASK)))
     return (
-        by_node.join(distinct, "node")
-        .select("*", F.inline("filters"))
-        .withColumn("earlier", F.filter("filters.filter", lambda one: one < F.col("filter")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns(tile)
-        .select(task.alias("task"), "filter", *tile, "node", "copies", "vector", "earlier")
+        by_node.join(nodes, "node")
+        .select("*", F.inline("places"))
+        .withColumn("earlier", earlier)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumns({"low": F.least(part, other), "high": F.greatest(part, other)})
+        .select(task.alias("task"), "filter", "low", "high", "part", "earlier", *nodes.columns)
+    )
+
+
+def _open_filters(homed: DataFrame, tile_vectors: int) -> DataFrame:
+    """The filters that have a pair left to compare, their parts, and the ``rows`` of their tiles.
+
+    A filter's settled nodes are those of its most common home but itself. One that fits a single
+    tile is not worth splitting, and counts them as open.
+    """
+    elsewhere = F.when(F.col("home") != F.col("filter"), F.struct("count", "home"))
+    homes = homed.groupBy("filter", "home").count()
+    filters = homes.groupBy("filter").agg(*named(count=F.sum("count"), most=F.max(elsewhere)))
+    apart = F.when(F.col("count") > tile_vectors, F.col("most"))
+    settled = F.coalesce(apart["count"], F.lit(0))
+    unsettled = F.col("count") - settled
+    opened, closed = F.ceil(unsettled / tile_vectors), F.ceil(settled / tile_vectors)
+    layout = named(
+        settled_in=apart["home"],
+        open_parts=opened,
+        settled_parts=closed,
+        rows=F.col("count") * opened + unsettled * closed,
     )
+    return filters.where("not most.count <=> count").select("filter", "count", *layout)
 
 
 def _matrix(vectors: pa.Array, rows: np.ndarray) -> np.ndarray:

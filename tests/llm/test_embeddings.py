@@ -1,9 +1,10 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from cartilha.llm.embeddings import near_duplicate_vectors
+from cartilha.llm.embeddings import deal_tiles, near_duplicate_vectors
 from cartilha.llm.spherical_codes import list_decode, plan_codes, unit
 from tests.llm.corpus import frame, smallest_reachable, tally
 
@@ -17,6 +18,27 @@ def turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> n
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
 
+def dealt(spark, filters: list[list[int]], tile_vectors: int) -> tuple[Counter, int]:
+    """How often each pair of nodes counts in the tiles of these filters, and the tiles' rows."""
+    listed = [(node, number) for number, nodes in enumerate(filters) for node in nodes]
+    postings = spark.createDataFrame(listed, "node long, filter long")
+    rows = deal_tiles(postings.select("node").distinct(), postings, tile_vectors).collect()
+    tiles = defaultdict(list)
+    for row in rows:
+        tiles[row["filter"], row.low, row.high].append(row)
+    pairs = Counter(
+        frozenset([a.node, b.node])
+        for members in tiles.values()
+        for a, b in combinations(members, 2)
+        if (a.low == a.high or a.part != b.part) and not set(a.earlier) & set(b.earlier)
+    )
+    return pairs, len(rows)
+
+
+def pairs_within(filters: list[list[int]]) -> Counter:
+    return Counter({frozenset(pair) for nodes in filters for pair in combinations(nodes, 2)})
+
+
 def test_links_equal_brute_force_even_in_a_crowd_that_is_split(spark, without_broadcasts):
     random = np.random.default_rng(1)
     others = unit(random.normal(size=(300, 24)))
@@ -66,6 +88,21 @@ def test_no_vectors(spark):
     assert near_duplicate_vectors(frame(spark, [], SCHEMA)).collect() == []
 
 
+def test_every_pair_that_shares_a_filter_counts_exactly_once(spark):
+    random = np.random.default_rng(5)
+    filters = [random.choice(80, size, replace=False).tolist() for size in [*range(1, 30)] * 2]
+    filters += [[100, 101], [100, 101], filters[-1], filters[-1][:9]]
+    assert dealt(spark, filters, tile_vectors=4)[0] == pairs_within(filters)
+
+
+def test_a_crowd_is_compared_with_itself_in_one_filter_only(spark):
+    crowd = list(range(200))
+    filters = [crowd, *(crowd[n:] for n in range(40)), [*crowd[5:], 999]]
+    pairs, rows = dealt(spark, filters, tile_vectors=20)
+    at_home, with_the_stranger = 200 * 10, 195 + 11
+    assert pairs == pairs_within(filters) and rows == at_home + with_the_stranger
+
+
 def test_list_decoding_finds_exactly_the_directions_above_the_height():
     scores = np.random.default_rng(3).normal(size=(3, 50, 6))
     sums = scores[0][:, :, None, None] + scores[1][:, None, :, None] + scores[2][:, None, None, :]
