@@ -13,7 +13,8 @@ import numpy as np
 
 from cartilha.llm.arrays import scramble
 
-BLOCK_DIMENSION = 32
+# The blocks of a code share this many dimensions, whatever the length of the vectors.
+CODE_DIMENSION = 64
 MAX_CODEWORDS = 256
 FILTERS_PER_CODE = 3.0
 # The unrelated vectors that a filter holds on average. Few, so that most filters hold no pair.
@@ -44,10 +45,12 @@ class ProductCodes(NamedTuple):
     def block_scores(self, vectors: np.ndarray, code: int) -> np.ndarray:
         """Inner products by block, vector and codeword, after a random map onto the sphere."""
         random = np.random.default_rng([self.seed, code])
-        books = random.normal(size=(self.blocks, BLOCK_DIMENSION, self.codewords))
+        width = CODE_DIMENSION // self.blocks
+        books = random.normal(size=(self.blocks, width, self.codewords))
         books /= np.linalg.norm(books, axis=1, keepdims=True) * math.sqrt(self.blocks)
-        mapping = random.normal(size=(vectors.shape[1], self.blocks * BLOCK_DIMENSION))
-        mapped = unit(vectors @ mapping).reshape(len(vectors), self.blocks, BLOCK_DIMENSION)
+        # A map that stretched some directions would crowd unrelated vectors into their caps.
+        mapping = orthonormal(random.normal(size=(vectors.shape[1], self.blocks * width)))
+        mapped = unit(vectors @ mapping).reshape(len(vectors), self.blocks, width)
         return mapped.swapaxes(0, 1) @ books
 
 
@@ -60,7 +63,7 @@ def plan_codes(vectors: int, threshold: float, recall: float, seed: int) -> Prod
     share = OCCUPANCY / max(vectors, 1)
     directions = FILTERS_PER_CODE / share
     blocks = max(math.ceil(math.log(directions, MAX_CODEWORDS)), 2)
-    height = cap_height(share, blocks * BLOCK_DIMENSION)
+    height = cap_height(share, CODE_DIMENSION // blocks * blocks)
     trial = ProductCodes(blocks, math.ceil(directions ** (1 / blocks)), height, TRIAL_CODES, seed)
 
     first, aside = np.random.default_rng(seed).normal(size=(2, TRIAL_PAIRS, 128))
@@ -99,5 +102,10 @@ def cap_height(share: float, dimension: int) -> float:
     return float(np.interp(share, area / area[-1], heights))
 
 
+def orthonormal(matrix: np.ndarray) -> np.ndarray:
+    """The matrix with orthonormal columns, or rows if it has fewer of those."""
+    return np.linalg.qr(matrix).Q if len(matrix) >= len(matrix.T) else orthonormal(matrix.T).T
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from cartilha.llm.embeddings import deal_tiles, near_duplicate_vectors
-from cartilha.llm.spherical_codes import list_decode, plan_codes, unit
+from cartilha.llm.spherical_codes import OCCUPANCY, list_decode, plan_codes, unit
 from tests.llm.corpus import frame, smallest_reachable, tally
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -115,3 +115,19 @@ def test_recall_holds_as_the_caps_shrink_for_larger_tables(table_size):
     vectors = unit(random.normal(size=(300, 64)))
     ours, theirs = (set(zip(*codes.filters(v))) for v in (vectors, turned(vectors, 0.95, random)))
     assert len({row for row, _ in ours & theirs}) >= 294 and len(ours) < 300 * 200
+
+
+@pytest.mark.parametrize("dimension", [24, 64, 768])
+def test_recall_at_the_threshold_holds_for_vectors_of_any_length(dimension):
+    random, codes = np.random.default_rng(6), plan_codes(50_000, 0.95, 0.995, seed=1)
+    vectors = unit(random.normal(size=(1000, dimension)))
+    ours, theirs = (set(zip(*codes.filters(v))) for v in (vectors, turned(vectors, 0.95, random)))
+    assert len({row for row, _ in ours & theirs}) >= 980
+
+
+@pytest.mark.parametrize("dimension", [64, 256])
+def test_unrelated_vectors_rarely_share_a_filter(dimension):
+    vectors = np.random.default_rng(7).normal(size=(20_000, dimension))
+    _, filters = plan_codes(len(vectors), 0.95, 0.995, seed=1).decode(vectors, code=0)
+    _, sizes = np.unique(filters, return_counts=True)
+    assert sizes[sizes > 1].sum() / len(filters) < 1.5 * OCCUPANCY
