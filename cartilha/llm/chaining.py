@@ -90,9 +90,10 @@ def align(
 
     An edit is priced so that a stretch has a positive score exactly if its identity is enough. The
     gap between two anchors is aligned end to end, and bridged unless it costs more than either
-    side is worth. The outer ends are then extended for as long as that pays.
+    side is worth. The outer ends are then extended for as long as that pays, and further
+    over words that mostly match, as far as the identity of the whole allows.
     """
-    penalty = min_identity / (1 - min_identity) if min_identity < 1 else float(len(target))
+    penalty = round(min_identity / (1 - min_identity), 9) if min_identity < 1 else len(target) + 1
 
     def worth(stretch: Stretch) -> float:
         return stretch.matches - penalty * stretch.edits
@@ -112,7 +113,8 @@ def align(
     stretches, reached = [], 0
     for _, stretch in stack:
         if stretch.end > reached:
-            stretches.append(_extended(stretch, target, source, penalty))
+            stretch = _extended(stretch, target, source, penalty, penalty)
+            stretches.append(_extended(stretch, target, source, penalty, 1))
             reached = stretches[-1].end
     return stretches
 
@@ -135,13 +137,18 @@ def _gap(left: Stretch, right: Stretch, target: list[int], source: list[int]) ->
     return None
 
 
-def _extended(stretch: Stretch, target: list[int], source: list[int], penalty: float) -> Stretch:
-    def best_extension(*spans: range) -> tuple[int, int, int, int]:
+def _extended(
+    stretch: Stretch, target: list[int], source: list[int], penalty: float, price: float
+) -> Stretch:
+    """The best ends at this ``price`` for an edit, of those that ``penalty`` leaves affordable."""
+
+    def best_extension(credit: float, *spans: range) -> tuple[int, int, int, int]:
         best, best_score = (0, 0, 0, 0), 0.0
         for edits, reach in zip(count(), _wavefronts(target, source, *spans)):
             for shift, words in reach.items():
                 matches = words + max(shift, 0) - edits
-                if (score := matches - penalty * edits) > best_score:
+                score = matches - price * edits
+                if score > best_score and credit + matches >= penalty * edits:
                     best, best_score = (words, words + shift, matches, edits), score
             if edits >= best[3] + PATIENCE:
                 break
@@ -149,8 +156,10 @@ def _extended(stretch: Stretch, target: list[int], source: list[int], penalty: f
 
     start, end, source_start, source_end, _, _ = stretch
     backwards = range(start - 1, -1, -1), range(source_start - 1, -1, -1)
-    back, source_back, *before = best_extension(*backwards)
-    on, source_on, *after = best_extension(range(end, len(target)), range(source_end, len(source)))
+    forwards = range(end, len(target)), range(source_end, len(source))
+    credit = stretch.matches - penalty * stretch.edits
+    back, source_back, *before = best_extension(credit, *backwards)
+    on, source_on, *after = best_extension(credit + before[0] - penalty * before[1], *forwards)
     return _joined(
         Stretch(start - back, start, source_start - source_back, source_start, *before),
         stretch,

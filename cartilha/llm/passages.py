@@ -4,8 +4,9 @@ Seeds, which are hashes of a few words, are joined with their first occurrence i
 passage in a million documents makes a million matches and not their square. The matches between
 two documents are chained, the source words around each chain are fetched, and the chain is aligned.
 
-Short seeds, sampled by their hash, find passages with edits. Where these all recur, every window of
-the minimum length is a seed too, so that no exact repeat is missed.
+Short seeds, sampled by their hash, find the bulk of the copies. Where these all recur, every window
+of the minimum length is a seed too, so that no exact repeat is missed. This first pass only spares
+work: all text that it leaves is searched again, from every seed (``seed_search``).
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,7 @@ from cartilha.llm.arrays import (
 from cartilha.llm.blocks import BLOCK_BYTES, Block, Blocks, entries, frequency_levels, levels_of
 from cartilha.llm.chaining import Anchor, align, chains
 from cartilha.llm.documents import long_column, text_column
+from cartilha.llm.seed_search import NO_ID, SPANS, search_uncut
 from cartilha.llm.words import Words, split_words, window_hashes
 from cartilha.operators.frames import union_all
 from cartilha.operators.joins import look_up
@@ -41,13 +43,13 @@ from cartilha.sources.scratch import materialize
 PAGE_WORDS = 128
 # How far an alignment may reach beyond the outermost seeds of its chain.
 MARGIN_WORDS = 96
-NO_ID = np.iinfo(np.int64).max
 
 # A document's address is its block's number times MAX_BATCH_ROWS, plus its row.
 OCCURRENCE = np.dtype([("seed", "<u8"), ("doc_id", "<i8"), ("address", "<i8"), ("word", "<i4")])
 FIRST_OCCURRENCE = np.dtype([("seed", "<u8"), ("address", "<i8"), ("word", "<i4")])
 CHAINS = "block long, row int, source long, anchors array<int>, pages array<int>"
 PAGES = "source long, page int, source_doc_id long, words binary"
+SPAN_FIELDS = ["row", "start", "end", "edits", "source_doc_id"]
 PASSAGES = (
     "array<struct<start: long, end: long, n_words: long, n_edits: long, source_doc_id: long>>"
 )
@@ -56,7 +58,8 @@ PASSAGES = (
 class Matching(NamedTuple):
     """A passage has ``min_words`` or more, and ``min_identity`` of its alignment matches.
 
-    Short seeds have ``seed_words`` words, and one in ``seed_spacing`` is used.
+    It starts and ends with a matching word. The short seeds of the first pass have ``seed_words``
+    words, and one in ``seed_spacing`` is used there.
     """
 
     min_words: int = 50
@@ -74,7 +77,8 @@ def find_repeated_passages(
     its ``start`` and ``end`` in characters of the original text, its words, its edits and the
     ``source_doc_id`` that it repeats. Passages may overlap; ``n_removed_words`` counts each word
     once. Words are compared with A to Z in lower case, whatever the white space between them.
-    Exact repeats are always found, and passages with edits with high probability.
+    Exact repeats are always found. At the default length and identity, or above, no placing of
+    edits leaves a passage without a seed.
 
     There is one row per input row. A null or short text comes back as it is, and so do repeats
     within one document. Null ids count as largest. Of rows with the same id, the one read first
@@ -111,12 +115,14 @@ def _cut_passages(rows: DataFrame, matching: Matching, block_bytes: int) -> Data
     home = F.expr(f"source div {MAX_BATCH_ROWS}").alias("block")
     pages = blocks.map(_serve_pages, PAGES, wanted.select(home, "source", "page").distinct())
     delivered = look_up(wanted, materialize(pages), ["source", "page"], "inner")
+    work = union_all([chained, delivered])
+    known = materialize(blocks.map(lambda block: _spans(block, matching), SPANS, work))
+    further = search_uncut(blocks, known, matching.min_words, matching.min_identity)
 
     schema = as_schema(f"doc_id long, n_words long, n_removed_words long, passages {PASSAGES}")
     for field in rows.schema[1:]:
         schema = schema.add(field.name, field.dataType)
-    work = union_all([chained, delivered])
-    return blocks.map(lambda block: _align_and_cut(block, matching), schema.toNullable(), work)
+    return blocks.map(_cut, schema.toNullable(), union_all([known, materialize(further)]))
 
 
 class _Seeds:
@@ -211,7 +217,7 @@ def _chain(block: Block, matching: Matching) -> Columns:
     seeds = _Seeds(block, matching)
     anchors, found = _anchors(block, seeds, matching), []
     bounds = run_bounds(anchors[:, 0], anchors[:, 1])
-    # A lone short seed is chance, or a stock phrase.
+    # A lone short seed is mostly chance or a stock phrase, and is left to the search that follows.
     least = min(matching.seed_words + matching.seed_spacing + 1, matching.min_words)
     enough = np.diff(bounds_of(anchors[:, 4])[bounds]) >= least
     for start, end in zip(bounds[:-1][enough], bounds[1:][enough]):
@@ -273,10 +279,17 @@ def _aligned(block: Block, words: Words, matching: Matching) -> Iterator[tuple]:
                 yield row, *span, stretch.edits, own[0]["source_doc_id"]
 
 
-def _align_and_cut(block: Block, matching: Matching) -> Columns:
+def _spans(block: Block, matching: Matching) -> Columns:
+    found = list(_aligned(block, split_words(block.columns["text"]), matching))
+    spans = {name: [span[n] for span in found] for n, name in enumerate(SPAN_FIELDS)}
+    return {"block": np.full(len(found), block.number), **spans}
+
+
+def _cut(block: Block) -> Columns:
     words = split_words(block.columns["text"])
     data, _ = flat_bytes(block.columns["text"])
-    aligned = sorted(_aligned(block, words, matching), key=lambda found: (*found[:2], -found[2]))
+    order = [(name, "descending" if name == "end" else "ascending") for name in SPAN_FIELDS]
+    aligned = zip(*block.joined.sort_by(order).select(SPAN_FIELDS).to_pydict().values())
     passages = [[] for _ in pairwise(words.bounds)]
     removed, stays = np.zeros(len(words.codes), bool), np.ones(len(data), bool)
     word_bytes = np.diff(flat_bytes(words.vocabulary)[1])

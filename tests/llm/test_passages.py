@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -88,6 +88,29 @@ def test_short_loose_and_inner_repeats_and_odd_rows_are_left_alone(found, by_id)
     assert tally(odd, "doc_id", "text") == Counter(row[:2] for row in ODD_DOCUMENTS)
 
 
+def test_passages_are_cut_down_to_the_least_identity_wherever_the_edits_lie(spark):
+    # The passages and the damage to their copies are made up for the test.
+    draw, cases = random.Random(5), []
+    for length, percent in product((50, 60, 75, 100), (10, 15, 20)):
+        edits = length * percent // 100
+        cases += [(length, draw.sample(range(1, length - 1), edits), "changed") for _ in range(20)]
+    for step, kind in product((5, 6, 7, 8), ("changed", "added", "dropped")):
+        cases.append((69, range(step - 1, 68, step), kind))
+    rows, copies = [], {}
+    for n, (length, places, kind) in enumerate(cases):
+        words, copy = prose(10_000 + n, length), []
+        for at, word in enumerate(words):
+            damaged = {"changed": [f"x{n}"], "added": [f"x{n}", word], "dropped": []}[kind]
+            copy += damaged if at in places else [word]
+        rows += [(2 * n, within(n, words)), (2 * n + 1, " ".join(["before", *copy, "after"]))]
+        copies[2 * n + 1] = len(copy)
+    cut = {row.doc_id: row for row in passages.find_repeated_passages(frame(spark, rows)).collect()}
+    assert {n for n, row in cut.items() if row.passages} == set(copies)
+    assert all(cut[n].text.startswith("before") and cut[n].text.endswith("after") for n in copies)
+    # An end with more edits than matches need not belong to the passage.
+    assert sum(row.n_removed_words for row in cut.values()) >= 0.98 * sum(copies.values())
+
+
 def test_exact_matching_equals_brute_force(spark):
     draw, pool = random.Random(3), prose(9, 1500, vocabulary=6)
     starts = [[draw.randrange(len(pool)) for _ in range(4)] for _ in range(80)]
