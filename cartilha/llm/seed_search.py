@@ -152,7 +152,7 @@ def _with_contexts(block: Block, reach: int) -> Columns:
 
 
 def _compare(tiles: pa.Table, reach: int, min_words: int, min_identity: float) -> Columns:
-    """Align each uncut occurrence with its earliest candidate."""
+    """Align each uncut occurrence with the earlier ones in turn, until one gives a passage."""
     order = "tile", "doc_id", "block", "row", "word"
     tiles = tiles.sort_by([(name, "ascending") for name in order])
     data, _ = flat_bytes(tiles["context"].combine_chunks())
@@ -166,9 +166,15 @@ def _compare(tiles: pa.Table, reach: int, min_words: int, min_identity: float) -
         return np.concatenate([_align(*contexts[batch.T], *limits) for batch in batches])
 
     waiting = dict(_candidates(tiles, contexts, min_words, min_identity))
-    firsts = [(target, sources[0]) for target, sources in waiting.items()]
-    pairs = np.array(firsts, np.int64).reshape(-1, 2)
-    partners = dict(pairs[aligned(pairs, max_edits).any(axis=1)].tolist())
+    partners, step = {}, 1
+    while waiting:
+        tried = [sources[:step] for sources in waiting.values()]
+        targets = np.repeat(list(waiting), list(map(len, tried)))
+        pairs = np.column_stack([targets, np.concatenate(tried)])
+        partners.update(pairs[aligned(pairs, max_edits).any(axis=1)][::-1].tolist())
+        rest = ((target, sources[step:]) for target, sources in waiting.items())
+        waiting = {target: left for target, left in rest if len(left) and target not in partners}
+        step *= 4
 
     pairs = np.array(list(partners.items()), np.int64).reshape(-1, 2)
     (target, source), (back, on, edits) = pairs.T, aligned(pairs, 2 * max_edits).T

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartilha.llm import passages
+from cartilha.llm import passages, seed_search
 from cartilha.llm.chaining import GAP_COST, Anchor, align, chains
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, tally, words_of
 
@@ -111,6 +111,18 @@ def test_passages_are_cut_down_to_the_least_identity_wherever_the_edits_lie(spar
     assert sum(row.n_removed_words for row in cut.values()) >= 0.98 * sum(copies.values())
 
 
+@pytest.mark.parametrize("part_rows", [8, 2048])
+def test_earlier_fragments_do_not_hide_edited_copies(spark, monkeypatch, part_rows):
+    # The passage and its copies, each with another word 35, are made up for the test.
+    monkeypatch.setattr(seed_search, "PART_ROWS", part_rows)
+    whole = prose(6, 70)
+    texts = [whole[:40], whole[30:]] * 10 + [whole]
+    texts += [[*whole[:34], f"name{n}", *whole[35:]] for n in range(10)]
+    docs = frame(spark, [(n, within(n, words)) for n, words in enumerate(texts)])
+    left = {row.doc_id: row.text for row in passages.find_repeated_passages(docs).collect()}
+    assert left == {n: within(n, words if n <= 20 else []) for n, words in enumerate(texts)}
+
+
 def test_exact_matching_equals_brute_force(spark):
     draw, pool = random.Random(3), prose(9, 1500, vocabulary=6)
     starts = [[draw.randrange(len(pool)) for _ in range(4)] for _ in range(80)]
