@@ -41,6 +41,7 @@ MIN_PAGES_IN_ARTICLE = 5
 # The share of the data that a child must hold to stand for its parent, and an article for its page.
 DOMINANT_SHARE = 2 / 3
 ARTICLE_SHARE = 0.2
+SECTION_TEXT = PROSE - {"h1"} | {"li", "dd"}
 
 PLACEMENTS = (
     "host string, class long, tokens array<long>, data array<long>, slot long, sound boolean"
@@ -260,7 +261,10 @@ def _main_text(page: Page, template: dict[int, dict]) -> str:
 
 
 def _article(page: Page, data: Callable[[Element], float]) -> Element:
-    """A declared article with a fair share of the data, or the innermost element that has most."""
+    """A declared article with a fair share of the data, or the innermost element that has most.
+
+    An article that is built from sections is the element that holds them all.
+    """
     region = page.elements[0]
     declared = [one for one in page.elements if one.tag == "article" and not one.furniture]
     if declared and data(best := max(declared, key=data)) >= ARTICLE_SHARE * data(region):
@@ -270,5 +274,25 @@ def _article(page: Page, data: Callable[[Element], float]) -> Element:
         has_prose = any(child.tag == "p" and data(child) for child in region.children)
         if (has_prose and region.tag != "body") or data(best) <= DOMINANT_SHARE * data(region):
             break
+        if _is_one_of_several_sections(best, data):
+            break
         region = best
     return region
+
+
+def _is_one_of_several_sections(part: Element, data: Callable[[Element], float]) -> bool:
+    """Whether prose goes on in a sibling: one of the same kind, or any under a common title."""
+
+    def holds(element: Element, tags: Container[str]) -> bool:
+        stack = [element]
+        while stack:
+            if (one := stack.pop()).tag in tags and data(one):
+                return True
+            stack += one.children
+        return False
+
+    others = [one for one in part.parent.children if one is not part and data(one)]
+    prose = [one for one in others if holds(one, SECTION_TEXT)]
+    if any(one.path == part.path or one.tag == part.tag == "section" for one in prose):
+        return True
+    return bool(prose) and any(holds(one, {"h1"}) for one in others) and not holds(part, {"h1"})

@@ -81,6 +81,24 @@ def test_every_page_gives_its_article_and_nothing_else(pages, deduced, without_b
     assert all(row.n_chars == len(row.text) for row in found)
 
 
+def test_an_undeclared_article_keeps_all_its_sections(spark):
+    layouts = [
+        "<h1>{}</h1>" + "<section><p>{}</section>" * 3,
+        "<h1>{}</h1><div class=a><p>{}</div><div class=b><p>{}</div><div class=c><p>{}</div>",
+        "<h1>{}</h1><div class=all>" + "<div class=a><div><p>{}</div></div>" * 3 + "</div>",
+        "<section id=a><h1>{}</h1><p>{}</section><section id=b><p>{}</section><section><p>{}",
+    ]
+    rows, expected = [], {}
+    for n in range(8 * len(layouts)):
+        blocks = [f"Title {n}", line(3 * n, 10), line(3 * n + 1, 90), line(3 * n + 2, 15)]
+        article = layouts[n // 8].format(*blocks)
+        html = f"<body><nav>Home</nav><main>{article}</main><div class=f>Served in {n} ms</div>"
+        rows.append((n, f"//host{n // 8}.example/{n}" if n % 8 else None, html))
+        expected[n] = "\n".join(blocks)
+    found = templates.extract_main_text(frame(spark, rows, SCHEMA)).collect()
+    assert {row.page_id: row.text for row in found} == expected
+
+
 def test_without_its_template_a_page_keeps_its_boilerplate(pages, deduced):
     alone = templates.extract_main_text(pages.where("page_id = 3"), deduced.limit(0)).first()
     assert line(0, 300) in alone.text
