@@ -93,8 +93,8 @@ class Blocks:
         self._folder.remove_at_exit()
         stored = read_bucketed(spark, self._folder.path)
         self._bodies = stored.select("block", "body")
-        size = stored.agg(F.sum("bytes")).first()[0] or 1
-        self.shards = math.ceil(size / (BLOCKS_PER_SHARD * block_bytes))
+        self.bytes = stored.agg(F.sum("bytes")).first()[0] or 1
+        self.shards = math.ceil(self.bytes / (BLOCKS_PER_SHARD * block_bytes))
 
     def remove(self) -> None:
         """Free the storage, once everything that derives from the blocks has been computed."""

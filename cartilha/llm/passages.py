@@ -37,7 +37,7 @@ from cartilha.llm.seed_search import NO_ID, SPANS, search_uncut
 from cartilha.llm.words import Words, split_words, window_hashes
 from cartilha.operators.frames import union_all
 from cartilha.operators.joins import look_up
-from cartilha.sources.scratch import materialize
+from cartilha.sources.scratch import materialize, short_lived_shuffles
 
 # Source words travel in pages, each once per block however many chains need it.
 PAGE_WORDS = 128
@@ -107,6 +107,19 @@ def drop_repeated_passages(
 
 def _cut_passages(rows: DataFrame, matching: Matching, block_bytes: int) -> DataFrame:
     blocks = Blocks(rows, block_bytes)
+    with short_lived_shuffles(rows.sparkSession):
+        known = _first_pass(blocks, matching)
+        further = search_uncut(blocks, known, matching.min_words, matching.min_identity)
+        spans = union_all([known, materialize(further)])
+
+    schema = as_schema(f"doc_id long, n_words long, n_removed_words long, passages {PASSAGES}")
+    for field in rows.schema[1:]:
+        schema = schema.add(field.name, field.dataType)
+    return blocks.map(_cut, schema.toNullable(), spans)
+
+
+def _first_pass(blocks: Blocks, matching: Matching) -> DataFrame:
+    """The ``SPANS`` of the passages that the first occurrences of sampled seeds lead to."""
     levels = frequency_levels(blocks, lambda block: _Seeds(block, matching).short_hashes)
     firsts = blocks.look_up(lambda block: _occurrences(block, matching), _first_occurrences, levels)
     chained = materialize(blocks.map(lambda block: _chain(block, matching), CHAINS, firsts))
@@ -116,13 +129,7 @@ def _cut_passages(rows: DataFrame, matching: Matching, block_bytes: int) -> Data
     pages = blocks.map(_serve_pages, PAGES, wanted.select(home, "source", "page").distinct())
     delivered = look_up(wanted, materialize(pages), ["source", "page"], "inner")
     work = union_all([chained, delivered])
-    known = materialize(blocks.map(lambda block: _spans(block, matching), SPANS, work))
-    further = search_uncut(blocks, known, matching.min_words, matching.min_identity)
-
-    schema = as_schema(f"doc_id long, n_words long, n_removed_words long, passages {PASSAGES}")
-    for field in rows.schema[1:]:
-        schema = schema.add(field.name, field.dataType)
-    return blocks.map(_cut, schema.toNullable(), union_all([known, materialize(further)]))
+    return materialize(blocks.map(lambda block: _spans(block, matching), SPANS, work))
 
 
 class _Seeds:

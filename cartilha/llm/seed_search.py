@@ -4,11 +4,13 @@ A seed is four words and two more, which follow at once or after one skipped wor
 without a shared seed has at most 3 matches for each edit, plus 5. One of 50 words at identity 0.8
 has more, so it shares a seed wherever its edits lie.
 
-The occurrences of a seed meet with the words around them, and are aligned outwards from the seed.
+The occurrences of a seed meet twice. Most share it by chance or in a stock phrase, and one byte for
+each word around them shows that. The others meet again with 32 bits a word, and are aligned
+outwards from the seed.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,61 +19,127 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import (
+    MAX_BATCH_ROWS,
+    MEGABYTE,
     Columns,
     bounds_of,
+    columns_of,
     cut_bytes,
-    flat_bytes,
+    hash_strings,
     owners,
     ranges,
+    run_bounds,
     run_starts,
     scramble,
     table_builder,
 )
-from cartilha.llm.blocks import Block, Blocks, frequency_levels, levels_of
+from cartilha.llm.blocks import Block, Blocks, entries, frequency_levels
+from cartilha.llm.seed_filters import NO_SOURCE_WORD, NO_WORD, Tiles, batches_of
 from cartilha.llm.words import split_words, window_hashes
-from cartilha.operators.frames import named, union_all
-from cartilha.operators.joins import look_up
-from cartilha.sources.scratch import materialize, temporary
+from cartilha.operators.frames import union_all
+from cartilha.sources.scratch import materialize
 
 HEAD_WORDS, TAIL_WORDS = 4, 2
-# The occurrences of a common seed are split into parts of this size, which meet two at a time.
+# The occurrences of a common seed are split into parts of this size. Each may supply a source.
 PART_ROWS = 2048
-PAIRS_PER_BATCH = 2048
+# Parts travel in bundles, which meet two at a time in a tile.
+PARTS_PER_BUNDLE = 4
+PAIRS_AT_ONCE = 500_000
+# Contexts are shuffled in waves that are no larger than the texts, or than this.
+MIN_WAVE_BYTES = 256 * MEGABYTE
 NO_ID = np.iinfo(np.int64).max
-# What lies beyond the ends of the target and of the source equals no word, nor each other.
-NO_WORD, NO_SOURCE_WORD = 0, 1
 
 SPANS = "block long, row int, start int, end int, edits int, source_doc_id long"
 PLACES = "seed long, block long, row int, word int, doc_id long, variant int, uncut boolean"
+PLANNED = f"{PLACES}, parts int, first_bundle int, bundles int, partners int, context binary"
+BUNDLED = f"{PLACES}, part long, bundle long"
+MATCHES = f"{SPANS}, seed long, word int, part long, source long, source_word int"
+
+# A block's occurrences of one seed with one variant. The document is -1 if they lie in several.
+SUMMARY = np.dtype(
+    [("seed", "<u8"), ("variant", "<i4"), ("count", "<i4")]
+    + [("document", "<i8"), ("first_id", "<i8"), ("last_uncut_id", "<i8")]
+)
+# They are dealt over ``bundles`` from ``first_bundle`` on, and meet all bundles below ``partners``.
+PLAN = np.dtype([(n, "<i4") for n in ("count", "parts", "first_bundle", "bundles", "partners")])
 
 
 def search_uncut(
     blocks: Blocks, known: DataFrame, min_words: int, min_identity: float
 ) -> DataFrame:
     """The ``SPANS`` of passages through the seeds that the ``known`` spans do not cover."""
+    kept = _promising_places(blocks, known, min_words, min_identity)
+    wanted = kept.groupBy(kept.drop("other").columns).agg(F.collect_list("other").alias("others"))
+    schema = f"{BUNDLED}, others array<long>, context binary"
+    places = blocks.map(lambda block: _with_contexts(block, 2 * min_words), schema, wanted)
+    matches = _by_tiles(
+        places.withColumn("other", F.explode("others")).drop("others"),
+        kept.count(),
+        lambda rows: _compare(Tiles(rows, np.uint32, min_words, min_identity)),
+        MATCHES,
+    )
+    order = F.isnull("source_doc_id"), "source_doc_id", "source", "source_word"
+    earliest = F.min(F.struct(*order, "start", "end", "edits")).alias("span")
+    spans = matches.groupBy("seed", "block", "row", "word", "part").agg(earliest)
+    fields = (f"span.{name}" for name in ("start", "end", "edits", "source_doc_id"))
+    return spans.select("block", "row", *fields)
+
+
+def _promising_places(
+    blocks: Blocks, known: DataFrame, min_words: int, min_identity: float
+) -> DataFrame:
+    """The occurrences that may share a passage, once for each ``other`` bundle with a partner."""
+    reach, part_rows = 2 * min_words, PART_ROWS
     levels = materialize(frequency_levels(blocks, lambda block: _Seeds(block).hashes))
-    reach = 2 * min_words
-    recurring = blocks.map(lambda block: _places(block, reach), PLACES, union_all([levels, known]))
-    with temporary(recurring) as places:
-        seeds = materialize(_open_seeds(places))
-        counts = seeds.select("seed", "count")
-        wanted = materialize(look_up(places, seeds.drop("count"), ["seed"], "inner", counts=counts))
-    rows = seeds.agg(F.sum(F.col("count") * F.col("parts"))).first()[0] or 1
-
-    schema = f"{PLACES}, parts long, context binary"
-    tiled = (
-        blocks.map(lambda block: _with_contexts(block, reach), schema, wanted)
-        .withColumn("part", F.pmod(F.xxhash64("block", "row", "word"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("tile", F.xxhash64("seed", F.array_sort(F.array("part", "other"))))
-        .withColumn("shard", F.pmod("tile", F.lit(math.ceil(rows / PART_ROWS))))
+    facts = _labelled(levels=levels, spans=known)
+    plans = blocks.look_up(
+        lambda block: _summaries(block, reach), lambda data: _plans(data, part_rows), facts
     )
-    build = table_builder(SPANS)
-    return tiled.groupBy("shard").applyInArrow(
-        lambda tiles: build(_compare(tiles, reach, min_words, min_identity)), SPANS
+    plans = materialize(plans)
+    rows = blocks.map(_planned_rows, "rows long", plans).agg(F.sum("rows")).first()[0] or 1
+    waves = math.ceil(rows * 2 * reach / max(blocks.bytes, MIN_WAVE_BYTES))
+    facts = union_all([facts, _labelled(plans=plans)])
+
+    def sift(rows: pa.Table) -> Columns:
+        tiles = Tiles(rows, np.uint8, min_words, min_identity)
+        return columns_of(tiles.rows.filter(tiles.promising()))
+
+    def sifted(wave: int) -> DataFrame:
+        turn = F.pmod("seed", F.lit(waves)) + F.col("bundle") + F.col("other")
+        places = (
+            blocks.map(lambda block: _planned(block, reach, wave, waves), PLANNED, facts)
+            .withColumn("part", F.pmod(F.xxhash64("block", "row", "word"), F.col("parts")))
+            .withColumn("bundle", F.col("first_bundle") + F.col("part") % F.col("bundles"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+            .where(turn % waves == wave)
+            .drop(*PLAN.names)
+        )
+        return materialize(_by_tiles(places, rows / waves, sift, f"{BUNDLED}, other long"))
+
+    return union_all(map(sifted, range(waves)))
+
+
+def _by_tiles(
+    places: DataFrame, rows: float, function: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Apply a function to shards of whole tiles, given the number of ``rows`` of all of them."""
+    build = table_builder(schema)
+    return (
+        places.withColumn("tile", F.xxhash64("seed", F.sort_array(F.array("bundle", "other"))))
+        .withColumn("shard", F.pmod("tile", F.lit(int(rows // PART_ROWS) + 1)))
+        .groupBy("shard")
+        .applyInArrow(lambda shard: build(function(shard)), schema)
     )
 
 
+def _labelled(**tables: DataFrame) -> DataFrame:
+    return union_all(rows.withColumn("label", F.lit(label)) for label, rows in tables.items())
+
+
+def _only(block: Block, label: str) -> Block:
+    return block._replace(joined=block.joined.filter(pc.equal(block.joined["label"], label)))
+
+
 class _Seeds:
     """Both seeds of every position of a block: without a skipped word, and with one."""
 
@@ -89,135 +157,203 @@ class _Seeds:
         self.hashes = heads[self.at] + tails[self.at + HEAD_WORDS + self.skips]
 
 
-def _places(block: Block, reach: int) -> Columns:
-    """The occurrences of seeds that may recur.
+class _Places:
+    """The occurrences of seeds that may recur, sorted into ``groups`` of one seed and variant.
 
     The ``variant`` is the skipped word, or else the word before. Where two occurrences agree in it,
     the same match has an earlier seed or one without a skip, and is aligned from there.
     """
-    seeds, is_span = _Seeds(block), pc.field("row").is_valid()
-    spans, levels = block.joined.filter(is_span), block.joined.filter(~is_span)
-    row, start, end, edits = (spans[name].to_numpy() for name in ("row", "start", "end", "edits"))
-    stays, novel = np.ones((2, len(seeds.row)), bool)
-    stays[ranges(seeds.bounds[row] + start, end - start)] = False
-    staying = bounds_of(stays)
-    # Deep inside an exact copy, an earlier document offers the same seed with the same context.
-    low = np.where(start > 0, start + reach, start)
-    high = np.where(end < np.diff(seeds.bounds)[row], end - reach, end)
-    novel[ranges(seeds.bounds[row] + low, np.maximum(high - low, 0) * (edits == 0))] = False
-
-    recurs = (levels_of(block._replace(joined=levels), seeds.hashes) > 0) & novel[seeds.at]
-    at, skips = seeds.at[recurs], seeds.skips[recurs]
-    row, end = seeds.row[at], at + HEAD_WORDS + TAIL_WORDS + skips
-    word, uncut = at - seeds.bounds[row], staying[end] > staying[at]
-    variant = np.where(skips, ~seeds.words[at + HEAD_WORDS], seeds.words[at - 1]) >> 33
-    # That other seed is of no use if it would lie before the text, or is cut already.
-    alone = (~skips & (word == 0)) | (uncut & (staying[end - 1] == staying[at - 1 + skips]))
+
+    def __init__(self, block: Block, reach: int):
+        self.seeds = seeds = _Seeds(block)
+        spans = _only(block, "spans").joined
+        row, start, end, edits = (spans[n].to_numpy() for n in ("row", "start", "end", "edits"))
+        stays, novel = np.ones((2, len(seeds.row)), bool)
+        stays[ranges(seeds.bounds[row] + start, end - start)] = False
+        staying = bounds_of(stays)
+        # Deep inside an exact copy, an earlier document offers the same seed with the same context.
+        low = np.where(start > 0, start + reach, start)
+        high = np.where(end < np.diff(seeds.bounds)[row], end - reach, end)
+        novel[ranges(seeds.bounds[row] + low, np.maximum(high - low, 0) * (edits == 0))] = False
+
+        # A table of hash endings lets a few single seeds through, which then find no partner.
+        ordered, endings = np.sort(seeds.hashes), np.zeros(1 << 24, bool)
+        levels = _only(block, "levels").answers(np.uint8)
+        endings[ordered[run_starts(ordered)][levels > 0] & 0xFFFFFF] = True
+        recurs = endings[seeds.hashes.view(np.int64) & 0xFFFFFF] & novel[seeds.at]
+        seed, at, skips = seeds.hashes[recurs], seeds.at[recurs], seeds.skips[recurs]
+        row, end = seeds.row[at], at + HEAD_WORDS + TAIL_WORDS + skips
+        word, uncut = at - seeds.bounds[row], staying[end] > staying[at]
+        variant = np.where(skips, ~seeds.words[at + HEAD_WORDS], seeds.words[at - 1]) >> 33
+        # That other seed is of no use if it would lie before the text, or is cut already.
+        alone = (~skips & (word == 0)) | (uncut & (staying[end - 1] == staying[at - 1 + skips]))
+        variant = np.where(alone, -1, variant.astype(np.int32))
+
+        order = _by_seed_and_variant(seed, variant)
+        self.seed, self.variant = seed[order], variant[order]
+        self.row, self.word, self.uncut = row[order], word[order], uncut[order]
+        self.groups = run_bounds(self.seed, self.variant)
+
+
+def _by_seed_and_variant(seed: np.ndarray, variant: np.ndarray) -> np.ndarray:
+    order = np.argsort(np.ascontiguousarray(seed))
+    ranks = np.cumsum(run_starts(seed[order]))
+    return order[np.argsort((ranks << 32) + variant[order], kind="stable")]
+
+
+def _summaries(block: Block, reach: int) -> tuple[np.ndarray, pa.Array]:
+    places = _Places(block, reach)
+    heads = places.groups[:-1]
+    doc_id = block.columns["doc_id"].fill_null(NO_ID).to_numpy()[places.row]
+    address = block.number * MAX_BATCH_ROWS + places.row.astype(np.int64)
+    lowest, highest = np.minimum.reduceat(address, heads), np.maximum.reduceat(address, heads)
+    return places.seed[heads], entries(
+        SUMMARY,
+        seed=places.seed[heads],
+        variant=places.variant[heads],
+        count=np.diff(places.groups),
+        document=np.where(lowest == highest, lowest, -1),
+        first_id=np.minimum.reduceat(doc_id, heads),
+        last_uncut_id=np.maximum.reduceat(np.where(places.uncut, doc_id, -NO_ID - 1), heads),
+    )
+
+
+def _plans(data: np.ndarray, part_rows: int) -> pa.Array:
+    """A ``PLAN`` for each ``SUMMARY``. Its count is 0 if the occurrences can start no match.
+
+    That is so after the seed's last uncut occurrence, and if all up to there have one variant or
+    document. Those with the usual variant of a common seed get bundles that never meet each other.
+    """
+    found = data.view(SUMMARY)
+    order = _by_seed_and_variant(found["seed"], found["variant"])
+    found = {name: found[name][order].astype(np.int64, copy=False) for name in SUMMARY.names}
+    seeds, variants = run_bounds(found["seed"]), run_bounds(found["seed"], found["variant"])
+
+    def over(bounds: np.ndarray, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(combine.reduceat(values, bounds[:-1]), np.diff(bounds))
+
+    needed = found["first_id"] <= over(seeds, np.maximum, found["last_uncut_id"])
+    for values in (found["variant"], found["document"]):
+        lowest = over(seeds, np.minimum, np.where(needed, values, NO_ID))
+        needed &= (lowest < 0) | (lowest < over(seeds, np.maximum, np.where(needed, values, -1)))
+
+    count, bundle_rows = found["count"] * needed, PARTS_PER_BUNDLE * part_rows
+    total = over(seeds, np.add, count)
+    usual = (total > bundle_rows) & (2 * over(variants, np.add, count) > total)
+    usual &= found["variant"] >= 0
+    usual_rows = over(seeds, np.add, count * usual)
+    usual_bundles, odd_bundles = (-(-n // bundle_rows) for n in (usual_rows, total - usual_rows))
+    plans = np.empty(len(order), PLAN)
+    plans["count"] = count
+    plans["parts"] = -(-over(seeds, np.add, found["count"]) // part_rows)
+    plans["first_bundle"] = np.where(usual, odd_bundles, 0)
+    plans["bundles"] = np.where(usual, usual_bundles, odd_bundles)
+    plans["partners"] = np.where(usual, odd_bundles, odd_bundles + usual_bundles)
+    answers = np.zeros(len(order), PLAN)
+    answers[order[needed]] = plans[needed]
+    return cut_bytes(answers, np.arange(len(order) + 1))
+
+
+def _planned_rows(block: Block) -> Columns:
+    plans = block.answers(PLAN)
+    return {"rows": [plans["count"].astype(np.int64) @ plans["partners"]]}
+
+
+def _planned(block: Block, reach: int, wave: int, waves: int) -> Columns:
+    """The occurrences that a wave needs, with their plans and contexts of one byte a word."""
+    places = _Places(block, reach)
+    seed, group = places.seed.view(np.int64), owners(places.groups)
+    plans = _only(block, "plans").answers(PLAN)
+    several_tiles = (plans["first_bundle"] + plans["partners"] > 1)[group]
+    at = np.flatnonzero((plans["count"] > 0)[group] & (several_tiles | (seed % waves == wave)))
+    row, word, plans = places.row[at], places.word[at], plans[group[at]]
+    marks = places.seeds.words.astype(np.uint8)
     return {
-        "seed": seeds.hashes[recurs].view(np.int64),
+        "seed": seed[at],
         "block": np.full(len(at), block.number),
         "row": row,
         "word": word,
         "doc_id": block.columns["doc_id"].take(row),
-        "variant": np.where(alone, -1, variant.astype(np.int32)),
-        "uncut": uncut,
+        "variant": places.variant[at],
+        "uncut": places.uncut[at],
+        **{name: plans[name] for name in PLAN.names},
+        "context": _contexts(marks, places.seeds.bounds, row, word, reach),
     }
 
 
-def _open_seeds(places: DataFrame) -> DataFrame:
-    """The seeds that are uncut after their first document, and that may start a match."""
-    order = F.coalesce("doc_id", F.lit(NO_ID))
-    document = F.xxhash64("block", "row")
-    summary = named(
-        count=F.count("*"),
-        later=F.max(F.when(F.col("uncut"), order)) >= F.min(order),
-        shared=F.min(document) != F.max(document),
-        varies=(F.min("variant") < 0) | (F.min("variant") != F.max("variant")),
-    )
-    seeds = places.groupBy("seed").agg(*summary).where("later and shared and varies")
-    return seeds.select("seed", "count", F.ceil(F.col("count") / PART_ROWS).alias("parts"))
-
-
 def _with_contexts(block: Block, reach: int) -> Columns:
-    """Each occurrence with 32-bit hashes of the ``reach`` words before it and from it on."""
-    words = split_words(block.columns["text"])
-    places = {name: block.joined[name].combine_chunks() for name in block.joined.column_names}
+    """The joined occurrences with contexts of 32 bits a word."""
+    words, places = split_words(block.columns["text"]), columns_of(block.joined)
     row, word = places["row"].to_numpy(), places["word"].to_numpy()
-    low, high = np.maximum(word - reach, 0), np.minimum(word + reach, np.diff(words.bounds)[row])
-    marks = np.maximum(words.hashes().astype(np.uint32), NO_SOURCE_WORD + 1)
-    windows = np.lib.stride_tricks.sliding_window_view(np.pad(marks, reach), 2 * reach)
-    contexts, offsets = windows[words.bounds[row] + word], np.arange(-reach, reach)
-    contexts[(offsets < (low - word)[:, None]) | (offsets >= (high - word)[:, None])] = NO_WORD
-    return {**places, "context": cut_bytes(contexts.ravel(), np.arange(len(row) + 1) * 2 * reach)}
-
-
-def _compare(tiles: pa.Table, reach: int, min_words: int, min_identity: float) -> Columns:
-    """Align each uncut occurrence with the earlier ones in turn, until one gives a passage."""
-    order = "tile", "doc_id", "block", "row", "word"
-    tiles = tiles.sort_by([(name, "ascending") for name in order])
-    data, _ = flat_bytes(tiles["context"].combine_chunks())
-    contexts = data.view(np.uint32).reshape(-1, 2 * reach)
-    # A passage of twice the least length splits into two, one of which has its identity or more.
-    max_edits = math.floor(reach * (1 - min_identity) + 1e-9)
+    marks = hash_strings(words.vocabulary).astype(np.uint32)[words.codes]
+    return {**places, "context": _contexts(marks, words.bounds, row, word, reach)}
+
+
+def _contexts(
+    marks: np.ndarray, bounds: np.ndarray, row: np.ndarray, word: np.ndarray, reach: int
+) -> pa.Array:
+    """For each place, the marks of the ``reach`` words before it and from it on."""
+    spaced = np.full(len(marks) + reach * len(bounds), NO_WORD, marks.dtype)
+    starts = bounds[:-1] + reach * np.arange(1, len(bounds))
+    spaced[ranges(starts, np.diff(bounds))] = np.maximum(marks, NO_SOURCE_WORD + 1)
+    windows = np.lib.stride_tricks.sliding_window_view(spaced, 2 * reach)
+    contexts = windows[starts[row] + word - reach]
+    return cut_bytes(contexts.ravel(), np.arange(len(row) + 1) * 2 * reach)
+
+
+def _compare(tiles: Tiles) -> Columns:
+    """Align each uncut occurrence with a part's earlier ones in turn, until one gives a passage."""
+    names = "seed", "block", "row", "word", "part"
+    seed, block, row, word, part = (tiles.rows[name].to_numpy() for name in names)
 
     def aligned(pairs: np.ndarray, edits: int) -> np.ndarray:
-        batches = np.array_split(pairs, len(pairs) // PAIRS_PER_BATCH + 1)
-        limits = edits, min_words, min_identity
-        return np.concatenate([_align(*contexts[batch.T], *limits) for batch in batches])
-
-    waiting = dict(_candidates(tiles, contexts, min_words, min_identity))
-    partners, step = {}, 1
-    while waiting:
-        tried = [sources[:step] for sources in waiting.values()]
-        targets = np.repeat(list(waiting), list(map(len, tried)))
-        pairs = np.column_stack([targets, np.concatenate(tried)])
-        partners.update(pairs[aligned(pairs, max_edits).any(axis=1)][::-1].tolist())
-        rest = ((target, sources[step:]) for target, sources in waiting.items())
-        waiting = {target: left for target, left in rest if len(left) and target not in partners}
-        step *= 4
-
-    pairs = np.array(list(partners.items()), np.int64).reshape(-1, 2)
-    (target, source), (back, on, edits) = pairs.T, aligned(pairs, 2 * max_edits).T
-    block, row, word = (tiles[name].to_numpy()[target] for name in ("block", "row", "word"))
-    span = {"start": word - back, "end": word + on, "edits": edits}
-    source_doc_id = tiles["doc_id"].combine_chunks().take(source)
-    return {"block": block, "row": row, **span, "source_doc_id": source_doc_id}
-
-
-def _candidates(
-    tiles: pa.Table, contexts: np.ndarray, min_words: int, min_identity: float
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Each uncut occurrence with those of earlier documents that could share a passage with it.
-
-    An alignment has at least as many intact word pairs as matches, less its edits, less one.
-    """
-    least = math.ceil(min_words * (2 * min_identity - 1) - 1e-9) - 1
-    names = "tile", "block", "row", "variant", "uncut", "part", "other"
-    tile, block, row, variant, uncut, part, other = (tiles[name].to_numpy() for name in names)
-    earlier = np.maximum.accumulate(np.arange(len(tile)) * run_starts(tile, block, row))
-
-    pairs = np.sort((contexts[:, :-1].astype(np.uint64) << 32) | contexts[:, 1:], axis=1)
-    real = (pairs >> 32 != NO_WORD) & (pairs.astype(np.uint32) != NO_WORD)
-    # The copies of a pair in one context are numbered, since each can match only once.
-    at = np.arange(pairs.size, dtype=np.uint64)
-    copies = (at - np.maximum.accumulate(at * run_starts(pairs.ravel()))).reshape(pairs.shape)
-    copies = np.minimum(copies, at[: pairs.shape[1]])
-
-    # A posting is the hash of a tile and a word pair, followed by the number of the occurrence.
-    bits, numbers = len(tile).bit_length(), at[: len(tile)]
-    keys = scramble(scramble(pairs) + copies + tile.view(np.uint64)[:, None]) << bits
-    postings = np.sort((keys | numbers[:, None])[real])
-    holders = (postings & ((1 << bits) - 1)).astype(np.int64)
-    seen = np.bincount(holders[~run_starts(postings >> bits)], minlength=len(tile))
-
-    for target in np.flatnonzero(uncut & (seen >= least)).tolist():
-        own = keys[target][real[target]]
-        low, high = np.searchsorted(postings, [own, own | numbers[earlier[target]]])
-        sources = np.flatnonzero(np.bincount(holders[ranges(low, high - low)]) >= max(least, 1))
-        starts_here = (variant[sources] != variant[target]) | (variant[target] < 0)
-        sources = sources[starts_here & (part[sources] == other[target])]
-        if len(sources):
-            yield target, sources
+        limits = edits, tiles.min_words, tiles.min_identity
+        batches = filter(len, batches_of(pairs))
+        found = (_align(*tiles.contexts[batch.T], *limits) for batch in batches)
+        return np.concatenate([np.zeros((0, 3), np.int32), *found])
+
+    partners = [np.zeros((0, 2), np.int64)]
+    for pairs in _candidate_pairs(tiles):
+        pairs = pairs[np.lexsort((part[pairs[:, 1]], pairs[:, 0]))]
+        queues = run_bounds(pairs[:, 0], part[pairs[:, 1]])
+        at, end, step = queues[:-1], queues[1:], 1
+        while len(at):
+            lengths = np.minimum(end - at, step)
+            tried, queue = pairs[ranges(at, lengths)], owners(bounds_of(lengths))
+            good = np.flatnonzero(tiles.look_alike(tried))
+            good = good[aligned(tried[good], tiles.max_edits).any(axis=1)]
+            partners.append(tried[good[run_starts(queue[good])]])
+            waiting = at + lengths < end
+            waiting[queue[good]] = False
+            at, end, step = (at + lengths)[waiting], end[waiting], step * 4
+
+    pairs = np.concatenate(partners)
+    (target, source), (back, on, edits) = pairs.T, aligned(pairs, 2 * tiles.max_edits).T
+    return {
+        "seed": seed[target],
+        "block": block[target],
+        "row": row[target],
+        "word": word[target],
+        "start": word[target] - back,
+        "end": word[target] + on,
+        "edits": edits,
+        "part": part[source],
+        "source_doc_id": tiles.rows["doc_id"].combine_chunks().take(source),
+        "source": block[source] * MAX_BATCH_ROWS + row[source],
+        "source_word": word[source],
+    }
+
+
+def _candidate_pairs(tiles: Tiles) -> Iterator[np.ndarray]:
+    """Rows of target and source, for as many targets at a time as memory allows."""
+    held, size = [], 0
+    for target, sources in tiles.candidates():
+        held.append(np.column_stack([np.full(len(sources), target), sources]))
+        if (size := size + len(sources)) >= PAIRS_AT_ONCE:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield np.concatenate(held)
 
 
 def _align(

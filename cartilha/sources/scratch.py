@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartilha.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,3 +50,14 @@ def temporary(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free an action's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
