@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from cartilha.llm.arrays import flat_bytes, ranges, run_bounds, run_starts, scramble
+from cartilha.llm.arrays import flat_bytes, owners, ranges, run_bounds, run_starts, scramble
 
 # What lies beyond the ends of the target and of the source equals no word, nor each other.
 NO_WORD, NO_SOURCE_WORD = 0, 1
@@ -76,9 +76,17 @@ class Tiles:
 
     def candidates(self) -> Iterator[tuple[int, np.ndarray]]:
         """Each target with the sources that could share a passage with it, in their order."""
-        for target, sources in self._by_word_pairs(self.uncut):
-            if len(sources := sources[self._meet(target, sources)]):
-                yield target, sources
+        changes = np.ones(self.contexts.shape, bool)
+        changes[:, 1:] = self.contexts[:, 1:] != self.contexts[:, :-1]
+        changes[:, self.middle] = True
+        # Any two long runs of a word share enough word pairs, so there these tell nothing.
+        repeats = (~changes & (self.contexts != NO_WORD)).sum(axis=1)
+        monotonous = repeats > changes.sum(axis=1)
+        by_words = self._by_words(np.flatnonzero(self.uncut & monotonous), changes)
+        for found in (by_words, self._by_word_pairs(self.uncut & ~monotonous)):
+            for target, sources in found:
+                if len(sources := sources[self._meet(target, sources)]):
+                    yield target, sources
 
     def look_alike(self, pairs: np.ndarray) -> np.ndarray:
         """For each pair, whether the words that the source has near the same place suffice."""
@@ -134,6 +142,30 @@ class Tiles:
         postings.sort()
         return postings
 
+    def _by_words(self, targets: np.ndarray, changes: np.ndarray) -> Iterator[tuple]:
+        """The holders of the rarest words of each target that it cannot do without altogether."""
+        if not len(targets):
+            return
+        (holder, at), words = np.nonzero(changes), self.contexts[changes]
+        features = scramble(words.astype(np.uint64) * 2 + (at >= self.middle))
+        postings = self._keys(features, holder, self.bundle) | self.numbers[holder]
+        postings = np.sort(postings[words != NO_WORD])
+        asking = np.isin(holder, targets)
+        own, holder = self._keys(features, holder, self.other)[asking], holder[asking]
+        low, high = np.searchsorted(postings, [own, own | self.earlier[holder]])
+        lengths, bounds, holders = high - low, run_bounds(holder), self._holders(postings)
+        by_word = lengths.astype(np.int32)[np.cumsum(changes[targets]) - 1]
+        by_word = by_word.reshape(len(targets), -1)
+
+        limits = np.zeros(len(targets), np.int64)
+        for left in batches_of(np.arange(len(targets))):
+            while len(left := left[self._suffice(by_word[left] > limits[left, None])]):
+                limits[left] = 4 * limits[left] + 3
+        lengths[lengths > limits[owners(bounds)]] = 0
+        for n in np.flatnonzero(limits).tolist():
+            rare = slice(bounds[n], bounds[n + 1])
+            yield targets[n], np.unique(holders[ranges(low[rare], lengths[rare])])
+
     def _by_word_pairs(self, is_target: np.ndarray) -> Iterator[tuple]:
         """The occurrences that share enough word pairs with each target."""
         rows = np.flatnonzero(np.isin(self.tile, self.tile[is_target]))
