@@ -1,6 +1,7 @@
 """Joins with a table of few rows per key, which hold up however skewed the other side is."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 # A key with this share of the rows is hot, so there are at most 200 of them.
 HOT_SHARE = 0.005
 SALTS_PER_CORE = 4
+# A Bloom filter sets some bits of one 64-bit word for each key. It never exceeds 16 MB of bits.
+FILTER_KEYS_PER_WORD, FILTER_BITS_PER_KEY, MAX_FILTER_WORDS = 4, 4, 1 << 21
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -47,6 +50,36 @@ def look_up(
     return join(rows, F.broadcast(lookup), list(key), how)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join that shuffles little more than the rows that it removes.
+
+    Where the keys are too many to broadcast, a Bloom filter of them clears most other rows where
+    they lie. Only the rest is joined, so the result is exact.
+    """
+    columns = rows.columns
+    if is_small(keys):
+        return look_up(rows, keys, keys.columns, "left_anti").select(*columns)
+
+    # Equal values of different types have different hashes.
+    shared = rows.select(*keys.columns).union(keys).schema
+    key = {f"_key_{field.name}": F.col(field.name).cast(field.dataType) for field in shared}
+    rows, keys = rows.withColumns(key), keys.withColumns(key).select(*key)
+
+    words = min(keys.count() // FILTER_KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word = (F.shiftrightunsigned("_hash", 32) % words).alias("_word")
+    places = (F.shiftright("_hash", 6 * n).bitwiseAND(63) for n in range(FILTER_BITS_PER_KEY))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
+    hashed_keys, hashed = (side.withColumn("_hash", F.xxhash64(*key)) for side in (keys, rows))
+    bloom = hashed_keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+
+    tested = hashed.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    # Few suspects stay, and each task would write them to a tiny file of its own.
+    staying = salted_join(tested.where(suspect), keys, list(key), "left_anti").select(*columns)
+    return tested.where(~suspect).select(*columns).union(staying.hint("rebalance"))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

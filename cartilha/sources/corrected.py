@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from cartilha.functions.events import PRECEDENCE
 from cartilha.operators.conform import conform
 from cartilha.operators.frames import union_all
-from cartilha.operators.joins import look_up
+from cartilha.operators.joins import look_up, without_keys
 from cartilha.operators.ordering import greatest_per_key
 from cartilha.sources import files
 from cartilha.sources.schemas import BOOLEAN, LONG, TIMESTAMP, schema
@@ -73,7 +73,7 @@ class CorrectedTable:
 
     def applied_to(self, rows: DataFrame) -> DataFrame:
         """Rows that are kept elsewhere, with this table's corrections."""
-        untouched = look_up(rows, self._changes().select(*self.key), self.key, "left_anti")
+        untouched = without_keys(rows, self._changes().select(*self.key))
         return union_all([untouched, alive(self.decisions())]).select(*rows.columns)
 
     def merge(self, changes: DataFrame) -> None:
@@ -128,8 +128,7 @@ class CorrectedTable:
         original = self.original()
         if not self._has_pending():
             return original
-        corrected = self._part(PENDING).select(*self.key)
-        return look_up(original, corrected, self.key, "left_anti").select(*original.columns)
+        return without_keys(original, self._part(PENDING).select(*self.key))
 
     def _write_version(self, parts: dict[str, DataFrame]) -> None:
         version = files.OwnFolder(self.spark, self.path, VERSION)
