@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.sources import files
@@ -80,6 +80,21 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return tested.where(~suspect).select(*columns).union(staying.hint("rebalance"))
 
 
+def is_hot(rows: DataFrame, key: Sequence[str], counts: DataFrame | None = None) -> Column:
+    """True for the keys that a large share of the rows have, and for a few others.
+
+    One scan of the keys finds them. A table of ``counts``, with the ``count`` of rows for at least
+    the frequent keys, spares that scan.
+    """
+    hashed = F.xxhash64(*key)
+    if counts is None:
+        (hot,) = rows.select(hashed.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    else:
+        busiest = counts.orderBy(F.desc("count")).limit(round(1 / HOT_SHARE))
+        hot = [value for (value,) in busiest.select(hashed).collect()]
+    return hashed.isin(hot)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -90,18 +105,11 @@ def salted_join(
 ) -> DataFrame:
     """A join that spreads the rows of hot keys over many tasks, each with a copy of their lookup.
 
-    One scan of the keys finds the hot ones. A table of ``counts``, with the ``count`` of rows for
-    at least the frequent keys, spares that scan.
+    ``counts`` is passed on to ``is_hot``.
     """
     join = join_null_safe if nulls_match else type(rows).join
-    hashed = F.xxhash64(*key)
-    if counts is None:
-        (hot,) = rows.select(hashed.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    else:
-        busiest = counts.orderBy(F.desc("count")).limit(round(1 / HOT_SHARE))
-        hot = [value for (value,) in busiest.select(hashed).collect()]
     spread = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    salts = F.when(hashed.isin(hot), spread).otherwise(1)
+    salts = F.when(is_hot(rows, key, counts), spread).otherwise(1)
     # Unlike a random salt this one is the same when a task is run again, and it splits copies too.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

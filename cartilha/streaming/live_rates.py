@@ -7,7 +7,7 @@ from cartilha.functions.events import PRECEDENCE, is_delete, is_usable
 from cartilha.functions.measures import percent
 from cartilha.functions.scores import tested_weight
 from cartilha.operators.frames import named, union_all
-from cartilha.operators.joins import broadcast_if_small
+from cartilha.operators.joins import broadcast_if_small, is_hot
 from cartilha.operators.ordering import greatest_per_key
 from cartilha.plans.silver.facts import mark_students, refine_students
 from cartilha.session import run_together
@@ -29,6 +29,8 @@ SUMS = ["students", "valid_students", "weight", "literate_weight"]
 # own. That is exact for every finite double.
 BAND_BITS = 8
 MANTISSA_BITS = 53
+# A task sorts one bucket of the starting sums, so there are more buckets for more students.
+STUDENTS_PER_BUCKET = 750_000
 
 
 def _contributions(students: DataFrame) -> DataFrame:
@@ -86,8 +88,8 @@ class LiveRates(Consumer):
     """Keeps each municipality's weighted literacy rate current, without adding it up anew.
 
     A batch takes back what the rows that it replaces had added, and adds the new rows. What the
-    starting rows added is stored as sums per student, bucketed by student, so a batch reads it once
-    and never shuffles it.
+    starting rows added is stored in buckets by student, so a batch reads it once and never shuffles
+    it.
     """
 
     feed = STUDENT_EVENTS
@@ -111,8 +113,14 @@ class LiveRates(Consumer):
     def _seed_starting_sums(self, students: DataFrame) -> None:
         if not is_bucketed(self.spark, self._starting):
             correctable = _contributions(students.dropna(subset=STUDENT_KEY))
-            sums = _sums(correctable, *STUDENT_KEY, "id_municipio")
-            write_bucketed(sums.repartition(*STUDENT_KEY), self._starting, STUDENT_KEY)
+            # Nearly all students have one row, and summing those would only hold them in memory.
+            hot = is_hot(correctable, STUDENT_KEY)
+            summed = _sums(correctable.where(hot), *STUDENT_KEY, "id_municipio")
+            sums = union_all([summed, correctable.where(~hot)])
+            least = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            buckets = max(least, correctable.count() // STUDENTS_PER_BUCKET + 1)
+            dealt = sums.repartition(buckets, *STUDENT_KEY)
+            write_bucketed(dealt, self._starting, STUDENT_KEY, buckets)
 
     def _seed_rates(self, students: DataFrame) -> None:
         if not self.rates.exists:
