@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import MUNICIPALITY_ID_LENGTH
@@ -14,24 +14,35 @@ from cartilha.functions.scores import (
     wrongly_not_literate,
 )
 from cartilha.operators.duplicates import flag_repeated_keys
-from cartilha.operators.frames import distinct_with_copies, named, per_table
+from cartilha.operators.frames import distinct_with_copies, named, per_table, union_all
 from cartilha.sources.schemas import NETWORK_RESULT_KEY, STUDENT_KEY
 from cartilha.sources.states import with_territory
 
 
 def orphan_municipalities(referring: Mapping[str, DataFrame], results: DataFrame) -> DataFrame:
-    """The municipality ids that other tables use and no published result has."""
+    """The municipality ids that other tables use and no published result has.
 
-    def references(_: str, rows: DataFrame) -> DataFrame:
-        return (
-            rows.dropna(subset="id_municipio")
-            .groupBy("id_municipio")
-            .agg(*named(row_count=F.count("*"), first_year=F.min("ano"), last_year=F.max("ano")))
-        )
+    All tables meet in one aggregation. A join would keep a hash table and a sort for each side of
+    each table in the same task.
+    """
+
+    def references(name: str) -> Column:
+        own = F.col("table_name") == name
+        year = F.when(own, F.col("ano"))
+        figures = named(row_count=F.count_if(own), first_year=F.min(year), last_year=F.max(year))
+        return F.struct(F.lit(name).alias("table_name"), "id_municipio", *figures)
 
-    used = per_table(referring, references)
-    known = results.select("id_municipio").distinct()
-    return used.join(known, "id_municipio", "left_anti").select(used.columns)
+    used = per_table(referring, lambda _, rows: rows.select("id_municipio", "ano"))
+    known = F.bool_or(F.isnull("table_name"))
+    return (
+        union_all([used, results.select("id_municipio")])
+        .dropna(subset="id_municipio")
+        .groupBy("id_municipio")
+        .agg(*named(known=known, tables=F.array(*map(references, referring))))
+        .where(~F.col("known"))
+        .select(F.inline("tables"))
+        .where(F.col("row_count") > 0)
+    )
 
 
 def malformed_identifiers(tables: Mapping[str, DataFrame], states: DataFrame) -> DataFrame:

@@ -141,3 +141,8 @@ def test_a_batch_of_live_rates_scans_the_starting_sums_once_and_never_shuffles_t
     join = max(n for n in range(at) if "Join" in lines[n])
     assert "Bucketed: true" in lines[at] and "SortMergeJoin" in lines[join]
     assert not any("Exchange" in line for line in lines[join:at])
+
+
+def test_orphans_are_found_in_one_aggregation_without_a_join(spark, sound_data, plan):
+    orphans = plan(QUERIES["orphan_municipalities"](spark, sound_data))
+    assert orphans.count("Exchange") == 1 and not re.search("Join|Sort", orphans)
