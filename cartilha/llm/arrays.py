@@ -119,6 +119,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return indices
 
 
+def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The union of some ranges, as ascending ranges that do not touch."""
+    starts, ends = [np.sort(edges[starts < ends], kind="stable") for edges in (starts, ends)]
+    apart = starts[1:] > ends[:-1]
+    return np.append(starts[:1], starts[1:][apart]), np.append(ends[:-1][apart], ends[-1:])
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, whether it lies in one of these ranges."""
+    edges = np.column_stack(merged(starts, ends)).ravel().clip(0, size)
+    lengths = np.diff(edges, prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """True where any key differs from the element before, and at the first."""
     starts = np.ones(len(keys[0]), bool)
@@ -131,6 +145,19 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*keys)), len(keys[0]))
 
 
+def maybe_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The places of all hashes that end on the same 32 bits as a wanted one, and of a few more."""
+    bits = min(len(wanted).bit_length() + 4, 24)
+
+    def listed(asked: np.ndarray, shift: int) -> np.ndarray:
+        table = np.zeros(1 << bits, bool)
+        table[(wanted.astype(np.uint32) >> shift) & (len(table) - 1)] = True
+        return table.take((asked.astype(np.uint32) >> shift) & (len(table) - 1))
+
+    places = np.flatnonzero(listed(hashes, 32 - bits))
+    return places[listed(hashes[places], 0)]
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))

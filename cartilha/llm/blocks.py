@@ -6,6 +6,7 @@ cogrouped with the stored blocks. So the texts are never shuffled, nothing is br
 most frequent key costs one entry per block.
 """
 
+import copy
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -58,7 +59,7 @@ class Block(NamedTuple):
 
     def answers(self, dtype) -> np.ndarray:
         """What ``Blocks.look_up`` gave for this block's keys, in their order."""
-        return _contents(self.joined.sort_by("shard")).view(dtype)
+        return contents_of(self.joined.sort_by("shard")).view(dtype)
 
 
 # From a block to ascending 64-bit hashes of its keys, and one entry of bytes for each.
@@ -68,7 +69,8 @@ Ask = Callable[[Block], tuple[np.ndarray, pa.Array]]
 class Blocks:
     """Rows in the shared folder as compressed blocks, bucketed by block number.
 
-    ``encode`` may turn a block's columns into any other arrays before they are stored.
+    ``encode`` may turn a block's columns into any other arrays before they are stored. With
+    ``keep_rows`` the given columns are stored beside these, and only ``with_rows`` reads them.
     """
 
     def __init__(
@@ -76,23 +78,26 @@ class Blocks:
         rows: DataFrame,
         block_bytes: int = BLOCK_BYTES,
         encode: Callable[[Columns], Columns] = dict,
+        keep_rows: bool = False,
     ):
         def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = TaskContext.get().partitionId() << SEQUENCE_BITS
             for number, columns in enumerate(rebatch(batches, block_bytes), first):
                 size = sum(column.nbytes for column in columns.values())
-                body = _pack(encode(columns))
+                body, given = _pack(encode(columns)), _pack(columns) if keep_rows else b""
                 release_memory()
-                yield pa.record_batch({"block": [number], "bytes": [size], "body": [body]})
+                yield pa.record_batch(
+                    {"block": [number], "bytes": [size], "body": [body], "given": [given]}
+                )
 
         spark = rows.sparkSession
         self._folder = new_folder(spark, "blocks")
-        blocks = rows.mapInArrow(cut, "block long, bytes long, body binary")
+        blocks = rows.mapInArrow(cut, "block long, bytes long, body binary, given binary")
         with _small_transfers(spark):
             write_bucketed(blocks, self._folder.path, ["block"], compression="none")
         self._folder.remove_at_exit()
         stored = read_bucketed(spark, self._folder.path)
-        self._bodies = stored.select("block", "body")
+        self._stored, self._bodies = stored, stored.select("block", "body")
         self.bytes = stored.agg(F.sum("bytes")).first()[0] or 1
         self.shards = math.ceil(self.bytes / (BLOCKS_PER_SHARD * block_bytes))
 
@@ -100,6 +105,12 @@ class Blocks:
         """Free the storage, once everything that derives from the blocks has been computed."""
         self._folder.remove()
 
+    def with_rows(self) -> "Blocks":
+        """The same blocks, each with its given columns as well as its encoded ones."""
+        whole = copy.copy(self)
+        whole._bodies = self._stored.select("block", "body", "given")
+        return whole
+
     def map(
         self,
         function: Callable[[Block], Columns],
@@ -110,8 +121,10 @@ class Blocks:
         build = table_builder(schema)
 
         def apply(stored: pa.Table, others: pa.Table | None) -> pa.Table:
-            number, body = stored["block"][0].as_py(), stored["body"][0].as_buffer()
-            result = build(function(Block(number, _unpack(body), others)))
+            number, columns = stored["block"][0].as_py(), {}
+            for body in stored.drop_columns("block").columns:
+                columns |= _unpack(body[0].as_buffer())
+            result = build(function(Block(number, columns, others)))
             release_memory()
             rows = len(result) * TRANSFER_BYTES // (result.nbytes + 1) + 1
             return pa.Table.from_batches(result.to_batches(rows), result.schema)
@@ -127,7 +140,7 @@ class Blocks:
         """The rows that ``summarize`` makes of the bytes of each shard's entries."""
         build = table_builder(schema)
         by_shard = self._parcels(ask, None).groupBy("shard")
-        return by_shard.applyInArrow(lambda parcels: build(summarize(_contents(parcels))), schema)
+        return by_shard.applyInArrow(lambda parcels: build(summarize(contents_of(parcels))), schema)
 
     def look_up(
         self, ask: Ask, answer: Callable[[np.ndarray], pa.Array], joined: DataFrame | None = None
@@ -140,7 +153,7 @@ class Blocks:
 
         def reply(parcels: pa.Table) -> pa.Table:
             address = {name: parcels[name].to_numpy() for name in ("block", "shard", "entries")}
-            data, bounds = flat_bytes(answer(_contents(parcels)))
+            data, bounds = flat_bytes(answer(contents_of(parcels)))
             release_memory()
             return build(address | _wrapped(data, bounds[bounds_of(address["entries"])]))
 
@@ -220,7 +233,7 @@ def _wrapped(data: np.ndarray, bounds: np.ndarray) -> dict:
     return {"bytes": sizes, "data": parcels}
 
 
-def _contents(parcels: pa.Table) -> np.ndarray:
+def contents_of(parcels: pa.Table) -> np.ndarray:
     sizes, parts = parcels["bytes"].to_numpy(), parcels["data"].to_numpy()
     for n in np.flatnonzero(pc.binary_length(parcels["data"]).to_numpy() < sizes):
         parts[n] = pa.decompress(parts[n], sizes[n], "zstd", asbytes=True)

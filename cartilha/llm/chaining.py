@@ -58,6 +58,9 @@ def chains(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
     into a term of each anchor, so the best predecessor is a maximum over the anchors that end
     earlier in both texts: a sweep over the target and a Fenwick tree over the source, in n log n.
     """
+    if len(anchors) == 1:
+        yield list(anchors)
+        return
     source_ends = sorted({anchor.source + anchor.length for anchor in anchors})
     by_end = sorted(range(len(anchors)), key=lambda n: -anchors[n].target - anchors[n].length)
     ended = _PrefixMaximum(len(source_ends), (float("-inf"), -1))
@@ -142,6 +145,13 @@ def _extended(
 ) -> Stretch:
     """The best ends at this ``price`` for an edit, of those that ``penalty`` leaves affordable."""
 
+    def may_resume(at: int, span: range, source_span: range) -> bool:
+        """Whether the words after a mismatch soon have enough matches in a row to pay for it."""
+        needed = int(price) + 1
+        near = slice(at, at + PATIENCE * needed + 1)
+        ours, theirs = [target[n] for n in span[near]], [source[n] for n in source_span[near]]
+        return not set(_windows(ours, needed)).isdisjoint(_windows(theirs, needed))
+
     def best_extension(credit: float, *spans: range) -> tuple[int, int, int, int]:
         best, best_score = (0, 0, 0, 0), 0.0
         for edits, reach in zip(count(), _wavefronts(target, source, *spans)):
@@ -150,7 +160,7 @@ def _extended(
                 score = matches - price * edits
                 if score > best_score and credit + matches >= penalty * edits:
                     best, best_score = (words, words + shift, matches, edits), score
-            if edits >= best[3] + PATIENCE:
+            if edits >= best[3] + PATIENCE or not (edits or may_resume(reach[0], *spans)):
                 break
         return best
 
@@ -167,21 +177,30 @@ def _extended(
     )
 
 
+def _windows(words: list[int], width: int) -> Iterator[tuple[int, ...]]:
+    return zip(*[words[n:] for n in range(min(width, len(words) + 1))])
+
+
 def _wavefronts(
     target: list[int], source: list[int], span: range, source_span: range
 ) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits: how many words of the span align, by diagonal (Ukkonen, 1985)."""
-    starts, length, source_length = {0: 0}, len(span), len(source_span)
-    while starts:
-        reach = {}
-        for shift, words in starts.items():
-            limit = min(length, source_length - shift)
-            while words < limit and target[span[words]] == source[source_span[words + shift]]:
-                words += 1
-            reach[shift] = words
-        yield reach
-        starts = {}
+    reach, length, source_length, step = {0: 0}, len(span), len(source_span), span.step
+    start, source_start = span.start, source_span.start
+    stop, source_stop = start + step * length, source_start + step * source_length
+    while reach:
         for shift, words in reach.items():
-            for onto, moved in ((shift, words + 1), (shift - 1, words + 1), (shift + 1, words)):
-                if starts.get(onto, -1) < moved <= min(length, source_length - onto):
-                    starts[onto] = moved
+            at, source_at = start + step * words, source_start + step * (words + shift)
+            while at != stop and source_at != source_stop and target[at] == source[source_at]:
+                at, source_at = at + step, source_at + step
+                reach[shift] += 1
+        yield reach
+        front, reach = reach, {}
+        for shift, words in front.items():
+            more, source_more = words < length, words + shift < source_length
+            if more and source_more and reach.get(shift, -1) <= words:
+                reach[shift] = words + 1
+            if more and reach.get(shift - 1, -1) <= words:
+                reach[shift - 1] = words + 1
+            if source_more and reach.get(shift + 1, -1) < words:
+                reach[shift + 1] = words

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,10 @@ from cartilha.llm.arrays import (
     Columns,
     as_schema,
     bounds_of,
+    covered,
     cut_bytes,
     flat_bytes,
+    maybe_among,
     owners,
     ranges,
     run_bounds,
@@ -34,7 +37,7 @@ from cartilha.llm.blocks import BLOCK_BYTES, Block, Blocks, entries, frequency_l
 from cartilha.llm.chaining import Anchor, align, chains
 from cartilha.llm.documents import long_column, text_column
 from cartilha.llm.seed_search import NO_ID, SPANS, search_uncut
-from cartilha.llm.words import Words, split_words, window_hashes
+from cartilha.llm.words import restore_words, store_words, window_hashes, word_extents
 from cartilha.operators.frames import union_all
 from cartilha.operators.joins import look_up
 from cartilha.sources.scratch import materialize, short_lived_shuffles
@@ -43,6 +46,8 @@ from cartilha.sources.scratch import materialize, short_lived_shuffles
 PAGE_WORDS = 128
 # How far an alignment may reach beyond the outermost seeds of its chain.
 MARGIN_WORDS = 96
+# Words are aligned by 32 bits of their hashes.
+MARK = np.uint32
 
 # A document's address is its block's number times MAX_BATCH_ROWS, plus its row.
 OCCURRENCE = np.dtype([("seed", "<u8"), ("doc_id", "<i8"), ("address", "<i8"), ("word", "<i4")])
@@ -106,24 +111,34 @@ def drop_repeated_passages(
 
 
 def _cut_passages(rows: DataFrame, matching: Matching, block_bytes: int) -> DataFrame:
-    blocks = Blocks(rows, block_bytes)
+    blocks = Blocks(rows, block_bytes, _ids_and_words, keep_rows=True)
     with short_lived_shuffles(rows.sparkSession):
-        known = _first_pass(blocks, matching)
-        further = search_uncut(blocks, known, matching.min_words, matching.min_identity)
+        chained = _sampled_chains(blocks, matching)
+        known = _first_pass(blocks, chained, matching)
+        anchors = chained.select("block", "row", "anchors")
+        further = search_uncut(blocks, known, anchors, matching.min_words, matching.min_identity)
         spans = union_all([known, materialize(further)])
 
     schema = as_schema(f"doc_id long, n_words long, n_removed_words long, passages {PASSAGES}")
     for field in rows.schema[1:]:
         schema = schema.add(field.name, field.dataType)
-    return blocks.map(_cut, schema.toNullable(), spans)
+    return blocks.with_rows().map(_cut, schema.toNullable(), spans)
 
 
-def _first_pass(blocks: Blocks, matching: Matching) -> DataFrame:
-    """The ``SPANS`` of the passages that the first occurrences of sampled seeds lead to."""
+def _ids_and_words(columns: Columns) -> Columns:
+    """All that the search reads. The texts themselves are needed again only to cut them."""
+    return {"doc_id": columns["doc_id"], **store_words(columns["text"])}
+
+
+def _sampled_chains(blocks: Blocks, matching: Matching) -> DataFrame:
+    """The ``CHAINS`` that the first occurrences of sampled seeds lead to."""
     levels = frequency_levels(blocks, lambda block: _Seeds(block, matching).short_hashes)
     firsts = blocks.look_up(lambda block: _occurrences(block, matching), _first_occurrences, levels)
-    chained = materialize(blocks.map(lambda block: _chain(block, matching), CHAINS, firsts))
+    return materialize(blocks.map(lambda block: _chain(block, matching), CHAINS, firsts))
+
 
+def _first_pass(blocks: Blocks, chained: DataFrame, matching: Matching) -> DataFrame:
+    """The ``SPANS`` of the passages around these chains."""
     wanted = chained.select("block", "source", F.explode("pages").alias("page")).distinct()
     home = F.expr(f"source div {MAX_BATCH_ROWS}").alias("block")
     pages = blocks.map(_serve_pages, PAGES, wanted.select(home, "source", "page").distinct())
@@ -136,33 +151,40 @@ class _Seeds:
     """The seeds of a block, at positions that count words from the start of the block."""
 
     def __init__(self, block: Block, matching: Matching):
-        words = split_words(block.columns["text"])
+        words = restore_words(block.columns)
         self.word_hashes, self.bounds, self.row = words.hashes(), words.bounds, owners(words.bounds)
-        hashes, whole = self.windows(matching.seed_words)
-        self.short = np.flatnonzero(whole & ((hashes >> 32) % matching.seed_spacing == 0))
+        hashes = window_hashes(self.word_hashes, matching.seed_words)
+        whole = self._within_one_text(matching.seed_words)
+        high, spacing = (hashes >> 32).astype(np.uint32), matching.seed_spacing
+        self.short = np.flatnonzero(whole & (high // spacing * spacing == high))
         self.short_hashes = hashes[self.short]
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of the window at every position, and whether it lies within one text."""
-        hashes = window_hashes(self.word_hashes, width)
-        return hashes, self.row[: len(hashes)] == self.row[width - 1 :]
+    def long(self, recurs: np.ndarray, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and hashes of the windows of the least length whose short seeds recur."""
+        width, possible = matching.min_words, self._within_one_text(matching.min_words)
+        # A window that holds a short seed which occurs only once cannot recur either.
+        unique, inside = self.short[~recurs], max(width - matching.seed_words + 1, 0)
+        possible &= ~covered(unique - inside + 1, unique + 1, len(possible))
+        at = np.flatnonzero(possible)
+        stretches = run_bounds(at - np.arange(len(at)))
+        counts = np.diff(stretches)
+        words = self.word_hashes[ranges(at[stretches[:-1]], counts + width - 1)]
+        return at, window_hashes(words, width)[ranges(bounds_of(counts + width - 1)[:-1], counts)]
+
+    def _within_one_text(self, width: int) -> np.ndarray:
+        last = self.row[width - 1 :]
+        return self.row[: len(last)] == last
 
 
 def _occurrences(block: Block, matching: Matching) -> tuple[np.ndarray, pa.Array]:
     """The block's first occurrence of each seed that may recur."""
     seeds = _Seeds(block, matching)
     recurs = levels_of(block, seeds.short_hashes) > 0
-    hashes, possible = seeds.windows(matching.min_words)
-    # A window that holds a short seed which occurs only once cannot recur either.
-    unique_before = bounds_of(np.bincount(seeds.short[~recurs], minlength=len(seeds.row)))
-    inside = max(matching.min_words - matching.seed_words + 1, 0)
-    possible &= unique_before[inside:][: len(hashes)] == unique_before[: len(hashes)]
-
-    hashes = np.append(seeds.short_hashes[recurs], hashes[possible])
-    at = np.append(seeds.short[recurs], np.flatnonzero(possible))
+    long, long_hashes = seeds.long(recurs, matching)
+    hashes = np.append(seeds.short_hashes[recurs], long_hashes)
+    at = np.append(seeds.short[recurs], long)
     doc_ids = block.columns["doc_id"].fill_null(NO_ID).to_numpy()
-    order = np.lexsort((doc_ids[seeds.row[at]], hashes))
-    order = order[run_starts(hashes[order])]
+    order, _ = _earliest(hashes, doc_ids[seeds.row[at]], at)
     hashes, at, row = hashes[order], at[order], seeds.row[at[order]]
     place = {"address": _address(block, row), "word": at - seeds.bounds[row]}
     return hashes, entries(OCCURRENCE, seed=hashes, doc_id=doc_ids[row], **place)
@@ -172,12 +194,23 @@ def _address(block: Block, rows: np.ndarray) -> np.ndarray:
     return block.number * MAX_BATCH_ROWS + rows.astype(np.int64)
 
 
+def _earliest(hashes: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By ascending distinct hash, its place with the least keys; and each hash's rank."""
+    order = np.argsort(hashes := np.ascontiguousarray(hashes))
+    group = owners(run_bounds(hashes[order]))
+    ranks = np.empty_like(group)
+    ranks[order] = group
+    for key in keys:
+        values = key[order]
+        least = values == np.minimum.reduceat(values, run_bounds(group)[:-1])[group]
+        order, group = order[least], group[least]
+    return order[run_starts(group)], ranks
+
+
 def _first_occurrences(data: np.ndarray) -> pa.Array:
     found = data.view(OCCURRENCE)
-    order = np.lexsort((found["address"], found["doc_id"], found["seed"]))
-    bounds = run_bounds(found["seed"][order])
-    first = np.empty_like(order)
-    first[order] = np.repeat(order[bounds[:-1]], np.diff(bounds))
+    earliest, ranks = _earliest(found["seed"], found["doc_id"], found["address"])
+    first = earliest[ranks]
     fields = {name: found[name][first] for name in FIRST_OCCURRENCE.names}
     return entries(FIRST_OCCURRENCE, **fields)
 
@@ -188,17 +221,18 @@ def _anchors(block: Block, seeds: _Seeds, matching: Matching) -> np.ndarray:
     Seeds that overlap or touch on one diagonal are merged into one anchor.
     """
     firsts = block.answers(FIRST_OCCURRENCE)
-    long_hashes, whole = seeds.windows(matching.min_words)
-    # Nearly all windows are unknown, and a table of hash endings rules them out at little cost.
-    endings = np.zeros(1 << 24, bool)
-    endings[firsts["seed"] & 0xFFFFFF] = True
-    long = np.flatnonzero(whole & endings[long_hashes & 0xFFFFFF])
-    at, hashes = np.append(seeds.short, long), np.append(seeds.short_hashes, long_hashes[long])
-    length = np.repeat([matching.seed_words, matching.min_words], [len(seeds.short), len(long)])
+    short = maybe_among(seeds.short_hashes, firsts["seed"])
+    recurs = np.zeros(len(seeds.short), bool)
+    recurs[short] = True
+    long, long_hashes = seeds.long(recurs, matching)
+    at = np.append(seeds.short[short], long)
+    hashes = np.append(seeds.short_hashes[short], long_hashes)
+    length = np.repeat([matching.seed_words, matching.min_words], [len(short), len(long)])
     if not len(firsts):
         return np.zeros((0, 5), np.int64)
 
-    first = firsts[np.searchsorted(firsts["seed"].copy(), hashes) % len(firsts)]
+    distinct, ranks = np.unique(hashes, return_inverse=True)
+    first = firsts.take(np.searchsorted(firsts["seed"].copy(), distinct)[ranks], mode="clip")
     repeated = (first["seed"] == hashes) & (first["address"] != _address(block, seeds.row[at]))
     at, length, source, word = (x[repeated] for x in (at, length, first["address"], first["word"]))
     # In periodic text one seed matches all over; the first and last in each of its lengths suffice.
@@ -249,13 +283,8 @@ def _chain(block: Block, matching: Matching) -> Columns:
     return kept
 
 
-def _word_marks(words: Words) -> np.ndarray:
-    """Words are aligned by 32 bits of their hashes."""
-    return words.hashes().astype(np.uint32)
-
-
 def _serve_pages(block: Block) -> Columns:
-    words = split_words(block.columns["text"])
+    words = restore_words(block.columns)
     source, page = block.joined["source"].to_numpy(), block.joined["page"].to_numpy()
     row = source % MAX_BATCH_ROWS
     starts = words.bounds[row] + page * PAGE_WORDS
@@ -264,42 +293,47 @@ def _serve_pages(block: Block) -> Columns:
         "source": source,
         "page": page,
         "source_doc_id": block.columns["doc_id"].take(row),
-        "words": cut_bytes(_word_marks(words)[ranges(starts, lengths)], bounds_of(lengths)),
+        "words": cut_bytes(words.hashes(MARK)[ranges(starts, lengths)], bounds_of(lengths)),
     }
 
 
-def _aligned(block: Block, words: Words, matching: Matching) -> Iterator[tuple]:
+def _rows_of(table: pa.Table, *names: str) -> Iterator[tuple]:
+    return zip(*(table[name].to_numpy().tolist() for name in names))
+
+
+def _aligned(block: Block, matching: Matching) -> Iterator[tuple]:
     """The row, the range of words, the edits and the source of each passage of a block."""
-    marks, work = _word_marks(words), block.joined.to_pylist()
-    pages = {(item["source"], item["page"]): item for item in work if item["anchors"] is None}
-    for item in (item for item in work if item["anchors"] is not None):
-        own = [pages[item["source"], page] for page in item["pages"]]
-        source = np.frombuffer(b"".join(page["words"] for page in own), np.uint32).tolist()
-        anchors, row = np.reshape(item["anchors"], (-1, 3)), item["row"]
+    words = restore_words(block.columns)
+    marks, is_page = words.hashes(MARK), pc.field("anchors").is_null()
+    served, chained = block.joined.filter(is_page), block.joined.filter(~is_page)
+    pages = {row[:2]: row[2] for row in _rows_of(served, "source", "page", "words")}
+    doc_ids = dict(zip(served["source"].to_numpy().tolist(), served["source_doc_id"].to_pylist()))
+    for row, address, anchors, own in _rows_of(chained, "row", "source", "anchors", "pages"):
+        anchors, own = anchors.reshape(-1, 3).astype(np.int64), own.tolist()
+        source = np.frombuffer(b"".join(pages[address, page] for page in own), MARK).tolist()
         start = max(anchors[0, 0] - MARGIN_WORDS, 0)
         end = anchors[-1, 0] + anchors[-1, 2] + MARGIN_WORDS
         target = marks[words.bounds[row] : words.bounds[row + 1]][start:end].tolist()
-        chain = (anchors - [start, item["pages"][0] * PAGE_WORDS, 0]).tolist()
+        chain = (anchors - [start, own[0] * PAGE_WORDS, 0]).tolist()
         for stretch in align(chain, target, source, matching.min_identity):
             if stretch.end - stretch.start >= matching.min_words:
                 span = start + stretch.start, start + stretch.end
-                yield row, *span, stretch.edits, own[0]["source_doc_id"]
+                yield row, *span, stretch.edits, doc_ids[address]
 
 
 def _spans(block: Block, matching: Matching) -> Columns:
-    found = list(_aligned(block, split_words(block.columns["text"]), matching))
+    found = list(_aligned(block, matching))
     spans = {name: [span[n] for span in found] for n, name in enumerate(SPAN_FIELDS)}
     return {"block": np.full(len(found), block.number), **spans}
 
 
 def _cut(block: Block) -> Columns:
-    words = split_words(block.columns["text"])
-    data, _ = flat_bytes(block.columns["text"])
+    data, text_starts = flat_bytes(block.columns["text"])
+    words, (starts, ends) = restore_words(block.columns), word_extents(data, text_starts)
     order = [(name, "descending" if name == "end" else "ascending") for name in SPAN_FIELDS]
     aligned = zip(*block.joined.sort_by(order).select(SPAN_FIELDS).to_pydict().values())
     passages = [[] for _ in pairwise(words.bounds)]
     removed, stays = np.zeros(len(words.codes), bool), np.ones(len(data), bool)
-    word_bytes = np.diff(flat_bytes(words.vocabulary)[1])
     continuations = np.flatnonzero(data & 0xC0 == 0x80)
     for row, start, end, edits, source_doc_id in aligned:
         start, end = words.bounds[row] + start, words.bounds[row] + end
@@ -307,16 +341,15 @@ def _cut(block: Block) -> Columns:
             continue
         removed[start:end] = True
         # The white space after a passage goes with it.
-        resume = words.starts[end] if end < words.bounds[row + 1] else words.text_starts[row + 1]
-        stays[words.starts[start] : resume] = False
-        last_byte = words.starts[end - 1] + word_bytes[words.codes[end - 1]]
-        offsets = np.array([words.text_starts[row], words.starts[start], last_byte])
+        resume = starts[end] if end < words.bounds[row + 1] else text_starts[row + 1]
+        stays[starts[start] : resume] = False
+        offsets = np.array([text_starts[row], starts[start], ends[end - 1]])
         origin, first, last = (offsets - np.searchsorted(continuations, offsets)).tolist()
         passages[row].append((first - origin, last - origin, end - start, edits, source_doc_id))
 
     texts = [
         data[start:end][stays[start:end]].tobytes() if text.is_valid else None
-        for text, (start, end) in zip(block.columns["text"], pairwise(words.text_starts))
+        for text, (start, end) in zip(block.columns["text"], pairwise(text_starts))
     ]
     return {
         **block.columns,

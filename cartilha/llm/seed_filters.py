@@ -5,16 +5,30 @@ Every test here is a necessary condition for a passage through the seed, so none
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 
-from cartilha.llm.arrays import flat_bytes, owners, ranges, run_bounds, run_starts, scramble
+from cartilha.llm.arrays import (
+    bounds_of,
+    flat_bytes,
+    owners,
+    ranges,
+    run_bounds,
+    run_starts,
+    scramble,
+)
 
 # What lies beyond the ends of the target and of the source equals no word, nor each other.
 NO_WORD, NO_SOURCE_WORD = 0, 1
+# A context may be written as its runs of equal words.
+RUN = np.dtype([("mark", "<u4"), ("words", "<i4")])
 PAIRS_PER_BATCH = 2048
+POSTINGS_PER_BATCH = 100_000
 TARGETS_PER_BATCH = 256
+# A match earns these points, and every word costs the least identity's share, rounded down.
+MATCH_POINTS = 1000
 # A target's commonest word triples are not looked up, as long as a passage needs this many more.
 RARE_HITS = 3
 # A target with more postings is kept with all their holders, instead of being tested against each.
@@ -27,11 +41,14 @@ class Tiles:
     An uncut occurrence is a target. Its sources lie in earlier documents of the ``other`` bundle.
     """
 
-    def __init__(self, rows: pa.Table, mark: type, min_words: int, min_identity: float):
+    def __init__(self, rows: pa.Table, mark: type | np.dtype, min_words: int, min_identity: float):
         order = "tile", "doc_id", "block", "row", "word"
         self.rows = rows.sort_by([(name, "ascending") for name in order])
         data, _ = flat_bytes(self.rows["context"].combine_chunks())
-        self.contexts = data.view(mark).reshape(len(rows), -1)
+        marks = data.view(mark)
+        if marks.dtype == RUN:
+            marks = np.repeat(marks["mark"], marks["words"])
+        self.contexts = marks.reshape(len(rows), -1)
         self.middle = self.contexts.shape[1] // 2
         self.min_words, self.min_identity = min_words, min_identity
         # A passage of twice the least length splits into two, one with its identity or more.
@@ -80,13 +97,11 @@ class Tiles:
         changes[:, 1:] = self.contexts[:, 1:] != self.contexts[:, :-1]
         changes[:, self.middle] = True
         # Any two long runs of a word share enough word pairs, so there these tell nothing.
-        repeats = (~changes & (self.contexts != NO_WORD)).sum(axis=1)
-        monotonous = repeats > changes.sum(axis=1)
-        by_words = self._by_words(np.flatnonzero(self.uncut & monotonous), changes)
-        for found in (by_words, self._by_word_pairs(self.uncut & ~monotonous)):
-            for target, sources in found:
-                if len(sources := sources[self._meet(target, sources)]):
-                    yield target, sources
+        targets = np.flatnonzero(self.uncut)
+        own, inside = changes[targets], (self.contexts != NO_WORD)[targets]
+        monotonous = _count_true(inside & ~own) > _count_true(own)
+        yield from self._by_words(targets[monotonous], changes)
+        yield from self._by_word_pairs(targets[~monotonous])
 
     def look_alike(self, pairs: np.ndarray) -> np.ndarray:
         """For each pair, whether the words that the source has near the same place suffice."""
@@ -112,14 +127,19 @@ class Tiles:
 
     def _suffice(self, matching: np.ndarray) -> np.ndarray:
         """For each context, whether a passage crosses its middle if all these words match."""
-        start, end = np.arange(self.middle + 1), np.arange(self.middle, 2 * self.middle) + 1
-        matches = np.cumsum(matching, axis=1, dtype=np.int32)
-        before = matches[:, : self.middle + 1] - (1 + self.min_identity * start)
-        before[~matching[:, : self.middle + 1]] = np.inf
-        lowest = np.minimum.accumulate(before, axis=1)
-        needed = lowest.take(np.minimum(end - self.min_words, self.middle), axis=1)
-        enough = matches[:, self.middle :] - (self.min_identity * end - 1e-6) >= needed
-        return (enough & matching[:, self.middle :]).any(axis=1)
+        # With a row for each place, every step runs over all contexts at once.
+        matching = np.ascontiguousarray(matching.T)
+        surplus = np.zeros((len(matching) + 1, matching.shape[1]), np.int32)
+        np.multiply(matching, np.int32(MATCH_POINTS), out=surplus[1:])
+        surplus[1:] -= math.floor(self.min_identity * MATCH_POINTS)
+        for before, here in pairwise(surplus):
+            here += before
+        lowest = surplus[: self.middle + 1] + ~matching[: self.middle + 1] * np.int32(1 << 30)
+        for before, here in pairwise(lowest):
+            np.minimum(before, here, out=here)
+        end = np.arange(self.middle, 2 * self.middle) + 1
+        enough = surplus[self.middle + 1 :] >= lowest[np.minimum(end - self.min_words, self.middle)]
+        return (enough & matching[self.middle :]).any(axis=0)
 
     def _totals(self, occurrences: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(occurrences, weights, len(self.numbers))
@@ -142,19 +162,50 @@ class Tiles:
         postings.sort()
         return postings
 
+    def _look_up(
+        self, postings: np.ndarray, keys: np.ndarray, target: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where the postings of each key start, and how many are of documents before its target."""
+        (low, high), order = np.empty((2, len(keys)), np.int64), np.argsort(keys)
+        low[order] = np.searchsorted(postings, keys[order])
+        high[order] = np.searchsorted(postings, (keys | self.earlier[target])[order])
+        return low, high - low
+
+    def _holding(
+        self,
+        postings: np.ndarray,
+        asker: np.ndarray,
+        low: np.ndarray,
+        lengths: np.ndarray,
+        hits: np.ndarray,
+    ) -> Iterator[tuple]:
+        """Each target with the sources that stand in ``hits[target]`` of its ranges of postings."""
+        asker, low, lengths = [values[lengths > 0] for values in (asker, low, lengths)]
+        bounds = run_bounds(asker)
+        batches = run_bounds(bounds_of(lengths)[bounds[:-1]] // POSTINGS_PER_BATCH)
+        for batch in starmap(slice, pairwise(bounds[batches])):
+            target = np.repeat(asker[batch], lengths[batch])
+            source = self._holders(postings[ranges(low[batch], lengths[batch])])
+            pairs = np.sort(((target << 32) | source)[self._meet(target, source)])
+            copies = run_bounds(pairs)
+            pairs = pairs[copies[:-1]]
+            target, source = np.divmod(pairs[np.diff(copies) >= hits[pairs >> 32]], 1 << 32)
+            for start, end in pairwise(run_bounds(target).tolist()):
+                yield target.item(start), source[start:end]
+
     def _by_words(self, targets: np.ndarray, changes: np.ndarray) -> Iterator[tuple]:
         """The holders of the rarest words of each target that it cannot do without altogether."""
         if not len(targets):
             return
-        (holder, at), words = np.nonzero(changes), self.contexts[changes]
+        places = np.flatnonzero(changes)
+        (holder, at), words = np.divmod(places, 2 * self.middle), self.contexts.take(places)
         features = scramble(words.astype(np.uint64) * 2 + (at >= self.middle))
         postings = self._keys(features, holder, self.bundle) | self.numbers[holder]
         postings = np.sort(postings[words != NO_WORD])
         asking = np.isin(holder, targets)
         own, holder = self._keys(features, holder, self.other)[asking], holder[asking]
-        low, high = np.searchsorted(postings, [own, own | self.earlier[holder]])
-        lengths, bounds, holders = high - low, run_bounds(holder), self._holders(postings)
-        by_word = lengths.astype(np.int32)[np.cumsum(changes[targets]) - 1]
+        (low, lengths), bounds = self._look_up(postings, own, holder), run_bounds(holder)
+        by_word = np.repeat(lengths.astype(np.int32), np.diff(places, append=changes.size)[asking])
         by_word = by_word.reshape(len(targets), -1)
 
         limits = np.zeros(len(targets), np.int64)
@@ -162,13 +213,12 @@ class Tiles:
             while len(left := left[self._suffice(by_word[left] > limits[left, None])]):
                 limits[left] = 4 * limits[left] + 3
         lengths[lengths > limits[owners(bounds)]] = 0
-        for n in np.flatnonzero(limits).tolist():
-            rare = slice(bounds[n], bounds[n + 1])
-            yield targets[n], np.unique(holders[ranges(low[rare], lengths[rare])])
+        hits = np.ones(len(self.numbers), np.int64)
+        yield from self._holding(postings, holder, low, lengths, hits)
 
-    def _by_word_pairs(self, is_target: np.ndarray) -> Iterator[tuple]:
+    def _by_word_pairs(self, targets: np.ndarray) -> Iterator[tuple]:
         """The occurrences that share enough word pairs with each target."""
-        rows = np.flatnonzero(np.isin(self.tile, self.tile[is_target]))
+        rows = np.flatnonzero(np.isin(self.tile, self.tile[targets]))
         if not len(rows):
             return
         parts = []
@@ -177,21 +227,32 @@ class Tiles:
             keys = self._keys(features, batch[:, None], self.bundle)
             parts.append((keys | self.numbers[batch, None])[real])
         least, postings = self._least_shared(2), np.sort(np.concatenate(parts))
-        holders = self._holders(postings)
 
-        for batch in batches_of(np.flatnonzero(is_target)):
-            for target, features, real in zip(batch.tolist(), *_word_pairs(self.contexts[batch])):
-                own = self._keys(features[real], target, self.other)
-                low, high = np.searchsorted(postings, [own, own | self.earlier[target]])
-                if np.count_nonzero(high - low) >= least:
-                    shared = np.bincount(holders[ranges(low, high - low)])
-                    yield target, np.flatnonzero(shared >= least)
+        hits = np.full(len(self.numbers), least)
+        for batch in batches_of(targets):
+            features, real = _word_pairs(self.contexts[batch])
+            own = self._keys(features, batch[:, None], self.other)[real]
+            target = np.repeat(batch, _count_true(real))
+            low, lengths = self._look_up(postings, own, target)
+            lengths *= (self._totals(target[lengths > 0]) >= least)[target]
+            # Most sources have the word pairs of a stock line, so these count as shared by all.
+            longest = np.zeros(len(self.numbers), np.int64)
+            np.maximum.at(longest, target, lengths)
+            common = np.flatnonzero(2 * lengths > longest[target])
+            common = common[_ranks(target[common]) < least - RARE_HITS]
+            lengths[common] = 0
+            hits -= self._totals(target[common])
+            yield from self._holding(postings, target, low, lengths, hits)
 
 
 def batches_of(rows: np.ndarray) -> list[np.ndarray]:
     return np.array_split(rows, len(rows) // PAIRS_PER_BATCH + 1)
 
 
+def _count_true(rows: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(np.packbits(rows, axis=1)).sum(axis=1, dtype=np.int64)
+
+
 def _ranks(keys: np.ndarray) -> np.ndarray:
     """The place of each element in its run of equal keys, from 0."""
     at = np.arange(len(keys))

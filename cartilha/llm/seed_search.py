@@ -6,15 +6,17 @@ has more, so it shares a seed wherever its edits lie.
 
 The occurrences of a seed meet twice. Most share it by chance or in a stock phrase, and one byte for
 each word around them shows that. The others meet again with 32 bits a word, and are aligned
-outwards from the seed.
+outwards from the seed. Contexts that are mostly runs of one word would all pass the first meeting.
+They take less room as runs with 32 bits each, and so are aligned already there.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ from cartilha.llm.arrays import (
     Columns,
     bounds_of,
     columns_of,
+    covered,
     cut_bytes,
-    hash_strings,
+    maybe_among,
+    merged,
     owners,
     ranges,
     run_bounds,
@@ -33,9 +37,9 @@ from cartilha.llm.arrays import (
     scramble,
     table_builder,
 )
-from cartilha.llm.blocks import Block, Blocks, entries, frequency_levels
-from cartilha.llm.seed_filters import NO_SOURCE_WORD, NO_WORD, Tiles, batches_of
-from cartilha.llm.words import split_words, window_hashes
+from cartilha.llm.blocks import Block, Blocks, contents_of, entries
+from cartilha.llm.seed_filters import NO_SOURCE_WORD, NO_WORD, RUN, Tiles, batches_of
+from cartilha.llm.words import restore_words, window_hashes
 from cartilha.operators.frames import union_all
 from cartilha.sources.scratch import materialize
 
@@ -45,30 +49,43 @@ PART_ROWS = 2048
 # Parts travel in bundles, which meet two at a time in a tile.
 PARTS_PER_BUNDLE = 4
 PAIRS_AT_ONCE = 500_000
+# An alignment follows its matches in strides of this many words.
+STRIDE_WORDS = 16
 # Contexts are shuffled in waves that are no larger than the texts, or than this.
 MIN_WAVE_BYTES = 256 * MEGABYTE
 NO_ID = np.iinfo(np.int64).max
 
 SPANS = "block long, row int, start int, end int, edits int, source_doc_id long"
 PLACES = "seed long, block long, row int, word int, doc_id long, variant int, uncut boolean"
-PLANNED = f"{PLACES}, parts int, first_bundle int, bundles int, partners int, context binary"
+DEALING = "parts int, first_bundle int, bundles int, partners int"
+PLANNED = f"{PLACES}, {DEALING}, as_runs boolean, context binary"
 BUNDLED = f"{PLACES}, part long, bundle long"
 MATCHES = f"{SPANS}, seed long, word int, part long, source long, source_word int"
 
+# With the bits that chose its shard, 31 more stand for a seed. The last tells whether it counts.
+SIGHTING = np.dtype([("key", "<u4")])
 # A block's occurrences of one seed with one variant. The document is -1 if they lie in several.
+# As runs, their contexts take ``saved_by_runs`` bytes less than with one byte a word.
 SUMMARY = np.dtype(
-    [("seed", "<u8"), ("variant", "<i4"), ("count", "<i4")]
+    [("seed", "<u8"), ("variant", "<i4"), ("count", "<i4"), ("saved_by_runs", "<f4")]
     + [("document", "<i8"), ("first_id", "<i8"), ("last_uncut_id", "<i8")]
 )
 # They are dealt over ``bundles`` from ``first_bundle`` on, and meet all bundles below ``partners``.
-PLAN = np.dtype([(n, "<i4") for n in ("count", "parts", "first_bundle", "bundles", "partners")])
+PLAN = np.dtype(
+    [(name, "<i4") for name in ("count", "parts", "first_bundle", "bundles", "partners")]
+    + [("as_runs", "?")]
+)
 
 
 def search_uncut(
-    blocks: Blocks, known: DataFrame, min_words: int, min_identity: float
+    blocks: Blocks, known: DataFrame, anchors: DataFrame, min_words: int, min_identity: float
 ) -> DataFrame:
-    """The ``SPANS`` of passages through the seeds that the ``known`` spans do not cover."""
-    kept = _promising_places(blocks, known, min_words, min_identity)
+    """The ``SPANS`` of passages through the seeds that the ``known`` spans do not cover.
+
+    ``anchors`` lists, by block and row, words that are known to stand in an earlier document.
+    """
+    copies = _labelled(spans=known, anchors=anchors)
+    kept = _promising_places(blocks, copies, min_words, min_identity)
     wanted = kept.groupBy(kept.drop("other").columns).agg(F.collect_list("other").alias("others"))
     schema = f"{BUNDLED}, others array<long>, context binary"
     places = blocks.map(lambda block: _with_contexts(block, 2 * min_words), schema, wanted)
@@ -86,23 +103,29 @@ def search_uncut(
 
 
 def _promising_places(
-    blocks: Blocks, known: DataFrame, min_words: int, min_identity: float
+    blocks: Blocks, copies: DataFrame, min_words: int, min_identity: float
 ) -> DataFrame:
     """The occurrences that may share a passage, once for each ``other`` bundle with a partner."""
     reach, part_rows = 2 * min_words, PART_ROWS
-    levels = materialize(frequency_levels(blocks, lambda block: _Seeds(block).hashes))
-    facts = _labelled(levels=levels, spans=known)
+    recurring = blocks.look_up(lambda block: _sightings(block, reach), _recurring, copies)
+    facts = union_all([copies, _labelled(recurring=materialize(recurring))])
     plans = blocks.look_up(
         lambda block: _summaries(block, reach), lambda data: _plans(data, part_rows), facts
     )
     plans = materialize(plans)
-    rows = blocks.map(_planned_rows, "rows long", plans).agg(F.sum("rows")).first()[0] or 1
+    rows = plans.mapInArrow(_planned_rows, "rows long").agg(F.sum("rows")).first()[0] or 1
     waves = math.ceil(rows * 2 * reach / max(blocks.bytes, MIN_WAVE_BYTES))
     facts = union_all([facts, _labelled(plans=plans)])
 
     def sift(rows: pa.Table) -> Columns:
-        tiles = Tiles(rows, np.uint8, min_words, min_identity)
-        return columns_of(tiles.rows.filter(tiles.promising()))
+        kept, as_runs = [], rows["as_runs"]
+        if len(varied := rows.filter(pc.invert(as_runs))):
+            tiles = Tiles(varied, np.uint8, min_words, min_identity)
+            kept.append(tiles.rows.filter(tiles.promising()))
+        if len(monotonous := rows.filter(as_runs)):
+            tiles = Tiles(monotonous, RUN, min_words, min_identity)
+            kept.append(tiles.rows.take(np.unique(_partners(tiles))))
+        return columns_of(pa.concat_tables(kept))
 
     def sifted(wave: int) -> DataFrame:
         turn = F.pmod("seed", F.lit(waves)) + F.col("bundle") + F.col("other")
@@ -112,7 +135,7 @@ def _promising_places(
             .withColumn("bundle", F.col("first_bundle") + F.col("part") % F.col("bundles"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
             .where(turn % waves == wave)
-            .drop(*PLAN.names)
+            .drop("parts", "first_bundle", "bundles", "partners")
         )
         return materialize(_by_tiles(places, rows / waves, sift, f"{BUNDLED}, other long"))
 
@@ -123,10 +146,10 @@ def _by_tiles(
     places: DataFrame, rows: float, function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply a function to shards of whole tiles, given the number of ``rows`` of all of them."""
-    build = table_builder(schema)
+    build, shards = table_builder(schema), int(rows // (PARTS_PER_BUNDLE * PART_ROWS)) + 1
     return (
         places.withColumn("tile", F.xxhash64("seed", F.sort_array(F.array("bundle", "other"))))
-        .withColumn("shard", F.pmod("tile", F.lit(int(rows // PART_ROWS) + 1)))
+        .withColumn("shard", F.pmod("tile", F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(lambda shard: build(function(shard)), schema)
     )
@@ -141,20 +164,63 @@ def _only(block: Block, label: str) -> Block:
 
 
 class _Seeds:
-    """Both seeds of every position of a block: without a skipped word, and with one."""
+    """Both seeds of every position of a block: a row without a skipped word, and a row with one."""
 
-    def __init__(self, block: Block):
-        words = split_words(block.columns["text"])
-        self.words, self.bounds, self.row = words.hashes(), words.bounds, owners(words.bounds)
+    def __init__(self, block: Block, reach: int):
+        words = restore_words(block.columns)
+        self.words, self.bounds = words.hashes(), words.bounds
         heads = scramble(window_hashes(self.words, HEAD_WORDS))
         tails = window_hashes(self.words, TAIL_WORDS)
-        last = HEAD_WORDS + TAIL_WORDS - 1
-        plain, skipping = (np.flatnonzero(self.row[:-n] == self.row[n:]) for n in (last, last + 1))
+        self.hashes = np.zeros((2, len(self.words)), np.uint64)
+        for skip, hashes in enumerate(self.hashes):
+            own = tails[HEAD_WORDS + skip :]
+            np.add(heads[: len(own)], own, out=hashes[: len(own)])
+        self.real = self.within(self.bounds[:-1], self.bounds[1:])
         # In a run of one word the two seeds are the same.
-        skipping = skipping[tails[skipping + HEAD_WORDS] != tails[skipping + HEAD_WORDS + 1]]
-        self.at = np.append(plain, skipping)
-        self.skips = np.arange(len(self.at)) >= len(plain)
-        self.hashes = heads[self.at] + tails[self.at + HEAD_WORDS + self.skips]
+        self.real[1] &= self.hashes[0] != self.hashes[1]
+
+        spans = _only(block, "spans").joined
+        row, start, end, edits = (spans[n].to_numpy() for n in ("row", "start", "end", "edits"))
+        origin, exact = self.bounds[row], edits == 0
+        self.cut = merged(origin + start, origin + end)
+        # Deep inside an exact copy, an earlier document offers the same seed with the same context.
+        low = origin + np.where(start > 0, start + reach, start)
+        high = origin + np.where(end < np.diff(self.bounds)[row], end - reach, end)
+        self.novel = ~covered(low[exact], high[exact], len(self.words))
+
+    def within(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each seed, whether one of these ranges holds all of it."""
+        last = HEAD_WORDS + TAIL_WORDS - 1
+        return np.stack([covered(starts, ends - last - skip, len(self.words)) for skip in (0, 1)])
+
+
+def _sightings(block: Block, reach: int) -> tuple[np.ndarray, pa.Array]:
+    """A ``SIGHTING`` for the occurrences of each seed, up to two that count and two that do not.
+
+    A match needs an uncut occurrence after the seed's first. One that is both cut and copied from
+    an earlier document is neither of these, and does not count.
+    """
+    seeds, chained = _Seeds(block, reach), columns_of(_only(block, "anchors").joined)
+    start, _, length = chained["anchors"].flatten().to_numpy().reshape(-1, 3).T
+    row = np.repeat(chained["row"].to_numpy(), chained["anchors"].value_lengths().to_numpy() // 3)
+    start = seeds.bounds[row] + start
+    counts = ~(seeds.within(start, start + length) & seeds.within(*seeds.cut))
+    keys = seeds.hashes << 1
+    keys |= counts
+    keys = keys[seeds.real & (counts | seeds.novel)]
+    keys.sort()
+    keys = np.delete(keys, np.flatnonzero(keys[2:] == keys[:-2]))
+    return keys, entries(SIGHTING, key=keys)
+
+
+def _recurring(data: np.ndarray) -> pa.Array:
+    """For each ``SIGHTING``, its key if two occurrences of its seed count, else mostly nothing."""
+    keys = data.view(SIGHTING)["key"]
+    ordered = np.sort(keys)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    found = np.zeros(len(keys), bool)
+    found[maybe_among(keys | 1, twice[twice & 1 == 1])] = True
+    return entries(SIGHTING, found, key=keys[found] | 1)
 
 
 class _Places:
@@ -165,28 +231,18 @@ class _Places:
     """
 
     def __init__(self, block: Block, reach: int):
-        self.seeds = seeds = _Seeds(block)
-        spans = _only(block, "spans").joined
-        row, start, end, edits = (spans[n].to_numpy() for n in ("row", "start", "end", "edits"))
-        stays, novel = np.ones((2, len(seeds.row)), bool)
-        stays[ranges(seeds.bounds[row] + start, end - start)] = False
-        staying = bounds_of(stays)
-        # Deep inside an exact copy, an earlier document offers the same seed with the same context.
-        low = np.where(start > 0, start + reach, start)
-        high = np.where(end < np.diff(seeds.bounds)[row], end - reach, end)
-        novel[ranges(seeds.bounds[row] + low, np.maximum(high - low, 0) * (edits == 0))] = False
-
-        # A table of hash endings lets a few single seeds through, which then find no partner.
-        ordered, endings = np.sort(seeds.hashes), np.zeros(1 << 24, bool)
-        levels = _only(block, "levels").answers(np.uint8)
-        endings[ordered[run_starts(ordered)][levels > 0] & 0xFFFFFF] = True
-        recurs = endings[seeds.hashes.view(np.int64) & 0xFFFFFF] & novel[seeds.at]
-        seed, at, skips = seeds.hashes[recurs], seeds.at[recurs], seeds.skips[recurs]
-        row, end = seeds.row[at], at + HEAD_WORDS + TAIL_WORDS + skips
-        word, uncut = at - seeds.bounds[row], staying[end] > staying[at]
+        self.seeds = seeds = _Seeds(block, reach)
+        # A few single seeds get through, which then find no partner.
+        keys = (seeds.hashes.astype(np.uint32).ravel() << 1) | 1
+        recurs = maybe_among(keys, _only(block, "recurring").answers(SIGHTING)["key"])
+        recurs = recurs[(seeds.real & seeds.novel).take(recurs)]
+        seed, skips = seeds.hashes.take(recurs), recurs >= len(seeds.words)
+        at, cut = recurs - skips * len(seeds.words), seeds.within(*seeds.cut)
+        row = np.searchsorted(seeds.bounds, at, "right") - 1
+        word, uncut = at - seeds.bounds[row], ~cut.take(recurs)
         variant = np.where(skips, ~seeds.words[at + HEAD_WORDS], seeds.words[at - 1]) >> 33
         # That other seed is of no use if it would lie before the text, or is cut already.
-        alone = (~skips & (word == 0)) | (uncut & (staying[end - 1] == staying[at - 1 + skips]))
+        alone = (~skips & (word == 0)) | (uncut & cut[0, at - 1 + skips])
         variant = np.where(alone, -1, variant.astype(np.int32))
 
         order = _by_seed_and_variant(seed, variant)
@@ -207,11 +263,13 @@ def _summaries(block: Block, reach: int) -> tuple[np.ndarray, pa.Array]:
     doc_id = block.columns["doc_id"].fill_null(NO_ID).to_numpy()[places.row]
     address = block.number * MAX_BATCH_ROWS + places.row.astype(np.int64)
     lowest, highest = np.minimum.reduceat(address, heads), np.maximum.reduceat(address, heads)
+    runs = _Runs(places.seeds.words, places.seeds.bounds, places.row, places.word, reach)
     return places.seed[heads], entries(
         SUMMARY,
         seed=places.seed[heads],
         variant=places.variant[heads],
         count=np.diff(places.groups),
+        saved_by_runs=np.add.reduceat(2 * reach - runs.counts * RUN.itemsize, heads),
         document=np.where(lowest == highest, lowest, -1),
         first_id=np.minimum.reduceat(doc_id, heads),
         last_uncut_id=np.maximum.reduceat(np.where(places.uncut, doc_id, -NO_ID - 1), heads),
@@ -249,25 +307,32 @@ def _plans(data: np.ndarray, part_rows: int) -> pa.Array:
     plans["first_bundle"] = np.where(usual, odd_bundles, 0)
     plans["bundles"] = np.where(usual, usual_bundles, odd_bundles)
     plans["partners"] = np.where(usual, odd_bundles, odd_bundles + usual_bundles)
+    plans["as_runs"] = over(seeds, np.add, found["saved_by_runs"] * needed * plans["partners"]) > 0
     answers = np.zeros(len(order), PLAN)
     answers[order[needed]] = plans[needed]
     return cut_bytes(answers, np.arange(len(order) + 1))
 
 
-def _planned_rows(block: Block) -> Columns:
-    plans = block.answers(PLAN)
-    return {"rows": [plans["count"].astype(np.int64) @ plans["partners"]]}
+def _planned_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        plans = contents_of(pa.table(batch)).view(PLAN)
+        yield pa.record_batch({"rows": [plans["count"].astype(np.int64) @ plans["partners"]]})
 
 
 def _planned(block: Block, reach: int, wave: int, waves: int) -> Columns:
-    """The occurrences that a wave needs, with their plans and contexts of one byte a word."""
+    """The occurrences that a wave needs, with their plans and contexts as runs or a byte a word."""
     places = _Places(block, reach)
     seed, group = places.seed.view(np.int64), owners(places.groups)
     plans = _only(block, "plans").answers(PLAN)
     several_tiles = (plans["first_bundle"] + plans["partners"] > 1)[group]
     at = np.flatnonzero((plans["count"] > 0)[group] & (several_tiles | (seed % waves == wave)))
+    varied, monotonous = (at[plans["as_runs"][group[at]] == kind] for kind in (False, True))
+    words, bounds, at = places.seeds.words, places.seeds.bounds, np.append(varied, monotonous)
     row, word, plans = places.row[at], places.word[at], plans[group[at]]
-    marks = places.seeds.words.astype(np.uint8)
+    contexts = [
+        _contexts(words.astype(np.uint8), bounds, places.row[varied], places.word[varied], reach),
+        _Runs(words, bounds, places.row[monotonous], places.word[monotonous], reach).contexts(),
+    ]
     return {
         "seed": seed[at],
         "block": np.full(len(at), block.number),
@@ -277,15 +342,15 @@ def _planned(block: Block, reach: int, wave: int, waves: int) -> Columns:
         "variant": places.variant[at],
         "uncut": places.uncut[at],
         **{name: plans[name] for name in PLAN.names},
-        "context": _contexts(marks, places.seeds.bounds, row, word, reach),
+        "context": pa.concat_arrays(contexts),
     }
 
 
 def _with_contexts(block: Block, reach: int) -> Columns:
     """The joined occurrences with contexts of 32 bits a word."""
-    words, places = split_words(block.columns["text"]), columns_of(block.joined)
+    words, places = restore_words(block.columns), columns_of(block.joined)
     row, word = places["row"].to_numpy(), places["word"].to_numpy()
-    marks = hash_strings(words.vocabulary).astype(np.uint32)[words.codes]
+    marks = words.hashes(np.uint32)
     return {**places, "context": _contexts(marks, words.bounds, row, word, reach)}
 
 
@@ -293,25 +358,51 @@ def _contexts(
     marks: np.ndarray, bounds: np.ndarray, row: np.ndarray, word: np.ndarray, reach: int
 ) -> pa.Array:
     """For each place, the marks of the ``reach`` words before it and from it on."""
+    spaced, starts = _spaced(marks, bounds, reach)
+    contexts = sliding_window_view(spaced, 2 * reach)[starts[row] + word - reach]
+    return cut_bytes(contexts.ravel(), np.arange(len(row) + 1) * 2 * reach)
+
+
+def _spaced(marks: np.ndarray, bounds: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The marks with ``reach`` times ``NO_WORD`` around each text, and where the texts start."""
     spaced = np.full(len(marks) + reach * len(bounds), NO_WORD, marks.dtype)
     starts = bounds[:-1] + reach * np.arange(1, len(bounds))
-    spaced[ranges(starts, np.diff(bounds))] = np.maximum(marks, NO_SOURCE_WORD + 1)
-    windows = np.lib.stride_tricks.sliding_window_view(spaced, 2 * reach)
-    contexts = windows[starts[row] + word - reach]
-    return cut_bytes(contexts.ravel(), np.arange(len(row) + 1) * 2 * reach)
+    inside = covered(starts, starts + np.diff(bounds), len(spaced))
+    spaced[inside] = np.maximum(marks, NO_SOURCE_WORD + 1)
+    return spaced, starts
 
 
-def _compare(tiles: Tiles) -> Columns:
-    """Align each uncut occurrence with a part's earlier ones in turn, until one gives a passage."""
-    names = "seed", "block", "row", "word", "part"
-    seed, block, row, word, part = (tiles.rows[name].to_numpy() for name in names)
+class _Runs:
+    """The runs of equal words of a block, and the ``counts`` of them in some places' contexts."""
+
+    def __init__(
+        self, words: np.ndarray, bounds: np.ndarray, row: np.ndarray, word: np.ndarray, reach: int
+    ):
+        self.marks, starts = _spaced(words.astype(np.uint32), bounds, reach)
+        self.low, self.high = starts[row] + word - reach, starts[row] + word + reach
+        self.edges = run_bounds(self.marks)
+        run = np.cumsum(run_starts(self.marks), dtype=np.int32)
+        self.first = run[self.low] - 1
+        self.counts = run[self.high - 1] - self.first
+
+    def contexts(self) -> pa.Array:
+        run, bounds = ranges(self.first, self.counts), bounds_of(self.counts)
+        start, end = self.edges[run], self.edges[run + 1]
+        start[bounds[:-1]], end[bounds[1:] - 1] = self.low, self.high
+        runs = np.empty(len(run), RUN)
+        runs["mark"], runs["words"] = self.marks[start], end - start
+        return cut_bytes(runs, bounds)
 
-    def aligned(pairs: np.ndarray, edits: int) -> np.ndarray:
-        limits = edits, tiles.min_words, tiles.min_identity
-        batches = filter(len, batches_of(pairs))
-        found = (_align(*tiles.contexts[batch.T], *limits) for batch in batches)
-        return np.concatenate([np.zeros((0, 3), np.int32), *found])
 
+def _aligned(tiles: Tiles, pairs: np.ndarray, edits: int) -> np.ndarray:
+    limits = edits, tiles.min_words, tiles.min_identity
+    found = (_align(*tiles.contexts[batch.T], *limits) for batch in filter(len, batches_of(pairs)))
+    return np.concatenate([np.zeros((0, 3), np.int32), *found])
+
+
+def _partners(tiles: Tiles) -> np.ndarray:
+    """Align each uncut occurrence with a part's earlier ones in turn, until one gives a passage."""
+    part = tiles.rows["part"].to_numpy()
     partners = [np.zeros((0, 2), np.int64)]
     for pairs in _candidate_pairs(tiles):
         pairs = pairs[np.lexsort((part[pairs[:, 1]], pairs[:, 0]))]
@@ -321,14 +412,19 @@ def _compare(tiles: Tiles) -> Columns:
             lengths = np.minimum(end - at, step)
             tried, queue = pairs[ranges(at, lengths)], owners(bounds_of(lengths))
             good = np.flatnonzero(tiles.look_alike(tried))
-            good = good[aligned(tried[good], tiles.max_edits).any(axis=1)]
+            good = good[_aligned(tiles, tried[good], tiles.max_edits).any(axis=1)]
             partners.append(tried[good[run_starts(queue[good])]])
             waiting = at + lengths < end
             waiting[queue[good]] = False
             at, end, step = (at + lengths)[waiting], end[waiting], step * 4
+    return np.concatenate(partners)
+
 
-    pairs = np.concatenate(partners)
-    (target, source), (back, on, edits) = pairs.T, aligned(pairs, 2 * tiles.max_edits).T
+def _compare(tiles: Tiles) -> Columns:
+    """The ``MATCHES`` of the uncut occurrences with their partners."""
+    names, pairs = ("seed", "block", "row", "word", "part"), _partners(tiles)
+    seed, block, row, word, part = (tiles.rows[name].to_numpy() for name in names)
+    (target, source), (back, on, edits) = pairs.T, _aligned(tiles, pairs, 2 * tiles.max_edits).T
     return {
         "seed": seed[target],
         "block": block[target],
@@ -346,14 +442,19 @@ def _compare(tiles: Tiles) -> Columns:
 
 def _candidate_pairs(tiles: Tiles) -> Iterator[np.ndarray]:
     """Rows of target and source, for as many targets at a time as memory allows."""
-    held, size = [], 0
+
+    def as_rows(held: dict[int, np.ndarray]) -> np.ndarray:
+        targets = np.repeat(list(held), list(map(len, held.values())))
+        return np.column_stack([targets, np.concatenate(list(held.values()))])
+
+    held, size = {}, 0
     for target, sources in tiles.candidates():
-        held.append(np.column_stack([np.full(len(sources), target), sources]))
+        held[target] = sources
         if (size := size + len(sources)) >= PAIRS_AT_ONCE:
-            yield np.concatenate(held)
-            held, size = [], 0
+            yield as_rows(held)
+            held, size = {}, 0
     if held:
-        yield np.concatenate(held)
+        yield as_rows(held)
 
 
 def _align(
@@ -363,20 +464,21 @@ def _align(
 
     Of several it is the one whose matches most exceed its edits. Zeros stand for none.
     """
-    middle, pair = targets.shape[1] // 2, np.arange(len(targets))
+    middle = targets.shape[1] // 2
     sources, backwards = np.maximum(sources, NO_SOURCE_WORD), slice(middle - 1, None, -1)
     back, before = _extensions(targets[:, backwards], sources[:, backwards], max_edits)
     on, after = _extensions(targets[:, middle:], sources[:, middle:], max_edits)
-    best, found = np.zeros(len(pair), np.int32), np.zeros((len(pair), 3), np.int32)
-    for spent in range(max_edits + 1):
-        edits = np.arange(spent, spent + max_edits + 1)
-        words, matches = back[:, [spent]] + on, before[:, [spent]] + after
+    best, found = np.zeros(len(targets), np.int32), np.zeros((len(targets), 3), np.int32)
+    long_enough = back + on.max(axis=1, keepdims=True) >= min_words
+    for spent in np.flatnonzero(long_enough.any(axis=0)).tolist():
+        pair, edits = np.flatnonzero(long_enough[:, spent]), np.arange(spent, spent + max_edits + 1)
+        words, matches = back[pair, spent, None] + on[pair], before[pair, spent, None] + after[pair]
         enough = (words >= min_words) & (matches >= min_identity * (matches + edits) - 1e-9)
         scores = np.where(enough, matches - edits + 2 * max_edits + 1, 0)
-        more = scores.argmax(axis=1)
-        better = scores[pair, more] > best
-        best[better] = scores[pair, more][better]
-        found[better] = np.column_stack([back[:, spent], on[pair, more], edits[more]])[better]
+        better = scores.max(axis=1) > best[pair]
+        pair, more = pair[better], scores[better].argmax(axis=1)
+        best[pair] = scores[better, more]
+        found[pair] = np.column_stack([back[pair, spent], on[pair, more], edits[more]])
     return found
 
 
@@ -387,20 +489,23 @@ def _extensions(
 
     These are the wavefronts of Ukkonen (1985), advanced for all pairs at once.
     """
-    pair, width = np.arange(len(targets)), targets.shape[1] + 2 * max_edits + 2
+    pair, width = np.arange(len(targets)), targets.shape[1] + 2 * max_edits + STRIDE_WORDS + 2
     margin = (0, 0), (0, width - targets.shape[1])
     target = np.pad(targets, margin, constant_values=NO_WORD).ravel()
     source = np.pad(sources, margin, constant_values=NO_SOURCE_WORD).ravel()
+    ahead, source_ahead = (sliding_window_view(x, STRIDE_WORDS + 1) for x in (target, source))
     words, matches = np.full((2, len(pair), max_edits + 1), -width, np.int32)
     front = pair[:, None] * width
     for edits in range(max_edits + 1):
         shifts, cells = np.arange(-edits, edits + 1), front.reshape(-1)
-        matched = target[front] == source[front + shifts]
+        matched = target.take(front) == source.take(front + shifts)
         moving = np.flatnonzero(matched)
         while len(moving):
-            cells[moving] += 1
             at = cells[moving]
-            moving = moving[target[at] == source[at + shifts[moving % len(shifts)]]]
+            equal = ahead[at] == source_ahead[at + shifts[moving % len(shifts)]]
+            equal[:, STRIDE_WORDS] = False
+            cells[moving] = at + (steps := equal.argmin(axis=1))
+            moving = moving[steps == STRIDE_WORDS]
         diagonal = 2 * edits - (front * matched)[:, ::-1].argmax(axis=1)
         ends = matched[pair, diagonal] | (edits == 0)
         words[ends, edits] = (front[pair, diagonal] - pair * width)[ends]

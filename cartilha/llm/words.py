@@ -6,7 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cartilha.llm.arrays import cut_bytes, flat_bytes, hash_strings, scramble
+from cartilha.llm.arrays import Columns, cut_bytes, flat_bytes, hash_strings, scramble
+
+WORD_COLUMNS = "word_hashes", "word_codes", "word_bounds"
+# So many hashes stay in the processor's cache from one pass over them to the next.
+WINDOWS_AT_ONCE = 15_000
 
 
 class Words(NamedTuple):
@@ -25,15 +29,35 @@ class Words(NamedTuple):
         return hash_strings(self.vocabulary)[self.codes]
 
 
+class StoredWords(NamedTuple):
+    """``Words`` whose vocabulary holds hashes, so that texts are split once for many passes."""
+
+    vocabulary: np.ndarray
+    codes: np.ndarray
+    bounds: np.ndarray
+
+    def hashes(self, kind: type = np.uint64) -> np.ndarray:
+        """The hash of each word, or as many of its last bits as ``kind`` holds."""
+        return self.vocabulary.astype(kind, copy=False).take(self.codes)
+
+
+def store_words(texts: pa.Array) -> Columns:
+    """The ``WORD_COLUMNS`` of some texts."""
+    words = split_words(texts)
+    order, codes = compact_codes(words.codes, len(words.vocabulary))
+    arrays = hash_strings(words.vocabulary)[order], codes, words.bounds
+    return dict(zip(WORD_COLUMNS, map(pa.array, arrays)))
+
+
+def restore_words(columns: Columns) -> StoredWords:
+    vocabulary, codes, bounds = (columns[name] for name in WORD_COLUMNS)
+    return StoredWords(vocabulary.to_numpy(), restore_codes(codes), bounds.to_numpy())
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space, with A to Z in lower case. A null text has no words."""
     data, text_starts = flat_bytes(pc.ascii_lower(texts))
-    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    heads = text_starts[text_starts < len(data)]
-    first[heads] = inside[heads]
-
+    inside, first = _word_bytes(data, text_starts)
     letters = data[inside]
     cuts = np.append(np.flatnonzero(first[inside]), len(letters))
     encoded = cut_bytes(letters, cuts).dictionary_encode()
@@ -42,14 +66,34 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, starts, text_starts)
 
 
+def word_extents(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends among the bytes of a batch."""
+    inside, first = _word_bytes(data, text_starts)
+    inside[:-1] &= first[1:] | ~inside[1:]
+    return np.flatnonzero(first), np.flatnonzero(inside) + 1
+
+
+def _word_bytes(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, whether it lies in a word, and whether it starts one."""
+    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    heads = text_starts[text_starts < len(data)]
+    first[heads] = inside[heads]
+    return inside, first
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive hashes, in about log2(width) passes."""
-    span = 1
-    while span < width:
-        step = min(span, width - span)
-        hashes = scramble(hashes[:-step] + np.uint64(span)) + hashes[step:]
-        span += step
-    return hashes
+    windows = np.empty(max(len(hashes) - width + 1, 0), np.uint64)
+    for start in range(0, len(windows), WINDOWS_AT_ONCE):
+        part, span = hashes[start : start + WINDOWS_AT_ONCE + width - 1], 1
+        while span < width:
+            step = min(span, width - span)
+            part = scramble(part[:-step] + np.uint64(span)) + part[step:]
+            span += step
+        windows[start : start + WINDOWS_AT_ONCE] = part
+    return windows
 
 
 def compact_codes(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,4 +108,4 @@ def compact_codes(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def restore_codes(planes: pa.Array) -> np.ndarray:
-    return planes.to_numpy().reshape(4, -1).T.ravel().view("<i4")
+    return np.stack(planes.to_numpy().reshape(4, -1), axis=1).ravel().view("<i4")

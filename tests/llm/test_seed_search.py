@@ -1,6 +1,7 @@
 """What the search from every seed keeps on disk. All texts and their damage are made up."""
 
 from cartilha.llm import passages, seed_search
+from cartilha.llm.blocks import Blocks
 from tests.llm.corpus import frame, prose
 from tests.shuffles import with_shuffled_bytes
 
@@ -27,3 +28,29 @@ def test_waves_and_bundles_lose_no_edited_copy(spark, monkeypatch):
     cut = passages.find_repeated_passages(docs, block_bytes=8000).collect()
     expected = {n: amid(n, words if n <= 20 else []) for n, words in enumerate(texts)}
     assert {row.doc_id: row.text for row in cut} == expected
+
+
+def test_only_the_cut_reads_texts_and_only_runs_that_align_travel_twice(spark, monkeypatch):
+    texts_read, sifted = spark.sparkContext.accumulator(0), []
+    map_blocks, sift = Blocks.map, seed_search._promising_places
+
+    def counting_map(blocks, function, *arguments):
+        def counted(block):
+            texts_read.add(len(block.columns.get("text", [])))
+            return function(block)
+
+        return map_blocks(blocks, counted, *arguments)
+
+    def recording_sift(*arguments):
+        sifted.append(sift(*arguments))
+        return sifted[-1]
+
+    monkeypatch.setattr(Blocks, "map", counting_map)
+    monkeypatch.setattr(seed_search, "_promising_places", recording_sift)
+    texts = [[f"left{n}"] * 70 + ["echo"] * 30 + [f"right{n}"] * 70 for n in range(40)]
+    texts[30][100:121] = ["other", *texts[5][101:121]]
+    docs = frame(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    cut = passages.find_repeated_passages(docs).collect()
+    assert {row.doc_id: row.n_removed_words for row in cut if row.passages} == {30: 51}
+    assert texts_read.value == len(texts)
+    assert {row.doc_id for row in sifted[0].collect()} <= {5, 30}
