stream_gold_refresh: write the students without sorting them by year

Symptom: Storing the refined students spills to disk once a task gets more rows than its memory holds.
Evidence: Spark sorts all of a task's rows by ano before a partitioned write; on 5.0 million students that sort took 168 of the task's 185 MB, and no other stage went above 69 MB.
Fix: The refresh writes through Lake.unsorted(), which keeps one file open per year and sorts only from the sixteenth year on; the setting lives in a copy of the session, so other jobs do not see it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1173 -> 1123 s, shuffle 2.06 -> 2.06 GB, spill 1.56 -> 0.00 GB, read 3.93 -> 3.85 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 906 -> 201 MB; at 6 GB of input CPU 3506 -> 3540 s, shuffle 13.17 -> 13.17 GB, spill 8.61 -> 0.00 GB, read 23.27 -> 22.63 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 1074 -> 738 MB; with hot keys, at 1 GB of input CPU 1242 -> 1168 s, shuffle 2.06 -> 2.05 GB, spill 1.62 -> 0.00 GB, read 3.98 -> 3.92 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 906 -> 201 MB.

@@ -6,7 +6,7 @@ from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +25,14 @@ def session_builder(name: str = "cartilha") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
+def with_settings(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same rows in a copy of their session, so that the settings reach no job beside them."""
+    spark = rows.sparkSession
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), settings)
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(copy._jsparkSession, rows._jdf.logicalPlan()), copy)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cartilha.operators.conform import conform
 from cartilha.operators.layout import gather
-from cartilha.session import run_each
+from cartilha.session import run_each, with_settings
 from cartilha.sources import catalog, files
 from cartilha.sources.readers import CatalogSource, FolderSource
 from cartilha.sources.scratch import new_folder
@@ -22,6 +22,10 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
 
+# By default a task sorts all of its rows by partition before it writes one. With this it keeps a
+# file open for each partition instead, and sorts only what is left once it has met this many.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -45,10 +49,14 @@ class TableReader(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def _overwrite(
+    rows: DataFrame, path: str, partition_by: tuple[str, ...] = (), sort_years: bool = True
+) -> None:
     # Years are so few that every task can write a file for each; finer partitions are not.
     if set(partition_by) - {"ano"}:
         rows = gather(rows, partition_by)
+    elif partition_by and not sort_years:
+        rows = with_settings(rows, UNSORTED_WRITE)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
 
@@ -60,6 +68,7 @@ class Lake:
     spark: SparkSession
     root: str
     environment: str = "dev"
+    sort_years: bool = True
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -68,6 +77,13 @@ class Lake:
         log.info("No lake was given; writing to %s", folder.path)
         return cls(spark, folder.path, environment=folder.name.replace("-", "_"))
 
+    def unsorted(self) -> Self:
+        """The same lake, which writes a table by year without first sorting each task's rows.
+
+        The files get the same rows, but in another order, so their sizes may differ a little.
+        """
+        return replace(self, sort_years=False)
+
     def path(self, *parts: str) -> str:
         return files.join(self.root, *parts)
 
@@ -98,7 +114,7 @@ class Lake:
         rows = conform(rows, table.schema)
         if table.sort_by:
             rows = rows.orderBy(*table.sort_by)
-        _overwrite(rows, self.path_of(table), table.partition_by)
+        _overwrite(rows, self.path_of(table), table.partition_by, self.sort_years)
         return self.read(table)
 
     def write_year(self, table: Table, rows: DataFrame, year: int) -> None:

@@ -119,7 +119,7 @@ class CorrectedLayer:
         spark, refinery = self.lake.spark, Refinery(self.raw, self._states_folder)
         run_together(
             spark,
-            lambda: bring_up_to_date(refinery, self.lake, tables.SILVER_TABLES),
+            lambda: bring_up_to_date(refinery, self.lake.unsorted(), tables.SILVER_TABLES),
             lambda: run_each(spark, catch_up, [self.students, self.results, self.targets]),
         )
         build_gold(self.raw, self, self.lake)
