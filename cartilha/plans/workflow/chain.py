lake_workflow_recovery: refine the students without sorting them by year

Symptom: Both attempts of a recovery hold all of a task's students in memory to store them, which spills on large files.
Evidence: On 5.0 million students each of the two writes of fato_aluno held 185 MB in a task, 168 MB of it in the sort by ano; no other stage went above 79 MB.
Fix: The workflow's refining step writes through Lake.unsorted(), so a task passes each row straight to the open file of its year.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1254 -> 999 s, shuffle 0.44 -> 0.44 GB, spill 3.12 -> 0.00 GB, read 4.82 -> 4.80 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 906 -> 305 MB; at 6 GB of input CPU 4568 -> 4266 s, shuffle 3.19 -> 3.19 GB, spill 17.44 -> 0.00 GB, read 28.87 -> 28.75 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 940 -> 206 MB; with hot keys, at 1 GB of input CPU 1192 -> 1020 s, shuffle 0.46 -> 0.46 GB, spill 3.24 -> 0.00 GB, read 5.01 -> 5.00 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 906 -> 305 MB.

@@ -55,7 +55,7 @@ class Workflow:
 
     def silver(self) -> Published:
         refinery = Refinery(self.lake.catalog(BRONZE), self.states_folder)
-        return build_silver(refinery, self.lake, self.partition_students).silver
+        return build_silver(refinery, self.lake.unsorted(), self.partition_students).silver
 
     def quality(self) -> Published:
         raw, refined = self.lake.catalog(BRONZE), self.lake.catalog(SILVER)

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cartilha.plans.silver.tables import STUDENTS
+from cartilha.plans.workflow.queries import lake_workflow_recovery
 from cartilha.sources.files import unique_name
 from cartilha.sources.lake import SILVER, Table
 from cartilha.sources.schemas import INT, TEXT, schema
 from cartilha.streaming.queries import stream_gold_refresh
+from tests.builders import sound_tables, student
 
 NOTES = Table(SILVER, "notes", "Made up for the test.", schema(ano=INT, text=TEXT), ("ano",))
 
@@ -34,6 +36,15 @@ def test_a_refresh_does_not_sort_the_students(spark, lake, sound_data, sorts):
     assert sorts[lake.path_of(STUDENTS)] == [False]
 
 
+def test_neither_attempt_of_a_recovery_sorts_the_students(spark, lake, make_data, sorts):
+    odd = [student(1), student(None, ano=None), student(2, ano=2023), student(1)]
+    rejected = student(3, 700.0, ano=2022, alfabetizado="1")
+    lake_workflow_recovery(spark, make_data(**sound_tables() | {"alunos": [*odd, rejected]}), lake)
+    assert sorts[lake.path_of(STUDENTS)] == [False, False]
+    stored = Counter(map(tuple, lake.read(STUDENTS).select("ano", "id_aluno").collect()))
+    assert stored == {(2024, "1"): 2, (None, None): 1, (2023, "2"): 1}
+
+
 def test_a_write_follows_the_callers_settings_and_changes_none(spark, lake, configure):
     configure({"spark.sql.parquet.compression.codec": "gzip"})
     before = spark.conf.getAll
