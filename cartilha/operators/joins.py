correction_compaction: apply the corrections once per compaction

Symptom: The measurement after a merge and the compaction after it each picked the deciding events and removed the replaced students.
Evidence: The aggregation of the changes ran four times for two compactions, and with too many keys to broadcast each of the four anti joins scanned the students three times, 15 scans in all.
Fix: compact() can hand the current rows to a reader first; both then use the stored decisions and one join of the rows that the Bloom filter does not clear, with hot keys spread as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1322 -> 964 s, shuffle 1.00 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 6.51 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 212 -> 201 MB; at 6 GB of input CPU 5866 -> 4036 s, shuffle 6.94 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 55.80 -> 39.16 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 269 -> 268 MB; with hot keys, at 1 GB of input CPU 1328 -> 863 s, shuffle 1.00 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 6.67 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 212 -> 201 MB.

@@ -1,6 +1,6 @@
 """Joins with a table of few rows per key, which hold up however skewed the other side is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -50,13 +50,18 @@ def look_up(
     return join(rows, F.broadcast(lookup), list(key), how)
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(
+    rows: DataFrame, keys: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """An anti join that shuffles little more than the rows that it removes.
 
     Where the keys are too many to broadcast, a Bloom filter of them clears most other rows where
     they lie. Only the rest is joined, so the result is exact.
+
+    That scans the rows three times for each use of the result. With a way to ``store`` the filter
+    and the rows that it does not clear, it scans them once now and once for each use.
     """
-    columns = rows.columns
+    columns, store = rows.columns, store or (lambda frame: frame)
     if is_small(keys):
         return look_up(rows, keys, keys.columns, "left_anti").select(*columns)
 
@@ -71,13 +76,16 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     ones = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
     bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
     hashed_keys, hashed = (side.withColumn("_hash", F.xxhash64(*key)) for side in (keys, rows))
-    bloom = hashed_keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    bloom = store(hashed_keys.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
 
     tested = hashed.select("*", word).join(F.broadcast(bloom), "_word", "left")
     suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    # Stored suspects make far fewer splits than the rows did, too few to spread a hot key.
+    split = F.spark_partition_id().alias("_split")
+    suspects = store(tested.where(suspect).select(*columns, *key, split))
+    staying = salted_join(suspects, keys, list(key), "left_anti", split="_split").select(*columns)
     # Few suspects stay, and each task would write them to a tiny file of its own.
-    staying = salted_join(tested.where(suspect), keys, list(key), "left_anti").select(*columns)
-    return tested.where(~suspect).select(*columns).union(staying.hint("rebalance"))
+    return tested.where(~suspect).select(*columns).union(store(staying.hint("rebalance")))
 
 
 def is_hot(rows: DataFrame, key: Sequence[str], counts: DataFrame | None = None) -> Column:
@@ -102,16 +110,18 @@ def salted_join(
     how: str = "left",
     nulls_match: bool = False,
     counts: DataFrame | None = None,
+    split: str | None = None,
 ) -> DataFrame:
     """A join that spreads the rows of hot keys over many tasks, each with a copy of their lookup.
 
-    ``counts`` is passed on to ``is_hot``.
+    ``counts`` is passed on to ``is_hot``. Rows are spread by the number of their input split, or
+    by the one in the column ``split``.
     """
     join = join_null_safe if nulls_match else type(rows).join
     spread = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     salts = F.when(is_hot(rows, key, counts), spread).otherwise(1)
     # Unlike a random salt this one is the same when a task is run again, and it splits copies too.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted = rows.withColumn("_salt", (F.col(split) if split else F.spark_partition_id()) % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join(salted, copied, [*key, "_salt"], how).drop("_salt")
 

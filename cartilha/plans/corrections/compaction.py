@@ -1,6 +1,7 @@
 """Merging a feed in instalments, with a compaction after each and proof that it changed no row."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +16,19 @@ def merge_and_compact(students: StudentUpserts, instalments: Iterable[DataFrame]
     """The stored students by year after each ``phase``: a merge if it is odd, else a compaction."""
     table, phases = students.table, []
 
-    def measure() -> None:
+    def measure(stored_bytes: int, rows: DataFrame) -> None:
         figures = named(
             row_count=F.count("*"),
             corrected_rows=F.count("id_evento"),
             mean_score=F.avg("proficiencia"),
-            stored_bytes=F.lit(files.size(table.spark, table.path)).cast("long"),
+            stored_bytes=F.lit(stored_bytes).cast("long"),
         )
-        by_year = table.read().groupBy("ano").agg(*figures)
+        by_year = rows.groupBy("ano").agg(*figures)
         phases.append(materialize(by_year.select(F.lit(len(phases) + 1).alias("phase"), "*")))
 
     for number, events in enumerate(instalments):
         students.process(students.prepare(events), number)
-        measure()
-        table.compact()
-        measure()
+        merged_bytes = files.size(table.spark, table.path)
+        table.compact(inspect=partial(measure, merged_bytes))
+        measure(files.size(table.spark, table.path), table.read())
     return union_all(phases)

@@ -1,7 +1,7 @@
 """A large table that takes corrections by key, at a cost that follows each batch alone."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from cartilha.operators.joins import look_up, without_keys
 from cartilha.operators.ordering import greatest_per_key
 from cartilha.sources import files
 from cartilha.sources.schemas import BOOLEAN, LONG, TIMESTAMP, schema
+from cartilha.sources.scratch import temporaries
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,7 @@ class CorrectedTable:
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table starts from, unless an earlier run did."""
         if not self.exists:
-            self._write_version({ORIGINAL: rows})
+            self._write_version(self._new_version(), rows)
 
     def original(self) -> DataFrame:
         """The starting rows, less those that compactions have removed."""
@@ -83,14 +84,19 @@ class CorrectedTable:
         winners = greatest_per_key(conform(changes, self._stored), self.key, PRECEDENCE)
         files.appender(winners.withColumns(blanked)).parquet(self._folder(PENDING))
 
-    def compact(self) -> list[str]:
+    def compact(self, inspect: Callable[[DataFrame], None] | None = None) -> list[str]:
         """Fold the pending corrections in, and return the superseded folders that are left.
 
         The new version counts only once it is whole, so a stopped compaction changes nothing.
         Superseded versions of this run are removed. Those of earlier runs are only reported.
+
+        ``inspect`` is called with the rows that ``read`` gives before the compaction, and shares
+        with it the work of applying the corrections. Those rows are valid during the call only.
         """
         if self._has_pending():
-            self._write_version({ORIGINAL: self._untouched(), FOLDED: self.decisions()})
+            self._fold(inspect)
+        elif inspect:
+            inspect(self.read())
         current, left = self._commit()[VERSION], []
         for name in files.names(self.spark, self.path):
             if name != current and name in _written:
@@ -124,21 +130,34 @@ class CorrectedTable:
     def _has_pending(self) -> bool:
         return files.holds_parquet(self.spark, self._folder(PENDING))
 
-    def _untouched(self) -> DataFrame:
+    def _untouched(self, store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         original = self.original()
         if not self._has_pending():
             return original
-        return without_keys(original, self._part(PENDING).select(*self.key))
-
-    def _write_version(self, parts: dict[str, DataFrame]) -> None:
+        return without_keys(original, self._part(PENDING).select(*self.key), store)
+
+    def _fold(self, inspect: Callable[[DataFrame], None] | None) -> None:
+        version = self._new_version()
+        folded = files.join(version.path, FOLDED)
+        self.decisions().write.parquet(folded)
+        with temporaries() as store:
+            untouched = self._untouched(store if inspect else None)
+            if inspect:
+                decisions = self.spark.read.schema(self._stored).parquet(folded)
+                inspect(union_all([untouched, alive(decisions)]))
+            self._write_version(version, untouched)
+
+    def _new_version(self) -> files.OwnFolder:
         version = files.OwnFolder(self.spark, self.path, VERSION)
         _written[version.name] = version
-        for part, rows in parts.items():
-            rows.write.parquet(files.join(version.path, part))
+        return version
+
+    def _write_version(self, version: files.OwnFolder, original: DataFrame) -> None:
+        original.write.parquet(files.join(version.path, ORIGINAL))
         for part in (FOLDED, PENDING):
             files.make_folder(self.spark, files.join(version.path, part))
         number = len(files.names(self.spark, self._commits)) + 1
-        record = {VERSION: version.name, "schema": parts[ORIGINAL].schema.toNullable().jsonValue()}
+        record = {VERSION: version.name, "schema": original.schema.toNullable().jsonValue()}
         files.commit_json(self.spark, self._commits, f"{number:010d}.json", record)
 
 

@@ -1,8 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they survive lost executors."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +52,13 @@ def temporary(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def temporaries() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that materializes any number of tables until the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(temporary(rows))
+
+
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free an action's shuffle files when it ends, not at a later garbage collection."""
